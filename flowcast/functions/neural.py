@@ -1,6 +1,6 @@
 """Activations and fully connected layers as column expressions."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,16 +16,17 @@ def sigmoid(column: ColumnOrName) -> Column:
 ACTIVATIONS = {"logistic": sigmoid, "tanh": F.tanh}
 
 
-def dense_layer(inputs: Sequence[str], weights: str, width: int, activation: str) -> list[Column]:
-    """The outputs of ``width`` neurons over the named input columns.
+def weighted_sum(bias: float, weights: Iterable[tuple[str, float]]) -> Column:
+    """The bias plus each named column times its weight."""
+    terms = [f"{float(weight)!r}D * `{name}`" for name, weight in weights]
+    return F.expr(" + ".join([f"{float(bias)!r}D", *terms]))
 
-    ``weights`` is an SQL expression for an array with one entry per neuron: its bias and then
-    one weight per input. It may be a constant or differ from row to row.
-    """
+
+def dense_layer(
+    inputs: Sequence[str], neurons: Iterable[Sequence[float]], activation: str
+) -> list[Column]:
+    """The output of each neuron, given as its bias and then one weight per input column."""
     activate = ACTIVATIONS[activation]
-    outputs = []
-    for neuron in range(width):
-        own = f"{weights}[{neuron}]"
-        terms = [f"{own}[{place}] * `{name}`" for place, name in enumerate(inputs, start=1)]
-        outputs.append(activate(F.expr(" + ".join([f"{own}[0]", *terms]))))
-    return outputs
+    return [
+        activate(weighted_sum(bias, zip(inputs, weights, strict=True))) for bias, *weights in neurons
+    ]

@@ -4,13 +4,13 @@ Spark's casts are lenient: they take ``2025-3-8``, ``1.5d`` and ``inf``. Each pa
 demands an exact form, ignoring ASCII white space around it, and gives null for anything else.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flowcast.functions import ColumnOrName
-from flowcast.functions.numeric import finite
+from flowcast.functions import ColumnOrName, as_column
 
 DATE_PATTERN = r"(?!0000)\d{4}-\d{2}-\d{2}"
 TIME_PATTERN = DATE_PATTERN + r" \d{2}:\d{2}:\d{2}"
@@ -43,7 +43,8 @@ def extract_as(text: ColumnOrName, pattern: str, data_type: str) -> Column:
 
 
 def _parse(text: ColumnOrName, pattern: str, data_type: str) -> Column:
-    return extract_as(text, rf"\A\s*({pattern})\s*\z", data_type)
+    field = as_column(text)
+    return F.when(field.rlike(rf"\A\s*(?:{pattern})\s*\z"), field.try_cast(data_type))
 
 
 def parse_timestamp(text: ColumnOrName) -> Column:
@@ -73,4 +74,5 @@ def parse_count(text: ColumnOrName) -> Column:
 
 def parse_number(text: ColumnOrName) -> Column:
     """A finite double: digits with optional sign, fraction and exponent."""
-    return finite(_parse(text, NUMBER_PATTERN, "double"))
+    number = _parse(text, NUMBER_PATTERN, "double")
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))

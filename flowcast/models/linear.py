@@ -11,8 +11,8 @@ from typing import Self
 
 import numpy as np
 from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 
+from flowcast.functions.neural import weighted_sum
 from flowcast.operators.moments import Moments
 from flowcast.sources.outputs import resolve
 from flowcast.sources.tables import small_table
@@ -58,8 +58,7 @@ class LinearModel:
         return float(max(to_error @ moments.covariance @ to_error, 0.0) + bias**2) / 2
 
     def prediction(self) -> Column:
-        terms = [f"{slope!r}D * `{name}`" for name, slope in self.coefficients.items()]
-        return F.expr(" + ".join([f"{self.intercept!r}D", *terms]))
+        return weighted_sum(self.intercept, self.coefficients.items())
 
     def save(self, spark: SparkSession, path: str) -> None:
         row = (self.intercept, list(self.coefficients), list(self.coefficients.values()))

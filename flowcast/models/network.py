@@ -108,12 +108,11 @@ class Network:
         _, slope = ACTIVATIONS[self.activation]
         signals = [inputs, *self.outputs(inputs)]
         errors = signals[-1] - labels[..., None, :]
-        gradient = self.with_weights(np.empty_like(self.weights))
-        blame = errors
+        blame, slopes = errors, []
         for at in reversed(range(len(self.layers))):
             delta = blame * slope(signals[at + 1])
-            gradient.layers[at][..., 0] = delta.sum(axis=-1)
-            gradient.layers[at][..., 1:] = delta @ signals[at].swapaxes(-1, -2)
+            by_neuron = np.concatenate([delta.sum(-1, keepdims=True), delta @ signals[at].mT], -1)
+            slopes.insert(0, by_neuron.reshape(*self.weights.shape[:-1], -1))
             if at:
-                blame = self.layers[at][..., 1:].swapaxes(-1, -2) @ delta
-        return errors[..., 0, :], gradient.weights
+                blame = self.layers[at][..., 1:].mT @ delta
+        return errors[..., 0, :], np.concatenate(slopes, -1)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.models.network import Network
-from flowcast.models.scoring import predict_with_own_weights
+from flowcast.models.scoring import own_prediction
 from flowcast.models.shards import as_block
 from flowcast.models.solvers import SOLVERS
 from flowcast.models.training import Schedule
@@ -26,6 +26,9 @@ from flowcast.sources.workspace import materialize, scratch_path, write_table
 
 ROWS_PER_SHARD = 100_000
 
+# Stands in the rows that carry no weights. Spark converts null arrays to Arrow far more slowly.
+NO_WEIGHTS = "CAST(array() AS ARRAY<DOUBLE>)"
+
 
 def nest_weights(shape: Network, weight: Callable[[int], str]) -> Column:
     """Weights by layer and neuron, from the SQL expression for each flat position."""
@@ -49,9 +52,9 @@ def predict_by_group(
 
     ``models`` holds nested ``weights`` per group, all of the same shape and activation.
     """
-    weights = models.select(*groups, F.col("weights").alias("_own"))
-    joined = attach(df, weights, groups, extra_row_bytes=2 * shape.weights.nbytes)
-    return predict_with_own_weights(joined, "_own", shape.activation, shape.sizes[1:]).drop("_own")
+    weights = models.select(*groups, F.expr("flatten(flatten(weights)) AS _flat"))
+    joined = attach(df, weights, groups, extra_row_bytes=shape.weights.nbytes)
+    return joined.withColumn("prediction", own_prediction(shape, "_flat")).drop("_flat")
 
 
 def _train_shards(
@@ -111,8 +114,8 @@ def fit_per_group(
     )
     shard = F.expr(f"draw DIV {rows_per_shard} AS shard")
     # Only the first row of a shard carries the group's weights through the shuffle.
-    flat = F.expr(f"IF(draw % {rows_per_shard} = 0, flat, NULL) AS flat")
-    active = examples.selectExpr("*", "0 AS epochs", "CAST(NULL AS ARRAY<DOUBLE>) AS flat")
+    flat = F.expr(f"IF(draw % {rows_per_shard} = 0, flat, {NO_WEIGHTS}) AS flat")
+    active = examples.selectExpr("*", "0 AS epochs", f"{NO_WEIGHTS} AS flat")
 
     for turn in count():
         rows = active.where(F.col("split") == TRAIN).select(

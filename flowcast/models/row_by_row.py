@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.models.network import Network
-from flowcast.models.per_group import nest_weights
+from flowcast.models.per_group import NO_WEIGHTS, nest_weights
 from flowcast.models.shards import as_block
 from flowcast.operators.ordered import OrderedRows, measure_groups
 from flowcast.schemas import EXAMPLE_COLUMNS
@@ -28,7 +28,7 @@ def _turns(owners: np.ndarray) -> list[np.ndarray]:
     """Row numbers in turns: every group's first row, then every group's second, and so on."""
     by_owner = np.argsort(owners, kind="stable")
     turn = np.arange(len(owners)) - np.searchsorted(owners[by_owner], owners[by_owner])
-    return np.split(by_owner[np.argsort(turn, kind="stable")], np.cumsum(np.bincount(turn))[:-1])
+    return np.split(by_owner[np.argsort(turn, kind="stable")], np.cumsum(np.bincount(turn)))[:-1]
 
 
 def _run_leg(
@@ -36,7 +36,8 @@ def _run_leg(
 ) -> DataFrame:
     """Each group's ``flat`` weights after its rows.
 
-    A row that holds ``flat`` weights instead of an example sets where its group starts.
+    A row that holds ``flat`` weights instead of an example sets where its group starts. Its
+    ``order`` columns are null, which puts it first.
     """
     key_names, columns = list(groups), list(EXAMPLE_COLUMNS)
 
@@ -50,7 +51,7 @@ def _run_leg(
             if len(places) > len(weights):
                 weights = np.vstack([weights, np.tile(start.weights, (len(places), 1))])
 
-            resumes = batch["flat"].is_valid().to_numpy(zero_copy_only=False)
+            resumes = batch["flat"].value_lengths().to_numpy() > 0
             resumed = batch["flat"].flatten().to_numpy()
             weights[owners[resumes]] = resumed.reshape(-1, len(start.weights))
 
@@ -65,7 +66,7 @@ def _run_leg(
             yield found.append_column("flat", pa.array(list(weights[: len(places)])))
 
     schema = f"{rows.select(*groups).schema.toDDL()}, flat ARRAY<DOUBLE>"
-    in_order = rows.repartition(*groups).sortWithinPartitions(F.isnull("flat"), *order)
+    in_order = rows.repartition(*groups).sortWithinPartitions(*order)
     return in_order.select(*dict.fromkeys([*groups, *columns]), "flat").mapInArrow(adapt, schema)
 
 
@@ -79,7 +80,7 @@ def adapt_per_group(
 ) -> DataFrame:
     """Each group's nested ``weights`` after one visit to its examples, in order, from ``start``."""
     spark = examples.sparkSession
-    examples = examples.withColumn("flat", F.lit(None).cast("array<double>"))
+    examples = examples.withColumn("flat", F.expr(NO_WEIGHTS))
     nested = nest_weights(start, lambda at: f"flat[{at}]").alias("weights")
     longest = measure_groups(examples, groups).largest
     if longest <= rows_per_leg:

@@ -1,11 +1,11 @@
 """Applying networks to rows. Nothing here shuffles.
 
-A shallow network becomes column expressions and stays in the JVM. The expressions of a deep one
-would grow exponentially once the optimizer inlines them, so deep networks, and several networks
-at once, run as matrix products over Arrow batches. Only the inputs cross over to Python.
+A small network becomes column expressions and stays in the JVM. The expressions of a deep one
+would grow exponentially once the optimizer inlines them, and those of a wide one outgrow what the
+JVM compiles. Such networks, and several networks at once, run as matrix products over Arrow
+batches. Only the inputs cross over to Python.
 """
 
-import json
 from collections.abc import Sequence
 
 import numpy as np
@@ -17,10 +17,10 @@ from flowcast.functions.neural import dense_layer
 from flowcast.functions.numeric import all_finite
 from flowcast.models.network import Network
 from flowcast.models.shards import as_block
-from flowcast.schemas import INPUTS, WEIGHTS_TYPE
+from flowcast.schemas import INPUTS
 
 MAX_EXPRESSION_LAYERS = 4
-MAX_EXPRESSION_WEIGHTS = 256
+MAX_EXPRESSION_WEIGHTS = 64
 
 
 def _as_lists(block: np.ndarray) -> pa.Array:
@@ -58,19 +58,11 @@ def predict_all(
     return scored.withColumn("model_name", _model_name(networks, F.col("model_name")))
 
 
-def predict_with_own_weights(
-    df: DataFrame,
-    weights: str,
-    activation: str,
-    widths: Sequence[int],
-    inputs: Sequence[str] = INPUTS,
-    name: str = "prediction",
-) -> DataFrame:
-    """Add the prediction of the shallow network whose nested weights stand in each row."""
+def _predict_in_jvm(df: DataFrame, network: Network, inputs: Sequence[str], name: str) -> DataFrame:
     given = [column for column in df.columns if column != name]
-    for layer, width in enumerate(widths):
-        outputs = dense_layer(inputs, f"`{weights}`[{layer}]", width, activation)
-        inputs = [f"_output_{layer}_{neuron}" for neuron in range(width)]
+    for number, neurons in enumerate(network.to_lists()):
+        outputs = dense_layer(inputs, neurons, network.activation)
+        inputs = [f"_output_{number}_{neuron}" for neuron in range(len(neurons))]
         df = df.withColumns(dict(zip(inputs, outputs, strict=True)))
     return df.select(*given, F.col(inputs[0]).alias(name))
 
@@ -79,17 +71,24 @@ def predict(
     df: DataFrame, network: Network, inputs: Sequence[str] = INPUTS, name: str = "prediction"
 ) -> DataFrame:
     """Add one network's prediction, which is null where an input is missing or not finite."""
-    widths = network.sizes[1:]
-    if len(widths) > MAX_EXPRESSION_LAYERS or len(network.weights) > MAX_EXPRESSION_WEIGHTS:
+    if len(network.layers) > MAX_EXPRESSION_LAYERS or len(network.weights) > MAX_EXPRESSION_WEIGHTS:
         scored = df.withColumn(name, F.get(_predictions([network], inputs), 0))
     else:
-        weights = F.from_json(F.lit(json.dumps(network.to_lists())), WEIGHTS_TYPE)
-        scored = predict_with_own_weights(
-            df.withColumn("_weights", weights), "_weights", network.activation, widths, inputs, name
-        ).drop("_weights")
+        scored = _predict_in_jvm(df, network, inputs, name)
     return scored.withColumn(name, F.when(all_finite(inputs), F.col(name)))
 
 
+def own_prediction(shape: Network, weights: str, inputs: Sequence[str] = INPUTS) -> Column:
+    """The prediction of a network like ``shape``, whose flat weights stand in each row."""
+
+    @F.arrow_udf("double")
+    def run_own_network(flat: pa.Array, *columns: pa.Array) -> pa.Array:
+        stack = shape.with_weights(flat.flatten().to_numpy().reshape(-1, len(shape.weights)))
+        return pa.array(stack.predict(as_block(columns).T[:, :, None])[:, 0])
+
+    return run_own_network(weights, *inputs)
+
+
 def predict_ahead(
     df: DataFrame,
     networks: Sequence[Network],

@@ -32,10 +32,10 @@ def _pack(numbers: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"numbers": [numbers.tobytes()]})
 
 
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _unpack(batches: Iterable[pa.RecordBatch], dtype: type = np.float64) -> Iterator[np.ndarray]:
     for batch in batches:
         for packed in batch.column(0):
-            yield np.frombuffer(packed.as_buffer())
+            yield np.frombuffer(packed.as_buffer(), dtype)
 
 
 def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,6 +56,7 @@ class Shards:
     n_inputs: int
     n_rows: int
     count: int
+    dtype: type
 
     @property
     def rows_each(self) -> int:
@@ -63,11 +64,11 @@ class Shards:
 
     def total(self, work: Callable[[Blocks], np.ndarray]) -> np.ndarray:
         """Give each shard's blocks of inputs and labels to ``work``, and add up its results."""
-        width = self.n_inputs + 1
+        width, dtype = self.n_inputs + 1, self.dtype
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = (numbers.reshape(width, -1) for numbers in _unpack(batches))
-            yield _pack(work((block[:-1], block[-1]) for block in blocks))
+            blocks = (numbers.reshape(width, -1) for numbers in _unpack(batches, dtype))
+            yield _pack(work((block[:-1], block[-1]) for block in blocks).astype(np.float64))
 
         results = self.blocks.mapInArrow(run, _PACKED)
         if self.count > MAX_COLLECTED_RESULTS:
@@ -89,8 +90,10 @@ def sharded(
 
     ``columns`` are the inputs and then the label. Unless ``count`` is given, there are enough
     shards to keep the cluster busy, as far as each gets a sensible number of rows. ``standard``
-    gives means and spreads to standardize the inputs with.
+    gives means and spreads to standardize the inputs with. Single precision is then enough,
+    which halves the cache and more than halves the arithmetic.
     """
+    dtype = np.float32 if standard else np.float64
     if count is None:
         cores = examples.sparkSession.sparkContext.defaultParallelism
         count = max(1, min(cores, n_rows // MIN_SHARD_ROWS), math.ceil(n_rows / MAX_SHARD_ROWS))
@@ -101,7 +104,7 @@ def sharded(
             if standard:
                 means, spreads = standard
                 block[:-1] = (block[:-1] - means[:, None]) / spreads[:, None]
-            yield _pack(block)
+            yield _pack(block.astype(dtype))
 
     # The seed comes last, so that this order is unrelated to the lots of a split.
     dealt = (
@@ -111,4 +114,4 @@ def sharded(
         .drop("_turn")
     )
     with cached(dealt.mapInArrow(pack_blocks, _PACKED)) as blocks:
-        yield Shards(blocks, len(columns) - 1, n_rows, count)
+        yield Shards(blocks, len(columns) - 1, n_rows, count, dtype)

@@ -60,18 +60,22 @@ class MiniBatch:
 class Adam(MiniBatch):
     """Adam (Kingma and Ba, 2015), started afresh in each epoch.
 
-    The rate is relative to the size of each layer's weights, so that one rate suits both
-    activations and labels of any scale. It rises at first and falls towards the end of the
-    shard, so that the shards have settled when their weights are averaged.
+    The rate is relative to the size of each layer's weights and is shared among the layers, so
+    that one rate suits any activation, depth and scale of label. It rises at first and falls
+    towards the end of the shard, so that the shards have settled when they are averaged.
     """
 
-    MEAN_DECAY, SQUARE_DECAY, WARM_UP_STEPS, FINAL_PACE = 0.9, 0.99, 10, 0.02
+    MEAN_DECAY = 0.9
+    SQUARE_DECAY = 0.99
+    EPSILON = 1e-15
+    WARM_UP_STEPS = 10
+    FINAL_PACE = 0.02
 
     def __init__(self, start: Network, rate: float, shard_rows: int):
         super().__init__(start, rate, shard_rows)
-        self._scale = np.concatenate(
-            [np.full(layer.size, np.sqrt(np.mean(layer[:, 1:] ** 2))) for layer in start.layers]
-        )
+        typical = [np.sqrt(np.mean(layer[:, 1:] ** 2, dtype=float)) for layer in start.layers]
+        sizes = [layer.size for layer in start.layers]
+        self._scale = np.repeat(typical, sizes) / math.sqrt(len(sizes))
         self._mean, self._square = np.zeros_like(self._scale), np.zeros_like(self._scale)
         self._steps, self._seen, self._shard_rows = 0, 0, max(shard_rows, 1)
 
@@ -84,7 +88,7 @@ class Adam(MiniBatch):
         mean = self._mean / (1 - self.MEAN_DECAY**self._steps)
         size = np.sqrt(self._square / (1 - self.SQUARE_DECAY**self._steps))
         pace = min(self._steps / self.WARM_UP_STEPS, 1) * ahead
-        return self._rate * pace * self._scale * mean / (size + np.finfo(float).tiny)
+        return self._rate * pace * self._scale * mean / (size + self.EPSILON)
 
 
 SOLVERS = {"gd": FullBatch, "sgd": MiniBatch, "adam": Adam}

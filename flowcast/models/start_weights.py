@@ -7,8 +7,9 @@ import numpy as np
 
 from flowcast.models.network import ACTIVATIONS, Network
 
-# Standardized inputs enter at this scale, where tanh is still nearly straight.
-_INPUT_GAIN = 0.3
+# Standardized inputs enter at this scale, at which tanh bends but does not yet saturate. Much
+# lower, the network starts out linear and stalls on labels that no line can follow.
+_INPUT_GAIN = 0.8
 
 
 def _blank(activation: str, sizes: Sequence[int]) -> Network:

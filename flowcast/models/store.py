@@ -29,7 +29,7 @@ def usable_networks(saved: DataFrame, n_inputs: int = len(INPUTS)) -> list[Netwo
     if len(rows) > MAX_SHARED_NETWORKS:
         raise ValueError(
             f"More than {MAX_SHARED_NETWORKS} networks cannot be applied to every row; "
-            "join them to their own rows and use scoring.predict_with_own_weights"
+            "give each its own rows with per_group.predict_by_group"
         )
     networks = []
     for name, activation, layers in sorted(rows, key=lambda row: row.model_name):

@@ -48,7 +48,7 @@ class Schedule:
             return True
         if not 0 < self.patience <= epochs:
             return False
-        return min(errors[-self.patience :]) > (1 - MIN_GAIN) * min(errors[: -self.patience])
+        return min(errors[-self.patience :]) >= (1 - MIN_GAIN) * min(errors[: -self.patience])
 
     def kept_error(self, errors: Sequence[float]) -> float:
         """The error under the weights that training keeps."""
@@ -101,9 +101,10 @@ class Fit(NamedTuple):
 def run_epoch(shards: Shards, networks: Sequence[Network], schedule: Schedule) -> list[Epoch]:
     """One pass over the examples, which both measures each network and trains it further."""
     solver, rate, shard_rows = SOLVERS[schedule.solver], schedule.learning_rate, shards.rows_each
+    starts = [network.with_weights(network.weights.astype(shards.dtype)) for network in networks]
 
     def learn(blocks: Blocks) -> np.ndarray:
-        learners = [solver(network, rate, shard_rows) for network in networks]
+        learners = [solver(start, rate, shard_rows) for start in starts]
         rows, losses = 0, np.zeros(len(learners))
         for inputs, labels in blocks:
             rows += len(labels)
@@ -112,6 +113,8 @@ def run_epoch(shards: Shards, networks: Sequence[Network], schedule: Schedule) -
 
     ends = np.cumsum([len(networks), *(len(network.weights) for network in networks)])
     errors, *changes = np.split(shards.total(learn) / shards.n_rows, ends[:-1])
+    # Weights that have overflowed give NaN, which would compare as neither better nor worse.
+    errors[np.isnan(errors)] = np.inf
     return [
         Epoch(float(error), network.with_weights(network.weights + change))
         for network, error, change in zip(networks, errors, changes, strict=True)

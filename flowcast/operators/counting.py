@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.functions.clock import add_minutes, minute_of_day
-from flowcast.schemas import SERIES, WINDOW_MINUTES, WINDOWS_PER_DAY
+from flowcast.schemas import MINUTES_PER_DAY, SERIES, WINDOW_MINUTES
 
 
 def aggregate_by_window(
@@ -21,9 +21,9 @@ def aggregate_by_window(
     Each task aggregates its own rows before the shuffle, so a busy key costs no more than a
     quiet one.
     """
-    grouped = df.groupBy(*keys, F.window(time, f"{minutes} minutes")).agg(*aggregates)
-    bounds = [F.expr("window.start AS window_start"), F.expr("window.end AS window_end")]
-    return grouped.select(*keys, *bounds, *grouped.columns[len(keys) + 1 :])
+    windows = df.withColumn("_window", F.window(time, f"{minutes} minutes"))
+    bounds = [F.expr("_window.start AS window_start"), F.expr("_window.end AS window_end")]
+    return windows.groupBy(*keys, *bounds).agg(*aggregates)
 
 
 def count_by_window(
@@ -36,23 +36,18 @@ def count_by_window(
     return aggregate_by_window(df, time, keys, [F.expr("count(*) AS volume")], minutes)
 
 
-def daily_volumes(counts: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Per key and ``day`` of ``count_by_window``, the ``volumes`` of all 72 windows in order."""
+def fill_empty_windows(counts: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Add a count of 0 for every empty window of a day on which the key has any count.
+
+    ``counts`` come from ``count_by_window``, so a key has at most 72 of them a day.
+    """
     entry = F.struct(minute_of_day("window_start"), "volume")
     days = counts.groupBy(*keys, F.to_date("window_start").alias("day")).agg(
         F.map_from_entries(F.collect_list(entry)).alias("by_minute")
     )
-    volumes = F.transform(
-        F.sequence(F.lit(0), F.lit(WINDOWS_PER_DAY - 1)),
-        lambda slot: F.coalesce(F.col("by_minute")[slot * WINDOW_MINUTES], F.lit(0)),
-    )
-    return days.select(*keys, "day", volumes.alias("volumes"))
-
-
-def fill_empty_windows(counts: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Add a count of 0 for every empty window of a day on which the key has any count."""
-    slots = daily_volumes(counts, keys).select(
-        *keys, "day", F.posexplode_outer("volumes").alias("slot", "volume")
+    minutes = F.expr(f"explode(sequence(0, {MINUTES_PER_DAY - 1}, {WINDOW_MINUTES})) AS minute")
+    return days.select("*", minutes).select(
+        *keys,
+        add_minutes("day", F.col("minute")).alias("window_start"),
+        F.expr("nvl(by_minute[minute], 0) AS volume"),
     )
-    start = add_minutes("day", F.col("slot") * WINDOW_MINUTES)
-    return slots.select(*keys, start.alias("window_start"), "volume")

@@ -1,8 +1,9 @@
 """Joins of traffic counts with the weather at their time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowcast.functions.clock import add_minutes
 from flowcast.functions.numeric import all_present
 from flowcast.operators.counting import aggregate_by_window
 from flowcast.operators.ordered import OrderedRows
@@ -15,24 +16,38 @@ def join_weather(
     """Pair each count with every observation of its area whose band covers its hour.
 
     A band lasts ``span_hours`` from the observation's hour and ends at midnight at the latest.
-    A count in no band is dropped, unless ``how`` is ``left``; one in several appears for each.
+    A count in several bands appears for each. One in no band is dropped, unless it has a time
+    and ``how`` is ``left``.
 
-    The day is divided into periods as long as a band, and the join is on area, date and period.
-    A band overlaps two periods at most, and only one if the observation is on schedule. So the
-    weather is hardly replicated, and a busy area is spread over all its dates and periods.
+    Time is divided into periods as long as a band, and the join is on area and period. A band
+    overlaps two periods at most, and only one if the observation is on schedule. So the weather
+    is hardly replicated, and a busy area is spread over all its periods.
     """
-    first, last = "bigint(obs_hour)", f"bigint(obs_hour) + {span_hours - 1}"
-    periods = f"sequence(floor({first} / {span_hours}), floor(({last}) / {span_hours}))"
-    bands = weather.withColumnRenamed("area_id", "_area_id").withColumn(
-        "_period", F.explode(F.expr(periods))
+    span = f"{span_hours} hours"
+    overlapped = "IF(_until > _first.end, array(_first.start, _first.end), array(_first.start))"
+
+    def at_hour(hour: str) -> Column:
+        return add_minutes("obs_date", F.expr(f"60 * {hour}"))
+
+    bands = (
+        weather.where(f"obs_hour > {-span_hours} AND obs_hour < 24")
+        .withColumnRenamed("area_id", "_area_id")
+        .withColumns(
+            {
+                "_from": at_hour("greatest(obs_hour, 0)"),
+                "_until": at_hour(f"least(obs_hour + {span_hours}, 24)"),
+            }
+        )
+        .withColumn("_first", F.window("_from", span))
+        .withColumn("_band_period", F.explode(F.expr(overlapped)))
     )
     covers = F.expr(
-        f"""area_id = _area_id
-        AND CAST(window_start AS DATE) = obs_date
-        AND hour(window_start) DIV {span_hours} = _period
-        AND hour(window_start) >= {first} AND hour(window_start) <= {last}"""
+        "area_id = _area_id AND _period = _band_period "
+        "AND window_start >= _from AND window_start < _until"
     )
-    return counts.join(bands, covers, how).drop("_area_id", "_period")
+    periods = counts.withColumn("_period", F.window("window_start", span)["start"])
+    pairs = periods.join(bands, covers, how)
+    return pairs.drop("_period", "_area_id", "_from", "_until", "_first", "_band_period")
 
 
 def hourly_volumes(counts: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ MAX_BLOCKS = 16_384
 BLOCKS_PER_TASK = 4
 SAMPLES_PER_BLOCK = 20
 
-_BLOCK = "_block"
+_BLOCK, _IS_CUT = "_block", "_is_cut"
 
 
 class GroupSizes(NamedTuple):
@@ -52,10 +52,10 @@ def measure_groups(df: DataFrame, keys: Sequence[str]) -> GroupSizes:
     return GroupSizes(total, largest, max(least, -(-total // blocks)))
 
 
-def _cut(
+def _cut_into_blocks(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int
-) -> tuple[Column, int]:
-    """Each row's block, null in groups that stay whole, and the number of blocks.
+) -> tuple[DataFrame, int]:
+    """The rows with their block and whether their group is cut, and the number of such blocks.
 
     The sample holds about ``SAMPLES_PER_BLOCK * MAX_BLOCKS`` sort keys at most, whatever the
     size of the table.
@@ -76,15 +76,21 @@ def _cut(
     cuts = sample["_json"].to_pylist()[stride::stride]
     cut_groups = set(sample["_group"].to_pylist()[stride::stride])
 
-    key_type = ArrayType(df.select(*names).schema)
-    cut_keys = F.from_json(F.lit(f"[{','.join(cuts)}]"), key_type, exact_times)
-    halvings = F.lit([1 << bit for bit in range(len(cuts).bit_length() - 1, 0, -1)] + [1])
-    cuts_passed = F.aggregate(
-        halvings,
-        F.lit(0),
-        lambda at, step: F.when(F.get(cut_keys, at + step - 1) <= sort_key, at + step).otherwise(at),
+    cut_type = ArrayType(df.select(*names).schema)
+    df = df.withColumns(
+        {
+            "_cuts": F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type, exact_times),
+            "_key": sort_key,
+            _IS_CUT: group.isin(cut_groups),
+            _BLOCK: F.lit(0),
+        }
     )
-    return F.when(group.isin(cut_groups), cuts_passed), len(cuts) + len(cut_groups)
+    # A row's block is the number of cuts up to its key. Each step of this binary search is a
+    # projection of its own, which Spark compiles, unlike a loop inside one expression.
+    for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+        is_past = f"{_IS_CUT} AND get(_cuts, {_BLOCK} + {step - 1}) <= _key"
+        df = df.withColumn(_BLOCK, F.expr(f"{_BLOCK} + IF({is_past}, {step}, 0)"))
+    return df.drop("_cuts", "_key"), len(cuts) + len(cut_groups)
 
 
 @dataclass(frozen=True)
@@ -112,13 +118,12 @@ class OrderedRows:
         sizes = measure_groups(df, keys)
         blocks = 0
         if sizes.skewed:
-            block, blocks = _cut(df, keys, order, sizes.block_rows)
-            df = df.withColumn(_BLOCK, block)
+            df, blocks = _cut_into_blocks(df, keys, order, sizes.block_rows)
         return cls(df, tuple(keys), tuple(order), sizes, blocks)
 
     def rows(self) -> DataFrame:
         """The rows with the columns that the steps added."""
-        return self._df.drop(_BLOCK)
+        return self._df.drop(_BLOCK, _IS_CUT)
 
     def where(self, condition: Column) -> Self:
         """Keep some rows. Later steps see only these."""
@@ -133,7 +138,7 @@ class OrderedRows:
         narrow, values = ([within[0]], within[1]) if within else ([], 1)
         df, edge = self._df, "NULL"
         if self.blocks:
-            last = F.max_by(column, F.struct(*self.order))
+            last = F.max(F.struct(*self.order, F.col(column).alias("_value")))["_value"]
             df = self._pass_on(last, lambda across: F.lag("_own").over(across), narrow, values)
             edge = "_passed"
         previous = F.expr(f"lag(`{column}`, 1, {edge})").over(self._window(*narrow))
@@ -198,11 +203,7 @@ class OrderedRows:
         window of these summaries, which holds about ``MAX_BLOCKS`` rows at most.
         """
         group = [*self.keys, *narrow]
-        summaries = (
-            self._df.where(F.col(_BLOCK).isNotNull())
-            .groupBy(*group, _BLOCK)
-            .agg(summary.alias("_own"))
-        )
+        summaries = self._df.where(_IS_CUT).groupBy(*group, _BLOCK).agg(summary.alias("_own"))
         across = Window.partitionBy(*group).orderBy(_BLOCK)
         edges = summaries.select(*group, _BLOCK, passed(across).alias("_passed"))
         return attach(self._df, edges, [*group, _BLOCK], "left", self.blocks * narrow_values)

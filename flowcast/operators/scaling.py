@@ -19,6 +19,8 @@ from flowcast.sources.tables import small_table
 
 BOUNDS_SCHEMA = "column_name STRING, n BIGINT, min_value DOUBLE, max_value DOUBLE"
 
+_RANGE_BYTES = 40
+
 
 class Range(NamedTuple):
     """How many finite values a column held, and the least and greatest if there were any."""
@@ -112,20 +114,23 @@ def group_bounds(df: DataFrame, columns: Sequence[str], keys: Sequence[str]) ->
     return df.groupBy(*keys).agg(F.struct(*_finite_ranges(columns)).alias("bounds"))
 
 
-def scale_by_group(df: DataFrame, bounds: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Scale each row with the ``group_bounds`` of its group, and keep these beside it."""
-    names = bounds.schema["bounds"].dataType.names
+def with_group_bounds(df: DataFrame, bounds: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Put its ``group_bounds`` beside each row. Rows whose group has none are dropped."""
+    ranges = len(bounds.schema["bounds"].dataType)
+    return attach(df, bounds.select(*keys, "bounds"), keys, extra_row_bytes=_RANGE_BYTES * ranges)
 
-    def scaled(name: str) -> Column:
-        least, greatest = F.col(f"bounds.{name}.min_value"), F.col(f"bounds.{name}.max_value")
-        offset = finite(name) - least
-        return F.when(greatest > least, offset / (greatest - least)).when(offset.isNotNull(), 0.0)
 
-    joined = attach(df, bounds.select(*keys, "bounds"), keys, extra_row_bytes=40 * len(names))
-    return joined.withColumns({name: scaled(name) for name in names})
+def scale_by_group(column: str, name: str) -> Column:
+    """In a row of ``with_group_bounds``, a column scaled with the range called ``name``."""
+    least, greatest = f"bounds.{name}.min_value", f"bounds.{name}.max_value"
+    offset = f"(`{column}` - {least})"
+    return F.expr(
+        f"CASE WHEN {greatest} > {least} THEN {offset} / ({greatest} - {least}) "
+        f"WHEN {offset} IS NOT NULL THEN 0 END"
+    )
 
 
-def unscale_by_group(column: ColumnOrName, name: str) -> Column:
-    """Map a value back to the unit of column ``name``, in a row of ``scale_by_group``."""
-    least, greatest = F.col(f"bounds.{name}.min_value"), F.col(f"bounds.{name}.max_value")
-    return as_column(column) * (greatest - least) + least
+def unscale_by_group(column: str, name: str) -> Column:
+    """Undo ``scale_by_group``."""
+    least, greatest = f"bounds.{name}.min_value", f"bounds.{name}.max_value"
+    return F.expr(f"`{column}` * ({greatest} - {least}) + {least}")

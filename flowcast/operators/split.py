@@ -19,7 +19,7 @@ SEED = 42
 
 _LOT_BITS = 60
 _BITS_PER_PASS = 12
-_MAX_BORDER_ROWS = 10_000
+MAX_BORDER_ROWS = 10_000
 
 
 def draw_lot(keys: Sequence[str], seed: int = SEED) -> Column:
@@ -71,7 +71,7 @@ def split_exact(
                 candidates = candidates.where(bucket == number)
                 break
             wanted -= size
-        if size <= _MAX_BORDER_ROWS:
+        if size <= MAX_BORDER_ROWS:
             break
     else:
         raise ValueError(f"The keys {list(keys)} do not tell the rows apart")

@@ -1,8 +1,9 @@
 """From window counts and weather to the ten inputs and the label of the forecast."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.functions.clock import format_window_label
@@ -10,8 +11,9 @@ from flowcast.functions.numeric import all_present
 from flowcast.operators.joins import hourly_volumes, join_weather
 from flowcast.operators.lags import SAME_SLOT, Scope, in_time_order
 from flowcast.operators.repair import clean_weather
-from flowcast.operators.scaling import Bounds, minmax_bounds, minmax_scale, range_aggregate
+from flowcast.operators.scaling import Bounds, minmax_bounds, range_aggregate
 from flowcast.schemas import LABEL, LAGS, MEASURES, SCALED_COLUMNS, SERIES
+from flowcast.session import side_by_side
 from flowcast.sources.workspace import materialize
 
 PAIR_KEYS = ("count_id", "obs_id")
@@ -56,7 +58,7 @@ def joined_table(counts: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
-def training_bounds(counts: DataFrame, weather: DataFrame) -> Bounds:
+def pair_bounds(counts: DataFrame, weather: DataFrame) -> Bounds:
     """The bounds of ``weather_pairs``, found from hourly totals without building the pairs."""
     hours = join_weather(hourly_volumes(counts), clean_weather(weather))
     volume = range_aggregate(F.sum("n_volumes"), F.min("min_volume"), F.max("max_volume"))
@@ -69,40 +71,54 @@ def training_bounds(counts: DataFrame, weather: DataFrame) -> Bounds:
     return Bounds.aggregate(hours, [volume.alias(LABEL), *measures])
 
 
-def keep_vehicles(pairs: DataFrame) -> DataFrame:
-    """Copy the volume before it is scaled."""
-    return pairs.withColumn(VEHICLES, F.col(LABEL))
-
-
 def drop_incomplete(rows: DataFrame) -> DataFrame:
-    """The rows in which no key, input or label is missing."""
-    return rows.where(all_present(FEATURE_COLUMNS))
+    """The keys, inputs and label of the rows in which none of these is missing."""
+    return rows.where(all_present(FEATURE_COLUMNS)).select(*FEATURE_COLUMNS)
 
 
-def lagged_examples(scaled_pairs: DataFrame, scope: Scope = "series") -> DataFrame:
-    """Add both lags to scaled pairs and keep the complete rows.
+def unscaled_examples(pairs: DataFrame, scope: Scope = "series") -> DataFrame:
+    """Add both lags to materialized pairs and keep the complete rows.
 
     Within a series, a pair with a missing measure still lends its volume to later rows. In the
     global order, such pairs leave after the first lag and do not serve the second.
     """
     previous_window, previous_slot = LAGS
-    ordered = in_time_order(scaled_pairs, PAIR_ORDER, scope).lag(LABEL, previous_window)
+    ordered = in_time_order(pairs, PAIR_ORDER, scope).lag(LABEL, previous_window)
     if scope == "global":
         known = [name for name in FEATURE_COLUMNS if name != previous_slot]
         ordered = ordered.where(all_present(known))
-    examples = drop_incomplete(ordered.lag(LABEL, previous_slot, SAME_SLOT).rows())
-    others = [name for name in scaled_pairs.columns if name not in FEATURE_COLUMNS]
-    return examples.select(*FEATURE_COLUMNS, *others)
+    return drop_incomplete(ordered.lag(LABEL, previous_slot, SAME_SLOT).rows())
+
+
+def scale_examples(examples: DataFrame, scale: Callable[[str, str], Column]) -> DataFrame:
+    """Scale measures, lags and label, and keep the count as ``vehicles``.
+
+    ``scale`` takes a column and the name of the bounds that apply to it.
+    """
+    bounds_of = {**{name: name for name in SCALED_COLUMNS}, **dict.fromkeys(LAGS, LABEL)}
+    scaled = {column: scale(column, name) for column, name in bounds_of.items()}
+    return examples.withColumns({**scaled, VEHICLES: F.col(LABEL)})
+
+
+def scaled_features(examples: DataFrame, bounds: Bounds) -> Features:
+    """Scale ``unscaled_examples``. If some column has no bounds, no example is complete."""
+    rows = scale_examples(examples, lambda column, name: bounds[name].scale(column))
+    is_known = all(bounds[name].n for name in SCALED_COLUMNS)
+    return Features(rows.where(F.lit(is_known)), bounds)
 
 
 def build_features(
     counts: DataFrame, weather: DataFrame, bounds: Bounds | None = None, scope: Scope = "series"
 ) -> Features:
-    """Repair, join, scale and lag.
+    """Repair, join, lag and scale.
 
     Without ``bounds`` they are fitted on this data. A later period must be given the bounds of
     the training period, or its inputs would mean something else to the model.
     """
     pairs = materialize(weather_pairs(counts, weather))
-    bounds = bounds or minmax_bounds(pairs, SCALED_COLUMNS)
-    return Features(lagged_examples(minmax_scale(keep_vehicles(pairs), bounds), scope), bounds)
+    examples, fitted = side_by_side(
+        pairs.sparkSession,
+        lambda: unscaled_examples(pairs, scope),
+        lambda: bounds or minmax_bounds(pairs, SCALED_COLUMNS),
+    )
+    return scaled_features(examples, fitted)

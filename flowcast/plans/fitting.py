@@ -13,7 +13,7 @@ from flowcast.models.shards import Shards, sharded
 from flowcast.models.store import model_weights, save_networks
 from flowcast.models.training import Schedule, run_epoch, train
 from flowcast.operators.split import SEED, TEST, TRAIN, VALIDATION
-from flowcast.plans.features import PAIR_KEYS, VEHICLES, Features
+from flowcast.plans.features import PAIR_KEYS, VEHICLES, Features, scaled_features
 from flowcast.plans.training import fit_with_holdout, with_forecast, write_errors
 from flowcast.schemas import EXAMPLE_COLUMNS, LABEL
 from flowcast.sources.journal import Journal
@@ -25,7 +25,7 @@ EXAMPLE_KEYS = ("example_id",)
 
 # Settings of ``NetworkRegressor`` that train until the error stops falling. The plain settings
 # stop at a tolerance that even a constant forecast can reach.
-THOROUGH = {"init": "orthogonal", "solver": "adam", "stepSize": 0.03, "tol": 0.0, "patience": 2}
+THOROUGH = {"init": "orthogonal", "solver": "adam", "stepSize": 0.05, "tol": 0.0, "patience": 2}
 
 DEEP_TANH = {"activation": "tanh", "hidden": [3] * 16}
 FULL_BATCH = Schedule(solver="gd")
@@ -85,13 +85,14 @@ def train_until_tolerance(
         return write_table(small_table(spark, points, schema), f"{run}/learning_curves")
 
 
-def fit_deep_tanh(training: Features, test_rows: DataFrame, model_folder: str) -> DataFrame:
+def fit_deep_tanh(training: Features, later: DataFrame, model_folder: str) -> DataFrame:
     """Fit 16 hidden layers of three tanh neurons, and forecast every window in vehicles.
 
-    ``test_rows`` must be scaled with the training bounds. The model folder gets the
+    ``later`` holds the unscaled examples of the test period. The model folder gets the
     ``networks``, ``bounds``, ``held_out`` keys, ``forecasts`` and each split's ``errors``.
     """
-    spark = test_rows.sparkSession
+    spark = later.sparkSession
+    test_rows = scaled_features(later, training.bounds).rows
     with publish(spark, model_folder) as run:
         split, model = fit_with_holdout(training.rows, PAIR_KEYS, run, **THOROUGH, **DEEP_TANH)
         training.bounds.save(spark, f"{run}/bounds")

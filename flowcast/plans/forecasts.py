@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.functions.clock import add_minutes, minute_of_day
 from flowcast.functions.numeric import all_present, half_mse, mape
 from flowcast.models.network import Network
 from flowcast.models.scoring import predict_ahead, predict_all
+from flowcast.models.store import load_networks
 from flowcast.operators.errors import error_figures, group_by_each
 from flowcast.operators.joins import complete_observations
 from flowcast.operators.lags import last_per_slot, with_lags
@@ -18,7 +19,9 @@ from flowcast.operators.ranking import discrete_quantile
 from flowcast.operators.repair import OBSERVATION_ORDER, clean_weather
 from flowcast.operators.scaling import Bounds
 from flowcast.plans.features import PAIR_KEYS, VEHICLES, Features, build_features
+from flowcast.plans.preparation import Delivery
 from flowcast.schemas import LABEL, MEASURES, SERIES, WINDOW_MINUTES, WINDOWS_PER_HOUR
+from flowcast.sources.lines import read_lines
 
 RUSH_SHARE = Fraction(9, 10)
 STEPS_AHEAD = 2 * WINDOWS_PER_HOUR
@@ -51,6 +54,16 @@ def score_test_set(
     return models.agg(*error_figures(LABEL, "prediction", unscaled=(VEHICLES, "forecast")))
 
 
+def score_test_files(
+    spark: SparkSession, count_folder: str, weather_folder: str, model_folder: str
+) -> DataFrame:
+    """Score raw count and weather files with the networks and bounds saved in a model folder."""
+    bounds = Bounds.load(spark, f"{model_folder}/bounds")
+    networks = load_networks(spark, f"{model_folder}/networks")
+    lines = read_lines(spark, count_folder), read_lines(spark, weather_folder)
+    return score_test_set(*Delivery.from_lines(*lines), bounds, networks)
+
+
 def errors_by_series_hour(forecasts: DataFrame) -> DataFrame:
     """Where and when forecasts go wrong: bias and errors in vehicles per series and hour of day."""
     hours = forecasts.groupBy("model_name", *SERIES, F.hour("window_start").alias("hour_of_day"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from flowcast.functions.numeric import all_present
 from flowcast.operators.counting import aggregate_by_window
 from flowcast.operators.lags import last_per_slot, with_lags
-from flowcast.operators.scaling import BOUNDS_SCHEMA, Bounds, minmax_bounds, minmax_scale
+from flowcast.operators.scaling import BOUNDS_SCHEMA, Bounds, minmax_bounds
 from flowcast.plans import features
 from flowcast.schemas import (
     LABEL,
@@ -107,10 +107,9 @@ class FeatureStore:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         keys = f"count_id BIGINT, obs_id BIGINT, {WINDOW_SCHEMA}"
-        examples = f"period INT, {keys}, {doubles((*MEASURES, *LAGS, LABEL))}"
-        ends = f"period INT, pair_period INT, {keys}, volume DOUBLE"
-        self.table = StoredTable(spark, f"{folder}/features", examples, "period")
-        self._ends = StoredTable(spark, f"{folder}/series_ends", ends, "period")
+        examples = f"{keys}, {doubles((*MEASURES, *LAGS, LABEL))}"
+        self.table = StoredTable(spark, f"{folder}/features", examples)
+        self._ends = StoredTable(spark, f"{folder}/slot_ends", f"period INT, {keys}, volume BIGINT")
         self._bounds = StoredTable(spark, f"{folder}/bounds", BOUNDS_SCHEMA)
 
     def bounds(self) -> Bounds:
@@ -118,7 +117,7 @@ class FeatureStore:
 
     def rows(self, period: int) -> DataFrame:
         """The stored examples of one period."""
-        return self.table.read([str(period)]).drop("period")
+        return self.table.read_batch(str(period))
 
     def append(self, period: int, counts: DataFrame, weather: DataFrame) -> None:
         """Add a period. Periods are numbered from 0 and must be added in order."""
@@ -130,15 +129,16 @@ class FeatureStore:
 
         with scratch_scope(self._spark):
             pairs = materialize(features.weather_pairs(counts, weather))
-            if not self._bounds.batches():
-                self._bounds.append(minmax_bounds(pairs, SCALED_COLUMNS).to_table(self._spark), batch)
-            scaled = minmax_scale(pairs, self.bounds()).withColumn("pair_period", F.lit(period))
-            earlier = self._ends.read([str(period - 1)]).drop("period")
-            history = scaled.unionByName(earlier, allowMissingColumns=True)
-
-            # The earlier pairs have no measures, so they leave with the incomplete rows.
-            order = ["pair_period", *features.PAIR_ORDER]
+            history = pairs.withColumn("period", F.lit(period))
+            if period == 0:
+                fitted = minmax_bounds(pairs, SCALED_COLUMNS)
+                self._bounds.append(fitted.to_table(self._spark), batch)
+            else:
+                # These earlier pairs have no measures, so they leave with the incomplete rows.
+                earlier = self._ends.read_batch(str(period - 1))
+                history = history.unionByName(earlier, allowMissingColumns=True)
+
+            order = ["period", *features.PAIR_ORDER]
+            self._ends.append(last_per_slot(history, order), batch)
             examples = features.drop_incomplete(with_lags(history, order=order))
-            ends = last_per_slot(history, order)
-            self._ends.append(ends.withColumn("period", F.lit(period)), batch)
-            self.table.append(examples.withColumn("period", F.lit(period)), batch)
+            self.table.append(features.scaled_features(examples, self.bounds()).rows, batch)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowcast.functions.numeric import half_mse
+from flowcast.functions.numeric import all_present, half_mse
 from flowcast.models.network import Network
 from flowcast.models.per_group import ROWS_PER_SHARD, fit_per_group, predict_by_group
 from flowcast.models.row_by_row import adapt_per_group
@@ -11,7 +11,12 @@ from flowcast.models.scoring import predict
 from flowcast.models.start_weights import uniform_network
 from flowcast.models.training import Schedule
 from flowcast.operators.errors import error_figures
-from flowcast.operators.scaling import group_bounds, scale_by_group, unscale_by_group
+from flowcast.operators.scaling import (
+    group_bounds,
+    scale_by_group,
+    unscale_by_group,
+    with_group_bounds,
+)
 from flowcast.operators.split import SEED, split_exact_by_group
 from flowcast.plans import features
 from flowcast.schemas import INPUTS, LABEL, SCALED_COLUMNS, SERIES, SERIES_SCHEMA
@@ -26,9 +31,8 @@ TUNING_GAIN_SCHEMA = f"{SERIES_SCHEMA}, n BIGINT, half_mse_before DOUBLE, half_m
 
 
 def _area_examples(pairs: DataFrame, bounds: DataFrame) -> DataFrame:
-    scaled = scale_by_group(features.keep_vehicles(pairs), bounds, AREA)
-    label_bounds = F.struct(F.col(f"bounds.{LABEL}"))
-    return features.lagged_examples(scaled.withColumn("bounds", label_bounds))
+    examples = with_group_bounds(features.unscaled_examples(pairs), bounds, AREA)
+    return features.scale_examples(examples, scale_by_group).where(all_present(SCALED_COLUMNS))
 
 
 def fit_per_area(

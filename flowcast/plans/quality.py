@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.functions.numeric import all_present, finite
@@ -14,8 +14,9 @@ from flowcast.operators.repair import repair_wind_direction
 from flowcast.operators.scaling import Bounds, Range
 from flowcast.plans.features import weather_pairs
 from flowcast.schemas import SERIES, WINDOW_MINUTES
-from flowcast.sources import readers
-from flowcast.sources.outputs import publish
+from flowcast.sources import filesystem, readers
+from flowcast.sources.lines import read_lines
+from flowcast.sources.outputs import publish, resolve
 from flowcast.sources.workspace import materialize, write_table
 
 LAYOUTS = {
@@ -24,6 +25,12 @@ LAYOUTS = {
     "weather_lines": readers.WEATHER_LAYOUT,
     "feature_lines": readers.FEATURE_LAYOUT,
 }
+DELIVERY_FOLDERS = {
+    "passages": "passage_lines",
+    "counts": "volume_lines",
+    "weather": "weather_lines",
+    "matrix": "feature_lines",
+}
 
 
 def audit_lines(deliveries: Mapping[str, DataFrame], output_folder: str) -> DataFrame:
@@ -57,6 +64,19 @@ def audit_lines(deliveries: Mapping[str, DataFrame], output_folder: str) -> Data
         return write_table(report, f"{run}/report")
 
 
+def audit_files(spark: SparkSession, delivery_folder: str, output_folder: str) -> DataFrame:
+    """Audit the raw files in the folders passages, counts, weather and matrix of a delivery."""
+    present = filesystem.list_names(spark, resolve(spark, delivery_folder))
+    deliveries = {
+        source: read_lines(spark, f"{delivery_folder}/{name}")
+        for name, source in DELIVERY_FOLDERS.items()
+        if name in present
+    }
+    if not deliveries:
+        raise FileNotFoundError(f"{delivery_folder} holds none of {list(DELIVERY_FOLDERS)}")
+    return audit_lines(deliveries, output_folder)
+
+
 def wind_repair_report(weather: DataFrame) -> DataFrame:
     """Each area's wind direction before and after its repair, over the rank of the date."""
     repaired = repair_wind_direction(weather.withColumn("wind_before", finite("wind_direction")))

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from flowcast.functions.clock import add_minutes, minute_of_day
 from flowcast.functions.numeric import all_finite, all_present
 from flowcast.operators.boxplots import box_outliers
-from flowcast.operators.counting import aggregate_by_window, count_by_window, daily_volumes
+from flowcast.operators.counting import aggregate_by_window, count_by_window
 from flowcast.operators.joins import hourly_volumes, join_weather
 from flowcast.operators.ranking import approximate_quantiles
 from flowcast.plans.forecasts import complete_counts
-from flowcast.schemas import ENTRY, EXIT, SERIES, WINDOW_MINUTES, WINDOWS_PER_DAY, WINDOWS_PER_HOUR
+from flowcast.schemas import ENTRY, EXIT, MINUTES_PER_DAY, SERIES, WINDOW_MINUTES
 
 LOAD_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -53,21 +53,29 @@ def slot_profile(counts: DataFrame) -> DataFrame:
 
 def rush_hour_peaks(passages: DataFrame) -> DataFrame:
     """The busiest 60 minutes of each series and date, the earliest if several tie."""
-    hour = " + ".join(f"volumes[first + {later}]" for later in range(WINDOWS_PER_HOUR))
-    days = daily_volumes(series_counts(passages)).selectExpr(
-        *SERIES,
-        "day AS pass_date",
-        f"transform(sequence(0, {WINDOWS_PER_DAY - WINDOWS_PER_HOUR}), first -> {hour}) AS hours",
-        "aggregate(volumes, 0L, (total, volume) -> total + volume) AS day_volume",
+    day = [*SERIES, "pass_date"]
+    counts = series_counts(passages).withColumns(
+        {"pass_date": F.to_date("window_start"), "minute": minute_of_day("window_start")}
     )
-    peak_slot = F.expr("array_position(hours, peak_volume) - 1")
-    return days.withColumn("peak_volume", F.array_max("hours")).select(
-        *SERIES,
-        "pass_date",
-        add_minutes("pass_date", peak_slot * WINDOW_MINUTES).alias("peak_start"),
-        "peak_volume",
+    # A window adds to the hour that starts with it and to the two that start before it. Both
+    # aggregations work within a day, which has at most 72 counts, and so share one shuffle.
+    hours = (
+        counts.repartition(*day)
+        .withColumn("back", F.explode(F.lit(list(range(0, 60, WINDOW_MINUTES)))))
+        .groupBy(*day, F.expr("minute - back AS start"))
+        .agg(F.expr("sum(volume) AS in_hour"), F.expr("sum(IF(back = 0, volume, 0)) AS in_window"))
+    )
+    is_candidate = f"start BETWEEN 0 AND {MINUTES_PER_DAY - 60}"
+    peaks = hours.groupBy(*day).agg(
+        F.expr(f"min(struct(-in_hour, start, in_hour)) FILTER (WHERE {is_candidate}) AS peak"),
+        F.expr("sum(in_window) AS day_volume"),
+    )
+    return peaks.select(
+        *day,
+        add_minutes("pass_date", F.col("peak.start")).alias("peak_start"),
+        F.expr("peak.in_hour AS peak_volume"),
         "day_volume",
-        F.expr("peak_volume / day_volume AS peak_share"),
+        F.expr("peak.in_hour / day_volume AS peak_share"),
     )
 
 

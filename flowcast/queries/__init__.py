@@ -1,7 +1,7 @@
 """Every job as a function of a session and a data folder.
 
 The data folder holds the Parquet tables of ``schemas.TABLE_SCHEMAS``. A query that saves
-something takes an ``output_folder`` too. Without one it writes to the application's scratch
+something takes an ``output`` folder too. Without one it writes to the application's scratch
 space, so that it can be tried out without leaving anything behind.
 
 Beside each module lies a ``*_sql`` module that states the same results in plain DuckDB SQL,
@@ -13,5 +13,5 @@ from pyspark.sql import SparkSession
 from flowcast.sources.workspace import scratch_path
 
 
-def output_or_scratch(spark: SparkSession, output_folder: str | None) -> str:
-    return output_folder or scratch_path(spark, "output")
+def output_or_scratch(spark: SparkSession, output: str | None) -> str:
+    return output or scratch_path(spark, "output")

@@ -6,52 +6,34 @@ from flowcast.operators import scaling, split
 from flowcast.operators.counting import count_by_window
 from flowcast.operators.moments import correlations
 from flowcast.plans import features, quality
-from flowcast.plans.features import FEATURE_COLUMNS, PAIR_KEYS, Features
-from flowcast.queries import output_or_scratch
+from flowcast.plans.features import FEATURE_COLUMNS, PAIR_KEYS
+from flowcast.queries import inputs, output_or_scratch
 from flowcast.schemas import EXAMPLE_COLUMNS, SCALED_COLUMNS
 from flowcast.sources.outputs import publish_table
 from flowcast.sources.tables import load_table, load_tables
 
-TRAINING_TABLES = ("volumes", "weather")
-TEST_TABLES = ("test_volumes", "test_weather")
 
-
-def bounds_of_training(spark: SparkSession, data_dir: str) -> scaling.Bounds:
-    return features.training_bounds(*load_tables(spark, data_dir, *TRAINING_TABLES))
-
-
-def features_of_training(spark: SparkSession, data_dir: str) -> Features:
-    return features.build_features(*load_tables(spark, data_dir, *TRAINING_TABLES))
-
-
-def features_of_test(
-    spark: SparkSession, data_dir: str, bounds: scaling.Bounds | None = None
-) -> Features:
-    bounds = bounds or bounds_of_training(spark, data_dir)
-    return features.build_features(*load_tables(spark, data_dir, *TEST_TABLES), bounds)
-
-
-def minmax_bounds(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
+def minmax_bounds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The training period's bounds of volume and the seven measures, as saved for later use."""
-    table = bounds_of_training(spark, data_dir).to_table(spark)
-    return publish_table(table, output_or_scratch(spark, output_folder))
+    table = inputs.training_bounds(spark, data_dir).to_table(spark)
+    return publish_table(table, output_or_scratch(spark, output))
 
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and the seven measures of every training pair, scaled to the range 0 to 1."""
-    pairs = features.weather_pairs(*load_tables(spark, data_dir, *TRAINING_TABLES))
-    scaled = scaling.minmax_scale(pairs, bounds_of_training(spark, data_dir))
+    pairs = features.weather_pairs(*inputs.training_period(spark, data_dir))
+    scaled = scaling.minmax_scale(pairs, inputs.training_bounds(spark, data_dir))
     return scaled.select(*PAIR_KEYS, *SCALED_COLUMNS)
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten inputs and a label per window of the training period, with lags inside each series."""
-    return features_of_training(spark, data_dir).rows.select(*FEATURE_COLUMNS)
+    return inputs.training_features(spark, data_dir).rows.select(*FEATURE_COLUMNS)
 
 
 def build_test_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The examples of the test period, scaled with the training bounds."""
-    return features_of_test(spark, data_dir).rows.select(*FEATURE_COLUMNS)
+    return inputs.later_features(spark, data_dir).rows.select(*FEATURE_COLUMNS)
 
 
 def passages_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +45,8 @@ def passages_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def range_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the test period leaves the ranges that the models were scaled on."""
-    counts, weather = load_tables(spark, data_dir, *TEST_TABLES)
-    return quality.range_drift(counts, weather, bounds_of_training(spark, data_dir))
+    counts, weather = inputs.later_period(spark, data_dir)
+    return quality.range_drift(counts, weather, inputs.training_bounds(spark, data_dir))
 
 
 def split_exact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.plans import preparation, quality
-from flowcast.queries import output_or_scratch
+from flowcast.queries import inputs, output_or_scratch
 from flowcast.schemas import INPUTS, LABEL
 from flowcast.sources import readers, writers
 from flowcast.sources.tables import load_table, load_tables
@@ -31,51 +31,41 @@ def read_feature_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return examples.select("line_id", F.array(*INPUTS).alias("features"), F.col(LABEL).alias("label"))
 
 
-def input_file_audit(
-    spark: SparkSession, data_dir: str, output_folder: str | None = None
-) -> DataFrame:
+def input_file_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How many lines of each delivered file are accepted or rejected; the latter are set aside."""
     deliveries = {name: load_table(spark, data_dir, name) for name in quality.LAYOUTS}
-    return quality.audit_lines(deliveries, output_or_scratch(spark, output_folder))
+    return quality.audit_lines(deliveries, output_or_scratch(spark, output))
 
 
-def count_passage_files(
-    spark: SparkSession, data_dir: str, output_folder: str | None = None
-) -> DataFrame:
+def count_passage_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raw passage lines counted per window into CSV files, as read back from these."""
     lines = load_table(spark, data_dir, "passage_lines")
-    return preparation.count_passage_lines(lines, output_or_scratch(spark, output_folder))
+    return preparation.count_passage_lines(lines, output_or_scratch(spark, output))
 
 
 def profile_weather_files(
-    spark: SparkSession, data_dir: str, output_folder: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Box-plot figures of each period's raw weather, before and after the wind repair."""
     lines = load_table(spark, data_dir, "weather_lines")
-    return preparation.profile_weather_lines(lines, output_or_scratch(spark, output_folder))
+    return preparation.profile_weather_lines(lines, output_or_scratch(spark, output))
 
 
-def build_feature_files(
-    spark: SparkSession, data_dir: str, output_folder: str | None = None
-) -> DataFrame:
+def build_feature_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The examples of the training and test matrix files, made from raw counts and weather."""
     lines = load_tables(spark, data_dir, "volume_lines", "weather_lines")
-    return preparation.build_matrices(*lines, output_or_scratch(spark, output_folder))
+    return preparation.build_matrices(*lines, output_or_scratch(spark, output))
 
 
-def write_volume_files(
-    spark: SparkSession, data_dir: str, output_folder: str | None = None
-) -> DataFrame:
+def write_volume_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The counts exported as ordered CSV files, line by line as read back."""
-    folder = output_or_scratch(spark, output_folder)
+    folder = output_or_scratch(spark, output)
     preparation.export_volumes(load_table(spark, data_dir, "volumes"), folder)
     return writers.read_written_lines(spark, folder)
 
 
-def write_joined_table(
-    spark: SparkSession, data_dir: str, output_folder: str | None = None
-) -> DataFrame:
+def write_joined_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The counts with their repaired weather, saved as Parquet and offered to SQL as a view."""
-    counts, weather = load_tables(spark, data_dir, "volumes", "weather")
-    folder = output_or_scratch(spark, output_folder)
+    counts, weather = inputs.training_period(spark, data_dir)
+    folder = output_or_scratch(spark, output)
     return preparation.export_joined_table(counts, weather, folder, "parquet")

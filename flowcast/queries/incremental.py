@@ -4,17 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowcast.operators.batches import batches_by_number
 from flowcast.plans.incremental import CurrentVolumes, FeatureStore, PassageCounts, delivery_dates
-from flowcast.queries import output_or_scratch
-from flowcast.queries.features import TEST_TABLES, TRAINING_TABLES
-from flowcast.sources.tables import load_table, load_tables
+from flowcast.queries import inputs, output_or_scratch
+from flowcast.sources.tables import load_table
 
 
-def merge_late_passages(
-    spark: SparkSession, data_dir: str, output_folder: str | None = None
-) -> DataFrame:
+def merge_late_passages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored window counts after merging first the older, then the newer daily deliveries."""
     passages = load_table(spark, data_dir, "passages")
-    counts = PassageCounts(spark, output_or_scratch(spark, output_folder))
+    counts = PassageCounts(spark, output_or_scratch(spark, output))
     days = delivery_dates(passages)
     middle = len(days) // 2
     for run in (days[:middle], days[middle:]):
@@ -23,21 +20,19 @@ def merge_late_passages(
 
 
 def upsert_volume_counts(
-    spark: SparkSession, data_dir: str, output_folder: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The latest delivered count of every series and window, loaded in two batches."""
-    volumes = CurrentVolumes(spark, output_or_scratch(spark, output_folder))
+    volumes = CurrentVolumes(spark, output_or_scratch(spark, output))
     batches = batches_by_number(load_table(spark, data_dir, "volumes"), "count_id", 2)
     for name, counts in batches.items():
         volumes.load(counts, name)
     return volumes.table.read()
 
 
-def append_new_features(
-    spark: SparkSession, data_dir: str, output_folder: str | None = None
-) -> DataFrame:
+def append_new_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The test period's examples as appended to the stored ones, with lags that reach back."""
-    store = FeatureStore(spark, output_or_scratch(spark, output_folder))
-    store.append(0, *load_tables(spark, data_dir, *TRAINING_TABLES))
-    store.append(1, *load_tables(spark, data_dir, *TEST_TABLES))
+    store = FeatureStore(spark, output_or_scratch(spark, output))
+    store.append(0, *inputs.training_period(spark, data_dir))
+    store.append(1, *inputs.later_period(spark, data_dir))
     return store.rows(1)

@@ -3,70 +3,58 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flowcast.models import diagnostics
-from flowcast.models.network import Network
 from flowcast.models.scoring import predict_all
-from flowcast.models.store import usable_networks
 from flowcast.operators.errors import error_figures
 from flowcast.plans import forecasts
 from flowcast.plans.fitting import complete_examples
-from flowcast.queries import output_or_scratch
-from flowcast.queries.features import (
-    TEST_TABLES,
-    TRAINING_TABLES,
-    bounds_of_training,
-    features_of_test,
-)
+from flowcast.queries import inputs, output_or_scratch
 from flowcast.schemas import LABEL
 from flowcast.sources.outputs import publish_table
 from flowcast.sources.tables import load_table, load_tables
 
 
-def saved_networks(spark: SparkSession, data_dir: str) -> list[Network]:
-    return usable_networks(load_table(spark, data_dir, "networks"))
-
-
 def _test_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = features_of_test(spark, data_dir)
-    return forecasts.forecast_vehicle_counts(features, saved_networks(spark, data_dir))
+    features = inputs.later_features(spark, data_dir)
+    return forecasts.forecast_vehicle_counts(features, inputs.saved_networks(spark, data_dir))
 
 
 def predict_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved network's prediction for every example."""
-    scored = predict_all(load_table(spark, data_dir, "feature_rows"), saved_networks(spark, data_dir))
+    scored = predict_all(load_table(spark, data_dir, "feature_rows"), inputs.saved_networks(spark, data_dir))
     return scored.select("model_name", "example_id", "prediction")
 
 
 def neuron_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range of each neuron's outputs over all examples."""
     rows = load_table(spark, data_dir, "feature_rows")
-    return diagnostics.neuron_activity(rows, saved_networks(spark, data_dir))
+    return diagnostics.neuron_activity(rows, inputs.saved_networks(spark, data_dir))
 
 
 def mlp_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gradient of the error over all examples, for every weight of every saved network."""
     rows = load_table(spark, data_dir, "feature_rows")
-    return diagnostics.error_gradient(rows, saved_networks(spark, data_dir))
+    return diagnostics.error_gradient(rows, inputs.saved_networks(spark, data_dir))
 
 
 def model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved network's errors on the examples, per gate."""
     examples = complete_examples(load_table(spark, data_dir, "feature_rows"))
-    scored = predict_all(examples, saved_networks(spark, data_dir))
+    scored = predict_all(examples, inputs.saved_networks(spark, data_dir))
     return scored.groupBy("model_name", "tollgate_id").agg(*error_figures(LABEL, "prediction"))
 
 
 def score_test_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved network's errors on the test period."""
-    counts, weather = load_tables(spark, data_dir, *TEST_TABLES)
-    bounds = bounds_of_training(spark, data_dir)
-    return forecasts.score_test_set(counts, weather, bounds, saved_networks(spark, data_dir))
+    counts, weather = inputs.later_period(spark, data_dir)
+    bounds = inputs.training_bounds(spark, data_dir)
+    return forecasts.score_test_set(counts, weather, bounds, inputs.saved_networks(spark, data_dir))
 
 
 def forecast_vehicle_counts(
-    spark: SparkSession, data_dir: str, output_folder: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Each test window's forecasts in vehicles beside the observed count, saved as a table."""
-    return publish_table(_test_forecasts(spark, data_dir), output_or_scratch(spark, output_folder))
+    return publish_table(_test_forecasts(spark, data_dir), output_or_scratch(spark, output))
 
 
 def forecast_errors_by_series_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +70,9 @@ def forecast_rush_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_next_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two hours after the end of every series, each prediction feeding the next."""
-    counts, weather = load_tables(spark, data_dir, *TRAINING_TABLES)
-    bounds = bounds_of_training(spark, data_dir)
-    return forecasts.forecast_next_windows(counts, weather, bounds, saved_networks(spark, data_dir))
+    counts, weather = inputs.training_period(spark, data_dir)
+    bounds = inputs.training_bounds(spark, data_dir)
+    return forecasts.forecast_next_windows(counts, weather, bounds, inputs.saved_networks(spark, data_dir))
 
 
 def naive_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:

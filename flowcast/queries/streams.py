@@ -2,9 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowcast.queries import output_or_scratch
-from flowcast.queries.features import bounds_of_training
-from flowcast.queries.scoring import saved_networks
+from flowcast.queries import inputs, output_or_scratch
 from flowcast.sources.tables import load_table, stream_table
 from flowcast.streaming.counts import LatePassages, RollingHour, WindowCounts
 from flowcast.streaming.forecasts import NextWindowForecast
@@ -15,88 +13,78 @@ from flowcast.streaming.weather import WeatherJoin, WindRepair
 
 
 def stream_window_counts(
-    spark: SparkSession, data_dir: str, output_folder: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The 20-minute counts, kept up to date from a feed of passages."""
-    job = WindowCounts(spark, output_or_scratch(spark, output_folder))
+    job = WindowCounts(spark, output_or_scratch(spark, output))
     return job.drain(stream_table(spark, data_dir, "passages"))
 
 
 def stream_late_passages(
-    spark: SparkSession, data_dir: str, output_folder: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Each window's count at its publishing deadline, and the number that came too late."""
-    job = LatePassages(spark, output_or_scratch(spark, output_folder))
+    job = LatePassages(spark, output_or_scratch(spark, output))
     return job.drain(stream_table(spark, data_dir, "passages"))
 
 
-def stream_rolling_hour(
-    spark: SparkSession, data_dir: str, output_folder: str | None = None
-) -> DataFrame:
+def stream_rolling_hour(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each gate's load over the last hour, moving on every 20 minutes."""
-    job = RollingHour(spark, output_or_scratch(spark, output_folder))
+    job = RollingHour(spark, output_or_scratch(spark, output))
     return job.drain(stream_table(spark, data_dir, "passages"))
 
 
 def stream_passage_files(
-    spark: SparkSession, data_dir: str, output_folder: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """What a feed of raw passage lines has loaded into a typed table, per area and date."""
-    job = PassageLoader(spark, output_or_scratch(spark, output_folder))
+    job = PassageLoader(spark, output_or_scratch(spark, output))
     return job.drain(stream_table(spark, data_dir, "passage_lines"))
 
 
-def stream_join_weather(
-    spark: SparkSession, data_dir: str, output_folder: str | None = None
-) -> DataFrame:
+def stream_join_weather(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A feed of counts joined to a feed of weather by three-hour band."""
-    job = WeatherJoin(spark, output_or_scratch(spark, output_folder))
+    job = WeatherJoin(spark, output_or_scratch(spark, output))
     counts, weather = (stream_table(spark, data_dir, name) for name in ("volumes", "weather"))
     return job.drain(job.feed(counts, weather))
 
 
-def stream_wind_repair(
-    spark: SparkSession, data_dir: str, output_folder: str | None = None
-) -> DataFrame:
+def stream_wind_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The missing wind directions of a feed, repaired from their neighbours in delivery order."""
-    job = WindRepair(spark, output_or_scratch(spark, output_folder))
+    job = WindRepair(spark, output_or_scratch(spark, output))
     return job.replay(load_table(spark, data_dir, "weather"), "obs_id")
 
 
-def stream_lag_features(
-    spark: SparkSession, data_dir: str, output_folder: str | None = None
-) -> DataFrame:
+def stream_lag_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Both lags of every count of a feed, corrected as late counts arrive."""
-    job = LagFeatures(spark, output_or_scratch(spark, output_folder))
+    job = LagFeatures(spark, output_or_scratch(spark, output))
     return job.replay(load_table(spark, data_dir, "volumes"), "count_id")
 
 
-def stream_scoring(
-    spark: SparkSession, data_dir: str, output_folder: str | None = None
-) -> DataFrame:
+def stream_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The running errors of the saved networks on a feed of examples."""
-    job = LiveScoring(spark, output_or_scratch(spark, output_folder), saved_networks(spark, data_dir))
+    job = LiveScoring(spark, output_or_scratch(spark, output), inputs.saved_networks(spark, data_dir))
     return job.drain(stream_table(spark, data_dir, "feature_rows"))
 
 
 def stream_next_window_forecast(
-    spark: SparkSession, data_dir: str, output_folder: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The forecast of each series' next window, kept up to date from a feed of passages."""
     job = NextWindowForecast(
         spark,
-        output_or_scratch(spark, output_folder),
+        output_or_scratch(spark, output),
         load_table(spark, data_dir, "weather"),
-        bounds_of_training(spark, data_dir),
-        saved_networks(spark, data_dir),
+        inputs.training_bounds(spark, data_dir),
+        inputs.saved_networks(spark, data_dir),
     )
     return job.drain(stream_table(spark, data_dir, "passages"))
 
 
 def stream_online_training(
-    spark: SparkSession, data_dir: str, output_folder: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The saved networks' errors on each delivery of examples, before and after learning it."""
-    folder = output_or_scratch(spark, output_folder)
-    job = OnlineTraining(spark, folder, saved_networks(spark, data_dir))
+    folder = output_or_scratch(spark, output)
+    job = OnlineTraining(spark, folder, inputs.saved_networks(spark, data_dir))
     return job.replay(load_table(spark, data_dir, "feature_rows"), "example_id")

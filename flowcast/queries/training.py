@@ -6,14 +6,9 @@ from pyspark.sql import functions as F
 from flowcast.models.network import Network
 from flowcast.models.store import usable_networks
 from flowcast.plans import fitting, local_models, selection, training
-from flowcast.queries import output_or_scratch
-from flowcast.queries.features import (
-    TEST_TABLES,
-    TRAINING_TABLES,
-    features_of_test,
-    features_of_training,
-)
-from flowcast.queries.scoring import saved_networks
+from flowcast.plans.features import build_features
+from flowcast.queries import inputs, output_or_scratch
+from flowcast.session import side_by_side
 from flowcast.sources.tables import load_table, load_tables, small_table
 from flowcast.sources.workspace import materialize
 
@@ -30,119 +25,106 @@ def _tuning_start(spark: SparkSession, data_dir: str) -> Network | None:
     return next(iter(usable_networks(named)), None)
 
 
-def _area_models(spark: SparkSession, data_dir: str, output_folder: str | None) -> DataFrame:
-    counts, weather = load_tables(spark, data_dir, *TRAINING_TABLES)
-    return local_models.fit_per_area(counts, weather, output_or_scratch(spark, output_folder))
+def _area_models(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
+    counts, weather = inputs.training_period(spark, data_dir)
+    return local_models.fit_per_area(counts, weather, output_or_scratch(spark, output))
 
 
-def train_and_validate(
-    spark: SparkSession, data_dir: str, output_folder: str | None = None
-) -> DataFrame:
+def train_and_validate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The training and validation errors of the plain network, fitted to the matrix lines."""
     lines = load_table(spark, data_dir, "feature_lines")
-    return training.train_on_matrix_lines(lines, output_or_scratch(spark, output_folder))
+    return training.train_on_matrix_lines(lines, output_or_scratch(spark, output))
 
 
 def train_and_test_from_files(
-    spark: SparkSession, data_dir: str, output_folder: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The training, validation and test errors of a run that starts from raw counts and weather."""
     lines = load_tables(spark, data_dir, "volume_lines", "weather_lines")
-    return training.train_and_test_on_lines(*lines, output_or_scratch(spark, output_folder))
+    return training.train_and_test_on_lines(*lines, output_or_scratch(spark, output))
 
 
-def passages_to_model(
-    spark: SparkSession, data_dir: str, output_folder: str | None = None
-) -> DataFrame:
+def passages_to_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The training and validation errors of a run that starts from raw passages and weather."""
     lines = load_tables(spark, data_dir, "passage_lines", "weather_lines")
-    return training.train_on_passage_lines(*lines, output_or_scratch(spark, output_folder))
+    return training.train_on_passage_lines(*lines, output_or_scratch(spark, output))
 
 
-def fit_mlp(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
+def fit_mlp(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The weights of the 10-3-3-1 logistic network, fitted until it stops improving."""
-    return fitting.fit_network(_examples(spark, data_dir), output_or_scratch(spark, output_folder))
+    return fitting.fit_network(_examples(spark, data_dir), output_or_scratch(spark, output))
 
 
-def fit_mlp_full_batch(
-    spark: SparkSession, data_dir: str, output_folder: str | None = None
-) -> DataFrame:
+def fit_mlp_full_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The weights of the saved networks after ten more epochs of gradient descent."""
-    folder = output_or_scratch(spark, output_folder)
-    return fitting.descend(_examples(spark, data_dir), saved_networks(spark, data_dir), folder)
+    folder = output_or_scratch(spark, output)
+    return fitting.descend(_examples(spark, data_dir), inputs.saved_networks(spark, data_dir), folder)
 
 
 def train_until_tolerance(
-    spark: SparkSession, data_dir: str, output_folder: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The learning curves of the saved networks, trained until they reach the tolerance."""
-    rows, networks = _examples(spark, data_dir), saved_networks(spark, data_dir)
-    return fitting.train_until_tolerance(rows, networks, output_or_scratch(spark, output_folder))
+    rows, networks = _examples(spark, data_dir), inputs.saved_networks(spark, data_dir)
+    return fitting.train_until_tolerance(rows, networks, output_or_scratch(spark, output))
 
 
-def fit_deep_tanh(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
+def fit_deep_tanh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Forecasts in vehicles from a newly fitted network of 16 hidden tanh layers."""
-    features = features_of_training(spark, data_dir)
-    later = features_of_test(spark, data_dir, features.bounds).rows
-    return fitting.fit_deep_tanh(features, later, output_or_scratch(spark, output_folder))
+    features, later = side_by_side(
+        spark,
+        lambda: inputs.training_features(spark, data_dir),
+        lambda: inputs.later_examples(spark, data_dir),
+    )
+    return fitting.fit_deep_tanh(features, later, output_or_scratch(spark, output))
 
 
-def fit_per_area(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
+def fit_per_area(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The training and validation errors of a separate network for every area."""
-    return _area_models(spark, data_dir, output_folder).select(
+    return _area_models(spark, data_dir, output).select(
         "area_id", "n_train", "n_validation", "epochs", "train_half_mse", "validation_half_mse"
     )
 
 
-def score_per_area(
-    spark: SparkSession, data_dir: str, output_folder: str | None = None
-) -> DataFrame:
+def score_per_area(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each area's errors on the test period, under the network and bounds fitted for it alone."""
-    models = _area_models(spark, data_dir, output_folder)
-    return local_models.score_per_area(*load_tables(spark, data_dir, *TEST_TABLES), models)
+    models = _area_models(spark, data_dir, output)
+    return local_models.score_per_area(*inputs.later_period(spark, data_dir), models)
 
 
 def _tuning_gain(
-    spark: SparkSession, data_dir: str, output_folder: str | None, on_test_period: bool
+    spark: SparkSession, data_dir: str, output: str | None, on_test_period: bool
 ) -> DataFrame:
     start = _tuning_start(spark, data_dir)
     if start is None:
         return small_table(spark, [], local_models.TUNING_GAIN_SCHEMA)
-    rows, bounds = features_of_training(spark, data_dir)
+    rows, bounds = inputs.training_features(spark, data_dir)
     examples = materialize(rows)
-    tuned = local_models.tune_per_series(examples, start, output_or_scratch(spark, output_folder))
+    tuned = local_models.tune_per_series(examples, start, output_or_scratch(spark, output))
     if on_test_period:
-        examples = features_of_test(spark, data_dir, bounds).rows
+        examples = build_features(*inputs.later_period(spark, data_dir), bounds).rows
     return local_models.tuning_gain(examples, start, tuned)
 
 
-def tune_per_series(
-    spark: SparkSession, data_dir: str, output_folder: str | None = None
-) -> DataFrame:
+def tune_per_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each series' training error before and after a saved network is adapted to it."""
-    return _tuning_gain(spark, data_dir, output_folder, on_test_period=False)
+    return _tuning_gain(spark, data_dir, output, on_test_period=False)
 
 
-def score_tuned_series(
-    spark: SparkSession, data_dir: str, output_folder: str | None = None
-) -> DataFrame:
+def score_tuned_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Whether tuning pays: each series' test error under the shared and the adapted network."""
-    return _tuning_gain(spark, data_dir, output_folder, on_test_period=True)
+    return _tuning_gain(spark, data_dir, output, on_test_period=True)
 
 
-def fit_linear_baseline(
-    spark: SparkSession, data_dir: str, output_folder: str | None = None
-) -> DataFrame:
+def fit_linear_baseline(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The fitted values of the linear regression that the networks are meant to beat."""
-    folder = output_or_scratch(spark, output_folder)
+    folder = output_or_scratch(spark, output)
     return selection.fit_linear_baseline(_examples(spark, data_dir), folder)
 
 
-def compare_models(
-    spark: SparkSession, data_dir: str, output_folder: str | None = None
-) -> DataFrame:
+def compare_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Six networks and the linear regression, ranked by their validation error."""
-    folder = output_or_scratch(spark, output_folder)
+    folder = output_or_scratch(spark, output)
     return selection.compare_models(_examples(spark, data_dir), folder)
 
 
@@ -153,4 +135,4 @@ def weather_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's error under the linear forecast fitted on all days before it."""
-    return selection.daily_backtest(features_of_training(spark, data_dir).rows)
+    return selection.daily_backtest(inputs.training_features(spark, data_dir).rows)

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from flowcast.operators import boxplots, joins, repair
 from flowcast.operators.ranking import approximate_quantiles, average_rank
 from flowcast.plans import quality, traffic
+from flowcast.queries import inputs
 from flowcast.schemas import MEASURES, PROFILED_MEASURES, WINDOW_KEYS
-from flowcast.sources.tables import load_table, load_tables
+from flowcast.sources.tables import load_table
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,15 +52,15 @@ def wind_repair_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each count with the weather, as delivered, of every three-hour band that covers it."""
-    pairs = joins.join_weather(*load_tables(spark, data_dir, "volumes", "weather"))
+    pairs = joins.join_weather(*inputs.training_period(spark, data_dir))
     return pairs.select("count_id", "obs_id", *WINDOW_KEYS, "volume", "obs_hour", *MEASURES)
 
 
 def weather_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area and day, how many counts the weather join drops or repeats."""
-    return quality.weather_join_coverage(*load_tables(spark, data_dir, "volumes", "weather"))
+    return quality.weather_join_coverage(*inputs.training_period(spark, data_dir))
 
 
 def rain_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic in wet against dry weather, per area and hour of day."""
-    return traffic.rain_effect(*load_tables(spark, data_dir, "volumes", "weather"))
+    return traffic.rain_effect(*inputs.training_period(spark, data_dir))

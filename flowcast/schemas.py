@@ -8,7 +8,6 @@ wall-clock times without a zone.
 WINDOW_MINUTES = 20
 MINUTES_PER_DAY = 24 * 60
 WINDOWS_PER_HOUR = 60 // WINDOW_MINUTES
-WINDOWS_PER_DAY = MINUTES_PER_DAY // WINDOW_MINUTES
 
 # An observation stands for its own hour and the two that follow.
 WEATHER_BAND_HOURS = 3

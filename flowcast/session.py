@@ -1,7 +1,11 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""Starting a Spark session, and keeping it busy."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -10,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job here runs many small plans, whose generated code would push each other out of the cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -19,3 +25,15 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Results do not depend on these settings."""
     builder = SparkSession.builder.appName("flowcast")
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once and return their results, or raise when all have ended.
+
+    The jobs of one step then use the cores that another leaves idle between and at the end of
+    its stages. The steps keep the caller's job group and scratch scope.
+    """
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, target) for target in targets]
+    return [step.result() for step in running]

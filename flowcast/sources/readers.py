@@ -46,19 +46,20 @@ class Layout:
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add the typed fields and the ``status`` to every line."""
         count = len(self.fields)
-        split = lines.withColumn("_fields", text.split_fields("line", count))
-        typed = split.withColumns(
-            {field.name: field.parse(F.get("_fields", at)) for at, field in enumerate(self.fields)}
-        )
+        required, optional = {}, {}
+        for at, field in enumerate(self.fields):
+            (required if field.required else optional)[field.name] = field.parse(F.get("_fields", at))
+        checked = lines.withColumn("_fields", text.split_fields("line", count)).withColumns(required)
 
         found = F.size("_fields")
         fits = found >= count if self.allows_extra_fields else found == count
-        valid = all_present(field.name for field in self.fields if field.required)
         is_header = (F.col("line_no") == 1) & F.lit(self.has_header)
-        status = F.when(is_header, HEADER).when(fits & valid, ACCEPTED).otherwise(REJECTED)
-        # A filter on a plain column would be pushed down with the parsing copied into it, once
-        # per field. It stays above a generator, so that each line is parsed once.
-        return typed.withColumn("status", F.explode(F.array(status))).drop("_fields")
+        status = F.when(is_header, HEADER).when(fits & all_present(required), ACCEPTED)
+        verdict = F.struct("_fields", *required, status.otherwise(REJECTED).alias("status"))
+        # A filter on plain columns would be pushed down with the parsing copied into it, once
+        # for each mention. It stays above a generator, so that each line is parsed once.
+        judged = checked.select(*lines.columns, F.inline(F.array(verdict)))
+        return judged.withColumns(optional).drop("_fields")
 
     def accepted(self, parsed: DataFrame, *keep: str) -> DataFrame:
         """Of parsed lines the accepted ones, with the columns in ``keep`` and their fields."""

@@ -2,6 +2,7 @@
 
 import posixpath
 from collections.abc import Callable, Collection, Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ _PART = "part"
 _WHOLE = "all"
 _WRITE_PREFIX = "write"
 
+# How Spark names the folder of rows whose partition value is null or empty.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 class StoredTable:
     """Parquet folders, and a journal that lists the current ones and the batches in them.
@@ -79,8 +83,9 @@ class StoredTable:
             self.replace(combine(rows.unionByName(self.read())), *batches)
             return
         with cached(rows):
-            touched = rows.selectExpr(f"string({self._part_by})").distinct().collect()
-            stored = self.read([part for (part,) in touched])
+            values = rows.selectExpr(f"string({self._part_by})").distinct().collect()
+            touched = {value or _NO_VALUE for (value,) in values}
+            stored = self.read([part for part in self.parts() if unquote(part) in touched])
             self.replace(combine(rows.unionByName(stored)), *batches)
 
     def replaced_folders(self) -> list[str]:

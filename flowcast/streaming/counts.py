@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowcast.functions.clock import add_minutes, window_end, window_start
+from flowcast.functions.clock import add_minutes, window_end
 from flowcast.functions.numeric import all_present
 from flowcast.operators.counting import aggregate_by_window, count_by_window
 from flowcast.schemas import (
@@ -62,7 +62,8 @@ class LatePassages(FeedJob):
         self.late = StoredTable(spark, f"{folder}/late_passages", TABLE_SCHEMAS["passages"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        deadline = add_minutes(window_start("pass_time"), WINDOW_MINUTES + PUBLISHING_DELAY_MINUTES)
+        end = F.window("pass_time", f"{WINDOW_MINUTES} minutes")["end"]
+        deadline = add_minutes(end, PUBLISHING_DELAY_MINUTES)
         timed = feed.where("pass_time IS NOT NULL")
         return timed.withColumn("is_late", F.col("received_at") >= deadline)
 

@@ -1,7 +1,6 @@
 """Lag features that correct themselves when a late count arrives."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowcast.functions.numeric import all_present
 from flowcast.operators.lags import SAME_SLOT, in_time_order, last_per_slot

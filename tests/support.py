@@ -5,8 +5,10 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+from pyspark.errors import StreamingQueryException
 
 from flowcast.schemas import TABLE_SCHEMAS
+from flowcast.sources.journal import Journal
 
 
 @contextmanager
@@ -86,3 +88,31 @@ def export_files(data_dir, table, folder, where="true"):
 
 def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+class Stop(RuntimeError):
+    """Stands for a job that is killed."""
+
+
+def stop_before_each_commit(monkeypatch):
+    """Make every change to a stored table fail once, with its data written but not committed."""
+    append, stopped = Journal.append, []
+
+    def append_at_second_try(journal, record):
+        change = (journal._folder, tuple(record["writes"]))
+        if change not in stopped:
+            stopped.append(change)
+            raise Stop(f"stopped before {change}")
+        append(journal, record)
+
+    monkeypatch.setattr(Journal, "append", append_at_second_try)
+    return stopped
+
+
+def retry_after_stops(step):
+    while True:
+        try:
+            return step()
+        except (Stop, StreamingQueryException) as failure:
+            if "stopped before" not in str(failure):
+                raise

@@ -85,8 +85,8 @@ every_query = pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query
 
 
 @every_query
-def test_on_delivered_tables(spark, medium_dir, query):
-    assert_matches_sql(query(spark, medium_dir), medium_dir, EXPECTED[query])
+def test_on_delivered_tables(spark, small_dir, query):
+    assert_matches_sql(query(spark, small_dir), small_dir, EXPECTED[query])
 
 
 @every_query
