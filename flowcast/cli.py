@@ -56,7 +56,8 @@ def _add_commands(parser: argparse.ArgumentParser, jobs: Iterable[Job]) -> None:
     commands = parser.add_subparsers(required=True, metavar="NAME")
     for job in jobs:
         purpose = inspect.getdoc(job)
-        command = commands.add_parser(job.__name__, help=purpose.split("\n")[0], description=purpose)
+        summary = purpose.splitlines()[0]
+        command = commands.add_parser(job.__name__, help=summary, description=purpose)
         for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
             if parameter.default is parameter.empty:
                 command.add_argument(name)

@@ -28,5 +28,6 @@ def dense_layer(
     """The output of each neuron, given as its bias and then one weight per input column."""
     activate = ACTIVATIONS[activation]
     return [
-        activate(weighted_sum(bias, zip(inputs, weights, strict=True))) for bias, *weights in neurons
+        activate(weighted_sum(bias, zip(inputs, weights, strict=True)))
+        for bias, *weights in neurons
     ]

@@ -1,6 +1,5 @@
 """Tests for usable numbers, and the error measures of a forecast."""
 
-import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -9,15 +8,19 @@ from pyspark.sql import functions as F
 from flowcast.functions import ColumnOrName, as_column
 
 
-def finite(column: ColumnOrName) -> Column:
-    """The value, or null for NaN and the infinities. Spark orders NaN above infinity."""
-    value = as_column(column)
-    return F.when(F.abs(value) < math.inf, value)
+def _is_finite(name: str) -> str:
+    """Spark orders NaN above infinity, so one comparison rules out both."""
+    return f"abs(double(`{name}`)) < double('inf')"
+
+
+def finite(name: str) -> Column:
+    """The named column's value, or null for NaN and the infinities."""
+    return F.expr(f"IF({_is_finite(name)}, `{name}`, NULL)")
 
 
 def all_finite(names: Iterable[str]) -> Column:
     """True where every named column holds a finite number, and false or null elsewhere."""
-    return F.expr(" AND ".join(f"abs(double(`{name}`)) < double('inf')" for name in names))
+    return F.expr(" AND ".join(map(_is_finite, names)))
 
 
 def all_present(names: Iterable[str]) -> Column:

@@ -112,6 +112,9 @@ class NetworkRegressor(
     def _fit(self, dataset: DataFrame) -> NetworkModel:
         return self._fit_together(dataset, [self])[0]
 
+    def _columns(self) -> list[str]:
+        return [*self.getInputCols(), self.getLabelCol()]
+
     def _shape(self) -> tuple[str, tuple[int, ...]]:
         sizes = (len(self.getInputCols()), *self.getOrDefault(self.hidden), 1)
         return self.getOrDefault(self.activation), sizes
@@ -123,7 +126,7 @@ class NetworkRegressor(
         init = self.getOrDefault(self.init)
         if init not in starts:
             raise ValueError(f"init must be one of {sorted(starts)}, not {init!r}")
-        examples = dataset.where(all_finite([*self.getInputCols(), self.getLabelCol()]))
+        examples = dataset.where(all_finite(self._columns()))
         fits = starts[init](examples, [candidate._shape() for candidate in candidates])
         return [
             NetworkModel(
@@ -144,8 +147,8 @@ class NetworkRegressor(
 
     def _fit_from_orthogonal(self, examples: DataFrame, shapes: Sequence[tuple]) -> list[Fit]:
         """Train on standardized inputs, and fold the standardization into the weights after."""
-        inputs, label = self.getInputCols(), self.getLabelCol()
-        figures = [f"nvl({how}(`{name}`), 0)" for how in ("avg", "std") for name in [*inputs, label]]
+        columns = self._columns()
+        figures = [f"nvl({how}(`{name}`), 0)" for how in ("avg", "std") for name in columns]
         [(n_rows, *found)] = examples.selectExpr("count(*)", *figures).collect()
         means, spreads = np.reshape(found, (2, -1))
         spreads = np.where(spreads > _NOISE * np.abs(means), spreads, 1.0)
@@ -168,9 +171,13 @@ class NetworkRegressor(
     ) -> list[Fit]:
         value = self.getOrDefault
         schedule = Schedule(
-            self.getSolver(), self.getStepSize(), self.getTol(), self.getMaxIter(), value("patience")
+            solver=self.getSolver(),
+            learning_rate=self.getStepSize(),
+            tolerance=self.getTol(),
+            max_epochs=self.getMaxIter(),
+            patience=value(self.patience),
         )
-        columns = [*self.getInputCols(), self.getLabelCol()]
+        columns = self._columns()
         keys, count = value(self.keyCols), value(self.numShards) or None
         with sharded(examples, columns, keys, n_rows, self.getSeed(), count, standard) as shards:
             return train(shards, networks, schedule)

@@ -95,11 +95,21 @@ class Network:
         return outputs
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
-        return self.outputs(inputs)[-1][..., 0, :]
+        """The last neuron's result for each example, the same wherever the example stands.
+
+        A matrix product rounds differently at the edge of a block, so this adds term by term.
+        """
+        activate, _ = ACTIVATIONS[self.activation]
+        for layer in self.layers:
+            total = layer[..., :1]
+            for at in range(inputs.shape[-2]):
+                total = total + layer[..., at + 1, None] * inputs[..., None, at, :]
+            inputs = activate(total)
+        return inputs[..., 0, :]
 
     def loss(self, inputs: np.ndarray, labels: np.ndarray) -> float:
         """Half the sum of the squared errors over a block."""
-        return float(np.square(self.predict(inputs) - labels).sum()) / 2
+        return float(np.square(self.outputs(inputs)[-1] - labels).sum()) / 2
 
     def backpropagate(
         self, inputs: np.ndarray, labels: np.ndarray

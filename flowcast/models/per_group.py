@@ -50,10 +50,10 @@ def predict_by_group(
 ) -> DataFrame:
     """Add the ``prediction`` of each row's own network. Rows whose group has none are dropped.
 
-    ``models`` holds nested ``weights`` per group, all of the same shape and activation.
+    ``models`` is a stored table of nested ``weights`` per group, all of the same shape.
     """
     weights = models.select(*groups, F.expr("flatten(flatten(weights)) AS _flat"))
-    joined = attach(df, weights, groups, extra_row_bytes=shape.weights.nbytes)
+    joined = attach(df, weights, groups, "inner", models.count(), shape.weights.nbytes)
     return joined.withColumn("prediction", own_prediction(shape, "_flat")).drop("_flat")
 
 
@@ -106,7 +106,7 @@ def fit_per_group(
     depends on no other group. Groups of several shards take one Spark job per epoch, together.
     """
     if schedule.patience:
-        raise ValueError("Groups stop at the tolerance or the last epoch; patience is not supported")
+        raise ValueError("A schedule for groups cannot have patience")
     spark = examples.sparkSession
     folder = scratch_path(spark, "group-fits")
     is_finished = (F.col(f"{TRAIN}_half_mse") <= schedule.tolerance) | (
@@ -124,7 +124,7 @@ def fit_per_group(
         models = materialize(_train_shards(rows, groups, start, schedule))
         scored = predict_by_group(examples, models, groups, start)
         errors = errors_by_side(scored.groupBy(*groups), LABEL, "prediction")
-        fits = write_table(attach(errors, models, groups), f"{folder}/{turn}")
+        fits = write_table(errors.join(models, list(groups)), f"{folder}/{turn}")
         unfinished = fits.where(~is_finished)
         if unfinished.isEmpty():
             break

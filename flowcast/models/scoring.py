@@ -2,8 +2,8 @@
 
 A small network becomes column expressions and stays in the JVM. The expressions of a deep one
 would grow exponentially once the optimizer inlines them, and those of a wide one outgrow what the
-JVM compiles. Such networks, and several networks at once, run as matrix products over Arrow
-batches. Only the inputs cross over to Python.
+JVM compiles. Such networks, and several networks at once, run in NumPy over Arrow batches.
+Only the inputs cross over to Python.
 """
 
 from collections.abc import Sequence

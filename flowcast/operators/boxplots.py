@@ -22,7 +22,8 @@ MAX_ROWS_IN_MEMORY = 1_000_000
 
 def readings(df: DataFrame, ids: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """One row per finite value of the named columns, as ``measure`` and ``reading``."""
-    return df.unpivot(list(ids), list(measures), "measure", "reading").where(all_finite(["reading"]))
+    values = df.unpivot(list(ids), list(measures), "measure", "reading")
+    return values.where(all_finite(["reading"]))
 
 
 def _with_quartiles(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowcast.functions.clock import add_minutes, minute_of_day
+from flowcast.functions.clock import add_minutes, minute_of_day, window_end
 from flowcast.schemas import MINUTES_PER_DAY, SERIES, WINDOW_MINUTES
 
 
@@ -16,14 +16,14 @@ def aggregate_by_window(
     aggregates: Sequence[Column],
     minutes: int = WINDOW_MINUTES,
 ) -> DataFrame:
-    """Aggregate per key and half-open window. Rows without a time are ignored.
+    """Aggregate per key and ``window_start``. Rows without a time are ignored.
 
     Each task aggregates its own rows before the shuffle, so a busy key costs no more than a
     quiet one.
     """
-    windows = df.withColumn("_window", F.window(time, f"{minutes} minutes"))
-    bounds = [F.expr("_window.start AS window_start"), F.expr("_window.end AS window_end")]
-    return windows.groupBy(*keys, *bounds).agg(*aggregates)
+    start = F.window(time, f"{minutes} minutes")["start"]
+    windows = df.withColumn("_start", start).groupBy(*keys, "_start").agg(*aggregates)
+    return windows.withColumnRenamed("_start", "window_start")
 
 
 def count_by_window(
@@ -33,7 +33,9 @@ def count_by_window(
     minutes: int = WINDOW_MINUTES,
 ) -> DataFrame:
     """Count the rows per key and window as ``volume``. Empty windows get no row."""
-    return aggregate_by_window(df, time, keys, [F.expr("count(*) AS volume")], minutes)
+    counts = aggregate_by_window(df, time, keys, [F.expr("count(*) AS volume")], minutes)
+    end = window_end("window_start", minutes).alias("window_end")
+    return counts.select(*keys, "window_start", end, "volume")
 
 
 def fill_empty_windows(counts: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:

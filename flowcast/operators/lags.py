@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.functions.clock import minute_of_day
-from flowcast.operators.ordered import OrderedRows
+from flowcast.operators.ordered import Lag, OrderedRows
 from flowcast.schemas import MINUTES_PER_DAY, SERIES
 
 Scope = Literal["series", "global"]
 
 COUNT_ORDER = ("window_start", "count_id")
 SLOT = "_slot"
-SAME_SLOT = (SLOT, MINUTES_PER_DAY)
+
+PREVIOUS_WINDOW = Lag("volume", "volume_prev_window")
+SAME_SLOT = Lag("volume", "volume_prev_slot", within=SLOT)
 
 
 def in_time_order(
@@ -37,29 +39,25 @@ def in_time_order(
     return OrderedRows.of(timed, [], [*SERIES, *order])
 
 
+def with_lags(
+    counts: DataFrame,
+    lags: Sequence[Lag] = (PREVIOUS_WINDOW, SAME_SLOT),
+    order: Sequence[str] = COUNT_ORDER,
+    scope: Scope = "series",
+) -> DataFrame:
+    """Add several lags, by default the two that the models take, in one shuffle."""
+    ordered = in_time_order(counts, order, scope)
+    return ordered.lag(*lags, max_subgroups=MINUTES_PER_DAY).rows().drop(SLOT)
+
+
 def lag_previous_window(counts: DataFrame, scope: Scope = "series") -> DataFrame:
     """Add ``volume_prev_window``: the volume of the row before."""
-    ordered = in_time_order(counts, scope=scope)
-    return ordered.lag("volume", "volume_prev_window").rows().drop(SLOT)
+    return with_lags(counts, [PREVIOUS_WINDOW], scope=scope)
 
 
 def lag_same_slot(counts: DataFrame, scope: Scope = "series") -> DataFrame:
     """Add ``volume_prev_slot``: the last volume at this time of day, normally yesterday's."""
-    ordered = in_time_order(counts, scope=scope)
-    return ordered.lag("volume", "volume_prev_slot", SAME_SLOT).rows().drop(SLOT)
-
-
-def with_lags(
-    counts: DataFrame, column: str = "volume", order: Sequence[str] = COUNT_ORDER
-) -> DataFrame:
-    """Add ``<column>_prev_window`` and ``<column>_prev_slot`` per series, in one shuffle."""
-    return (
-        in_time_order(counts, order)
-        .lag(column, f"{column}_prev_window")
-        .lag(column, f"{column}_prev_slot", SAME_SLOT)
-        .rows()
-        .drop(SLOT)
-    )
+    return with_lags(counts, [SAME_SLOT], scope=scope)
 
 
 def last_per_slot(counts: DataFrame, order: Sequence[str] = COUNT_ORDER) -> DataFrame:

@@ -10,7 +10,7 @@ The cuts come from a sample of the whole sort key, so even rows that differ only
 number are spread. The sample affects only the balance: any cuts give the same result.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
@@ -30,11 +30,12 @@ _BLOCK, _IS_CUT = "_block", "_is_cut"
 
 
 class GroupSizes(NamedTuple):
-    """The rows in a table, in its largest group and in a block of it."""
+    """The rows in a table, in its largest group and in a block, and the tasks of a shuffle."""
 
     total: int
     largest: int
     block_rows: int
+    tasks: int
 
     @property
     def skewed(self) -> bool:
@@ -42,14 +43,26 @@ class GroupSizes(NamedTuple):
         return self.largest > 2 * self.block_rows
 
 
+class Lag(NamedTuple):
+    """Asks for the previous row's ``column`` as ``name``.
+
+    With ``within``, only rows that also agree in that column count as previous.
+    """
+
+    column: str
+    name: str
+    within: str | None = None
+
+
 def measure_groups(df: DataFrame, keys: Sequence[str]) -> GroupSizes:
     """Count the groups' rows. This reads only the keys and shuffles one count per group."""
     conf = df.sparkSession.conf
     sizes = df.groupBy(*keys).agg(F.expr("count(*) AS _size"))
     [(total, largest)] = sizes.selectExpr("nvl(sum(_size), 0)", "nvl(max(_size), 0)").collect()
-    blocks = min(BLOCKS_PER_TASK * int(conf.get("spark.sql.shuffle.partitions")), MAX_BLOCKS)
+    tasks = int(conf.get("spark.sql.shuffle.partitions"))
+    blocks = min(BLOCKS_PER_TASK * tasks, MAX_BLOCKS)
     least = int(conf.get(MIN_BLOCK_SETTING, str(MIN_BLOCK_ROWS)))
-    return GroupSizes(total, largest, max(least, -(-total // blocks)))
+    return GroupSizes(total, largest, max(least, -(-total // blocks)), tasks)
 
 
 def _cut_into_blocks(
@@ -57,12 +70,12 @@ def _cut_into_blocks(
 ) -> tuple[DataFrame, int]:
     """The rows with their block and whether their group is cut, and the number of such blocks.
 
-    The sample holds about ``SAMPLES_PER_BLOCK * MAX_BLOCKS`` sort keys at most, whatever the
-    size of the table.
+    A group that stays whole gets a hash of its keys as its block. The sample holds about
+    ``SAMPLES_PER_BLOCK * MAX_BLOCKS`` sort keys at most, whatever the size of the table.
     """
     names = [*keys, *order]
     sort_key = F.struct(*names)
-    group = F.xxhash64(F.lit(0), *keys)
+    group = F.hash(F.lit(0), *keys)
     stride = min(SAMPLES_PER_BLOCK, block_rows)
     exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -81,16 +94,17 @@ def _cut_into_blocks(
         {
             "_cuts": F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type, exact_times),
             "_key": sort_key,
+            "_past": F.lit(0),
             _IS_CUT: group.isin(cut_groups),
-            _BLOCK: F.lit(0),
         }
     )
     # A row's block is the number of cuts up to its key. Each step of this binary search is a
     # projection of its own, which Spark compiles, unlike a loop inside one expression.
     for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
-        is_past = f"{_IS_CUT} AND get(_cuts, {_BLOCK} + {step - 1}) <= _key"
-        df = df.withColumn(_BLOCK, F.expr(f"{_BLOCK} + IF({is_past}, {step}, 0)"))
-    return df.drop("_cuts", "_key"), len(cuts) + len(cut_groups)
+        is_past = f"{_IS_CUT} AND get(_cuts, _past + {step - 1}) <= _key"
+        df = df.withColumn("_past", F.expr(f"_past + IF({is_past}, {step}, 0)"))
+    df = df.withColumn(_BLOCK, F.when(F.col(_IS_CUT), F.col("_past")).otherwise(group))
+    return df.drop("_cuts", "_key", "_past"), len(cuts) + len(cut_groups)
 
 
 @dataclass(frozen=True)
@@ -99,7 +113,7 @@ class OrderedRows:
 
     Steps can be chained, and all steps of a chain share one shuffle::
 
-        OrderedRows.of(df, ["area_id"], ["time", "id"]).lag("volume", "previous").rows()
+        OrderedRows.of(df, ["area_id"], ["time", "id"]).lag(Lag("volume", "previous")).rows()
     """
 
     _df: DataFrame
@@ -107,6 +121,7 @@ class OrderedRows:
     order: tuple[str, ...]
     sizes: GroupSizes
     blocks: int
+    _is_dealt: bool = False
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
@@ -129,20 +144,31 @@ class OrderedRows:
         """Keep some rows. Later steps see only these."""
         return replace(self, _df=self._df.where(condition))
 
-    def lag(self, column: str, name: str, within: tuple[str, int] | None = None) -> Self:
-        """Add the previous row's value as ``name``.
+    def lag(self, *lags: Lag, max_subgroups: int | None = None) -> Self:
+        """Add the previous rows' values.
 
-        ``within`` narrows this to rows that agree in one more column. It gives that column's
-        name and the most distinct values that it can hold.
+        ``max_subgroups`` is the most values that the ``within`` columns can hold together. Where
+        that is known, the table of block edges need not be counted before it is broadcast.
         """
-        narrow, values = ([within[0]], within[1]) if within else ([], 1)
-        df, edge = self._df, "NULL"
+        df = self._df
         if self.blocks:
-            last = F.max(F.struct(*self.order, F.col(column).alias("_value")))["_value"]
-            df = self._pass_on(last, lambda across: F.lag("_own").over(across), narrow, values)
-            edge = "_passed"
-        previous = F.expr(f"lag(`{column}`, 1, {edge})").over(self._window(*narrow))
-        return replace(self, _df=df.withColumn(name, previous).drop("_passed"))
+            narrow = list(dict.fromkeys(lag.within for lag in lags if lag.within))
+            values = [F.col(lag.column).alias(lag.name) for lag in lags]
+            last_row = F.max(F.struct(*self.order, F.struct(*values).alias("_values")))
+
+            def from_earlier_blocks(lag: Lag) -> Column:
+                across = self._across_blocks(lag.within)
+                earlier = across.rangeBetween(Window.unboundedPreceding, -1)
+                return F.max("_own").over(earlier)["_values"][lag.name].alias(lag.name)
+
+            passed = F.struct(*map(from_earlier_blocks, lags))
+            df = self._pass_on(last_row, passed, narrow, max_subgroups if narrow else 1)
+
+        def previous(lag: Lag) -> Column:
+            at_edge = f"_passed.`{lag.name}`" if self.blocks else "NULL"
+            return F.expr(f"lag(`{lag.column}`, 1, {at_edge})").over(self._in_block(lag.within))
+
+        return self._add(df, {lag.name: previous(lag) for lag in lags})
 
     def nearest(self, column: str, before: str, after: str) -> Self:
         """Add the nearest non-null values before and after each row, however far they are."""
@@ -151,20 +177,17 @@ class OrderedRows:
             return F.expr(f"{function}({value}) IGNORE NULLS").over(window)
 
         df = self._df
-        earlier = seek("lag", f"`{column}`", self._window())
-        later = seek("lead", f"`{column}`", self._window())
+        earlier = seek("lag", f"`{column}`", self._in_block())
+        later = seek("lead", f"`{column}`", self._in_block())
         if self.blocks:
             place = F.when(F.col(column).isNotNull(), F.struct(*self.order))
             ends = F.array(F.min_by(column, place), F.max_by(column, place))
-            df = self._pass_on(
-                ends,
-                lambda across: F.array(
-                    seek("lag", "_own[1]", across), seek("lead", "_own[0]", across)
-                ),
-            )
+            across = self._across_blocks()
+            passed = F.array(seek("lag", "_own[1]", across), seek("lead", "_own[0]", across))
+            df = self._pass_on(ends, passed)
             earlier = F.coalesce(earlier, F.get("_passed", 0))
             later = F.coalesce(later, F.get("_passed", 1))
-        return replace(self, _df=df.withColumns({before: earlier, after: later}).drop("_passed"))
+        return self._add(df, {before: earlier, after: later})
 
     def running_total(self, amount: Column, before: str, total: str) -> Self:
         """Add the sums of ``amount`` over the group's earlier rows and over all its rows."""
@@ -175,35 +198,45 @@ class OrderedRows:
             return F.coalesce(F.sum(value).over(earlier), F.lit(0)), F.sum(value).over(whole)
 
         df = self._df
-        so_far, overall = sums(amount, self._window())
+        so_far, overall = sums(amount, self._in_block())
         if self.blocks:
-            df = self._pass_on(F.sum(amount), lambda across: F.array(*sums(F.col("_own"), across)))
+            df = self._pass_on(F.sum(amount), F.array(*sums(F.col("_own"), self._across_blocks())))
             so_far = so_far + F.coalesce(F.get("_passed", 0), F.lit(0))
             overall = F.coalesce(F.get("_passed", 1), overall)
-        return replace(self, _df=df.withColumns({before: so_far, total: overall}).drop("_passed"))
+        return self._add(df, {before: so_far, total: overall})
 
     def number(self, position: str, size: str) -> Self:
         """Add each row's position in its group, counted from 0, and the size of the group."""
         return self.running_total(F.lit(1), position, size)
 
-    def _window(self, *narrow: str) -> WindowSpec:
-        block = [_BLOCK] if self.blocks else []
-        return Window.partitionBy(*self.keys, *block, *narrow).orderBy(*self.order)
+    def _in_block(self, within: str | None = None) -> WindowSpec:
+        narrow = filter(None, [self.blocks and _BLOCK, within])
+        return Window.partitionBy(*self.keys, *narrow).orderBy(*self.order)
+
+    def _across_blocks(self, within: str | None = None) -> WindowSpec:
+        """A window over the summaries of a group's blocks, whose number is bounded."""
+        return Window.partitionBy(*self.keys, *filter(None, [within])).orderBy(_BLOCK)
 
     def _pass_on(
         self,
         summary: Column,
-        passed: Callable[[WindowSpec], Column],
+        passed: Column,
         narrow: Sequence[str] = (),
-        narrow_values: int = 1,
+        max_subgroups: int | None = 1,
     ) -> DataFrame:
         """The rows, with what the other blocks of their group pass on to them as ``_passed``.
 
-        Each block is aggregated to ``summary``, named ``_own``. ``passed`` is evaluated over a
-        window of these summaries, which holds about ``MAX_BLOCKS`` rows at most.
+        Each block, subdivided by the ``narrow`` columns, is aggregated to ``summary``. That
+        column is named ``_own``, and ``passed`` is a window expression over it.
         """
-        group = [*self.keys, *narrow]
-        summaries = self._df.where(_IS_CUT).groupBy(*group, _BLOCK).agg(summary.alias("_own"))
-        across = Window.partitionBy(*group).orderBy(_BLOCK)
-        edges = summaries.select(*group, _BLOCK, passed(across).alias("_passed"))
-        return attach(self._df, edges, [*group, _BLOCK], "left", self.blocks * narrow_values)
+        place = [*self.keys, *narrow, _BLOCK]
+        summaries = self._df.where(_IS_CUT).groupBy(*place).agg(summary.alias("_own"))
+        edges = summaries.select(*place, passed.alias("_passed"))
+        return attach(self._df, edges, place, "left", max_subgroups and max_subgroups * self.blocks)
+
+    def _add(self, df: DataFrame, columns: Mapping[str, Column]) -> Self:
+        """Add window columns. Blocks go to the tasks in turn, as hashing would bunch them."""
+        if self.blocks and not self._is_dealt:
+            tasks = min(self.sizes.tasks, self.sizes.total // self.sizes.block_rows)
+            df = df.repartitionById(tasks, _BLOCK)
+        return replace(self, _df=df.withColumns(dict(columns)).drop("_passed"), _is_dealt=True)

@@ -115,9 +115,9 @@ def group_bounds(df: DataFrame, columns: Sequence[str], keys: Sequence[str]) ->
 
 
 def with_group_bounds(df: DataFrame, bounds: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Put its ``group_bounds`` beside each row. Rows whose group has none are dropped."""
-    ranges = len(bounds.schema["bounds"].dataType)
-    return attach(df, bounds.select(*keys, "bounds"), keys, extra_row_bytes=_RANGE_BYTES * ranges)
+    """Put its stored ``group_bounds`` beside each row. Rows whose group has none are dropped."""
+    row_bytes = _RANGE_BYTES * len(bounds.schema["bounds"].dataType)
+    return attach(df, bounds.select(*keys, "bounds"), keys, "inner", bounds.count(), row_bytes)
 
 
 def scale_by_group(column: str, name: str) -> Column:

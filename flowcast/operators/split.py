@@ -17,9 +17,11 @@ TRAIN, VALIDATION, TEST = "train", "validation", "test"
 TRAIN_SHARE = 0.8
 SEED = 42
 
+# The most keys that one task sorts to find the last training row.
+MAX_BORDER_ROWS = 100_000
+
 _LOT_BITS = 60
-_BITS_PER_PASS = 12
-MAX_BORDER_ROWS = 10_000
+_BITS_PER_PASS = 8
 
 
 def draw_lot(keys: Sequence[str], seed: int = SEED) -> Column:
@@ -52,8 +54,8 @@ def split_exact(
 
     The keys must be unique. The rows with the lowest lots train. They are neither sorted nor
     shuffled: a histogram of the lots' leading bits shows in which bucket the border lies, and
-    that bucket is divided again until it is small enough to look at. One pass does for 40
-    million rows and two for 160 billion.
+    that bucket is divided again until it is small enough to sort. One pass over the keys does
+    for 25 million rows, and three do for 1.6 trillion.
     """
     lot = draw_lot(keys, seed)
     candidates = df.select(lot.alias("_lot"), *keys)
@@ -76,7 +78,7 @@ def split_exact(
     else:
         raise ValueError(f"The keys {list(keys)} do not tell the rows apart")
 
-    last = candidates.orderBy(*candidates.columns).take(wanted)[-1]
+    last = candidates.orderBy(*candidates.columns).offset(wanted - 1).first()
     border = F.struct(*map(F.lit, last)).cast(candidates.schema.toNullable())
     return df.withColumn("split", _side(F.struct(lot.alias("_lot"), *keys) <= border))
 

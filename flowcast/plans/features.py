@@ -1,6 +1,6 @@
 """From window counts and weather to the ten inputs and the label of the forecast."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from flowcast.functions.clock import format_window_label
 from flowcast.functions.numeric import all_present
 from flowcast.operators.joins import hourly_volumes, join_weather
-from flowcast.operators.lags import SAME_SLOT, Scope, in_time_order
+from flowcast.operators.lags import PREVIOUS_WINDOW, SAME_SLOT, Scope, in_time_order, with_lags
 from flowcast.operators.repair import clean_weather
 from flowcast.operators.scaling import Bounds, minmax_bounds, range_aggregate
-from flowcast.schemas import LABEL, LAGS, MEASURES, SCALED_COLUMNS, SERIES
+from flowcast.schemas import INPUTS, LABEL, LAGS, MEASURES, MINUTES_PER_DAY, SCALED_COLUMNS, SERIES
 from flowcast.session import side_by_side
 from flowcast.sources.workspace import materialize
 
@@ -76,18 +76,27 @@ def drop_incomplete(rows: DataFrame) -> DataFrame:
     return rows.where(all_present(FEATURE_COLUMNS)).select(*FEATURE_COLUMNS)
 
 
-def unscaled_examples(pairs: DataFrame, scope: Scope = "series") -> DataFrame:
+def lag_pairs(pairs: DataFrame, scope: Scope = "series") -> DataFrame:
     """Add both lags to materialized pairs and keep the complete rows.
 
     Within a series, a pair with a missing measure still lends its volume to later rows. In the
     global order, such pairs leave after the first lag and do not serve the second.
     """
-    previous_window, previous_slot = LAGS
-    ordered = in_time_order(pairs, PAIR_ORDER, scope).lag(LABEL, previous_window)
-    if scope == "global":
-        known = [name for name in FEATURE_COLUMNS if name != previous_slot]
-        ordered = ordered.where(all_present(known))
-    return drop_incomplete(ordered.lag(LABEL, previous_slot, SAME_SLOT).rows())
+    if scope == "series":
+        return drop_incomplete(with_lags(pairs, order=PAIR_ORDER))
+    known = [name for name in FEATURE_COLUMNS if name != SAME_SLOT.name]
+    return drop_incomplete(
+        in_time_order(pairs, PAIR_ORDER, scope)
+        .lag(PREVIOUS_WINDOW)
+        .where(all_present(known))
+        .lag(SAME_SLOT, max_subgroups=MINUTES_PER_DAY)
+        .rows()
+    )
+
+
+def unscaled_examples(counts: DataFrame, weather: DataFrame, scope: Scope = "series") -> DataFrame:
+    """Repair, join and lag: all that can be done before the bounds are known."""
+    return lag_pairs(materialize(weather_pairs(counts, weather)), scope)
 
 
 def scale_examples(examples: DataFrame, scale: Callable[[str, str], Column]) -> DataFrame:
@@ -118,7 +127,12 @@ def build_features(
     pairs = materialize(weather_pairs(counts, weather))
     examples, fitted = side_by_side(
         pairs.sparkSession,
-        lambda: unscaled_examples(pairs, scope),
+        lambda: lag_pairs(pairs, scope),
         lambda: bounds or minmax_bounds(pairs, SCALED_COLUMNS),
     )
     return scaled_features(examples, fitted)
+
+
+def assemble_features(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys, the ten inputs in model order as the array ``features``, and the ``label``."""
+    return examples.select(*keys, F.array(*INPUTS).alias("features"), F.col(LABEL).alias("label"))

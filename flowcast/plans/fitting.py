@@ -54,7 +54,7 @@ def fit_network(rows: DataFrame, model_folder: str, **params: object) -> DataFra
 def descend(
     rows: DataFrame, networks: Sequence[Network], model_folder: str, epochs: int = 10
 ) -> DataFrame:
-    """Train networks for some epochs of full-batch gradient descent, save them, list the weights."""
+    """Train networks further by full-batch gradient descent, save them and list their weights."""
     with sharded_examples(rows) as shards:
         for _ in range(epochs if shards.n_rows and networks else 0):
             networks = [epoch.network for epoch in run_epoch(shards, networks, FULL_BATCH)]

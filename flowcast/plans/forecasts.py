@@ -20,7 +20,7 @@ from flowcast.operators.repair import OBSERVATION_ORDER, clean_weather
 from flowcast.operators.scaling import Bounds
 from flowcast.plans.features import PAIR_KEYS, VEHICLES, Features, build_features
 from flowcast.plans.preparation import Delivery
-from flowcast.schemas import LABEL, MEASURES, SERIES, WINDOW_MINUTES, WINDOWS_PER_HOUR
+from flowcast.schemas import LABEL, MEASURES, SERIES, WINDOW_KEYS, WINDOW_MINUTES, WINDOWS_PER_HOUR
 from flowcast.sources.lines import read_lines
 
 RUSH_SHARE = Fraction(9, 10)
@@ -146,6 +146,17 @@ def forecast_next_windows(
     return forecast_from_ends(with_weather, bounds, networks, steps)
 
 
+def errors_by_step(forecasts: DataFrame, later: DataFrame) -> DataFrame:
+    """The errors of ``forecast_next_windows`` in vehicles, per network and step ahead.
+
+    A window that was delivered more than once is judged by its last delivery.
+    """
+    observed = complete_counts(later).groupBy(*WINDOW_KEYS)
+    last = observed.agg(F.max_by("volume", "count_id").alias("volume"))
+    steps = forecasts.join(last, list(WINDOW_KEYS)).groupBy("model_name", "step")
+    return steps.agg(*error_figures("volume", "forecast"))
+
+
 def naive_forecast_errors(history: DataFrame, later: DataFrame) -> DataFrame:
     """The errors, in vehicles, of three plain forecasts of a later period.
 
@@ -162,6 +173,7 @@ def naive_forecast_errors(history: DataFrame, later: DataFrame) -> DataFrame:
         F.expr("double(volume_prev_slot) AS prev_slot"),
     )
     methods = ["prev_window", "prev_slot", "slot_mean"]
-    forecasts = attach(lagged, means, [*SERIES, "slot"], "left")
-    each = group_by_each(forecasts.unpivot("volume", methods, "method", "forecast"), "method", methods)
+    guesses = attach(lagged, means, [*SERIES, "slot"], "left")
+    forecasts = guesses.unpivot("volume", methods, "method", "forecast")
+    each = group_by_each(forecasts, "method", methods)
     return each.agg(*error_figures("volume", "forecast")).drop("n_zero")

@@ -64,7 +64,7 @@ class PassageCounts:
             [*SERIES, "delivery"],
             [F.expr("count(*) AS volume"), F.expr("max(received_at) AS last_received_at")],
         )
-        changes = counts.drop("delivery", "window_end").withColumn("n_deliveries", F.lit(1))
+        changes = counts.drop("delivery").withColumn("n_deliveries", F.lit(1))
         self.table.merge(changes, self._add_up, *new)
 
     @staticmethod

@@ -31,7 +31,7 @@ TUNING_GAIN_SCHEMA = f"{SERIES_SCHEMA}, n BIGINT, half_mse_before DOUBLE, half_m
 
 
 def _area_examples(pairs: DataFrame, bounds: DataFrame) -> DataFrame:
-    examples = with_group_bounds(features.unscaled_examples(pairs), bounds, AREA)
+    examples = with_group_bounds(features.lag_pairs(pairs), bounds, AREA)
     return features.scale_examples(examples, scale_by_group).where(all_present(SCALED_COLUMNS))
 
 

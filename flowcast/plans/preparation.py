@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from flowcast.functions.clock import window_start
 from flowcast.operators.boxplots import box_stats, readings
 from flowcast.operators.repair import repair_wind_direction
-from flowcast.operators.scaling import Bounds
 from flowcast.operators.split import TEST, TRAIN
-from flowcast.plans.features import FEATURE_COLUMNS, Features, build_features, joined_table
+from flowcast.plans.features import FEATURE_COLUMNS, build_features, joined_table
 from flowcast.schemas import PROFILED_MEASURES, SERIES
+from flowcast.session import side_by_side
 from flowcast.sources import readers, writers
 from flowcast.sources.lines import read_lines
 from flowcast.sources.outputs import publish
@@ -33,11 +33,9 @@ class Delivery(NamedTuple):
         counts = readers.volumes_from_lines(volume_lines).withColumnRenamed("line_id", "count_id")
         return cls(counts, observations(weather_lines))
 
-    def matrix(self, is_test: bool, bounds: Bounds | None = None) -> Features:
-        """One period's examples, with lags in one order over all series."""
-        in_period = F.col("is_test") == is_test
-        counts, weather = self.counts.where(in_period), self.weather.where(in_period)
-        return build_features(counts, weather, bounds, scope="global")
+    def period(self, is_test: bool) -> Self:
+        """The counts and observations of the training or of the test period."""
+        return self._make(rows.where(F.col("is_test") == is_test) for rows in self)
 
 
 def observations(weather_lines: DataFrame) -> DataFrame:
@@ -66,6 +64,7 @@ def write_counts(passage_lines: DataFrame, folder: str, strict: bool = False) ->
 
 
 def count_passage_lines(lines: DataFrame, output_folder: str, strict: bool = False) -> DataFrame:
+    """``count_passage_files`` for a table of lines."""
     with publish(lines.sparkSession, output_folder) as run:
         return write_counts(lines, run, strict)
 
@@ -97,6 +96,7 @@ def write_weather_profile(weather: DataFrame, folder: str) -> DataFrame:
 
 
 def profile_weather_lines(lines: DataFrame, output_folder: str) -> DataFrame:
+    """``profile_weather_files`` for a table of lines."""
     with publish(lines.sparkSession, output_folder) as run:
         return write_weather_profile(observations(lines), run)
 
@@ -114,17 +114,23 @@ def profile_weather_files(
 def build_matrices(
     volume_lines: DataFrame, weather_lines: DataFrame, output_folder: str
 ) -> DataFrame:
+    """``build_feature_files`` for tables of lines."""
+    spark = volume_lines.sparkSession
     delivery = Delivery.from_lines(volume_lines, weather_lines)
 
     def write_period(run: str, period: str) -> DataFrame:
         is_test = period == TEST
-        rows = delivery.matrix(is_test).rows.select(F.lit(is_test).alias("is_test"), *FEATURE_COLUMNS)
+        examples = build_features(*delivery.period(is_test), scope="global").rows
+        rows = examples.select(F.lit(is_test).alias("is_test"), *FEATURE_COLUMNS)
         stored = write_table(rows, f"{run}/{period}_rows")
         writers.write_features(stored, f"{run}/{period}")
         return stored
 
-    with publish(volume_lines.sparkSession, output_folder) as run:
-        return write_period(run, TRAIN).unionByName(write_period(run, TEST))
+    with publish(spark, output_folder) as run:
+        train, test = side_by_side(
+            spark, lambda: write_period(run, TRAIN), lambda: write_period(run, TEST)
+        )
+    return train.unionByName(test)
 
 
 def build_feature_files(

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from flowcast.functions.numeric import all_present, finite
 from flowcast.operators.joins import hourly_volumes, join_weather
-from flowcast.operators.lags import with_lags
+from flowcast.operators.lags import SLOT, with_lags
+from flowcast.operators.ordered import Lag
 from flowcast.operators.ranking import average_rank
 from flowcast.operators.repair import repair_wind_direction
 from flowcast.operators.scaling import Bounds, Range
@@ -111,11 +112,9 @@ def weather_join_coverage(counts: DataFrame, weather: DataFrame) -> DataFrame:
 
 def stale_lag_report(counts: DataFrame) -> DataFrame:
     """Per series, how often a gap or a repeat makes a lag point at another window than meant."""
-    lagged = with_lags(counts.where(all_present(SERIES)), "window_start")
-    steps = lagged.selectExpr(
-        *SERIES,
-        "window_start - window_start_prev_window AS step",
-        "window_start - window_start_prev_slot AS slot_step",
+    times = [Lag("window_start", "previous"), Lag("window_start", "previous_in_slot", within=SLOT)]
+    steps = with_lags(counts.where(all_present(SERIES)), times).selectExpr(
+        *SERIES, "window_start - previous AS step", "window_start - previous_in_slot AS slot_step"
     )
     return steps.groupBy(*SERIES).agg(
         F.expr("count(*) AS n"),

@@ -90,8 +90,9 @@ def _ranked(errors: DataFrame) -> DataFrame:
 def weather_ablation(rows: DataFrame) -> DataFrame:
     """How much the weather and the lags add: the linear model's error with and without them."""
     found = moments(rows, EXAMPLE_COLUMNS)
+    n = found.n if found else 0
     errors = [
-        (name, found.n if found else 0, LinearModel.fit(found, inputs, LABEL).half_mse(found, LABEL))
+        (name, n, LinearModel.fit(found, inputs, LABEL).half_mse(found, LABEL))
         for name, inputs in INPUT_SETS.items()
     ]
     return small_table(rows.sparkSession, errors, "input_set STRING, n BIGINT, half_mse DOUBLE")

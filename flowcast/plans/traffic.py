@@ -86,7 +86,7 @@ def entry_exit_balance(passages: DataFrame) -> DataFrame:
         F.count_if(F.col("direction") == EXIT).alias("n_exits"),
     ]
     known = passages.where(F.col("direction").isin(ENTRY, EXIT))
-    windows = aggregate_by_window(known, "pass_time", ["area_id"], moves).drop("window_end")
+    windows = aggregate_by_window(known, "pass_time", ["area_id"], moves)
     # An area has at most 72 of these rows a day, however busy it is.
     day = Window.partitionBy("area_id", F.to_date("window_start")).orderBy("window_start")
     return windows.withColumn("day_balance", F.expr("sum(n_entries - n_exits)").over(day))

@@ -20,8 +20,15 @@ from flowcast.operators.errors import error_figures, group_by_each
 from flowcast.operators.scaling import Bounds
 from flowcast.operators.split import TEST, TRAIN, VALIDATION, split_exact
 from flowcast.plans import preparation
-from flowcast.plans.features import PAIR_KEYS, VEHICLES, build_features
+from flowcast.plans.features import (
+    PAIR_KEYS,
+    VEHICLES,
+    build_features,
+    scaled_features,
+    unscaled_examples,
+)
 from flowcast.schemas import EXAMPLE_COLUMNS, LABEL, SERIES
+from flowcast.session import side_by_side
 from flowcast.sources import readers, writers
 from flowcast.sources.lines import read_lines
 from flowcast.sources.outputs import publish
@@ -60,7 +67,8 @@ def with_forecast(examples: DataFrame, model: NetworkModel, bounds: Bounds) -> D
 def write_errors(scored: DataFrame, splits: Sequence[str], epochs: int, folder: str) -> DataFrame:
     """Save each split's size and error, and its ``mape`` if the rows hold a ``forecast``."""
     unscaled = (VEHICLES, "forecast") if "forecast" in scored.columns else None
-    errors = group_by_each(scored, "split", splits).agg(*error_figures(LABEL, "prediction", unscaled))
+    figures = error_figures(LABEL, "prediction", unscaled)
+    errors = group_by_each(scored, "split", splits).agg(*figures)
     report = errors.select("split", "n", F.lit(epochs).alias("epochs"), "half_mse", "mape")
     return write_table(report if unscaled else report.drop("mape"), f"{folder}/errors")
 
@@ -71,6 +79,7 @@ def _validate(examples: DataFrame, keys: Sequence[str], folder: str) -> DataFram
 
 
 def train_on_matrix_lines(lines: DataFrame, model_folder: str) -> DataFrame:
+    """``train_and_validate`` for a table of lines."""
     with publish(lines.sparkSession, model_folder) as run:
         return _validate(readers.examples_from_lines(lines), ["line_id"], run)
 
@@ -80,24 +89,32 @@ def train_and_validate(spark: SparkSession, matrix_folder: str, model_folder: st
     return train_on_matrix_lines(read_lines(spark, matrix_folder), model_folder)
 
 
+def _fit_on_written_matrix(training: preparation.Delivery, run: str) -> tuple[Holdout, Bounds]:
+    spark = training.counts.sparkSession
+    examples, bounds = build_features(*training, scope="global")
+    bounds.save(spark, f"{run}/bounds")
+    # Lines are split by their place in the matrix, so that must not be left to chance.
+    writers.write_features(materialize(examples).orderBy(*PAIR_KEYS), f"{run}/{TRAIN}")
+    matrix = readers.read_features(spark, f"{run}/{TRAIN}")
+    return fit_with_holdout(matrix, ["line_id"], run), bounds
+
+
 def train_and_test_on_lines(
     volume_lines: DataFrame, weather_lines: DataFrame, output_folder: str
 ) -> DataFrame:
+    """``train_and_test_from_files`` for tables of lines."""
     spark = volume_lines.sparkSession
-    delivery = preparation.Delivery.from_lines(volume_lines, weather_lines)
     with publish(spark, output_folder) as run:
-        preparation.write_weather_profile(delivery.weather, run)
-
-        # Lines are split by their place in the matrix, so that must not be left to chance.
-        train_rows, bounds = delivery.matrix(is_test=False)
-        writers.write_features(materialize(train_rows).orderBy(*PAIR_KEYS), f"{run}/{TRAIN}")
-        bounds.save(spark, f"{run}/bounds")
-        test_rows = materialize(delivery.matrix(is_test=True, bounds=bounds).rows)
+        delivery = preparation.Delivery.from_lines(volume_lines, weather_lines)
+        ((split, model), bounds), later, _ = side_by_side(
+            spark,
+            lambda: _fit_on_written_matrix(delivery.period(is_test=False), run),
+            lambda: unscaled_examples(*delivery.period(is_test=True), scope="global"),
+            lambda: preparation.write_weather_profile(delivery.weather, run),
+        )
+        test_rows = materialize(scaled_features(later, bounds).rows)
         writers.write_features(test_rows, f"{run}/{TEST}")
 
-        matrix = readers.read_features(spark, f"{run}/{TRAIN}")
-        split, model = fit_with_holdout(matrix, ["line_id"], run)
-
         # Counts are whole numbers, so a matrix label gives its count back exactly.
         vehicles = F.rint(bounds[LABEL].unscale(LABEL)).alias(VEHICLES)
         examples = split.select(*EXAMPLE_COLUMNS, vehicles, "split").unionByName(
@@ -128,6 +145,7 @@ def train_and_test_from_files(
 def train_on_passage_lines(
     passage_lines: DataFrame, weather_lines: DataFrame, output_folder: str
 ) -> DataFrame:
+    """``passages_to_model`` for tables of lines."""
     spark = passage_lines.sparkSession
     with publish(spark, output_folder) as run:
         written = preparation.write_counts(passage_lines, run)

@@ -20,7 +20,8 @@ def count_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_empty_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of all 72 windows of each day on which a series had traffic."""
-    return counting.fill_empty_windows(traffic.series_counts(load_table(spark, data_dir, "passages")))
+    passages = load_table(spark, data_dir, "passages")
+    return counting.fill_empty_windows(traffic.series_counts(passages))
 
 
 def rush_hour_peaks(spark: SparkSession, data_dir: str) -> DataFrame:

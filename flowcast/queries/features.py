@@ -11,6 +11,7 @@ from flowcast.queries import inputs, output_or_scratch
 from flowcast.schemas import EXAMPLE_COLUMNS, SCALED_COLUMNS
 from flowcast.sources.outputs import publish_table
 from flowcast.sources.tables import load_table, load_tables
+from flowcast.sources.workspace import materialize
 
 
 def minmax_bounds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -21,8 +22,8 @@ def minmax_bounds(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and the seven measures of every training pair, scaled to the range 0 to 1."""
-    pairs = features.weather_pairs(*inputs.training_period(spark, data_dir))
-    scaled = scaling.minmax_scale(pairs, inputs.training_bounds(spark, data_dir))
+    pairs = materialize(features.weather_pairs(*inputs.training_period(spark, data_dir)))
+    scaled = scaling.minmax_scale(pairs, scaling.minmax_bounds(pairs, SCALED_COLUMNS))
     return scaled.select(*PAIR_KEYS, *SCALED_COLUMNS)
 
 

@@ -32,7 +32,9 @@ FROM {counts} c JOIN ({cleaned(weather)}) o ON {BAND_COVERS}
 
 def extremes(pairs: str) -> str:
     """One row with ``low_x`` and ``high_x`` for each scaled column ``x``."""
-    ends = [f"min({x})::DOUBLE AS low_{x}, max({x})::DOUBLE AS high_{x}" for x in schemas.SCALED_COLUMNS]
+    ends = [
+        f"min({x})::DOUBLE AS low_{x}, max({x})::DOUBLE AS high_{x}" for x in schemas.SCALED_COLUMNS
+    ]
     return f"SELECT {', '.join(ends)} FROM ({pairs})"
 
 

@@ -1,11 +1,10 @@
 """Queries that read delivered CSV lines or write files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowcast.plans import preparation, quality
+from flowcast.plans.features import assemble_features
 from flowcast.queries import inputs, output_or_scratch
-from flowcast.schemas import INPUTS, LABEL
 from flowcast.sources import readers, writers
 from flowcast.sources.tables import load_table, load_tables
 
@@ -28,7 +27,7 @@ def read_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_feature_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted matrix lines as input vectors and labels."""
     examples = readers.examples_from_lines(load_table(spark, data_dir, "feature_lines"))
-    return examples.select("line_id", F.array(*INPUTS).alias("features"), F.col(LABEL).alias("label"))
+    return assemble_features(examples, ["line_id"])
 
 
 def input_file_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -20,7 +20,8 @@ def _split(lines: str) -> str:
 def _time(text: str, form: str = TIME_FORMAT) -> str:
     """A time is real and exactly written if writing it again gives the same text."""
     parsed = f"try_strptime({text}, '{form}')"
-    return f"CASE WHEN strftime({parsed}, '{form}') = {text} AND year({parsed}) > 0 THEN {parsed} END"
+    is_exact = f"strftime({parsed}, '{form}') = {text} AND year({parsed}) > 0"
+    return f"CASE WHEN {is_exact} THEN {parsed} END"
 
 
 def _whole(text: str, digits: int = 9) -> str:

@@ -8,7 +8,6 @@ from flowcast.operators.scaling import Bounds
 from flowcast.plans import features
 from flowcast.session import side_by_side
 from flowcast.sources.tables import load_table, load_tables
-from flowcast.sources.workspace import materialize
 
 
 def training_period(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -35,8 +34,7 @@ def training_features(spark: SparkSession, data_dir: str) -> features.Features:
 
 def later_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test period's examples before scaling."""
-    pairs = features.weather_pairs(*later_period(spark, data_dir))
-    return features.unscaled_examples(materialize(pairs))
+    return features.unscaled_examples(*later_period(spark, data_dir))
 
 
 def later_features(spark: SparkSession, data_dir: str) -> features.Features:

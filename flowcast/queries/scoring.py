@@ -20,7 +20,8 @@ def _test_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved network's prediction for every example."""
-    scored = predict_all(load_table(spark, data_dir, "feature_rows"), inputs.saved_networks(spark, data_dir))
+    rows = load_table(spark, data_dir, "feature_rows")
+    scored = predict_all(rows, inputs.saved_networks(spark, data_dir))
     return scored.select("model_name", "example_id", "prediction")
 
 
@@ -72,7 +73,14 @@ def forecast_next_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two hours after the end of every series, each prediction feeding the next."""
     counts, weather = inputs.training_period(spark, data_dir)
     bounds = inputs.training_bounds(spark, data_dir)
-    return forecasts.forecast_next_windows(counts, weather, bounds, inputs.saved_networks(spark, data_dir))
+    networks = inputs.saved_networks(spark, data_dir)
+    return forecasts.forecast_next_windows(counts, weather, bounds, networks)
+
+
+def forecast_errors_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the error of the two-hour forecast changes with each step, judged by the test counts."""
+    later = load_table(spark, data_dir, "test_volumes")
+    return forecasts.errors_by_step(forecast_next_hours(spark, data_dir), later)
 
 
 def naive_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:

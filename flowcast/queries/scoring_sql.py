@@ -148,6 +148,16 @@ SELECT model_name, {SERIES}, step, window_start, {FORECAST} AS forecast
 FROM ahead JOIN last_weather USING (area_id) WHERE step > 0
 """
 
+ERRORS_BY_STEP = f"""
+SELECT model_name, step, count(*) AS n, count(*) FILTER (volume = 0) AS n_zero,
+       {half_mse("volume", "forecast")} AS half_mse, {mape("volume", "forecast")} AS mape
+FROM ({NEXT_HOURS}) JOIN (
+    FROM test_volumes WHERE {COMPLETE_COUNT}
+    QUALIFY count_id = max(count_id) OVER (PARTITION BY {SERIES}, window_start)
+) USING ({SERIES}, window_start)
+GROUP BY ALL
+"""
+
 NAIVE_ERRORS = f"""
 WITH later AS (
     SELECT *, strftime(window_start, '%H:%M') AS slot,

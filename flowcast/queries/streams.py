@@ -63,7 +63,8 @@ def stream_lag_features(spark: SparkSession, data_dir: str, output: str | None =
 
 def stream_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The running errors of the saved networks on a feed of examples."""
-    job = LiveScoring(spark, output_or_scratch(spark, output), inputs.saved_networks(spark, data_dir))
+    folder = output_or_scratch(spark, output)
+    job = LiveScoring(spark, folder, inputs.saved_networks(spark, data_dir))
     return job.drain(stream_table(spark, data_dir, "feature_rows"))
 
 

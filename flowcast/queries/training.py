@@ -57,8 +57,8 @@ def fit_mlp(spark: SparkSession, data_dir: str, output: str | None = None) -> Da
 
 def fit_mlp_full_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The weights of the saved networks after ten more epochs of gradient descent."""
-    folder = output_or_scratch(spark, output)
-    return fitting.descend(_examples(spark, data_dir), inputs.saved_networks(spark, data_dir), folder)
+    rows, networks = _examples(spark, data_dir), inputs.saved_networks(spark, data_dir)
+    return fitting.descend(rows, networks, output_or_scratch(spark, output))
 
 
 def train_until_tolerance(

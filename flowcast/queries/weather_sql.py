@@ -4,7 +4,7 @@ MEASURES = (
     "precipitation, pressure, sea_pressure, rel_humidity, wind_direction, wind_speed, temperature"
 )
 PROFILED = "pressure, sea_pressure, wind_direction, wind_speed, temperature, rel_humidity"
-VALID_WIND = "CASE WHEN isfinite(wind_direction) AND wind_direction <> 999017 THEN wind_direction END"
+VALID_WIND = "if(isfinite(wind_direction) AND wind_direction <> 999017, wind_direction, NULL)"
 
 # Joins counts ``c`` with observations ``o``.
 BAND_COVERS = """c.area_id = o.area_id AND o.obs_date = c.window_start::DATE

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowcast.sources import filesystem
 from flowcast.sources.journal import Journal
-from flowcast.sources.workspace import write_table
+from flowcast.sources.workspace import scratch_scope, write_table
 
 RUN_PREFIX = "run"
 
@@ -24,10 +24,13 @@ def _journal(spark: SparkSession, folder: str) -> Journal:
 
 @contextmanager
 def publish(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Give a new folder to write into, which replaces the output when the block succeeds."""
+    """Give a new folder to write into, which replaces the output when the block succeeds.
+
+    Intermediate results that the block materializes are removed when it ends.
+    """
     journal = _journal(spark, folder)
     journal.latest()
-    with filesystem.draft_folder(spark, folder, RUN_PREFIX) as run:
+    with filesystem.draft_folder(spark, folder, RUN_PREFIX) as run, scratch_scope(spark):
         yield run
     journal.append({"run": posixpath.basename(run)})
 
@@ -50,7 +53,7 @@ def resolve(spark: SparkSession, path: str) -> str:
         if not (folder and name) or folder.endswith(":"):
             return path
         inside.insert(0, name)
-    record = _journal(spark, folder).latest()
+    record = filesystem.is_folder(spark, folder) and _journal(spark, folder).latest()
     return posixpath.join(folder, record["run"], *inside) if record else path
 
 

@@ -48,8 +48,9 @@ class Layout:
         count = len(self.fields)
         required, optional = {}, {}
         for at, field in enumerate(self.fields):
-            (required if field.required else optional)[field.name] = field.parse(F.get("_fields", at))
-        checked = lines.withColumn("_fields", text.split_fields("line", count)).withColumns(required)
+            values = required if field.required else optional
+            values[field.name] = field.parse(F.get("_fields", at))
+        split = lines.withColumn("_fields", text.split_fields("line", count))
 
         found = F.size("_fields")
         fits = found >= count if self.allows_extra_fields else found == count
@@ -58,7 +59,7 @@ class Layout:
         verdict = F.struct("_fields", *required, status.otherwise(REJECTED).alias("status"))
         # A filter on plain columns would be pushed down with the parsing copied into it, once
         # for each mention. It stays above a generator, so that each line is parsed once.
-        judged = checked.select(*lines.columns, F.inline(F.array(verdict)))
+        judged = split.withColumns(required).select(*lines.columns, F.inline(F.array(verdict)))
         return judged.withColumns(optional).drop("_fields")
 
     def accepted(self, parsed: DataFrame, *keep: str) -> DataFrame:

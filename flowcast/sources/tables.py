@@ -33,5 +33,6 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     """A few rows, such as a model's weights, as a table that needs no Python task to read."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    table = pa.Table.from_pylist(records, to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct).coalesce(1)
+    table = spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    # Spark would give each row a task. An empty table stays as it is, to be optimized away.
+    return table.coalesce(1) if records else table

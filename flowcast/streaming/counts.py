@@ -69,8 +69,11 @@ class LatePassages(FeedJob):
 
     def process(self, rows: DataFrame, batch: str) -> None:
         self.late.append(rows.where("is_late"), batch)
-        sides = [F.expr("count_if(NOT is_late) AS n_on_time"), F.expr("count_if(is_late) AS n_late")]
-        counts = aggregate_by_window(rows, "pass_time", SERIES, sides).drop("window_end")
+        sides = [
+            F.expr("count_if(NOT is_late) AS n_on_time"),
+            F.expr("count_if(is_late) AS n_late"),
+        ]
+        counts = aggregate_by_window(rows, "pass_time", SERIES, sides)
         _add_counts(self.counts, counts, WINDOW_KEYS, batch)
 
     def result(self) -> DataFrame:
@@ -103,7 +106,7 @@ class RollingHour(FeedJob):
         # It is the windows' counts, not the passages, that are repeated for each of three spans.
         windows = aggregate_by_window(rows, "pass_time", self.GATE, figures)
         span = F.window("window_start", "60 minutes", f"{WINDOW_MINUTES} minutes")
-        spans = windows.withColumn("span_start", span["start"]).drop("window_start", "window_end")
+        spans = windows.withColumn("span_start", span["start"]).drop("window_start")
         _add_counts(self.loads, spans, [*self.GATE, "span_start"], batch)
 
     def result(self) -> DataFrame:

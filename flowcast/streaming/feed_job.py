@@ -58,5 +58,6 @@ class FeedJob(ABC):
         inbox = scratch_path(self.spark, "inbox")
         for delivery in batches_by_number(history, load_number, deliveries).values():
             delivery.write.parquet(inbox, mode="append")
-            self.start(self.spark.readStream.schema(history.schema).parquet(inbox)).awaitTermination()
+            feed = self.spark.readStream.schema(history.schema).parquet(inbox)
+            self.start(feed).awaitTermination()
         return self.result()

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flowcast.functions.numeric import all_present
-from flowcast.operators.lags import SAME_SLOT, in_time_order, last_per_slot
+from flowcast.operators.lags import PREVIOUS_WINDOW, SAME_SLOT, SLOT, last_per_slot, with_lags
+from flowcast.operators.ordered import Lag
 from flowcast.schemas import SERIES, WINDOW_KEYS, WINDOW_SCHEMA
 from flowcast.sources.stored_table import StoredTable
 from flowcast.streaming.feed_job import FeedJob
 
 _COUNT_SCHEMA = f"count_id BIGINT, {WINDOW_SCHEMA}, volume BIGINT"
 _DAY_NUMBER = "unix_date(date(window_start))"
+_SAME_SLOT_TIME = Lag("window_start", "prev_slot_start", within=SLOT)
 
 
 class LagFeatures(FeedJob):
@@ -42,13 +44,7 @@ class LagFeatures(FeedJob):
         counts = rows.unionByName(recent.select(rows.columns)).unionByName(
             earlier.where(f"{_DAY_NUMBER} < {first_day}")
         )
-        lagged = (
-            in_time_order(counts)
-            .lag("volume", "volume_prev_window")
-            .lag("volume", "volume_prev_slot", SAME_SLOT)
-            .lag("window_start", "prev_slot_start", SAME_SLOT)
-            .rows()
-        )
+        lagged = with_lags(counts, [PREVIOUS_WINDOW, SAME_SLOT, _SAME_SLOT_TIME])
         # The lags rest on the slot ends from before this batch, so they are committed first.
         self.lags.replace(lagged.where(f"{_DAY_NUMBER} >= {first_day}"), batch)
         self._slot_ends.merge(rows, last_per_slot, batch)

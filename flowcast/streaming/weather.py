@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowcast.functions.numeric import all_finite
+from flowcast.functions.numeric import all_finite, all_present
 from flowcast.operators.joins import join_weather
 from flowcast.operators.repair import mean_of_neighbours, with_valid_neighbours
 from flowcast.schemas import (
@@ -17,6 +17,8 @@ from flowcast.schemas import (
 from flowcast.sources.stored_table import StoredTable
 from flowcast.streaming.feed_job import FeedJob
 
+PAIR_SCHEMA = f"count_id BIGINT, obs_id BIGINT, {WINDOW_SCHEMA}, volume BIGINT, {doubles(MEASURES)}"
+
 
 class WeatherJoin(FeedJob):
     """Pairs counts with observations by three-hour band, whichever of them arrives first.
@@ -26,10 +28,10 @@ class WeatherJoin(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        pair = f"count_id BIGINT, obs_id BIGINT, {WINDOW_SCHEMA}, volume BIGINT, {doubles(MEASURES)}"
-        self.pairs = StoredTable(spark, f"{folder}/pairs", pair)
-        self._counts = StoredTable(spark, f"{folder}/counts", TABLE_SCHEMAS["volumes"], WINDOW_DATE)
-        self._weather = StoredTable(spark, f"{folder}/weather", TABLE_SCHEMAS["weather"], "obs_date")
+        counts, weather = TABLE_SCHEMAS["volumes"], TABLE_SCHEMAS["weather"]
+        self.pairs = StoredTable(spark, f"{folder}/pairs", PAIR_SCHEMA)
+        self._counts = StoredTable(spark, f"{folder}/counts", counts, WINDOW_DATE)
+        self._weather = StoredTable(spark, f"{folder}/weather", weather, "obs_date")
 
     @staticmethod
     def feed(counts: DataFrame, weather: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ class WeatherJoin(FeedJob):
         return counts.unionByName(weather, allowMissingColumns=True)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return feed.where("window_start IS NOT NULL OR obs_date IS NOT NULL AND obs_hour IS NOT NULL")
+        return feed.where(all_present(["window_start"]) | all_present(["obs_date", "obs_hour"]))
 
     def process(self, rows: DataFrame, batch: str) -> None:
         self._counts.append(rows.where("window_start IS NOT NULL"), batch)
@@ -68,7 +70,8 @@ class WindRepair(FeedJob):
         self.readings = StoredTable(spark, f"{folder}/readings", schema, "nvl(settled_in, 'open')")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return feed.select("obs_id", "area_id", "wind_direction").where(all_finite(["wind_direction"]))
+        directions = feed.select("obs_id", "area_id", "wind_direction")
+        return directions.where(all_finite(["wind_direction"]))
 
     def process(self, rows: DataFrame, batch: str) -> None:
         known = rows.unionByName(self.readings.read(["open"]).select(rows.columns))

@@ -48,7 +48,8 @@ class _Maker(random.Random):
     def place(self, start):
         if self.random() < 1 / 3:
             return 1, 1, 0, start + timedelta(days=3, hours=2, minutes=20)
-        gate, direction = self.spoil(self.choice([1, 2])), self.spoil(self.choice([0, 1]), (None, 9))
+        gate = self.spoil(self.choice([1, 2]))
+        direction = self.spoil(self.choice([0, 1]), (None, 9))
         return self.choice([*AREAS, 5]), gate, direction, self.window(start)
 
     def passage(self):
@@ -60,7 +61,8 @@ class _Maker(random.Random):
     def count(self, start):
         area, gate, direction, window = self.place(start)
         window = self.spoil(window, (None, window + timedelta(seconds=90.5)))
-        return area, gate, window, direction, self.spoil(self.randrange(60), (None, 0, -2, 900), 0.1)
+        volume = self.spoil(self.randrange(60), (None, 0, -2, 900), 0.1)
+        return area, gate, window, direction, volume
 
     def observation(self, start):
         day = self.spoil((start + timedelta(days=self.randrange(DAYS))).date())
@@ -80,7 +82,8 @@ class _Maker(random.Random):
 
     def line(self, values):
         fields = [self.spoil(str(value), BAD_FIELDS + ODD_FIELDS, 0.015) for value in values]
-        text = ",".join(f'"{field}"' for field in fields) if self.random() < 0.5 else ",".join(fields)
+        quote = '"' if self.random() < 0.5 else ""
+        text = ",".join(f"{quote}{field}{quote}" for field in fields)
         damaged = ("", text[: self.randrange(len(text))], text + ',"ворота, 車線"', text + "\r")
         return self.spoil(text, damaged, 0.1)
 
@@ -90,7 +93,8 @@ class _Maker(random.Random):
         return (area, name), self.line([self.spoil(time, BAD_TIMES), gate, direction, 1, 2])
 
     def volume_line(self, is_test):
-        area, gate, window, direction, volume = self.count(TEST_START if is_test else TRAINING_START)
+        start = TEST_START if is_test else TRAINING_START
+        area, gate, window, direction, volume = self.count(start)
         label = self.choice(["{}||end", "[{}||end)", " [{}"]).format(self.spoil(window, BAD_TIMES))
         return (area, f"{is_test}.csv", is_test), self.line([gate, label, direction, volume])
 

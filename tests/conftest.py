@@ -16,7 +16,9 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             # The tests' many short jobs never repay the time of the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.sql.shuffle.partitions": "8",
             # This zone skips 02:00 to 03:00 on 2025-03-30, a day that the test data covers.
             "spark.sql.session.timeZone": "Europe/Berlin",
@@ -57,5 +59,6 @@ def tiny_blocks(spark):
 
 @pytest.fixture
 def no_broadcast(spark):
-    with settings(spark, {MAX_BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    limits = {MAX_BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, limits):
         yield

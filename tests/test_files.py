@@ -55,7 +55,9 @@ def test_lines_are_numbered_across_the_pieces_of_a_file(spark, tmp_path):
         ("feature_lines", readers.read_features, readers.examples_from_lines),
     ],
 )
-def test_a_folder_reads_like_its_lines(spark, awkward_dir, tmp_path, table, from_folder, from_lines):
+def test_a_folder_reads_like_its_lines(
+    spark, awkward_dir, tmp_path, table, from_folder, from_lines
+):
     found = from_folder(spark, export_files(awkward_dir, table, tmp_path))
     expected = from_lines(load_table(spark, awkward_dir, table))
     assert sorted(map(repr, found.drop("line_id").collect())) == sorted(
@@ -91,7 +93,7 @@ def test_the_first_line_is_skipped_even_if_it_is_no_header(spark, tmp_path):
     assert_rows(passages, [(2, 0, datetime(2025, 3, 2), 2, 1)])
 
 
-def test_a_large_area_is_written_as_several_readable_files(spark, awkward_dir, tmp_path, tiny_blocks):
+def test_a_large_area_gets_several_readable_files(spark, awkward_dir, tmp_path, tiny_blocks):
     counts = load_table(spark, awkward_dir, "volumes")
     counts = counts.where("second(window_start) = 0 AND volume >= 0")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -63,7 +63,8 @@ def test_backtest_matches_a_fit_for_every_day(spark, medium_dir):
         past, own = examples[days < day], examples[days == day]
         varying = [name for name in INPUTS if past[name].nunique() > 1]
         line = brute_force.least_squares(past[varying], past.volume)
-        expected.append((day, len(past), len(own), np.mean((line(own[varying]) - own.volume) ** 2) / 2))
+        residuals = line(own[varying]) - own.volume
+        expected.append((day, len(past), len(own), np.mean(residuals**2) / 2))
     assert expected
     assert_rows(training.daily_backtest(spark, medium_dir), expected)
 

@@ -56,7 +56,9 @@ def tuned_by_brute_force(awkward_dir, start):
     ],
     ids=["training period", "test period"],
 )
-def test_tuning_matches_brute_force(spark, awkward_dir, start, tuned_by_brute_force, query, judged_on):
+def test_tuning_matches_brute_force(
+    spark, awkward_dir, start, tuned_by_brute_force, query, judged_on
+):
     expected = [
         (
             *map(int, series),
@@ -94,7 +96,8 @@ def test_saved_area_models_reproduce_their_errors(spark, awkward_dir, tmp_path):
         own = area_examples(awkward_dir, features_sql.TRAINING_PAIRS, model.area_id)
         assert model.n_train == int(0.8 * len(own) + 0.5) == len(own) - model.n_validation
         assert model.epochs >= 1 and model.train_half_mse <= 0.1
-        total = model.n_train * model.train_half_mse + model.n_validation * model.validation_half_mse
+        total = model.n_train * model.train_half_mse
+        total += model.n_validation * model.validation_half_mse
         error = brute_force.half_mse(model.weights, "logistic", *brute_force.examples_in(own))
         assert total / len(own) == pytest.approx(error)
 

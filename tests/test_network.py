@@ -19,7 +19,8 @@ EXAMPLE = np.array([[1.0], [0.5]])
 def test_a_small_network_against_known_figures():
     network = Network.from_layers("small", "logistic", LAYERS, 2)
     assert network.predict(EXAMPLE) == pytest.approx([0.71982881])
-    assert Network.from_layers("small", "tanh", LAYERS, 2).predict(EXAMPLE) == pytest.approx(0.72520428)
+    with_tanh = Network.from_layers("small", "tanh", LAYERS, 2)
+    assert with_tanh.predict(EXAMPLE) == pytest.approx([0.72520428])
     assert network.loss(EXAMPLE, np.array([0.25])) == pytest.approx(0.11036956)
 
     _, gradient = network.backpropagate(EXAMPLE, np.array([0.25]))
@@ -27,6 +28,13 @@ def test_a_small_network_against_known_figures():
     assert gradient[-3:] == pytest.approx([0.09475286, 0.08221064, 0.06262528], abs=1e-7)
 
 
+def test_equal_inputs_give_equal_predictions_in_blocks_of_any_size():
+    network = orthogonal_network("tanh", (10, *[3] * 16, 1), 1, 0.1, 0.1)
+    for example in np.random.default_rng(0).random((20, 10, 1)):
+        blocks = [np.repeat(example, size, axis=1) for size in (1, 2, 7, 1001)]
+        assert len({result for block in blocks for result in network.predict(block)}) == 1
+
+
 def test_unusable_networks_are_skipped_with_a_reason(spark, awkward_dir, caplog):
     names = [network.name for network in saved_networks(spark, awkward_dir)]
     assert names == ["deep", "one neuron's", "saturated", "tanh_2x3"]
@@ -44,7 +52,8 @@ def test_too_many_shared_networks_are_refused(spark, awkward_dir, monkeypatch):
 def test_only_deep_networks_leave_the_jvm(spark, activation, depth, in_python):
     network = orthogonal_network(activation, (2, *[3] * depth, 1), 1, 0.3, 0.1)
     rows = [(1, 1, 0.5), (2, None, 0.5), (3, 1, math.inf)]
-    scored = scoring.predict(small_table(spark, rows, "id INT, a INT, b DOUBLE"), network, ["a", "b"])
+    table = small_table(spark, rows, "id INT, a INT, b DOUBLE")
+    scored = scoring.predict(table, network, ["a", "b"])
 
     [expected] = brute_force.predict(network.to_lists(), activation, EXAMPLE.T)
     assert_rows(scored.select("id", "prediction"), [(1, expected), (2, None), (3, None)])

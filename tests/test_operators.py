@@ -38,7 +38,8 @@ def in_order(df, column="value"):
 
 def test_windows_are_half_open_and_count_repeats(spark):
     times = [(0, 0, 0), (0, 19, 59), (0, 19, 59), (0, 20, 0), (23, 59, 59)]
-    events = numbered(spark, [None, *(datetime(2025, 3, 1, *time) for time in times)], "TIMESTAMP_NTZ")
+    instants = [None, *(datetime(2025, 3, 1, *time) for time in times)]
+    events = numbered(spark, instants, "TIMESTAMP_NTZ")
     assert_rows(
         count_by_window(events, "value", ["key"]),
         [
@@ -117,7 +118,8 @@ def test_discrete_quantile_is_exact_at_the_border(spark, either_way):
 
 def test_box_plot_figures(spark, either_way):
     values = numbered(spark, [1, 2, 3, 4, 5, 6, 7, 100])
-    assert_rows(boxplots.box_stats(values, "value", ["key"]), [(1, 8, 2.75, 4.5, 6.25, 1.0, 7.0, 1)])
+    box = boxplots.box_stats(values, "value", ["key"])
+    assert_rows(box, [(1, 8, 2.75, 4.5, 6.25, 1.0, 7.0, 1)])
     outliers = boxplots.box_outliers(values, "value", ["key"])
     assert_rows(outliers.select("value", "fence_low", "fence_high"), [(100.0, -2.5, 11.5)])
 
@@ -189,4 +191,4 @@ def test_large_figures_are_shuffled(spark, no_broadcast):
 def test_batches_cover_the_whole_range_of_numbers(spark):
     numbers = [-(2**63), -1, 0, 5, 2**63 - 1]
     batches = batches_by_number(numbered(spark, numbers, "BIGINT"), "value", 3)
-    assert [in_order(batch) for batch in batches.values()] == [numbers[:1], numbers[1:4], numbers[4:]]
+    assert [*map(in_order, batches.values())] == [numbers[:1], numbers[1:4], numbers[4:]]

@@ -6,13 +6,14 @@ from itertools import groupby
 from hypothesis import HealthCheck, given, settings, strategies
 from pyspark.sql import functions as F
 
-from flowcast.operators.ordered import OrderedRows
+from flowcast.operators.ordered import Lag, OrderedRows
 from flowcast.sources.tables import small_table
 from tests import support
 from tests.support import assert_rows, plan_of
 
 SCHEMA = "key INT, time TIMESTAMP_NTZ, slot INT, value BIGINT, id INT"
 TIMES = [None, datetime(2025, 3, 30, 2), datetime(2025, 3, 30, 2, 0, 0, 1), datetime(2025, 4, 1)]
+PREVIOUS_ID = Lag("id", "previous")
 
 tables = strategies.lists(
     strategies.tuples(
@@ -45,8 +46,7 @@ def by_brute_force(rows):
 def by_spark(spark, rows):
     return (
         OrderedRows.of(small_table(spark, rows, SCHEMA), ["key"], ["time", "id"])
-        .lag("value", "previous")
-        .lag("value", "previous_in_slot", within=("slot", 3))
+        .lag(Lag("value", "previous"), Lag("value", "previous_in_slot", within="slot"))
         .nearest("value", "before", "after")
         .number("position", "size")
     )
@@ -75,13 +75,13 @@ def test_values_cross_many_empty_blocks_without_a_broadcast(spark, tiny_blocks,
 
 def test_a_step_sees_only_the_rows_that_were_kept(spark, tiny_blocks):
     numbers = spark.range(200)
-    kept = OrderedRows.of(numbers, [], ["id"]).where(F.expr("id % 50 = 0")).lag("id", "previous")
+    kept = OrderedRows.of(numbers, [], ["id"]).where(F.expr("id % 50 = 0")).lag(PREVIOUS_ID)
     assert_rows(kept.rows(), [(0, None), (50, 0), (100, 50), (150, 100)])
 
 
 def test_even_groups_are_left_whole(spark):
     rows = spark.range(200_000).selectExpr("id % 500 AS key", "id")
-    ordered = OrderedRows.of(rows, ["key"], ["id"]).lag("id", "previous")
+    ordered = OrderedRows.of(rows, ["key"], ["id"]).lag(PREVIOUS_ID)
     assert ordered.blocks == 0
     assert "Join" not in plan_of(ordered.rows())
 
@@ -89,7 +89,7 @@ def test_even_groups_are_left_whole(spark):
 def test_copies_of_one_key_are_spread_over_the_tasks(spark):
     size = 300_000
     rows = spark.range(size).selectExpr("IF(id % 10 < 9, 0, id) AS key", "7 AS time", "id")
-    lagged = OrderedRows.of(rows, ["key"], ["time", "id"]).lag("id", "previous").rows()
+    lagged = OrderedRows.of(rows, ["key"], ["time", "id"]).lag(PREVIOUS_ID).rows()
     # Spark would merge partitions as small as these, and so hide how the rows were spread.
     with support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         tasks = lagged.groupBy(F.spark_partition_id()).agg(F.count("previous").alias("n")).collect()

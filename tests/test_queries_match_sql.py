@@ -66,6 +66,7 @@ EXPECTED = {
     scoring.forecast_errors_by_series_hour: scoring_sql.ERRORS_BY_SERIES_HOUR,
     scoring.forecast_rush_alerts: scoring_sql.RUSH_ALERTS,
     scoring.forecast_next_hours: scoring_sql.NEXT_HOURS,
+    scoring.forecast_errors_by_step: scoring_sql.ERRORS_BY_STEP,
     scoring.naive_forecast_errors: scoring_sql.NAIVE_ERRORS,
     incremental.merge_late_passages: incremental_sql.MERGED_COUNTS,
     incremental.upsert_volume_counts: incremental_sql.LATEST_COUNTS,

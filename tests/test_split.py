@@ -12,7 +12,9 @@ def training_ids(df, column="id"):
     return {row[column] for row in df.where("split = 'train'").collect()}
 
 
-@pytest.mark.parametrize(("size", "expected"), [(0, 0), (1, 1), (2, 2), (7, 6), (10, 8), (9999, 7999)])
+@pytest.mark.parametrize(
+    ("size", "expected"), [(0, 0), (1, 1), (2, 2), (7, 6), (10, 8), (9999, 7999)]
+)
 def test_exact_split_sizes(spark, size, expected):
     sides = split.split_exact(spark.range(size), ["id"])
     assert (sides.count(), len(training_ids(sides))) == (size, expected)
@@ -33,15 +35,17 @@ def test_dividing_the_border_bucket_again_gives_the_same_split(spark, monkeypatc
 
 
 def test_keys_that_all_agree_are_refused(spark):
+    copies = spark.range(2 * split.MAX_BORDER_ROWS).selectExpr("least(id, 0) AS id")
     with pytest.raises(ValueError, match="do not tell the rows apart"):
-        split.split_exact(spark.range(20_000).selectExpr("id DIV 20000 AS id"), ["id"])
+        split.split_exact(copies, ["id"])
 
 
 def test_each_group_is_split_as_if_it_were_alone(spark, tiny_blocks):
-    rows = spark.range(510).selectExpr("id", "CASE WHEN id < 3 THEN 0 WHEN id < 10 THEN 1 END AS area")
+    rows = spark.range(510).selectExpr("id", "IF(id < 3, 0, IF(id < 10, 1, NULL)) AS area")
     together = training_ids(split.split_exact_by_group(rows, ["area"], ["id"]))
     groups = [rows.where(F.col("area").eqNullSafe(area)) for area in (0, 1, None)]
-    assert together == set().union(*(training_ids(split.split_exact(own, ["id"])) for own in groups))
+    alone = [training_ids(split.split_exact(own, ["id"])) for own in groups]
+    assert together == set().union(*alone)
 
 
 def test_a_row_keeps_its_approximate_side_when_others_arrive(spark):
@@ -53,6 +57,7 @@ def test_a_row_keeps_its_approximate_side_when_others_arrive(spark):
 @pytest.mark.parametrize("query", [features.split_exact, features.split_approx])
 def test_splits_are_fair_to_any_subset(spark, medium_dir, query):
     chosen = training_ids(query(spark, medium_dir), "example_id")
-    for subset in ["", "ORDER BY example_id LIMIT 500", "WHERE example_id % 2 = 0", "WHERE volume > 0.3"]:
+    subsets = ["", "ORDER BY 1 LIMIT 500", "WHERE example_id % 2 = 0", "WHERE volume > 0.3"]
+    for subset in subsets:
         ids = run_sql(medium_dir, f"FROM feature_rows {subset}")["example_id"].to_pylist()
         assert abs(len(chosen.intersection(ids)) - 0.8 * len(ids)) <= 2 * math.sqrt(len(ids)) + 1

@@ -80,8 +80,8 @@ def test_late_passages_are_counted_and_set_aside(awkward_dir, feed, drain):
 def test_each_line_is_loaded_or_quarantined_once(awkward_dir, feed, drain):
     job = drain(PassageLoader, feed("passage_lines", "line_id"))
     assert_matches_sql(job.result(), awkward_dir, streams_sql.LOADED_PASSAGES)
-    rejected = f"FROM passage_lines ANTI JOIN ({files_sql.PASSAGES}) USING (line_id) WHERE line_no > 1"
-    assert_matches_sql(job.quarantine.read(), awkward_dir, rejected)
+    not_accepted = f"FROM passage_lines ANTI JOIN ({files_sql.PASSAGES}) USING (line_id)"
+    assert_matches_sql(job.quarantine.read(), awkward_dir, f"{not_accepted} WHERE line_no > 1")
 
 
 def test_pairs_come_once_whichever_side_is_first(awkward_dir, feed, drain):

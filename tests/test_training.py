@@ -42,7 +42,7 @@ def test_ten_epochs_of_descent_match_brute_force(spark, awkward_dir, monkeypatch
     assert_rows(queries.fit_mlp_full_batch(spark, awkward_dir), expected)
 
 
-def test_learning_curves_match_brute_force_even_after_a_stop(spark, small_dir, tmp_path, monkeypatch):
+def test_resumed_learning_curves_match_brute_force(spark, small_dir, tmp_path, monkeypatch):
     examples = brute_force.feature_rows(small_dir)
     expected, final = [], {}
     for network in saved_networks(spark, small_dir):
@@ -52,7 +52,8 @@ def test_learning_curves_match_brute_force_even_after_a_stop(spark, small_dir, t
             layers = brute_force.descend(layers, activation, *examples)
             errors.append(brute_force.half_mse(layers, activation, *examples))
         final[network.name] = list(brute_force.weights_by_place(layers).values())
-        expected += [(network.name, at, error, at == len(errors) - 1) for at, error in enumerate(errors)]
+        last = len(errors) - 1
+        expected += [(network.name, at, error, at == last) for at, error in enumerate(errors)]
 
     passes, run_epoch = [], training.run_epoch
 
@@ -89,7 +90,8 @@ def test_plain_training_on_few_rows_updates_after_every_row(spark):
     for _ in range(9):
         layers = brute_force.descend(layers, "logistic", np.array([[0.5]]), np.array([0.1]))
     assert model.epochs == 1
-    assert model.network.weights == pytest.approx(list(brute_force.weights_by_place(layers).values()))
+    expected = list(brute_force.weights_by_place(layers).values())
+    assert model.network.weights == pytest.approx(expected)
 
 
 def test_a_network_learns_what_a_line_cannot_and_works_in_a_pipeline(spark, saddle, tmp_path):
@@ -110,7 +112,8 @@ def test_candidates_fit_together_as_they_would_alone(saddle):
     regressor = NetworkRegressor(inputCols=["a", "b"], maxIter=1)
     grid = [{regressor.hidden: [2]}, {regressor.activation: "tanh"}]
     for changes, together in zip(grid, regressor.fit(saddle.repartition(5), grid), strict=True):
-        assert together.network.weights == pytest.approx(regressor.fit(saddle, changes).network.weights)
+        alone = regressor.fit(saddle, changes)
+        assert together.network.weights == pytest.approx(alone.network.weights)
 
 
 @pytest.mark.parametrize("setting", ["solver", "init", "activation"])
@@ -137,7 +140,8 @@ def test_the_deep_network_forecasts_unseen_windows(spark, small_dir, tmp_path):
     forecasts = queries.fit_deep_tanh(spark, small_dir, str(tmp_path)).toPandas()
     sides = dict(list(forecasts.groupby("split")))
     n_examples = run_sql(small_dir, features_sql.TRAINING_EXAMPLES).num_rows
-    assert len(sides["train"]) == int(0.8 * n_examples + 0.5) == n_examples - len(sides["validation"])
+    assert len(sides["train"]) == int(0.8 * n_examples + 0.5)
+    assert len(sides["train"]) + len(sides["validation"]) == n_examples
     assert len(sides["test"]) == run_sql(small_dir, features_sql.TEST_EXAMPLES).num_rows
     assert (forecasts.is_test == (forecasts.split == "test")).all()
 
@@ -156,15 +160,17 @@ def test_saved_candidates_and_split_reproduce_the_ranking(spark, small_dir, tmp_
     ranking = sorted(queries.compare_models(spark, small_dir, str(tmp_path)).collect())
     held_out = spark.read.parquet(resolve(spark, f"{tmp_path}/held_out"))
     rows = load_table(spark, small_dir, "feature_rows")
-    sides = [brute_force.examples_in(rows.join(held_out, "example_id", how)) for how in ("anti", "semi")]
+    sides = [
+        brute_force.examples_in(rows.join(held_out, "example_id", how)) for how in ("anti", "semi")
+    ]
 
     line = brute_force.least_squares(*sides[0])
     errors = {"linear": [np.mean((line(inputs) - labels) ** 2) / 2 for inputs, labels in sides]}
     for network in load_networks(spark, f"{tmp_path}/networks"):
-        layers = network.to_lists()
-        errors[network.name] = [brute_force.half_mse(layers, network.activation, *side) for side in sides]
+        layers, activation = network.to_lists(), network.activation
+        errors[network.name] = [brute_force.half_mse(layers, activation, *side) for side in sides]
 
-    shapes = [f"{kind}_{shape}" for kind in ("logistic", "tanh") for shape in ("16x3", "2x3", "2x8")]
+    shapes = map("_".join, product(("logistic", "tanh"), ("16x3", "2x3", "2x8")))
     assert [row.candidate for row in ranking] == ["linear", *shapes]
     by_error = sorted(errors, key=lambda name: errors[name][1])
     for row in ranking:
