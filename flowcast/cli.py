@@ -7,7 +7,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from flowcast.plans.forecasts import score_test_files
+from flowcast.plans.forecasts import score_feature_files, score_test_files
 from flowcast.plans.preparation import (
     build_feature_files,
     count_passage_files,
@@ -36,6 +36,7 @@ FILE_JOBS = (
     profile_weather_files,
     build_feature_files,
     train_and_validate,
+    score_feature_files,
     train_and_test_from_files,
     passages_to_model,
     score_test_files,

@@ -4,24 +4,31 @@ A block holds one example per column, so that a layer is one matrix product.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import pairwise
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 
 
+class Activation(NamedTuple):
+    """An activation for blocks and for single numbers, and its slope given its own output."""
+
+    of_block: Callable[[np.ndarray], np.ndarray]
+    of_number: Callable[[float], float]
+    slope: Callable
+
+
 def _logistic(x: np.ndarray) -> np.ndarray:
     with np.errstate(over="ignore"):
         return 1 / (1 + np.exp(-x))
 
 
-# Each activation, and its slope in terms of its own output.
 ACTIVATIONS = {
-    "logistic": (_logistic, lambda output: output * (1 - output)),
-    "tanh": (np.tanh, lambda output: 1 - output * output),
+    "logistic": Activation(_logistic, lambda x: (1 + math.tanh(x / 2)) / 2, lambda y: y * (1 - y)),
+    "tanh": Activation(np.tanh, math.tanh, lambda y: 1 - y * y),
 }
 
 
@@ -87,7 +94,7 @@ class Network:
 
     def outputs(self, inputs: np.ndarray) -> list[np.ndarray]:
         """What each layer gives for a block."""
-        activate, _ = ACTIVATIONS[self.activation]
+        activate = ACTIVATIONS[self.activation].of_block
         outputs = []
         for layer in self.layers:
             inputs = activate(layer[..., 1:] @ inputs + layer[..., :1])
@@ -99,7 +106,7 @@ class Network:
 
         A matrix product rounds differently at the edge of a block, so this adds term by term.
         """
-        activate, _ = ACTIVATIONS[self.activation]
+        activate = ACTIVATIONS[self.activation].of_block
         for layer in self.layers:
             total = layer[..., :1]
             for at in range(inputs.shape[-2]):
@@ -115,7 +122,7 @@ class Network:
         self, inputs: np.ndarray, labels: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The error of each example, and the derivative of ``loss`` by each weight."""
-        _, slope = ACTIVATIONS[self.activation]
+        slope = ACTIVATIONS[self.activation].slope
         signals = [inputs, *self.outputs(inputs)]
         errors = signals[-1] - labels[..., None, :]
         blame, slopes = errors, []

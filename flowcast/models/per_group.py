@@ -1,17 +1,19 @@
 """A network of its own for every group, such as every area.
 
 The number of groups grows with the data, so their weights stay in tables and reach the examples
-by joins. No task gets more than one shard of a group at a time.
+by joins. No task gets more than one shard's worth of a group at a time.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import replace
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from flowcast.models.network import Network
 from flowcast.models.scoring import own_prediction
@@ -20,12 +22,17 @@ from flowcast.models.solvers import SOLVERS
 from flowcast.models.training import Schedule
 from flowcast.operators.errors import errors_by_side
 from flowcast.operators.lookup import attach
-from flowcast.operators.split import TRAIN
-from flowcast.schemas import EXAMPLE_COLUMNS, LABEL
+from flowcast.operators.split import TRAIN, draw_lot, split_exact_by_group, training_size
+from flowcast.schemas import EXAMPLE_COLUMNS, LABEL, WEIGHTS_TYPE
 from flowcast.sources.workspace import materialize, scratch_path, write_table
 
 ROWS_PER_SHARD = 100_000
 
+FIT_SCHEMA = (
+    "n_train BIGINT, n_validation BIGINT, train_half_mse DOUBLE, validation_half_mse DOUBLE, "
+    f"epochs INT, weights {WEIGHTS_TYPE}"
+)
+
 # Stands in the rows that carry no weights. Spark converts null arrays to Arrow far more slowly.
 NO_WEIGHTS = "CAST(array() AS ARRAY<DOUBLE>)"
 
@@ -34,7 +41,7 @@ def nest_weights(shape: Network, weight: Callable[[int], str]) -> Column:
     """Weights by layer and neuron, from the SQL expression for each flat position."""
     positions = count()
 
-    def array(items) -> str:
+    def array(items: Iterable[str]) -> str:
         return f"array({', '.join(items)})"
 
     return F.expr(
@@ -57,79 +64,127 @@ def predict_by_group(
     return joined.withColumn("prediction", own_prediction(shape, "_flat")).drop("_flat")
 
 
-def _train_shards(
-    rows: DataFrame, groups: Sequence[str], start: Network, schedule: Schedule
-) -> DataFrame:
-    """Per group, its ``weights`` and ``epochs`` after its shards have trained and been averaged.
+def _one_epoch(network: Network, block: np.ndarray, schedule: Schedule) -> Network:
+    learner = SOLVERS[schedule.solver](network, schedule.learning_rate, block.shape[1])
+    learner.learn(block[:-1], block[-1])
+    return network.with_weights(network.weights + learner.change())
 
-    A group with a single shard has nothing to wait for, and trains to the end within its task.
-    """
-    columns = list(EXAMPLE_COLUMNS)
-
-    def train_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("draw")
-        [state] = shard.select(["n_train", "epochs", "flat"]).slice(0, 1).to_pylist()
-        block = as_block(shard.select(columns).columns)
-        inputs, labels = block[:-1], block[-1]
-        share = len(labels) / state["n_train"]
-        own_schedule = schedule if share == 1 else replace(schedule, max_epochs=1)
-
-        network = start.with_weights(np.array(state["flat"])) if state["flat"] else start
-        errors = [network.loss(inputs, labels) / len(labels)]
-        while not own_schedule.is_finished(errors):
-            learner = SOLVERS[schedule.solver](network, schedule.learning_rate, len(labels))
-            learner.learn(inputs, labels)
-            network = network.with_weights(network.weights + learner.change())
-            errors.append(network.loss(inputs, labels) / len(labels))
-
-        epochs = pa.array([state["epochs"] + len(errors) - 1], pa.int32())
-        result = shard.select(list(groups)).slice(0, 1).append_column("epochs", epochs)
-        return result.append_column("part", pa.array([share * network.weights]))
-
-    schema = f"{rows.select(*groups).schema.toDDL()}, epochs INT, part ARRAY<DOUBLE>"
-    parts = rows.groupBy(*groups, "shard").applyInArrow(train_shard, schema)
-    averaged = nest_weights(start, lambda at: f"sum(part[{at}])")
-    return parts.groupBy(*groups).agg(F.max("epochs").alias("epochs"), averaged.alias("weights"))
-
-
-def fit_per_group(
-    examples: DataFrame,
-    groups: Sequence[str],
-    start: Network,
-    schedule: Schedule,
-    rows_per_shard: int = ROWS_PER_SHARD,
+
+def _half_mse(network: Network, block: np.ndarray) -> float | None:
+    return network.loss(block[:-1], block[-1]) / block.shape[1] if block.size else None
+
+
+def _apply_per_group(
+    rows: DataFrame, groups: Sequence[str], schema: str, work: Callable[[pa.Table], dict]
 ) -> DataFrame:
-    """Train a copy of ``start`` for each group, until its tolerance or the last epoch.
+    """One row per group: its keys, and the values that ``work`` finds from its rows."""
+    keys = list(groups)
+    result = StructType([*rows.select(*keys).schema, *StructType.fromDDL(schema)])
+    arrow_schema = to_arrow_schema(result)
+
+    def run(group: pa.Table) -> pa.Table:
+        [key] = group.select(keys).slice(0, 1).to_pylist()
+        return pa.Table.from_pylist([key | work(group)], arrow_schema)
 
-    ``examples`` are the materialized rows of ``split_exact_by_group``. The result has each
-    group's ``weights``, ``epochs``, and the size and error of both its sides. A group's result
-    depends on no other group. Groups of several shards take one Spark job per epoch, together.
+    return rows.groupBy(*keys).applyInArrow(run, result)
+
+
+@dataclass(frozen=True)
+class GroupTrainer:
+    """Splits each group 80 to 20, and trains a copy of ``start`` on its training side.
+
+    ``keys`` tell the examples of a group apart. A group's result depends on no other group.
     """
-    if schedule.patience:
-        raise ValueError("A schedule for groups cannot have patience")
-    spark = examples.sparkSession
-    folder = scratch_path(spark, "group-fits")
-    is_finished = (F.col(f"{TRAIN}_half_mse") <= schedule.tolerance) | (
-        F.col("epochs") >= schedule.max_epochs
-    )
-    shard = F.expr(f"draw DIV {rows_per_shard} AS shard")
-    # Only the first row of a shard carries the group's weights through the shuffle.
-    flat = F.expr(f"IF(draw % {rows_per_shard} = 0, flat, {NO_WEIGHTS}) AS flat")
-    active = examples.selectExpr("*", "0 AS epochs", f"{NO_WEIGHTS} AS flat")
-
-    for turn in count():
-        rows = active.where(F.col("split") == TRAIN).select(
-            *groups, shard, "draw", "n_train", "epochs", flat, *set(EXAMPLE_COLUMNS) - set(groups)
+
+    groups: tuple[str, ...]
+    keys: tuple[str, ...]
+    start: Network
+    schedule: Schedule
+    rows_per_shard: int = ROWS_PER_SHARD
+
+    def __post_init__(self) -> None:
+        if self.schedule.patience:
+            raise ValueError("A schedule for groups cannot have patience")
+
+    def fit(self, examples: DataFrame) -> DataFrame:
+        """Each group's keys and the columns of ``FIT_SCHEMA``, from materialized examples."""
+        sizes = materialize(examples.groupBy(*self.groups).agg(F.expr("count(*) AS _size")))
+        is_large = F.col("_size") > self.rows_per_shard
+        [(n_groups, n_large)] = sizes.agg(F.count("*"), F.count_if(is_large)).collect()
+        sized = attach(examples, sizes, self.groups, max_rows=n_groups)
+
+        fits = self._fit_in_one_task(sized.where(~is_large))
+        if n_large:
+            fits = fits.unionByName(self._fit_in_shards(sized.where(is_large).drop("_size")))
+        return fits
+
+    def _fit_in_one_task(self, examples: DataFrame) -> DataFrame:
+        """A group no larger than a shard is split, trained and validated in a single call."""
+        start, schedule, order = self.start, self.schedule, ["_lot", *self.keys]
+
+        def fit_group(group: pa.Table) -> dict:
+            drawn = group.sort_by([(name, "ascending") for name in order])
+            block = as_block(drawn.select(list(EXAMPLE_COLUMNS)).columns)
+            training, validation = np.hsplit(block, [group["n_train"][0].as_py()])
+            network, errors = start, [_half_mse(start, training)]
+            while not schedule.is_finished(errors):
+                network = _one_epoch(network, training, schedule)
+                errors.append(_half_mse(network, training))
+            return {
+                "n_train": training.shape[1],
+                "n_validation": validation.shape[1],
+                "train_half_mse": errors[-1],
+                "validation_half_mse": _half_mse(network, validation),
+                "epochs": len(errors) - 1,
+                "weights": network.to_lists(),
+            }
+
+        draw = {"_lot": draw_lot(self.keys), "n_train": training_size("_size")}
+        return _apply_per_group(examples.withColumns(draw), self.groups, FIT_SCHEMA, fit_group)
+
+    def _fit_in_shards(self, examples: DataFrame) -> DataFrame:
+        """Larger groups take their epochs together, each until the schedule stops it."""
+        spark, groups = examples.sparkSession, self.groups
+        folder = scratch_path(spark, "group-fits")
+        is_finished = (F.col("train_half_mse") <= self.schedule.tolerance) | (
+            F.col("epochs") >= self.schedule.max_epochs
+        )
+        split = materialize(split_exact_by_group(examples, groups, self.keys))
+        active = split.withColumn("flat", F.expr(NO_WEIGHTS))
+
+        for epoch in count(1):
+            models = materialize(self._averaged_epoch(active).withColumn("epochs", F.lit(epoch)))
+            scored = predict_by_group(split, models, groups, self.start)
+            errors = errors_by_side(scored.groupBy(*groups), LABEL, "prediction")
+            fits = write_table(attach(models, errors, groups), f"{folder}/{epoch}")
+            unfinished = fits.where(~is_finished)
+            if unfinished.isEmpty():
+                break
+            reached = unfinished.selectExpr(*groups, "flatten(flatten(weights)) AS flat")
+            active = attach(split, reached, groups, extra_row_bytes=self.start.weights.nbytes)
+
+        all_epochs = spark.read.schema(fits.schema).parquet(folder, recursiveFileLookup=True)
+        return all_epochs.where(is_finished)
+
+    def _averaged_epoch(self, split: DataFrame) -> DataFrame:
+        """Each group's ``weights`` after its shards have trained on from its ``flat`` ones."""
+        start, schedule = self.start, self.schedule
+
+        def train_shard(shard: pa.Table) -> dict:
+            drawn = shard.sort_by("draw")
+            flat = drawn["flat"][0].as_py()
+            network = start.with_weights(np.array(flat)) if flat else start
+            block = as_block(drawn.select(list(EXAMPLE_COLUMNS)).columns)
+            share = len(shard) / shard["n_train"][0].as_py()
+            return {"part": share * _one_epoch(network, block, schedule).weights}
+
+        # Only the first row of a shard carries the group's weights through the shuffle.
+        shards = split.where(F.col("split") == TRAIN).withColumns(
+            {
+                "shard": F.expr(f"draw DIV {self.rows_per_shard}"),
+                "flat": F.expr(f"IF(draw % {self.rows_per_shard} = 0, flat, {NO_WEIGHTS})"),
+            }
         )
-        models = materialize(_train_shards(rows, groups, start, schedule))
-        scored = predict_by_group(examples, models, groups, start)
-        errors = errors_by_side(scored.groupBy(*groups), LABEL, "prediction")
-        fits = write_table(errors.join(models, list(groups)), f"{folder}/{turn}")
-        unfinished = fits.where(~is_finished)
-        if unfinished.isEmpty():
-            break
-        states = unfinished.selectExpr(*groups, "epochs", "flatten(flatten(weights)) AS flat")
-        active = attach(examples, states, groups, extra_row_bytes=start.weights.nbytes)
-
-    all_turns = spark.read.schema(fits.schema).parquet(folder, recursiveFileLookup=True)
-    return all_turns.where(is_finished)
+        parts = _apply_per_group(shards, [*self.groups, "shard"], "part ARRAY<DOUBLE>", train_shard)
+        averaged = nest_weights(start, lambda at: f"sum(part[{at}])")
+        return parts.groupBy(*self.groups).agg(averaged.alias("weights"))

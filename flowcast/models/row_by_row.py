@@ -5,6 +5,7 @@ parallelism lies across groups. A task streams through its rows in order and adv
 groups side by side as one stack of networks, so it holds weights but never a group's rows.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowcast.models.network import Network
+from flowcast.models.network import ACTIVATIONS, Network
 from flowcast.models.per_group import NO_WEIGHTS, nest_weights
 from flowcast.models.shards import as_block
 from flowcast.operators.ordered import OrderedRows, measure_groups
@@ -23,12 +24,52 @@ from flowcast.sources.workspace import scratch_path, write_table
 # the work of a task, and what is lost with an executor.
 ROWS_PER_LEG = 2_000_000
 
-
-def _turns(owners: np.ndarray) -> list[np.ndarray]:
-    """Row numbers in turns: every group's first row, then every group's second, and so on."""
+# For a smaller stack than this, NumPy's cost per call exceeds that of plain arithmetic.
+MIN_STACK = 4
+
+
+def _visit_alone(network: Network, examples: np.ndarray, rate: float) -> list[float]:
+    """The flat weights after one group's examples. This sets the pace of a very long group."""
+    activation = ACTIVATIONS[network.activation]
+    activate, slope = activation.of_number, activation.slope
+    layers = network.to_lists()
+    for *inputs, label in examples.tolist():
+        signals = [[1.0, *inputs]]
+        for neurons in layers:
+            signals.append([1.0, *[activate(math.sumprod(own, signals[-1])) for own in neurons]])
+        blame = [signals[-1][1] - label]
+        for at in reversed(range(len(layers))):
+            deltas = [share * slope(output) for share, output in zip(blame, signals[at + 1][1:])]
+            if at:
+                blame = [math.sumprod(deltas, outgoing) for outgoing in zip(*layers[at])][1:]
+            layers[at] = [
+                [weight - rate * delta * signal for weight, signal in zip(own, signals[at])]
+                for own, delta in zip(layers[at], deltas)
+            ]
+    return [weight for neurons in layers for own in neurons for weight in own]
+
+
+def _visit(
+    shape: Network, weights: np.ndarray, owners: np.ndarray, examples: np.ndarray, rate: float
+) -> None:
+    """Update each group's row of ``weights`` with the examples that it owns, in their order.
+
+    The groups take turns: every group's first example, then every group's second, and so on.
+    """
     by_owner = np.argsort(owners, kind="stable")
-    turn = np.arange(len(owners)) - np.searchsorted(owners[by_owner], owners[by_owner])
-    return np.split(by_owner[np.argsort(turn, kind="stable")], np.cumsum(np.bincount(turn)))[:-1]
+    owners, examples = owners[by_owner], examples[by_owner]
+    turns = np.arange(len(owners)) - np.searchsorted(owners, owners)
+    shared_turns = np.count_nonzero(np.bincount(turns) >= MIN_STACK)
+    for turn in range(shared_turns):
+        rows = np.flatnonzero(turns == turn)
+        stack, blocks = shape.with_weights(weights[owners[rows]]), examples[rows, :, None]
+        _, gradient = stack.backpropagate(blocks[:, :-1], blocks[:, -1])
+        weights[owners[rows]] = stack.weights - rate * gradient
+
+    is_left = turns >= shared_turns
+    for owner in np.unique(owners[is_left]):
+        left = examples[is_left & (owners == owner)]
+        weights[owner] = _visit_alone(shape.with_weights(weights[owner]), left, rate)
 
 
 def _run_leg(
@@ -54,13 +95,8 @@ def _run_leg(
             resumes = batch["flat"].value_lengths().to_numpy() > 0
             resumed = batch["flat"].flatten().to_numpy()
             weights[owners[resumes]] = resumed.reshape(-1, len(start.weights))
-
-            owners = owners[~resumes]
-            examples = as_block(batch.select(columns).columns).T[~resumes, :, None]
-            for turn in _turns(owners):
-                stack, example = start.with_weights(weights[owners[turn]]), examples[turn]
-                _, gradient = stack.backpropagate(example[:, :-1], example[:, -1])
-                weights[owners[turn]] = stack.weights - rate * gradient
+            examples = as_block(batch.select(columns).columns).T
+            _visit(start, weights, owners[~resumes], examples[~resumes], rate)
         if places:
             found = pa.record_batch([*map(list, zip(*places, strict=True))], keys.schema)
             yield found.append_column("flat", pa.array(list(weights[: len(places)])))
@@ -92,7 +128,7 @@ def adapt_per_group(
     legs.write.partitionBy("leg").parquet(f"{folder}/examples")
 
     reached = None
-    for leg in range(-(-longest // rows_per_leg)):
+    for leg in range(math.ceil(longest / rows_per_leg)):
         rows = spark.read.schema(examples.schema).parquet(f"{folder}/examples/leg={leg}")
         if reached is not None:
             rows = rows.unionByName(reached, allowMissingColumns=True)

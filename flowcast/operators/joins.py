@@ -7,7 +7,9 @@ from flowcast.functions.clock import add_minutes
 from flowcast.functions.numeric import all_present
 from flowcast.operators.counting import aggregate_by_window
 from flowcast.operators.ordered import OrderedRows
+from flowcast.operators.repair import OBSERVATION_ORDER
 from flowcast.schemas import MEASURES, WEATHER_BAND_HOURS
+from flowcast.sources.workspace import materialize
 
 
 def join_weather(
@@ -22,6 +24,9 @@ def join_weather(
     Time is divided into periods as long as a band, and the join is on area and period. A band
     overlaps two periods at most, and only one if the observation is on schedule. So the weather
     is hardly replicated, and a busy area is spread over all its periods.
+
+    Neither side is broadcast. They grow together, and both compress so well that Spark would
+    take millions of rows for a small table.
     """
     span = f"{span_hours} hours"
     overlapped = "IF(_until > _first.end, array(_first.start, _first.end), array(_first.start))"
@@ -46,7 +51,7 @@ def join_weather(
         "AND window_start >= _from AND window_start < _until"
     )
     periods = counts.withColumn("_period", F.window("window_start", span)["start"])
-    pairs = periods.join(bands, covers, how)
+    pairs = periods.join(bands.hint("merge"), covers, how)
     return pairs.drop("_period", "_area_id", "_from", "_until", "_first", "_band_period")
 
 
@@ -72,22 +77,30 @@ def complete_observations(weather: DataFrame) -> DataFrame:
     return weather.where(all_present(MEASURES))
 
 
+def last_observations(observations: DataFrame) -> DataFrame:
+    """Each area's last observation."""
+    last = F.max(F.struct(*OBSERVATION_ORDER, *MEASURES)).alias("last")
+    return observations.groupBy("area_id").agg(last).select("area_id", "last.*")
+
+
 def weather_as_of(times: DataFrame, observations: DataFrame) -> DataFrame:
     """For each distinct ``area_id`` and ``window_start``, the measures last observed by then.
 
     Times are sorted in among the area's observations and take the one before them, so no time
-    is compared with every observation. Times before the first observation get no row.
+    is compared with every observation. Of the days before the earliest time, only each area's
+    last observation is sorted. Times before an area's first observation get no row.
     """
-    asked = times.select("area_id", "window_start").distinct()
-    asked = asked.withColumns(
+    asked = times.select("area_id", "window_start").withColumns(
         {"obs_date": F.to_date("window_start"), "obs_hour": F.hour("window_start")}
     )
-    known = observations.select(
-        "area_id", "obs_date", "obs_hour", "obs_id", F.struct(*MEASURES).alias("_measures")
-    )
+    [(first_day,)] = asked.agg(F.min("obs_date")).collect()
+    is_old = F.col("obs_date") < F.lit(first_day)
+    known = last_observations(observations.where(is_old)).unionByName(observations.where(~is_old))
+    packed = known.select("area_id", *OBSERVATION_ORDER, F.struct(*MEASURES).alias("_measures"))
+    together = materialize(asked.distinct().unionByName(packed, allowMissingColumns=True))
+
     # An observation has no window_start, which puts it before the times of its own hour.
     order = ["obs_date", "obs_hour", "window_start", "obs_id"]
-    together = asked.unionByName(known, allowMissingColumns=True)
     filled = OrderedRows.of(together, ["area_id"], order).nearest("_measures", "_last", "_next")
     found = filled.rows().where(all_present(["window_start", "_last"]))
     return found.select("area_id", "window_start", "_last.*")

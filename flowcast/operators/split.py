@@ -39,6 +39,12 @@ def _as_ratio(fraction: float) -> Fraction:
     return Fraction(fraction).limit_denominator(10_000)
 
 
+def training_size(size: str, fraction: float = TRAIN_SHARE) -> Column:
+    """``floor(fraction * size + 0.5)`` of a column, in whole numbers so that nothing is rounded."""
+    top, bottom = _as_ratio(fraction).as_integer_ratio()
+    return F.expr(f"(`{size}` * {2 * top} + {bottom}) DIV {2 * bottom}")
+
+
 def split_approx(
     df: DataFrame, keys: Sequence[str], fraction: float = TRAIN_SHARE, seed: int = SEED
 ) -> DataFrame:
@@ -95,11 +101,10 @@ def split_exact_by_group(
     Also adds ``n_train`` and ``draw``, the row's place from 0 in its group's random order. The
     training rows are the first ``n_train`` of that order.
     """
-    top, bottom = _as_ratio(fraction).as_integer_ratio()
     lots = df.withColumn("_lot", draw_lot(keys, seed))
     drawn = OrderedRows.of(lots, groups, ["_lot", *keys]).number("draw", "_size").rows()
     return (
-        drawn.withColumn("n_train", F.expr(f"(_size * {2 * top} + {bottom}) DIV {2 * bottom}"))
+        drawn.withColumn("n_train", training_size("_size", fraction))
         .withColumn("split", _side(F.expr("draw < n_train")))
         .drop("_lot", "_size")
     )

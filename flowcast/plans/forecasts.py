@@ -12,16 +12,17 @@ from flowcast.models.network import Network
 from flowcast.models.scoring import predict_ahead, predict_all
 from flowcast.models.store import load_networks
 from flowcast.operators.errors import error_figures, group_by_each
-from flowcast.operators.joins import complete_observations
+from flowcast.operators.joins import complete_observations, last_observations
 from flowcast.operators.lags import last_per_slot, with_lags
 from flowcast.operators.lookup import attach
 from flowcast.operators.ranking import discrete_quantile
-from flowcast.operators.repair import OBSERVATION_ORDER, clean_weather
+from flowcast.operators.repair import clean_weather
 from flowcast.operators.scaling import Bounds
 from flowcast.plans.features import PAIR_KEYS, VEHICLES, Features, build_features
 from flowcast.plans.preparation import Delivery
 from flowcast.schemas import LABEL, MEASURES, SERIES, WINDOW_KEYS, WINDOW_MINUTES, WINDOWS_PER_HOUR
 from flowcast.sources.lines import read_lines
+from flowcast.sources.readers import read_features
 
 RUSH_SHARE = Fraction(9, 10)
 STEPS_AHEAD = 2 * WINDOWS_PER_HOUR
@@ -64,6 +65,19 @@ def score_test_files(
     return score_test_set(*Delivery.from_lines(*lines), bounds, networks)
 
 
+def score_examples(examples: DataFrame, networks: Sequence[Network]) -> DataFrame:
+    """Each network's errors on complete examples, in the scaled unit of their labels."""
+    scored = predict_all(examples, networks)
+    models = group_by_each(scored, "model_name", [network.name for network in networks])
+    return models.agg(*error_figures(LABEL, "prediction"))
+
+
+def score_feature_files(spark: SparkSession, matrix_folder: str, model_folder: str) -> DataFrame:
+    """Score matrix files with the networks saved in a model folder."""
+    networks = load_networks(spark, f"{model_folder}/networks")
+    return score_examples(read_features(spark, matrix_folder), networks)
+
+
 def errors_by_series_hour(forecasts: DataFrame) -> DataFrame:
     """Where and when forecasts go wrong: bias and errors in vehicles per series and hour of day."""
     hours = forecasts.groupBy("model_name", *SERIES, F.hour("window_start").alias("hour_of_day"))
@@ -139,10 +153,9 @@ def forecast_next_windows(
     steps: int = STEPS_AHEAD,
 ) -> DataFrame:
     """Forecast beyond the end of every series, assuming that its area's last weather holds."""
-    last = F.max_by(F.struct(*MEASURES), F.struct(*OBSERVATION_ORDER)).alias("last")
-    areas = complete_observations(clean_weather(weather)).groupBy("area_id").agg(last)
+    areas = last_observations(complete_observations(clean_weather(weather)))
     ends = series_ends(last_per_slot(complete_counts(counts)))
-    with_weather = attach(ends, areas.select("area_id", "last.*"), ["area_id"])
+    with_weather = attach(ends, areas.select("area_id", *MEASURES), ["area_id"])
     return forecast_from_ends(with_weather, bounds, networks, steps)
 
 

@@ -26,6 +26,7 @@ from flowcast.schemas import (
     WINDOW_SCHEMA,
     doubles,
 )
+from flowcast.session import side_by_side
 from flowcast.sources.stored_table import StoredTable
 from flowcast.sources.workspace import materialize, scratch_scope
 
@@ -121,7 +122,7 @@ class FeatureStore:
 
     def append(self, period: int, counts: DataFrame, weather: DataFrame) -> None:
         """Add a period. Periods are numbered from 0 and must be added in order."""
-        batch, stored = str(period), self.table.batches()
+        batch, stored = str(period), self.table.batches() & self._ends.batches()
         if batch in stored:
             return
         if period != len(stored):
@@ -139,6 +140,12 @@ class FeatureStore:
                 history = history.unionByName(earlier, allowMissingColumns=True)
 
             order = ["period", *features.PAIR_ORDER]
-            self._ends.append(last_per_slot(history, order), batch)
-            examples = features.drop_incomplete(with_lags(history, order=order))
-            self.table.append(features.scaled_features(examples, self.bounds()).rows, batch)
+            side_by_side(
+                self._spark,
+                lambda: self._ends.append(last_per_slot(history, order), batch),
+                lambda: self.table.append(self._examples(history, order), batch),
+            )
+
+    def _examples(self, history: DataFrame, order: Sequence[str]) -> DataFrame:
+        unscaled = features.drop_incomplete(with_lags(history, order=order))
+        return features.scaled_features(unscaled, self.bounds()).rows

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flowcast.functions.numeric import all_present, half_mse
 from flowcast.models.network import Network
-from flowcast.models.per_group import ROWS_PER_SHARD, fit_per_group, predict_by_group
+from flowcast.models.per_group import ROWS_PER_SHARD, GroupTrainer, predict_by_group
 from flowcast.models.row_by_row import adapt_per_group
 from flowcast.models.scoring import predict
 from flowcast.models.start_weights import uniform_network
@@ -17,7 +17,7 @@ from flowcast.operators.scaling import (
     unscale_by_group,
     with_group_bounds,
 )
-from flowcast.operators.split import SEED, split_exact_by_group
+from flowcast.operators.split import SEED
 from flowcast.plans import features
 from flowcast.schemas import INPUTS, LABEL, SCALED_COLUMNS, SERIES, SERIES_SCHEMA
 from flowcast.sources.outputs import publish_table
@@ -50,10 +50,9 @@ def fit_per_area(
     pairs = materialize(features.weather_pairs(counts, weather))
     bounds = materialize(group_bounds(pairs, SCALED_COLUMNS, AREA))
     examples = materialize(_area_examples(pairs, bounds).select(*features.FEATURE_COLUMNS))
-    split = materialize(split_exact_by_group(examples, AREA, features.PAIR_KEYS))
-    fits = fit_per_group(split, AREA, AREA_START, schedule, rows_per_shard)
-    models = fits.join(bounds, list(AREA)).withColumn("activation", F.lit(AREA_START.activation))
-    return publish_table(models, model_folder)
+    trainer = GroupTrainer(AREA, features.PAIR_KEYS, AREA_START, schedule, rows_per_shard)
+    fits = trainer.fit(examples).withColumn("activation", F.lit(AREA_START.activation))
+    return publish_table(with_group_bounds(fits, bounds, AREA), model_folder)
 
 
 def score_per_area(counts: DataFrame, weather: DataFrame, models: DataFrame) -> DataFrame:

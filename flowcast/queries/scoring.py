@@ -10,6 +10,7 @@ from flowcast.plans.fitting import complete_examples
 from flowcast.queries import inputs, output_or_scratch
 from flowcast.schemas import LABEL
 from flowcast.sources.outputs import publish_table
+from flowcast.sources.readers import examples_from_lines
 from flowcast.sources.tables import load_table, load_tables
 
 
@@ -44,6 +45,12 @@ def model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.groupBy("model_name", "tollgate_id").agg(*error_figures(LABEL, "prediction"))
 
 
+def score_feature_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved network's errors on the examples of the matrix lines."""
+    examples = examples_from_lines(load_table(spark, data_dir, "feature_lines"))
+    return forecasts.score_examples(examples, inputs.saved_networks(spark, data_dir))
+
+
 def score_test_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved network's errors on the test period."""
     counts, weather = inputs.later_period(spark, data_dir)

@@ -1,7 +1,7 @@
 """The results of the ``scoring`` queries in DuckDB SQL."""
 
 from flowcast import schemas
-from flowcast.queries import features_sql
+from flowcast.queries import features_sql, files_sql
 from flowcast.queries.counts_sql import COMPLETE_COUNT, SERIES, SLOT
 from flowcast.queries.features_sql import FINITE_INPUTS, PAIR_KEYS, scale
 
@@ -65,6 +65,17 @@ SELECT model_name, tollgate_id, count(*) AS n, count(*) FILTER (volume = 0) AS n
 FROM ({SCORED_EXAMPLES}) WHERE isfinite(volume) GROUP BY ALL
 """
 
+MATRIX_ERRORS = f"""
+WITH scored AS (
+    SELECT model_name, label,
+           {predict(", ".join(f"features[{at}]" for at in range(1, 11)))} AS prediction
+    FROM {USABLE_NETWORKS}, ({files_sql.EXAMPLES})
+)
+SELECT model_name, count(label) AS n, count(*) FILTER (label = 0) AS n_zero,
+       {half_mse("label", "prediction")} AS half_mse, {mape("label", "prediction")} AS mape
+FROM {USABLE_NETWORKS} LEFT JOIN scored USING (model_name) GROUP BY ALL
+"""
+
 _SCORED_TEST_PERIOD = f"""
 SELECT *, {FORECAST} AS forecast
 FROM (SELECT model_name, examples.*, {predict()} AS prediction

@@ -72,9 +72,11 @@ def test_tuning_matches_brute_force(
     assert_rows(query(spark, awkward_dir), expected)
 
 
+@pytest.mark.parametrize("min_stack", [1, 99], ids=["stacked", "alone"])
 def test_tuning_in_legs_and_small_batches_changes_nothing(
-    spark, awkward_dir, start, tuned_by_brute_force
+    spark, awkward_dir, start, tuned_by_brute_force, monkeypatch, min_stack
 ):
+    monkeypatch.setattr("flowcast.models.row_by_row.MIN_STACK", min_stack)
     examples = materialize(inputs.training_features(spark, awkward_dir).rows)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
         tuned = adapt_per_group(examples, SERIES, PAIR_ORDER, start, 0.1, examples.count() // 5)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from flowcast.models import scoring, store
-from flowcast.models.network import Network
+from flowcast.models.network import ACTIVATIONS, Network
 from flowcast.models.start_weights import for_raw_inputs, orthogonal_network, uniform_network
 from flowcast.queries.inputs import saved_networks
 from flowcast.queries.scoring import mlp_gradient
@@ -28,6 +28,13 @@ def test_a_small_network_against_known_figures():
     assert gradient[-3:] == pytest.approx([0.09475286, 0.08221064, 0.06262528], abs=1e-7)
 
 
+@pytest.mark.parametrize("name", ACTIVATIONS)
+def test_an_activation_is_the_same_for_blocks_and_numbers(name):
+    values, activation = [-1000.0, -2.5, 0.0, 0.3, 1000.0], ACTIVATIONS[name]
+    expected = [activation.of_number(value) for value in values]
+    assert activation.of_block(np.array(values)) == pytest.approx(expected, abs=1e-15)
+
+
 def test_equal_inputs_give_equal_predictions_in_blocks_of_any_size():
     network = orthogonal_network("tanh", (10, *[3] * 16, 1), 1, 0.1, 0.1)
     for example in np.random.default_rng(0).random((20, 10, 1)):

@@ -17,7 +17,7 @@ def test_counting_reads_four_columns_and_aggregates_before_its_only_shuffle(spar
     assert "remark" not in plan
 
 
-def test_the_band_join_is_an_equi_join_that_can_be_shuffled(spark, small_dir, no_broadcast):
+def test_the_band_join_is_an_equi_join_that_broadcasts_neither_side(spark, small_dir):
     assert "SortMergeJoin [area_id" in plan_of(weather.join_weather(spark, small_dir))
 
 
@@ -34,7 +34,7 @@ def test_the_wind_repair_sorts_once(spark, small_dir):
 def test_the_global_lag_shuffles_its_rows_by_block(spark, medium_dir):
     plan = plan_of(counts.lag_previous_window_global(spark, medium_dir))
     before_edges, _ = plan.split("BroadcastExchange")
-    assert "Exchange hashpartitioning(_block" in before_edges
+    assert "direct_shuffle_partition_id(_block" in before_edges
     assert "SinglePartition" not in before_edges
 
 

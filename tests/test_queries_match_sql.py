@@ -61,6 +61,7 @@ EXPECTED = {
     scoring.predict_mlp: scoring_sql.PREDICTIONS,
     scoring.neuron_activity: scoring_sql.NEURON_ACTIVITY,
     scoring.model_errors: scoring_sql.ERRORS_BY_GATE,
+    scoring.score_feature_files: scoring_sql.MATRIX_ERRORS,
     scoring.score_test_set: scoring_sql.TEST_ERRORS,
     scoring.forecast_vehicle_counts: scoring_sql.VEHICLE_FORECASTS,
     scoring.forecast_errors_by_series_hour: scoring_sql.ERRORS_BY_SERIES_HOUR,

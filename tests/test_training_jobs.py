@@ -41,6 +41,10 @@ def test_training_on_matrix_files(spark, small_dir, tmp_path):
     errors = by_split(training.train_and_validate(spark, matrix, f"{tmp_path}/model"))
     assert_reproducible(spark, errors, readers.read_features(spark, matrix), f"{tmp_path}/model")
 
+    [scored] = forecasts.score_feature_files(spark, matrix, f"{tmp_path}/model").collect()
+    total = sum(row.n * row.half_mse for row in errors.values())
+    assert scored.n * scored.half_mse == pytest.approx(total)
+
 
 def test_a_rerun_after_a_stop_leaves_one_complete_output(spark, awkward_dir, tmp_path, monkeypatch):
     def stop(*_):
