@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Iterable, Sequence
 from types import ModuleType
 
@@ -60,7 +61,9 @@ def _add_commands(parser: argparse.ArgumentParser, jobs: Iterable[Job]) -> None:
         summary = purpose.splitlines()[0]
         command = commands.add_parser(job.__name__, help=summary, description=purpose)
         for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
-            if parameter.default is parameter.empty:
+            if parameter.kind is parameter.VAR_KEYWORD:
+                command.add_argument("--params", type=json.loads, help="network settings as JSON")
+            elif parameter.default is parameter.empty:
                 command.add_argument(name)
             else:
                 action = "store_true" if parameter.annotation is bool else "store"
@@ -84,8 +87,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job or query, and show the first rows of its result."""
     arguments = vars(build_parser().parse_args(argv))
     job, save_to = arguments.pop("job"), arguments.pop("save")
+    params = arguments.pop("params", None) or {}
     spark = build_session()
-    result = job(spark, **arguments)
+    result = job(spark, **arguments, **params)
     if save_to:
         result = publish_table(result, save_to)
         print(f"Saved to {resolve(spark, save_to)}")

@@ -7,7 +7,7 @@ from itertools import combinations
 from typing import Any, Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.functions.numeric import all_finite
@@ -54,45 +54,58 @@ class Moments:
         return (self.products / self.n - np.outer(offsets, offsets)) * np.outer(varies, varies)
 
 
-def moments_by(df: DataFrame, columns: Sequence[str], by: str | None) -> dict[Any, Moments]:
+def _vectors_by_group(rows: DataFrame, by: Column, **vectors: Sequence[str]) -> dict[Any, dict]:
+    """Per group, its size ``n`` and each named list of SQL aggregates as a vector."""
+    arrays = [F.expr(f"array({', '.join(parts)}) AS {name}") for name, parts in vectors.items()]
+    groups = rows.groupBy(by.alias("group")).agg(F.expr("count(*) AS n"), *arrays)
+    found = groups.orderBy("group").take(MAX_GROUPS + 1)
+    if len(found) > MAX_GROUPS:
+        raise ValueError(f"Cannot keep the moments of more than {MAX_GROUPS} groups")
+    return {
+        row.group: {"n": row.n} | {name: np.array(row[name]) for name in vectors} for row in found
+    }
+
+
+def moments_by(df: DataFrame, columns: Sequence[str], by: Column) -> dict[Any, Moments]:
     """The moments of the all-finite rows for each value of ``by``, such as a date, in order.
 
-    Two aggregations read the rows: one finds the origin, the other adds up the products.
+    Two aggregations read the rows: one finds the origin, the other adds up the products. The
+    origin is the first group's mean.
     """
     rows = df.where(all_finite(columns))
     values = [f"double(`{name}`)" for name in columns]
-
-    def aggregate(*vectors: Sequence[str]) -> dict[Any, list[np.ndarray]]:
-        arrays = [F.expr(f"array({', '.join(vector)})") for vector in vectors]
-        groups = rows.groupBy(*filter(None, [by])).agg(F.expr("count(*) AS n"), *arrays)
-        found = groups.where("n > 0").take(MAX_GROUPS + 1)
-        if len(found) > MAX_GROUPS:
-            raise ValueError(f"{by} has more than {MAX_GROUPS} values")
-        return {by and row[by]: [*map(np.array, row[-len(vectors) - 1 :])] for row in found}
-
-    extents = aggregate(*([f"{how}({value})" for value in values] for how in ("avg", "min", "max")))
+    extents = _vectors_by_group(
+        rows,
+        by,
+        means=[f"avg({value})" for value in values],
+        least=[f"min({value})" for value in values],
+        greatest=[f"max({value})" for value in values],
+    )
     if not extents:
         return {}
-    origin = extents[min(extents)][1]
+
+    origin = next(iter(extents.values()))["means"]
     offsets = [f"({value} - {at!r}D)" for value, at in zip(values, origin.tolist(), strict=True)]
     upper = np.triu_indices(len(columns))
-    totals = aggregate(
-        [f"sum({offset})" for offset in offsets],
-        [f"sum({offsets[i]} * {offsets[j]})" for i, j in zip(*upper, strict=True)],
+    totals = _vectors_by_group(
+        rows,
+        by,
+        sums=[f"sum({offset})" for offset in offsets],
+        products=[f"sum({offsets[a]} * {offsets[b]})" for a, b in zip(*upper, strict=True)],
     )
 
-    def assemble(group: Any) -> Moments:
-        n, sums, triangle = totals[group]
+    def assemble(total: dict, extent: dict) -> Moments:
         products = np.empty((len(columns), len(columns)))
-        products[upper] = products.T[upper] = triangle
-        return Moments(tuple(columns), origin, int(n), sums, products, *extents[group][2:])
+        products[upper] = products.T[upper] = total["products"]
+        ends = extent["least"], extent["greatest"]
+        return Moments(tuple(columns), origin, total["n"], total["sums"], products, *ends)
 
-    return {group: assemble(group) for group in sorted(totals)}
+    return {group: assemble(total, extents[group]) for group, total in totals.items()}
 
 
 def moments(df: DataFrame, columns: Sequence[str]) -> Moments | None:
     """The moments of all the all-finite rows, or None if there are none."""
-    return moments_by(df, columns, None).get(None)
+    return moments_by(df, columns, F.lit("all")).get("all")
 
 
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:

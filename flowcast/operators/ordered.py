@@ -210,12 +210,13 @@ class OrderedRows:
         return self.running_total(F.lit(1), position, size)
 
     def _in_block(self, within: str | None = None) -> WindowSpec:
-        narrow = filter(None, [self.blocks and _BLOCK, within])
-        return Window.partitionBy(*self.keys, *narrow).orderBy(*self.order)
+        block, narrow = [_BLOCK] if self.blocks else [], [within] if within else []
+        return Window.partitionBy(*self.keys, *block, *narrow).orderBy(*self.order)
 
     def _across_blocks(self, within: str | None = None) -> WindowSpec:
         """A window over the summaries of a group's blocks, whose number is bounded."""
-        return Window.partitionBy(*self.keys, *filter(None, [within])).orderBy(_BLOCK)
+        narrow = [within] if within else []
+        return Window.partitionBy(*self.keys, *narrow).orderBy(_BLOCK)
 
     def _pass_on(
         self,

@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flowcast.operators.ordered import OrderedRows
@@ -53,6 +53,26 @@ def split_approx(
     return df.withColumn("split", _side(draw_lot(keys, seed) < border))
 
 
+def _bucket_sizes(lots: DataFrame, shift: int) -> dict[int, int]:
+    """How many lots begin with each pattern of leading bits, in order."""
+    return dict(sorted(lots.groupBy(F.shiftright("_lot", shift)).count().collect()))
+
+
+def _lot_at(lots: DataFrame, rank: int, shift: int, sizes: dict[int, int]) -> Row:
+    """The row with the ``rank``-th lowest lot, given the ``_bucket_sizes`` for ``shift``."""
+    for bucket, size in sizes.items():
+        if rank <= size:
+            break
+        rank -= size
+    border = lots.where(F.shiftright("_lot", shift) == bucket)
+    if size <= MAX_BORDER_ROWS:
+        return border.orderBy(*border.columns).offset(rank - 1).first()
+    finer = shift - _BITS_PER_PASS
+    if finer < 0:
+        raise ValueError(f"The keys {lots.columns[1:]} do not tell the rows apart")
+    return _lot_at(border, rank, finer, _bucket_sizes(border, finer))
+
+
 def split_exact(
     df: DataFrame, keys: Sequence[str], fraction: float = TRAIN_SHARE, seed: int = SEED
 ) -> DataFrame:
@@ -63,30 +83,14 @@ def split_exact(
     that bucket is divided again until it is small enough to sort. One pass over the keys does
     for 25 million rows, and three do for 1.6 trillion.
     """
-    lot = draw_lot(keys, seed)
-    candidates = df.select(lot.alias("_lot"), *keys)
-    wanted = None
-    for shift in range(_LOT_BITS - _BITS_PER_PASS, -1, -_BITS_PER_PASS):
-        bucket = F.shiftright("_lot", shift)
-        histogram = sorted(candidates.groupBy(bucket).count().collect())
-        if wanted is None:
-            total = sum(size for _, size in histogram)
-            wanted = math.floor(_as_ratio(fraction) * total + Fraction(1, 2))
-        if wanted == 0:
-            return df.withColumn("split", F.lit(VALIDATION))
-        for number, size in histogram:
-            if wanted <= size:
-                candidates = candidates.where(bucket == number)
-                break
-            wanted -= size
-        if size <= MAX_BORDER_ROWS:
-            break
-    else:
-        raise ValueError(f"The keys {list(keys)} do not tell the rows apart")
-
-    last = candidates.orderBy(*candidates.columns).offset(wanted - 1).first()
-    border = F.struct(*map(F.lit, last)).cast(candidates.schema.toNullable())
-    return df.withColumn("split", _side(F.struct(lot.alias("_lot"), *keys) <= border))
+    lot = [draw_lot(keys, seed).alias("_lot"), *keys]
+    lots, shift = df.select(*lot), _LOT_BITS - _BITS_PER_PASS
+    sizes = _bucket_sizes(lots, shift)
+    n_train = math.floor(_as_ratio(fraction) * sum(sizes.values()) + Fraction(1, 2))
+    if n_train == 0:
+        return df.withColumn("split", F.lit(VALIDATION))
+    last = F.struct(*map(F.lit, _lot_at(lots, n_train, shift, sizes)))
+    return df.withColumn("split", _side(F.struct(*lot) <= last.cast(lots.schema.toNullable())))
 
 
 def split_exact_by_group(

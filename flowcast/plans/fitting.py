@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ def sharded_examples(rows: DataFrame) -> Iterator[Shards]:
         yield shards
 
 
-def fit_network(rows: DataFrame, model_folder: str, **params: object) -> DataFrame:
+def fit_network(rows: DataFrame, model_folder: str, **params: Any) -> DataFrame:
     """Fit a network to all examples until it stops improving, save it and list its weights."""
     model = NetworkRegressor(**{**THOROUGH, **params}).fit(rows)
     with publish(rows.sparkSession, model_folder) as run:

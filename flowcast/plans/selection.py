@@ -105,7 +105,7 @@ def daily_backtest(examples: DataFrame) -> DataFrame:
     the number of fits.
     """
     dated = examples.select(*EXAMPLE_COLUMNS, F.to_date("window_start").alias("day"))
-    days = moments_by(materialize(dated), EXAMPLE_COLUMNS, "day")
+    days = moments_by(materialize(dated), EXAMPLE_COLUMNS, F.col("day"))
     histories = list(accumulate(days.values()))[MIN_TRAINING_DAYS - 1 : -1]
     errors = [
         (day, past.n, own.n, LinearModel.fit(past, INPUTS, LABEL).half_mse(own, LABEL))

@@ -1,14 +1,15 @@
 """Jobs that lead from delivered files to the fitted and validated plain network.
 
 The plain network has two hidden layers of three logistic neurons. It trains on a random 80
-percent of the examples until half its mean squared error is at most 0.1.
+percent of the examples until half its mean squared error is at most 0.1. Keyword arguments of
+a job go to ``NetworkRegressor``, to train another network or to train it for longer.
 
 Each job saves the ``networks`` table, the keys of the examples it ``held_out`` and its
 ``errors``. The outputs of a run appear together or not at all.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ def hold_out(examples: DataFrame, keys: Sequence[str], folder: str) -> DataFrame
 
 
 def fit_with_holdout(
-    examples: DataFrame, keys: Sequence[str], folder: str, **params: object
+    examples: DataFrame, keys: Sequence[str], folder: str, **params: Any
 ) -> Holdout:
     """Fit a ``NetworkRegressor`` on the training side, and save the network and the split."""
     split = hold_out(materialize(examples), keys, folder)
@@ -73,34 +74,38 @@ def write_errors(scored: DataFrame, splits: Sequence[str], epochs: int, folder:
     return write_table(report if unscaled else report.drop("mape"), f"{folder}/errors")
 
 
-def _validate(examples: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
-    split, model = fit_with_holdout(examples, keys, folder)
+def _validate(examples: DataFrame, keys: Sequence[str], folder: str, **params: Any) -> DataFrame:
+    split, model = fit_with_holdout(examples, keys, folder, **params)
     return write_errors(model.transform(split), [TRAIN, VALIDATION], model.epochs, folder)
 
 
-def train_on_matrix_lines(lines: DataFrame, model_folder: str) -> DataFrame:
+def train_on_matrix_lines(lines: DataFrame, model_folder: str, **params: Any) -> DataFrame:
     """``train_and_validate`` for a table of lines."""
     with publish(lines.sparkSession, model_folder) as run:
-        return _validate(readers.examples_from_lines(lines), ["line_id"], run)
+        return _validate(readers.examples_from_lines(lines), ["line_id"], run, **params)
 
 
-def train_and_validate(spark: SparkSession, matrix_folder: str, model_folder: str) -> DataFrame:
+def train_and_validate(
+    spark: SparkSession, matrix_folder: str, model_folder: str, **params: Any
+) -> DataFrame:
     """Fit the plain network to all matrix files of a folder, and report both errors."""
-    return train_on_matrix_lines(read_lines(spark, matrix_folder), model_folder)
+    return train_on_matrix_lines(read_lines(spark, matrix_folder), model_folder, **params)
 
 
-def _fit_on_written_matrix(training: preparation.Delivery, run: str) -> tuple[Holdout, Bounds]:
+def _fit_on_written_matrix(
+    training: preparation.Delivery, run: str, **params: Any
+) -> tuple[Holdout, Bounds]:
     spark = training.counts.sparkSession
     examples, bounds = build_features(*training, scope="global")
     bounds.save(spark, f"{run}/bounds")
     # Lines are split by their place in the matrix, so that must not be left to chance.
     writers.write_features(materialize(examples).orderBy(*PAIR_KEYS), f"{run}/{TRAIN}")
     matrix = readers.read_features(spark, f"{run}/{TRAIN}")
-    return fit_with_holdout(matrix, ["line_id"], run), bounds
+    return fit_with_holdout(matrix, ["line_id"], run, **params), bounds
 
 
 def train_and_test_on_lines(
-    volume_lines: DataFrame, weather_lines: DataFrame, output_folder: str
+    volume_lines: DataFrame, weather_lines: DataFrame, output_folder: str, **params: Any
 ) -> DataFrame:
     """``train_and_test_from_files`` for tables of lines."""
     spark = volume_lines.sparkSession
@@ -108,7 +113,7 @@ def train_and_test_on_lines(
         delivery = preparation.Delivery.from_lines(volume_lines, weather_lines)
         ((split, model), bounds), later, _ = side_by_side(
             spark,
-            lambda: _fit_on_written_matrix(delivery.period(is_test=False), run),
+            lambda: _fit_on_written_matrix(delivery.period(is_test=False), run, **params),
             lambda: unscaled_examples(*delivery.period(is_test=True), scope="global"),
             lambda: preparation.write_weather_profile(delivery.weather, run),
         )
@@ -125,7 +130,7 @@ def train_and_test_on_lines(
 
 
 def train_and_test_from_files(
-    spark: SparkSession, train_folder: str, test_folder: str, output_folder: str
+    spark: SparkSession, train_folder: str, test_folder: str, output_folder: str, **params: Any
 ) -> DataFrame:
     """Go from raw count and weather files to a fitted network and its test errors, in one run.
 
@@ -139,11 +144,12 @@ def train_and_test_from_files(
         test = read_lines(spark, f"{test_folder}/{kind}").withColumn("is_test", F.lit(True))
         return train.unionByName(test)
 
-    return train_and_test_on_lines(both_periods("counts"), both_periods("weather"), output_folder)
+    lines = both_periods("counts"), both_periods("weather")
+    return train_and_test_on_lines(*lines, output_folder, **params)
 
 
 def train_on_passage_lines(
-    passage_lines: DataFrame, weather_lines: DataFrame, output_folder: str
+    passage_lines: DataFrame, weather_lines: DataFrame, output_folder: str, **params: Any
 ) -> DataFrame:
     """``passages_to_model`` for tables of lines."""
     spark = passage_lines.sparkSession
@@ -153,15 +159,15 @@ def train_on_passage_lines(
         weather = preparation.observations(weather_lines.where("NOT is_test"))
         examples, bounds = build_features(counts, weather)
         bounds.save(spark, f"{run}/bounds")
-        return _validate(examples, [*SERIES, "window_start", "obs_id"], run)
+        return _validate(examples, [*SERIES, "window_start", "obs_id"], run, **params)
 
 
 def passages_to_model(
-    spark: SparkSession, passage_folder: str, weather_folder: str, output_folder: str
+    spark: SparkSession, passage_folder: str, weather_folder: str, output_folder: str, **params: Any
 ) -> DataFrame:
     """Go from raw passage and weather files, by way of count files, to a validated network.
 
     The output also holds the ``counts``, the ``rejected`` passage lines and the ``bounds``.
     """
     lines = read_lines(spark, passage_folder), read_lines(spark, weather_folder)
-    return train_on_passage_lines(*lines, output_folder)
+    return train_on_passage_lines(*lines, output_folder, **params)

@@ -89,3 +89,13 @@ def draft_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]
     except Exception:
         storage.delete(location, True)
         raise
+
+
+@contextmanager
+def appearing_folder(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
+    """Name a folder that readers ignore until the block succeeds, and that then gets its name."""
+    with draft_folder(spark, parent, "_draft") as draft:
+        yield draft
+        storage, location = _locate(spark, f"{parent}/{name}")
+        if storage.exists(location) or not storage.rename(_locate(spark, draft)[1], location):
+            raise FileExistsError(f"{parent}/{name} was written by another job")

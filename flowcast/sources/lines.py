@@ -1,7 +1,8 @@
 """Delivered files as tables of numbered lines."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from flowcast.functions.text import extract_as
 from flowcast.operators.lookup import attach
@@ -16,8 +17,15 @@ _PIECE = ["file_name", "_offset"]
 _PATH_BYTES = 160
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file under a folder, untouched, in the layout of the ``*_lines`` tables.
+def raw_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The lines of all files under a folder, as a table or a stream, ready for ``number_lines``."""
+    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file_name", "_metadata.file_block_start AS _offset", "value AS line"
+    )
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Give ``raw_lines`` their place and origin, as in the ``*_lines`` tables.
 
     ``line_no`` counts from 1 within a file, and ``line_id`` across all files in the order of
     their paths. ``area_id`` and ``is_test`` come from folders named ``area_id=7`` and
@@ -27,15 +35,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     The lines are therefore stored once, the sizes of the pieces are summed up in file order,
     and each line adds the sum before its piece. The lines themselves are not sorted.
     """
-    text = spark.read.text(resolve(spark, folder), lineSep="\n", recursiveFileLookup=True)
-    lines = materialize(
-        text.selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS _offset",
-            "monotonically_increasing_id() AS _read_no",
-            "value AS line",
-        )
-    )
+    lines = materialize(raw.withColumn("_read_no", F.monotonically_increasing_id()))
     sizes = lines.groupBy(*_PIECE).agg(
         F.min("_read_no").alias("_first_read_no"), F.count("*").alias("_lines")
     )
@@ -57,3 +57,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         "_read_no + _shift - _before_file AS line_no",
         "line",
     )
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every file under a folder, untouched and numbered."""
+    return number_lines(raw_lines(spark.read, resolve(spark, folder)))

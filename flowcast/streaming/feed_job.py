@@ -3,10 +3,12 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowcast.operators.batches import batches_by_number
-from flowcast.sources.workspace import scratch_path, scratch_scope
+from flowcast.sources import filesystem
+from flowcast.sources.workspace import scratch_scope
 
 
 class FeedJob(ABC):
@@ -53,11 +55,19 @@ class FeedJob(ABC):
         """Stream a stored table in the order of its load numbers, and return the result.
 
         A file stream follows the age of the files rather than their contents. So each delivery
-        is copied to an inbox and drained before the next one arrives.
+        is copied to the job's inbox and drained before the next one arrives. A later call goes
+        on after the greatest load number in the inbox.
         """
-        inbox = scratch_path(self.spark, "inbox")
-        for delivery in batches_by_number(history, load_number, deliveries).values():
-            delivery.write.parquet(inbox, mode="append")
-            feed = self.spark.readStream.schema(history.schema).parquet(inbox)
-            self.start(feed).awaitTermination()
+        inbox = f"{self.folder}/inbox"
+        feed = self.spark.readStream.schema(history.schema).option("recursiveFileLookup", True)
+        if filesystem.exists(self.spark, inbox):
+            self.drain(feed.parquet(inbox))
+            arrived = self.spark.read.schema(history.schema).option("recursiveFileLookup", True)
+            [(last,)] = arrived.parquet(inbox).agg(F.max(load_number)).collect()
+            history = history if last is None else history.where(F.col(load_number) > last)
+
+        for name, delivery in batches_by_number(history, load_number, deliveries).items():
+            with filesystem.appearing_folder(self.spark, inbox, name) as folder:
+                delivery.write.parquet(folder)
+            self.start(feed.parquet(inbox)).awaitTermination()
         return self.result()

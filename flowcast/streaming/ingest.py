@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.schemas import SERIES_SCHEMA, TABLE_SCHEMAS
+from flowcast.sources.lines import number_lines, raw_lines
 from flowcast.sources.readers import ACCEPTED, PASSAGE_LAYOUT, REJECTED
 from flowcast.sources.stored_table import StoredTable
 from flowcast.sources.workspace import cached
 from flowcast.streaming.feed_job import FeedJob
 
+# Each micro-batch of files numbers its lines in a range of this size.
+LINE_IDS_PER_BATCH = 2**40
+
 
 class PassageLoader(FeedJob):
     """Appends accepted lines to a typed table of passages, and rejected ones to a quarantine."""
@@ -37,3 +41,18 @@ class PassageLoader(FeedJob):
             F.expr("min(pass_time) AS first_pass"),
             F.expr("max(pass_time) AS last_pass"),
         )
+
+
+class PassageFileLoader(PassageLoader):
+    """A ``PassageLoader`` that watches a folder of CSV files instead of a table of lines."""
+
+    def feed(self, passage_folder: str) -> DataFrame:
+        """The folder as a stream. A file must be complete when it appears there."""
+        return raw_lines(self.spark.readStream, passage_folder)
+
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return feed
+
+    def process(self, rows: DataFrame, batch: str) -> None:
+        line_id = F.col("line_id") + int(batch) * LINE_IDS_PER_BATCH
+        super().process(super().prepare(number_lines(rows).withColumn("line_id", line_id)), batch)

@@ -1,9 +1,15 @@
 """The physical plans keep the properties that let the jobs scale."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from flowcast.operators.joins import join_weather
+from flowcast.operators.lookup import attach
+from flowcast.operators.repair import clean_weather
 from flowcast.queries import counts, features, files, scoring, weather
-from tests.support import plan_of
+from flowcast.queries.inputs import training_period
+from flowcast.sources.workspace import materialize
+from tests.support import plan_of, settings
 
 
 def shuffles(plan):
@@ -51,3 +57,24 @@ def test_all_networks_are_scored_in_one_pass(spark, small_dir):
 def test_a_filter_does_not_make_lines_be_split_again(spark, small_dir):
     typed = files.read_volume_files(spark, small_dir)
     assert plan_of(typed.where("hour(window_start) = 7 AND volume > 0")).count("split(") == 1
+
+
+@pytest.mark.parametrize("join", ["band", "lookup"])
+def test_spark_splits_a_join_key_that_holds_most_rows(spark, small_dir, no_broadcast, join):
+    volumes, observations = training_period(spark, small_dir)
+    [(first,)] = volumes.where("window_start IS NOT NULL").agg(F.min("count_id")).collect()
+    copies = F.explode(F.expr(f"sequence(1, IF(count_id = {first}, 100000, 1))"))
+    hot = materialize(volumes.withColumn("copy", copies).repartition(8))
+    if join == "band":
+        joined = join_weather(hot, clean_weather(observations))
+    else:
+        joined = attach(hot, hot.groupBy("count_id").count(), ["count_id"])
+
+    # The same thresholds as on a cluster, scaled down to this table.
+    thresholds = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    with settings(spark, thresholds):
+        joined.toArrow()
+    assert "SortMergeJoin(skew=true)" in plan_of(joined)

@@ -1,6 +1,7 @@
 """Streams give the batch result when cut into micro-batches and stopped before every commit."""
 
 import os
+from functools import partial
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from flowcast.schemas import TABLE_SCHEMAS
 from flowcast.sources.tables import load_table, stream_table
 from flowcast.streaming.counts import LatePassages, RollingHour, WindowCounts
 from flowcast.streaming.forecasts import NextWindowForecast
-from flowcast.streaming.ingest import PassageLoader
+from flowcast.streaming.ingest import PassageFileLoader, PassageLoader
 from flowcast.streaming.lags import LagFeatures
 from flowcast.streaming.models import LiveScoring, OnlineTraining
 from flowcast.streaming.weather import WeatherJoin, WindRepair
@@ -19,6 +20,7 @@ from tests import brute_force
 from tests.support import (
     assert_matches_sql,
     assert_rows,
+    export_files,
     retry_after_stops,
     rows_of,
     run_sql,
@@ -156,3 +158,21 @@ def test_a_running_job_takes_up_new_files(spark, awkward_dir, tmp_path):
     finally:
         running.stop()
     assert_matches_sql(job.result(), awkward_dir, counts_sql.WINDOW_COUNTS)
+
+
+def test_a_replay_goes_on_after_what_it_has_delivered(spark, awkward_dir, tmp_path, monkeypatch):
+    stop_before_each_commit(monkeypatch)
+    weather, job = load_table(spark, awkward_dir, "weather"), WindRepair(spark, str(tmp_path))
+    for history in (weather.where("obs_id < 500"), weather, weather):
+        repairs = retry_after_stops(partial(job.replay, history, "obs_id"))
+    assert_matches_sql(repairs, awkward_dir, streams_sql.WIND_REPAIRS)
+
+
+def test_raw_files_are_loaded_as_they_appear(spark, awkward_dir, tmp_path, monkeypatch):
+    stop_before_each_commit(monkeypatch)
+    job = PassageFileLoader(spark, f"{tmp_path}/job")
+    for files in ("file_name = 'a.csv'", "file_name = 'A.csv'"):
+        folder = export_files(awkward_dir, "passage_lines", tmp_path / "in", files)
+        loaded = retry_after_stops(partial(job.drain, job.feed(folder)))
+    assert_matches_sql(loaded, awkward_dir, streams_sql.LOADED_PASSAGES)
+    assert job.passages.read().groupBy("line_id").count().where("count > 1").isEmpty()

@@ -1,13 +1,17 @@
+import subprocess
+import sys
 from itertools import product
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml import Pipeline, PipelineModel
 
 from flowcast.functions.numeric import half_mse
 from flowcast.models import shards, training
 from flowcast.models.estimator import NetworkRegressor
 from flowcast.models.linear import LinearModel
+from flowcast.models.solvers import SOLVERS
 from flowcast.models.start_weights import uniform_network
 from flowcast.models.store import load_networks
 from flowcast.plans import fitting
@@ -74,6 +78,23 @@ def test_resumed_learning_curves_match_brute_force(spark, small_dir, tmp_path, m
         assert network.weights == pytest.approx(final[network.name])
 
 
+def test_lost_shards_are_rebuilt_exactly(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 300)
+    rows, networks = load_table(spark, small_dir, "feature_rows"), saved_networks(spark, small_dir)
+    with fitting.sharded_examples(rows.repartition(5)) as cached:
+        [before] = training.run_epoch(cached, networks[:1], training.Schedule())
+        for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+            blocks.unpersist(True)
+        [after] = training.run_epoch(cached, networks[:1], training.Schedule())
+    assert after.network.weights.tolist() == before.network.weights.tolist()
+
+
+def test_executors_need_no_copy_of_the_package(tmp_path):
+    task = cloudpickle.dumps((uniform_network("tanh", (2, 1), 1), training.Schedule(), SOLVERS))
+    load = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'flowcast' not in sys.modules"
+    subprocess.run([sys.executable, "-c", load], input=task, cwd=tmp_path, check=True)
+
+
 def test_progress_of_another_task_is_not_resumed(spark, small_dir, tmp_path):
     rows, networks = load_table(spark, small_dir, "feature_rows"), saved_networks(spark, small_dir)
     brief = training.Schedule(solver="gd", tolerance=0.0, max_epochs=2)

@@ -114,3 +114,11 @@ def test_the_command_line_runs_jobs_and_queries(spark, small_dir, tmp_path, caps
     main(["query", "read_passage_files", small_dir, "--save", f"{tmp_path}/typed"])
     saved = spark.read.parquet(resolve(spark, f"{tmp_path}/typed"))
     assert_matches_sql(saved, small_dir, files_sql.PASSAGES)
+
+
+def test_the_command_line_passes_settings_to_the_network(spark, small_dir, tmp_path):
+    matrix = export_files(small_dir, "feature_lines", tmp_path / "matrix")
+    settings = '{"hidden": [5], "activation": "tanh", "maxIter": 1}'
+    main(["job", "train_and_validate", matrix, f"{tmp_path}/model", "--params", settings])
+    [network] = load_networks(spark, f"{tmp_path}/model/networks")
+    assert network.name == "tanh_1x5"
