@@ -8,12 +8,9 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from flowcast.plans.count_files import count_passage_files
 from flowcast.plans.forecasts import score_feature_files, score_test_files
-from flowcast.plans.preparation import (
-    build_feature_files,
-    count_passage_files,
-    profile_weather_files,
-)
+from flowcast.plans.preparation import build_feature_files, profile_weather_files
 from flowcast.plans.quality import audit_files
 from flowcast.plans.training import passages_to_model, train_and_test_from_files, train_and_validate
 from flowcast.queries import (

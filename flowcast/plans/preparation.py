@@ -1,4 +1,4 @@
-"""Jobs that turn delivered CSV files into count files, weather profiles and matrix files.
+"""Jobs that turn delivered CSV files into weather profiles and matrix files, and exports.
 
 Each ``*_files`` function takes folders. The function that it calls takes tables of lines, for
 deliveries that have already been loaded. A rerun replaces the earlier output.
@@ -9,12 +9,11 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowcast.functions.clock import window_start
 from flowcast.operators.boxplots import box_stats, readings
 from flowcast.operators.repair import repair_wind_direction
 from flowcast.operators.split import TEST, TRAIN
 from flowcast.plans.features import FEATURE_COLUMNS, build_features, joined_table
-from flowcast.schemas import PROFILED_MEASURES, SERIES
+from flowcast.schemas import PROFILED_MEASURES
 from flowcast.session import side_by_side
 from flowcast.sources import readers, writers
 from flowcast.sources.lines import read_lines
@@ -44,41 +43,6 @@ def observations(weather_lines: DataFrame) -> DataFrame:
     return materialize(typed.withColumnRenamed("line_id", "obs_id"))
 
 
-def write_counts(passage_lines: DataFrame, folder: str, strict: bool = False) -> DataFrame:
-    """Write ``counts`` and the ``rejected`` lines under a folder; return the counts as written.
-
-    The lines are parsed once for both. With ``strict``, a rejected line is an error before
-    anything is written.
-    """
-    parsed = readers.PASSAGE_LAYOUT.parse(passage_lines).where(F.col("status") != readers.HEADER)
-    start = window_start("pass_time").alias("window_start")
-    groups = parsed.groupBy(*SERIES, start, readers.fault())
-    tally = materialize(groups.agg(F.expr("count(*) AS volume")))
-
-    rejected = readers.faults(tally, "area_id")
-    if strict:
-        readers.fail_on_rejected(rejected)
-    rejected.write.parquet(f"{folder}/rejected")
-    writers.write_volumes(tally.where("fault IS NULL"), f"{folder}/counts")
-    return writers.read_written_volumes(passage_lines.sparkSession, f"{folder}/counts")
-
-
-def count_passage_lines(lines: DataFrame, output_folder: str, strict: bool = False) -> DataFrame:
-    """``count_passage_files`` for a table of lines."""
-    with publish(lines.sparkSession, output_folder) as run:
-        return write_counts(lines, run, strict)
-
-
-def count_passage_files(
-    spark: SparkSession, passage_folder: str, output_folder: str, strict: bool = False
-) -> DataFrame:
-    """Count raw passages per gate, direction and 20-minute window into CSV files.
-
-    The output holds ``counts``, with a folder per area, and the ``rejected`` lines.
-    """
-    return count_passage_lines(read_lines(spark, passage_folder), output_folder, strict)
-
-
 def write_weather_profile(weather: DataFrame, folder: str) -> DataFrame:
     """Write each period's ``box_stats`` and the ``repaired_wind``; return the former."""
     kept = weather.withColumn("wind_as_given", F.col("wind_direction"))

@@ -20,7 +20,7 @@ from flowcast.models.store import save_networks
 from flowcast.operators.errors import error_figures, group_by_each
 from flowcast.operators.scaling import Bounds
 from flowcast.operators.split import TEST, TRAIN, VALIDATION, split_exact
-from flowcast.plans import preparation
+from flowcast.plans import count_files, preparation
 from flowcast.plans.features import (
     PAIR_KEYS,
     VEHICLES,
@@ -148,13 +148,13 @@ def train_and_test_from_files(
     return train_and_test_on_lines(*lines, output_folder, **params)
 
 
-def train_on_passage_lines(
-    passage_lines: DataFrame, weather_lines: DataFrame, output_folder: str, **params: Any
+def train_on_tally(
+    tally: DataFrame, weather_lines: DataFrame, output_folder: str, **params: Any
 ) -> DataFrame:
-    """``passages_to_model`` for tables of lines."""
-    spark = passage_lines.sparkSession
+    """``passages_to_model`` for a tally of ``count_files`` and a table of weather lines."""
+    spark = tally.sparkSession
     with publish(spark, output_folder) as run:
-        written = preparation.write_counts(passage_lines, run)
+        written = count_files.write_counts(tally, run)
         counts = written.withColumn("window_start", parse_window_label("time_window"))
         weather = preparation.observations(weather_lines.where("NOT is_test"))
         examples, bounds = build_features(counts, weather)
@@ -169,5 +169,5 @@ def passages_to_model(
 
     The output also holds the ``counts``, the ``rejected`` passage lines and the ``bounds``.
     """
-    lines = read_lines(spark, passage_folder), read_lines(spark, weather_folder)
-    return train_on_passage_lines(*lines, output_folder, **params)
+    tally = count_files.tally_files(spark, passage_folder)
+    return train_on_tally(tally, read_lines(spark, weather_folder), output_folder, **params)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowcast.plans import preparation, quality
+from flowcast.plans import count_files, preparation, quality
 from flowcast.plans.features import assemble_features
 from flowcast.queries import inputs, output_or_scratch
 from flowcast.sources import readers, writers
@@ -39,7 +39,7 @@ def input_file_audit(spark: SparkSession, data_dir: str, output: str | None = No
 def count_passage_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raw passage lines counted per window into CSV files, as read back from these."""
     lines = load_table(spark, data_dir, "passage_lines")
-    return preparation.count_passage_lines(lines, output_or_scratch(spark, output))
+    return count_files.count_passage_lines(lines, output_or_scratch(spark, output))
 
 
 def profile_weather_files(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from flowcast.models.network import Network
 from flowcast.models.store import usable_networks
 from flowcast.plans import fitting, local_models, selection, training
+from flowcast.plans.count_files import tally_lines
 from flowcast.plans.features import build_features
 from flowcast.queries import inputs, output_or_scratch
 from flowcast.session import side_by_side
@@ -46,8 +47,8 @@ def train_and_test_from_files(
 
 def passages_to_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The training and validation errors of a run that starts from raw passages and weather."""
-    lines = load_tables(spark, data_dir, "passage_lines", "weather_lines")
-    return training.train_on_passage_lines(*lines, output_or_scratch(spark, output))
+    passages, weather = load_tables(spark, data_dir, "passage_lines", "weather_lines")
+    return training.train_on_tally(tally_lines(passages), weather, output_or_scratch(spark, output))
 
 
 def fit_mlp(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

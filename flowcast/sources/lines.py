@@ -1,6 +1,11 @@
-"""Delivered files as tables of numbered lines."""
+"""Delivered files as tables of numbered lines.
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+Spark reads a large file in pieces, and a task knows only where a line stands in its own piece.
+So what the tasks read is stored once, the sizes of the pieces are summed up in file order, and
+each line adds the sum before its piece. The lines themselves are never sorted.
+"""
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -13,52 +18,62 @@ from flowcast.sources.workspace import materialize
 # The area of files that lie in no ``area_id=`` folder, as when there is only one junction.
 DEFAULT_AREA = 0
 
-_PIECE = ["file_name", "_offset"]
+PIECE = ("file_name", "piece_start")
+
 _PATH_BYTES = 160
 
 
 def raw_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The lines of all files under a folder, as a table or a stream, ready for ``number_lines``."""
+    """Each ``line`` of the files under a folder with its ``PIECE``, as a table or a stream."""
     return reader.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file_name", "_metadata.file_block_start AS _offset", "value AS line"
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS piece_start",
+        "value AS line",
     )
 
 
-def number_lines(raw: DataFrame) -> DataFrame:
-    """Give ``raw_lines`` their place and origin, as in the ``*_lines`` tables.
+def in_reading_order(raw: DataFrame) -> DataFrame:
+    """Add ``read_no`` to ``raw_lines``. It rises by one from line to line within a piece."""
+    return raw.withColumn("read_no", F.monotonically_increasing_id())
+
+
+def locate(rows: DataFrame, lines_per_row: Column) -> DataFrame:
+    """Store rows that have a ``PIECE`` and a ``read_no``, and add where that line stood.
 
     ``line_no`` counts from 1 within a file, and ``line_id`` across all files in the order of
     their paths. ``area_id`` and ``is_test`` come from folders named ``area_id=7`` and
     ``is_test=true`` anywhere in the path.
 
-    Spark reads a large file in pieces, and a task knows only where a line stands in its piece.
-    The lines are therefore stored once, the sizes of the pieces are summed up in file order,
-    and each line adds the sum before its piece. The lines themselves are not sorted.
+    A row may be an aggregate of several lines of a piece, under the ``read_no`` of the first.
+    A job that needs only such aggregates then stores no copy of its input.
     """
-    lines = materialize(raw.withColumn("_read_no", F.monotonically_increasing_id()))
-    sizes = lines.groupBy(*_PIECE).agg(
-        F.min("_read_no").alias("_first_read_no"), F.count("*").alias("_lines")
+    stored = materialize(rows)
+    sizes = stored.groupBy(*PIECE).agg(
+        F.min("read_no").alias("first_read_no"), F.sum(lines_per_row).alias("lines")
     )
-    pieces = OrderedRows.of(sizes, [], _PIECE).running_total(F.col("_lines"), "_before", "_total")
+    pieces = OrderedRows.of(sizes, [], PIECE).running_total(F.col("lines"), "before", "total")
     area = extract_as("file_name", r".*/area_id=(-?\d+)/", "bigint")
     places = pieces.rows().select(
-        *_PIECE,
-        F.expr("_before - _first_read_no + 1 AS _shift"),
-        F.min("_before").over(Window.partitionBy("file_name")).alias("_before_file"),
+        *PIECE,
+        F.expr("before - first_read_no + 1 AS _shift"),
+        F.min("before").over(Window.partitionBy("file_name")).alias("_before_file"),
         F.coalesce(area, F.lit(DEFAULT_AREA)).alias("area_id"),
         F.col("file_name").contains("/is_test=true/").alias("is_test"),
     )
-    placed = attach(lines, places, _PIECE, max_rows=pieces.sizes.total, extra_row_bytes=_PATH_BYTES)
-    return placed.selectExpr(
-        "_read_no + _shift AS line_id",
-        "area_id",
-        "file_name",
-        "is_test",
-        "_read_no + _shift - _before_file AS line_no",
-        "line",
+    return (
+        attach(stored, places, PIECE, max_rows=pieces.sizes.total, extra_row_bytes=_PATH_BYTES)
+        .withColumn("line_id", F.expr("read_no + _shift"))
+        .withColumn("line_no", F.expr("line_id - _before_file"))
+        .drop("_shift", "_before_file")
     )
 
 
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Turn ``raw_lines`` into the layout of the ``*_lines`` tables."""
+    located = locate(in_reading_order(raw), F.lit(1))
+    return located.select("line_id", "area_id", "file_name", "is_test", "line_no", "line")
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file under a folder, untouched and numbered."""
     return number_lines(raw_lines(spark.read, resolve(spark, folder)))

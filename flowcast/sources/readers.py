@@ -54,7 +54,7 @@ class Layout:
 
         found = F.size("_fields")
         fits = found >= count if self.allows_extra_fields else found == count
-        is_header = (F.col("line_no") == 1) & F.lit(self.has_header)
+        is_header = F.col("line_no") == 1 if self.has_header else F.lit(False)
         status = F.when(is_header, HEADER).when(fits & all_present(required), ACCEPTED)
         verdict = F.struct("_fields", *required, status.otherwise(REJECTED).alias("status"))
         # A filter on plain columns would be pushed down with the parsing copied into it, once

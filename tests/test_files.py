@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from flowcast.plans import preparation, quality
+from flowcast.plans.count_files import count_passage_files
 from flowcast.queries import files_sql
 from flowcast.queries.inputs import training_period
 from flowcast.schemas import EXAMPLE_COLUMNS
@@ -67,7 +68,7 @@ def test_a_folder_reads_like_its_lines(
 
 def test_passages_become_an_ordered_count_file(spark, passage_folder, tmp_path):
     for _ in range(2):
-        preparation.count_passage_files(spark, passage_folder, f"{tmp_path}/out")
+        count_passage_files(spark, passage_folder, f"{tmp_path}/out")
 
     [written] = Path(resolve(spark, f"{tmp_path}/out/counts/area_id=0")).glob("*.csv")
     assert written.read_text().splitlines() == [
@@ -79,9 +80,21 @@ def test_passages_become_an_ordered_count_file(spark, passage_folder, tmp_path):
     assert_rows(rejected.select("line_no", "line"), [(5, ""), (7, '"2025-03-30 02:2')])
 
 
+def test_files_in_many_pieces_are_counted_like_their_lines(spark, awkward_dir, tmp_path):
+    folder = export_files(awkward_dir, "passage_lines", tmp_path / "in")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        counts = count_passage_files(spark, folder, f"{tmp_path}/out")
+    assert_matches_sql(counts, awkward_dir, files_sql.COUNT_FILES)
+
+    rejected = spark.read.parquet(resolve(spark, f"{tmp_path}/out/rejected")).drop("file_name")
+    not_accepted = f"FROM passage_lines ANTI JOIN ({files_sql.PASSAGES}) USING (line_id)"
+    expected = f"SELECT area_id, line_no, line {not_accepted} WHERE line_no > 1"
+    assert_matches_sql(rejected, awkward_dir, expected)
+
+
 def test_strict_mode_fails_before_writing(spark, passage_folder, tmp_path):
     with pytest.raises(readers.RejectedLineError, match="Line 5 of .*passages.csv"):
-        preparation.count_passage_files(spark, passage_folder, f"{tmp_path}/out", strict=True)
+        count_passage_files(spark, passage_folder, f"{tmp_path}/out", strict=True)
     assert not (tmp_path / "out").exists()
     with pytest.raises(readers.RejectedLineError):
         readers.read_passages(spark, passage_folder, strict=True)
