@@ -3,13 +3,12 @@
 import numpy as np
 
 from flowcast.schemas import EXAMPLE_COLUMNS
-from tests.support import run_sql
+from tests.support import as_arrow, run_sql
 
 
 def examples_in(table):
     """The inputs, one example per row, and the labels of the all-finite rows of a table."""
-    table = table.toArrow() if hasattr(table, "toArrow") else table
-    values = table.select(list(EXAMPLE_COLUMNS)).to_pandas().to_numpy(dtype=float)
+    values = as_arrow(table).select(list(EXAMPLE_COLUMNS)).to_pandas().to_numpy(dtype=float)
     values = values[np.isfinite(values).all(axis=1)]
     return values[:, :-1], values[:, -1]
 

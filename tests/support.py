@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from flowcast.schemas import TABLE_SCHEMAS
 from flowcast.sources.journal import Journal
@@ -34,6 +35,11 @@ def run_sql(data_dir, sql):
         return database.sql(sql).to_arrow_table()
 
 
+def as_arrow(table):
+    """A DataFrame or an Arrow table as an Arrow table."""
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _sort_key(row):
     """Exact values first, so that rounding cannot change the order of rows with a key."""
     exact = [(value is None, str(value)) for value in row if not isinstance(value, float | list)]
@@ -42,8 +48,8 @@ def _sort_key(row):
 
 def rows_of(table):
     """The rows of a DataFrame or an Arrow table as tuples, in a fixed order."""
-    table = table.toArrow() if hasattr(table, "toArrow") else table
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
+    columns = [column.to_pylist() for column in as_arrow(table).columns]
+    return sorted(zip(*columns, strict=True), key=_sort_key)
 
 
 def _is_same(found, expected):
@@ -63,13 +69,13 @@ def assert_rows(table, expected):
         assert _is_same(found_row, expected_row), f"{found_row} instead of {expected_row}"
 
 
-def assert_matches_sql(df, data_dir, sql):
-    """The DataFrame has the columns, types and rows that the SQL gives."""
+def assert_matches_sql(table, data_dir, sql):
+    """The table has the columns, types and rows that the SQL gives."""
 
-    def columns(table):
-        return [(field.name, field.type.id) for field in table.schema]
+    def columns(rows):
+        return [(field.name, field.type.id) for field in rows.schema]
 
-    found, expected = df.toArrow(), run_sql(data_dir, sql)
+    found, expected = as_arrow(table), run_sql(data_dir, sql)
     assert columns(found) == columns(expected), f"{found.schema} instead of {expected.schema}"
     assert_rows(found, rows_of(expected))
 

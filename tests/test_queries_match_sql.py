@@ -1,7 +1,10 @@
 """Each query whose result SQL can state gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from flowcast.operators.ordered import MIN_BLOCK_SETTING
 from flowcast.queries import (
     counts,
     counts_sql,
@@ -18,7 +21,7 @@ from flowcast.queries import (
     weather,
     weather_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, settings
 
 EXPECTED = {
     files.read_passage_files: files_sql.PASSAGES,
@@ -83,21 +86,31 @@ EXPECTED = {
     streams.stream_next_window_forecast: streams_sql.NEXT_WINDOW,
 }
 
-every_query = pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
+# Each data folder's fixture, and its settings. The dirty tables' hot keys are cut into blocks.
+DATA = {"small_dir": {}, "awkward_dir": {MIN_BLOCK_SETTING: "2"}, "empty_dir": {}}
+
+
+@pytest.fixture(scope="module", params=DATA)
+def folder(request):
+    return request.param
 
 
-@every_query
-def test_on_delivered_tables(spark, small_dir, query):
-    assert_matches_sql(query(spark, small_dir), small_dir, EXPECTED[query])
+@pytest.fixture(scope="module")
+def results(request, spark, folder):
+    """Runs the selected queries several at a time, as one alone leaves most cores idle."""
+    data_dir = request.getfixturevalue(folder)
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    queries = [case["query"] for case in cases if case["folder"] == folder]
 
+    def run(query):
+        return query(spark, data_dir).toArrow()
 
-@every_query
-def test_on_dirty_tables_with_hot_keys_cut_into_blocks(spark, awkward_dir, tiny_blocks, query):
-    result = query(spark, awkward_dir)
-    assert not result.isEmpty()
-    assert_matches_sql(result, awkward_dir, EXPECTED[query])
+    with settings(spark, DATA[folder]), ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(run, query) for query in queries}
 
 
-@every_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, EXPECTED[query])
+@pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(request, folder, results, query):
+    result = results[query].result()
+    assert result.num_rows or folder == "empty_dir"
+    assert_matches_sql(result, request.getfixturevalue(folder), EXPECTED[query])
