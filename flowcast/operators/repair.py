@@ -47,14 +47,18 @@ def impute_sentinel(
     )
 
 
+def dated_observations(weather: DataFrame) -> DataFrame:
+    """The observations that have a date and an hour."""
+    return weather.where(all_present(["obs_date", "obs_hour"]))
+
+
 def repair_wind_direction(weather: DataFrame, keys: Sequence[str] = ("area_id",)) -> DataFrame:
-    """The observations that have a date and hour, each area's wind direction repaired.
+    """The dated observations, with each area's wind direction repaired.
 
     The mean is a plain one, as the models take the direction as a plain number: 350 and 10
     give 180.
     """
-    dated = weather.where(all_present(["obs_date", "obs_hour"]))
-    return impute_sentinel(dated, "wind_direction", OBSERVATION_ORDER, keys)
+    return impute_sentinel(dated_observations(weather), "wind_direction", OBSERVATION_ORDER, keys)
 
 
 def clean_weather(weather: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ PAIR_KEYS = ("count_id", "obs_id")
 PAIR_ORDER = ("window_start", *PAIR_KEYS)
 FEATURE_COLUMNS = (*PAIR_KEYS, *SERIES, "window_start", *MEASURES, *LAGS, LABEL)
 
-# The count before scaling, kept beside the label to judge forecasts by.
+# The count before scaling, kept beside the label to compare forecasts with.
 VEHICLES = "vehicles"
 
 

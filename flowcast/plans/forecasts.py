@@ -162,7 +162,7 @@ def forecast_next_windows(
 def errors_by_step(forecasts: DataFrame, later: DataFrame) -> DataFrame:
     """The errors of ``forecast_next_windows`` in vehicles, per network and step ahead.
 
-    A window that was delivered more than once is judged by its last delivery.
+    A window that was delivered more than once counts with its last delivery.
     """
     observed = complete_counts(later).groupBy(*WINDOW_KEYS)
     last = observed.agg(F.max_by("volume", "count_id").alias("volume"))

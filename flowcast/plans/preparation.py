@@ -1,4 +1,4 @@
-"""Jobs that turn delivered CSV files into weather profiles and matrix files, and exports.
+"""Jobs that turn delivered CSV files into weather profiles and matrix files, or export tables.
 
 Each ``*_files`` function takes folders. The function that it calls takes tables of lines, for
 deliveries that have already been loaded. A rerun replaces the earlier output.
@@ -34,7 +34,8 @@ class Delivery(NamedTuple):
 
     def period(self, is_test: bool) -> Self:
         """The counts and observations of the training or of the test period."""
-        return self._make(rows.where(F.col("is_test") == is_test) for rows in self)
+        in_period = F.col("is_test") == is_test
+        return type(self)(self.counts.where(in_period), self.weather.where(in_period))
 
 
 def observations(weather_lines: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from flowcast.operators.joins import hourly_volumes, join_weather
 from flowcast.operators.lags import SLOT, with_lags
 from flowcast.operators.ordered import Lag
 from flowcast.operators.ranking import average_rank
-from flowcast.operators.repair import repair_wind_direction
+from flowcast.operators.repair import dated_observations, repair_wind_direction
 from flowcast.operators.scaling import Bounds, Range
 from flowcast.plans.features import weather_pairs
 from flowcast.schemas import SERIES, WINDOW_MINUTES
@@ -80,8 +80,9 @@ def audit_files(spark: SparkSession, delivery_folder: str, output_folder: str) -
 
 def wind_repair_report(weather: DataFrame) -> DataFrame:
     """Each area's wind direction before and after its repair, over the rank of the date."""
-    repaired = repair_wind_direction(weather.withColumn("wind_before", finite("wind_direction")))
-    return average_rank(repaired, "obs_date", "date_rank", ["area_id"]).selectExpr(
+    ranked = average_rank(dated_observations(weather), "obs_date", "date_rank", ["area_id"])
+    repaired = repair_wind_direction(ranked.withColumn("wind_before", finite("wind_direction")))
+    return repaired.selectExpr(
         "obs_id",
         "area_id",
         "date_rank",

@@ -1,4 +1,4 @@
-"""Queries that apply the saved networks, and judge their forecasts."""
+"""Queries that apply the saved networks, and measure their errors."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,7 +85,7 @@ def forecast_next_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_errors_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the error of the two-hour forecast changes with each step, judged by the test counts."""
+    """How the error of the two-hour forecast against the test counts changes with each step."""
     later = load_table(spark, data_dir, "test_volumes")
     return forecasts.errors_by_step(forecast_next_hours(spark, data_dir), later)
 

@@ -59,8 +59,8 @@ class Layout:
         verdict = F.struct("_fields", *required, status.otherwise(REJECTED).alias("status"))
         # A filter on plain columns would be pushed down with the parsing copied into it, once
         # for each mention. It stays above a generator, so that each line is parsed once.
-        judged = split.withColumns(required).select(*lines.columns, F.inline(F.array(verdict)))
-        return judged.withColumns(optional).drop("_fields")
+        checked = split.withColumns(required).select(*lines.columns, F.inline(F.array(verdict)))
+        return checked.withColumns(optional).drop("_fields")
 
     def accepted(self, parsed: DataFrame, *keep: str) -> DataFrame:
         """Of parsed lines the accepted ones, with the columns in ``keep`` and their fields."""
@@ -150,16 +150,20 @@ def examples_from_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_passages(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """The passages in all CSV files under a folder."""
     return passages_from_lines(read_lines(spark, folder), strict)
 
 
 def read_volumes(spark: SparkSession, folder: str) -> DataFrame:
+    """The window counts in all CSV files under a folder."""
     return volumes_from_lines(read_lines(spark, folder))
 
 
 def read_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """The observations in all CSV files under a folder."""
     return weather_from_lines(read_lines(spark, folder))
 
 
 def read_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The examples in all matrix files under a folder."""
     return examples_from_lines(read_lines(spark, folder))

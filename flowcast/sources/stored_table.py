@@ -76,7 +76,10 @@ class StoredTable:
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], *batches: str
     ) -> None:
-        """Update and insert: ``combine`` reduces stored and new rows to one row per key."""
+        """Update and insert: ``combine`` reduces stored and new rows to one row per key.
+
+        Rows with the same key must belong to the same part.
+        """
         if self.batches().issuperset(batches):
             return
         if not (self._part_by and self.parts()):

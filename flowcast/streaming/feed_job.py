@@ -10,6 +10,8 @@ from flowcast.operators.batches import batches_by_number
 from flowcast.sources import filesystem
 from flowcast.sources.workspace import scratch_scope
 
+CHECKPOINT, INBOX = "_checkpoint", "inbox"
+
 
 class FeedJob(ABC):
     """A job that folds each micro-batch of a feed into tables under its folder.
@@ -37,6 +39,10 @@ class FeedJob(ABC):
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a feed at an interval such as ``20 minutes``, or else until it is drained."""
+        present = set(filesystem.list_names(self.spark, self.folder))
+        if CHECKPOINT not in present and present - {INBOX}:
+            # A new checkpoint would number its batches from 0, and the tables would skip them.
+            raise FileExistsError(f"{self.folder} is in use but holds no stream checkpoint")
 
         def on_batch(rows: DataFrame, number: int) -> None:
             with scratch_scope(self.spark):
@@ -44,7 +50,7 @@ class FeedJob(ABC):
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(feed).writeStream.foreachBatch(on_batch).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/_checkpoint").start()
+        return writer.option("checkpointLocation", f"{self.folder}/{CHECKPOINT}").start()
 
     def drain(self, feed: DataFrame) -> DataFrame:
         """Take in everything that the feed holds by now, and return the result."""
@@ -58,7 +64,7 @@ class FeedJob(ABC):
         is copied to the job's inbox and drained before the next one arrives. A later call goes
         on after the greatest load number in the inbox.
         """
-        inbox = f"{self.folder}/inbox"
+        inbox = f"{self.folder}/{INBOX}"
         feed = self.spark.readStream.schema(history.schema).option("recursiveFileLookup", True)
         if filesystem.exists(self.spark, inbox):
             self.drain(feed.parquet(inbox))

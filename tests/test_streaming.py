@@ -176,3 +176,10 @@ def test_raw_files_are_loaded_as_they_appear(spark, awkward_dir, tmp_path, monke
         loaded = retry_after_stops(partial(job.drain, job.feed(folder)))
     assert_matches_sql(loaded, awkward_dir, streams_sql.LOADED_PASSAGES)
     assert job.passages.read().groupBy("line_id").count().where("count > 1").isEmpty()
+
+
+def test_tables_without_their_checkpoint_are_refused(spark, awkward_dir, tmp_path):
+    job = WindowCounts(spark, str(tmp_path))
+    job.process(load_table(spark, awkward_dir, "passages"), "0")
+    with pytest.raises(FileExistsError, match="no stream checkpoint"):
+        job.drain(stream_table(spark, awkward_dir, "passages"))
