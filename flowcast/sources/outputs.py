@@ -35,10 +35,10 @@ def publish(spark: SparkSession, folder: str) -> Iterator[str]:
     journal.append({"run": posixpath.basename(run)})
 
 
-def publish_table(df: DataFrame, folder: str) -> DataFrame:
+def publish_table(df: DataFrame, folder: str, **options: str) -> DataFrame:
     """Make the rows the output of a folder, as Parquet, and return them as stored."""
     with publish(df.sparkSession, folder) as run:
-        return write_table(df, run)
+        return write_table(df, run, **options)
 
 
 def resolve(spark: SparkSession, path: str) -> str:
