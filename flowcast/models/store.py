@@ -14,7 +14,8 @@ from flowcast.sources.workspace import write_table
 
 NETWORKS_SCHEMA = TABLE_SCHEMAS["networks"]
 
-# Networks that apply to every row travel with each task, so their number is bounded.
+# Networks that apply to every row travel with each task, so a setting guards their number.
+MAX_NETWORKS_SETTING = "spark.flowcast.maxSharedNetworks"
 MAX_SHARED_NETWORKS = 1_000
 
 _log = logging.getLogger(__name__)
@@ -25,10 +26,11 @@ def usable_networks(saved: DataFrame, n_inputs: int = len(INPUTS)) -> list[Netwo
 
     Each of the others is skipped with a warning that says what is wrong with it.
     """
-    rows = saved.select("model_name", "activation", "weights").take(MAX_SHARED_NETWORKS + 1)
-    if len(rows) > MAX_SHARED_NETWORKS:
+    limit = int(saved.sparkSession.conf.get(MAX_NETWORKS_SETTING, str(MAX_SHARED_NETWORKS)))
+    rows = saved.select("model_name", "activation", "weights").take(limit + 1)
+    if len(rows) > limit:
         raise ValueError(
-            f"More than {MAX_SHARED_NETWORKS} networks cannot be applied to every row; "
+            f"To apply more than {limit} networks to every row, raise {MAX_NETWORKS_SETTING}, or "
             "give each its own rows with per_group.predict_by_group"
         )
     networks = []

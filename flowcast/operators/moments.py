@@ -14,6 +14,7 @@ from flowcast.functions.numeric import all_finite
 from flowcast.sources.tables import small_table
 
 # A century of days. Each group takes about a kilobyte.
+MAX_GROUPS_SETTING = "spark.flowcast.maxMomentGroups"
 MAX_GROUPS = 36_600
 
 
@@ -58,9 +59,10 @@ def _vectors_by_group(rows: DataFrame, by: Column, **vectors: Sequence[str]) ->
     """Per group, its size ``n`` and each named list of SQL aggregates as a vector."""
     arrays = [F.expr(f"array({', '.join(parts)}) AS {name}") for name, parts in vectors.items()]
     groups = rows.groupBy(by.alias("group")).agg(F.expr("count(*) AS n"), *arrays)
-    found = groups.orderBy("group").take(MAX_GROUPS + 1)
-    if len(found) > MAX_GROUPS:
-        raise ValueError(f"Cannot keep the moments of more than {MAX_GROUPS} groups")
+    limit = int(rows.sparkSession.conf.get(MAX_GROUPS_SETTING, str(MAX_GROUPS)))
+    found = groups.orderBy("group").take(limit + 1)
+    if len(found) > limit:
+        raise ValueError(f"To keep the moments of over {limit} groups, raise {MAX_GROUPS_SETTING}")
     return {
         row.group: {"n": row.n} | {name: np.array(row[name]) for name in vectors} for row in found
     }
