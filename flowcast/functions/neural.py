@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from flowcast.functions import ColumnOrName, as_column
 
+# A number, or an SQL expression that gives each row its own.
+Weight = float | str
+
 
 def sigmoid(column: ColumnOrName) -> Column:
     """The logistic function. It saturates at 0 and 1 instead of overflowing."""
@@ -16,14 +19,18 @@ def sigmoid(column: ColumnOrName) -> Column:
 ACTIVATIONS = {"logistic": sigmoid, "tanh": F.tanh}
 
 
-def weighted_sum(bias: float, weights: Iterable[tuple[str, float]]) -> Column:
+def _as_sql(weight: Weight) -> str:
+    return weight if isinstance(weight, str) else f"{float(weight)!r}D"
+
+
+def weighted_sum(bias: Weight, weights: Iterable[tuple[str, Weight]]) -> Column:
     """The bias plus each named column times its weight."""
-    terms = [f"{float(weight)!r}D * `{name}`" for name, weight in weights]
-    return F.expr(" + ".join([f"{float(bias)!r}D", *terms]))
+    terms = [f"{_as_sql(weight)} * `{name}`" for name, weight in weights]
+    return F.expr(" + ".join([_as_sql(bias), *terms]))
 
 
 def dense_layer(
-    inputs: Sequence[str], neurons: Iterable[Sequence[float]], activation: str
+    inputs: Sequence[str], neurons: Iterable[Sequence[Weight]], activation: str
 ) -> list[Column]:
     """The output of each neuron, given as its bias and then one weight per input column."""
     activate = ACTIVATIONS[activation]

@@ -1,6 +1,7 @@
 """A neural regressor for ``pyspark.ml``, whose own multilayer perceptron can only classify."""
 
 from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager
 from typing import Any
 
 import numpy as np
@@ -12,15 +13,12 @@ from pyspark.sql import DataFrame
 from flowcast.functions.numeric import all_finite
 from flowcast.models.network import Network
 from flowcast.models.scoring import predict
-from flowcast.models.shards import sharded
+from flowcast.models.shards import Shards, sharded
 from flowcast.models.start_weights import for_raw_inputs, orthogonal_network, uniform_network
 from flowcast.models.training import Fit, Schedule, train
 from flowcast.operators.split import SEED
 from flowcast.schemas import INPUTS, LABEL
 
-# A spread this small beside the mean is rounding noise: the column is constant.
-_NOISE = 1e-12
-
 
 def _param(name: str, doc: str, converter) -> Param:
     return Param(Params._dummy(), name, doc, converter)
@@ -39,6 +37,7 @@ class NetworkModel(Model, _NetworkParams):
     sizes = _param("sizes", "the inputs, then each layer's neurons", TypeConverters.toListInt)
     weights = _param("weights", "by layer and neuron, bias first", TypeConverters.toListFloat)
     errors = _param("errors", "training error from epoch 0 on", TypeConverters.toListFloat)
+    stopReason = _param("stopReason", "why training ended", TypeConverters.toString)
 
     def __init__(self, **params: Any):
         super().__init__()
@@ -72,13 +71,16 @@ class NetworkRegressor(
 
     The defaults give the plain traffic model: two hidden layers of three logistic neurons,
     uniform start weights and stochastic gradient descent. ``training.Schedule`` explains
-    ``solver``, ``stepSize``, ``tol``, ``maxIter`` and ``patience``.
+    ``solver``, ``stepSize``, ``numBatches``, ``tol``, ``maxIter``, ``patience`` and ``minGain``.
+    ``numShards`` changes only the speed.
     """
 
     hidden = _param("hidden", "the width of each hidden layer", TypeConverters.toListInt)
     init = _param("init", "start weights: uniform or orthogonal", TypeConverters.toString)
     keyCols = _param("keyCols", "columns that tell the rows apart", TypeConverters.toListString)
+    numBatches = _param("numBatches", "steps in an epoch of sgd", TypeConverters.toInt)
     patience = _param("patience", "stalled epochs that end training, or 0", TypeConverters.toInt)
+    minGain = _param("minGain", "share of the error that those must gain", TypeConverters.toFloat)
     numShards = _param("numShards", "fixed number of shards, or 0 to adapt", TypeConverters.toInt)
 
     def __init__(self, **params: Any):
@@ -96,7 +98,9 @@ class NetworkRegressor(
             stepSize=plain.learning_rate,
             tol=plain.tolerance,
             maxIter=plain.max_epochs,
+            numBatches=plain.batches,
             patience=plain.patience,
+            minGain=plain.min_gain,
             numShards=0,
         )
         self._set(**params)
@@ -137,47 +141,40 @@ class NetworkRegressor(
                 sizes=fit.network.sizes,
                 weights=fit.network.weights,
                 errors=fit.errors,
+                stopReason=self._schedule().stop_reason(fit.errors) or "no examples",
             )
             for fit in fits
         ]
 
     def _fit_from_uniform(self, examples: DataFrame, shapes: Sequence[tuple]) -> list[Fit]:
         networks = [uniform_network(*shape, self.getSeed()) for shape in shapes]
-        return self._train(examples, examples.count(), networks)
+        with self._sharded(examples, standardize=False) as shards:
+            return train(shards, networks, self._schedule())
 
     def _fit_from_orthogonal(self, examples: DataFrame, shapes: Sequence[tuple]) -> list[Fit]:
         """Train on standardized inputs, and fold the standardization into the weights after."""
-        columns = self._columns()
-        figures = [f"nvl({how}(`{name}`), 0)" for how in ("avg", "std") for name in columns]
-        [(n_rows, *found)] = examples.selectExpr("count(*)", *figures).collect()
-        means, spreads = np.reshape(found, (2, -1))
-        spreads = np.where(spreads > _NOISE * np.abs(means), spreads, 1.0)
-
-        networks = [
-            orthogonal_network(*shape, self.getSeed(), means[-1], spreads[-1]) for shape in shapes
-        ]
-        fits = self._train(examples, n_rows, networks, (means[:-1], spreads[:-1]))
+        with self._sharded(examples, standardize=True) as shards:
+            means, spreads = shards.summary.means, shards.summary.spreads
+            label = means[-1], spreads[-1]
+            networks = [orthogonal_network(*shape, self.getSeed(), *label) for shape in shapes]
+            fits = train(shards, networks, self._schedule())
         return [
             fit._replace(network=for_raw_inputs(fit.network, means[:-1], spreads[:-1]))
             for fit in fits
         ]
 
-    def _train(
-        self,
-        examples: DataFrame,
-        n_rows: int,
-        networks: Sequence[Network],
-        standard: tuple[np.ndarray, np.ndarray] | None = None,
-    ) -> list[Fit]:
-        value = self.getOrDefault
-        schedule = Schedule(
+    def _schedule(self) -> Schedule:
+        return Schedule(
             solver=self.getSolver(),
             learning_rate=self.getStepSize(),
+            batches=self.getOrDefault(self.numBatches),
             tolerance=self.getTol(),
             max_epochs=self.getMaxIter(),
-            patience=value(self.patience),
+            patience=self.getOrDefault(self.patience),
+            min_gain=self.getOrDefault(self.minGain),
         )
-        columns = self._columns()
-        keys, count = value(self.keyCols), value(self.numShards) or None
-        with sharded(examples, columns, keys, n_rows, self.getSeed(), count, standard) as shards:
-            return train(shards, networks, schedule)
+
+    def _sharded(self, examples: DataFrame, standardize: bool) -> AbstractContextManager[Shards]:
+        keys, count = self.getOrDefault(self.keyCols), self.getOrDefault(self.numShards) or None
+        seed, steps = self.getSeed(), self._schedule().steps
+        return sharded(examples, self._columns(), keys, seed, steps, count, standardize)

@@ -66,6 +66,9 @@ class Network:
     def with_weights(self, weights: np.ndarray) -> Self:
         return replace(self, weights=weights)
 
+    def moved(self, step: np.ndarray) -> Self:
+        return self.with_weights(self.weights + step)
+
     @cached_property
     def layers(self) -> list[np.ndarray]:
         """Views of the weights, one matrix per layer with one row per neuron."""
@@ -133,3 +136,16 @@ class Network:
             if at:
                 blame = self.layers[at][..., 1:].mT @ delta
         return errors[..., 0, :], np.concatenate(slopes, -1)
+
+    def sensitivities(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One network's output for each example, and its derivatives, one row per weight."""
+        slope = ACTIVATIONS[self.activation].slope
+        signals = [inputs, *self.outputs(inputs)]
+        derivatives = np.empty((len(self.weights), inputs.shape[1]))
+        effect, end = 1.0, len(self.weights)
+        for at, layer in reversed(list(enumerate(self.layers))):
+            own = derivatives[end - layer.size : end].reshape(*layer.shape, -1)
+            own[:, 0] = effect * slope(signals[at + 1])
+            np.multiply(own[:, :1], signals[at], out=own[:, 1:])
+            effect, end = layer[:, 1:].T @ own[:, 0], end - layer.size
+        return signals[-1][0], derivatives

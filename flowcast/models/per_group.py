@@ -1,10 +1,11 @@
 """A network of its own for every group, such as every area.
 
 The number of groups grows with the data, so their weights stay in tables and reach the examples
-by joins. No task gets more than one shard's worth of a group at a time.
+by joins. A group that is too large for one task takes the very same steps, but with each step's
+gradient summed across tasks.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import count, pairwise
 
@@ -16,25 +17,31 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flowcast.models.network import Network
-from flowcast.models.scoring import own_prediction
-from flowcast.models.shards import as_block
-from flowcast.models.solvers import SOLVERS
+from flowcast.models.scoring import predict_with_own_weights
+from flowcast.models.shards import (
+    Block,
+    as_block,
+    draw_step,
+    pack_block,
+    split_by_step,
+    unpack_blocks,
+)
+from flowcast.models.solvers import descend_blocks
 from flowcast.models.training import Schedule
 from flowcast.operators.errors import errors_by_side
 from flowcast.operators.lookup import attach
-from flowcast.operators.split import TRAIN, draw_lot, split_exact_by_group, training_size
-from flowcast.schemas import EXAMPLE_COLUMNS, LABEL, WEIGHTS_TYPE
-from flowcast.sources.workspace import materialize, scratch_path, write_table
+from flowcast.operators.split import SEED, TRAIN, draw_lot, split_exact_by_group, training_size
+from flowcast.schemas import EXAMPLE_COLUMNS, INPUTS, LABEL, WEIGHTS_TYPE
+from flowcast.sources.workspace import materialize, scratch_path, scratch_scope, write_table
 
-ROWS_PER_SHARD = 100_000
+ROWS_PER_SHARD = 1_000_000
 
 FIT_SCHEMA = (
     "n_train BIGINT, n_validation BIGINT, train_half_mse DOUBLE, validation_half_mse DOUBLE, "
     f"epochs INT, weights {WEIGHTS_TYPE}"
 )
 
-# Stands in the rows that carry no weights. Spark converts null arrays to Arrow far more slowly.
-NO_WEIGHTS = "CAST(array() AS ARRAY<DOUBLE>)"
+_PACKED = "numbers BINARY"
 
 
 def nest_weights(shape: Network, weight: Callable[[int], str]) -> Column:
@@ -61,13 +68,13 @@ def predict_by_group(
     """
     weights = models.select(*groups, F.expr("flatten(flatten(weights)) AS _flat"))
     joined = attach(df, weights, groups, "inner", models.count(), shape.weights.nbytes)
-    return joined.withColumn("prediction", own_prediction(shape, "_flat")).drop("_flat")
+    return predict_with_own_weights(joined, shape, "_flat").drop("_flat")
 
 
-def _one_epoch(network: Network, block: np.ndarray, schedule: Schedule) -> Network:
-    learner = SOLVERS[schedule.solver](network, schedule.learning_rate, block.shape[1])
-    learner.learn(block[:-1], block[-1])
-    return network.with_weights(network.weights + learner.change())
+def _blocks(examples: pa.Table) -> list[Block]:
+    ordered = examples.sort_by("step")
+    values = as_block(ordered.select(list(EXAMPLE_COLUMNS)).columns)
+    return list(split_by_step(ordered["step"].to_numpy(), values))
 
 
 def _half_mse(network: Network, block: np.ndarray) -> float | None:
@@ -75,16 +82,16 @@ def _half_mse(network: Network, block: np.ndarray) -> float | None:
 
 
 def _apply_per_group(
-    rows: DataFrame, groups: Sequence[str], schema: str, work: Callable[[pa.Table], dict]
+    rows: DataFrame, groups: Sequence[str], schema: str, work: Callable[[pa.Table], Iterable[dict]]
 ) -> DataFrame:
-    """One row per group: its keys, and the values that ``work`` finds from its rows."""
+    """The rows that ``work`` makes of each group, with the group's keys."""
     keys = list(groups)
     result = StructType([*rows.select(*keys).schema, *StructType.fromDDL(schema)])
     arrow_schema = to_arrow_schema(result)
 
     def run(group: pa.Table) -> pa.Table:
         [key] = group.select(keys).slice(0, 1).to_pylist()
-        return pa.Table.from_pylist([key | work(group)], arrow_schema)
+        return pa.Table.from_pylist([key | found for found in work(group)], arrow_schema)
 
     return rows.groupBy(*keys).applyInArrow(run, result)
 
@@ -93,7 +100,8 @@ def _apply_per_group(
 class GroupTrainer:
     """Splits each group 80 to 20, and trains a copy of ``start`` on its training side.
 
-    ``keys`` tell the examples of a group apart. A group's result depends on no other group.
+    ``keys`` tell the examples of a group apart. A group's result depends neither on any other
+    group nor on ``rows_per_shard``, the most that one task takes of it.
     """
 
     groups: tuple[str, ...]
@@ -103,8 +111,8 @@ class GroupTrainer:
     rows_per_shard: int = ROWS_PER_SHARD
 
     def __post_init__(self) -> None:
-        if self.schedule.patience:
-            raise ValueError("A schedule for groups cannot have patience")
+        if self.schedule.patience or self.schedule.solver == "lm":
+            raise ValueError("Groups are trained by gradient descent, without patience")
 
     def fit(self, examples: DataFrame) -> DataFrame:
         """Each group's keys and the columns of ``FIT_SCHEMA``, from materialized examples."""
@@ -112,6 +120,7 @@ class GroupTrainer:
         is_large = F.col("_size") > self.rows_per_shard
         [(n_groups, n_large)] = sizes.agg(F.count("*"), F.count_if(is_large)).collect()
         sized = attach(examples, sizes, self.groups, max_rows=n_groups)
+        sized = sized.withColumn("step", draw_step(self.keys, SEED, self.schedule.steps))
 
         fits = self._fit_in_one_task(sized.where(~is_large))
         if n_large:
@@ -122,15 +131,16 @@ class GroupTrainer:
         """A group no larger than a shard is split, trained and validated in a single call."""
         start, schedule, order = self.start, self.schedule, ["_lot", *self.keys]
 
-        def fit_group(group: pa.Table) -> dict:
+        def fit_group(group: pa.Table) -> Iterator[dict]:
             drawn = group.sort_by([(name, "ascending") for name in order])
             block = as_block(drawn.select(list(EXAMPLE_COLUMNS)).columns)
             training, validation = np.hsplit(block, [group["n_train"][0].as_py()])
+            batches = _blocks(drawn[: training.shape[1]])
             network, errors = start, [_half_mse(start, training)]
-            while not schedule.is_finished(errors):
-                network = _one_epoch(network, training, schedule)
+            while not schedule.stop_reason(errors):
+                [network] = descend_blocks([network], batches, schedule.learning_rate)
                 errors.append(_half_mse(network, training))
-            return {
+            yield {
                 "n_train": training.shape[1],
                 "n_validation": validation.shape[1],
                 "train_half_mse": errors[-1],
@@ -150,10 +160,14 @@ class GroupTrainer:
             F.col("epochs") >= self.schedule.max_epochs
         )
         split = materialize(split_exact_by_group(examples, groups, self.keys))
-        active = split.withColumn("flat", F.expr(NO_WEIGHTS))
+        batches = self._stored_batches(split.where(F.col("split") == TRAIN))
+        reached = split.select(*groups).distinct().withColumn("flat", F.lit(self.start.weights))
+        nested = nest_weights(self.start, lambda at: f"flat[{at}]").alias("weights")
 
         for epoch in count(1):
-            models = materialize(self._averaged_epoch(active).withColumn("epochs", F.lit(epoch)))
+            for step in range(self.schedule.steps):
+                reached = self._after_step(reached, batches.where(F.col("step") == step))
+            models = reached.select(*groups, nested, F.lit(epoch).alias("epochs"))
             scored = predict_by_group(split, models, groups, self.start)
             errors = errors_by_side(scored.groupBy(*groups), LABEL, "prediction")
             fits = write_table(attach(models, errors, groups), f"{folder}/{epoch}")
@@ -161,30 +175,43 @@ class GroupTrainer:
             if unfinished.isEmpty():
                 break
             reached = unfinished.selectExpr(*groups, "flatten(flatten(weights)) AS flat")
-            active = attach(split, reached, groups, extra_row_bytes=self.start.weights.nbytes)
 
         all_epochs = spark.read.schema(fits.schema).parquet(folder, recursiveFileLookup=True)
         return all_epochs.where(is_finished)
 
-    def _averaged_epoch(self, split: DataFrame) -> DataFrame:
-        """Each group's ``weights`` after its shards have trained on from its ``flat`` ones."""
-        start, schedule = self.start, self.schedule
-
-        def train_shard(shard: pa.Table) -> dict:
-            drawn = shard.sort_by("draw")
-            flat = drawn["flat"][0].as_py()
-            network = start.with_weights(np.array(flat)) if flat else start
-            block = as_block(drawn.select(list(EXAMPLE_COLUMNS)).columns)
-            share = len(shard) / shard["n_train"][0].as_py()
-            return {"part": share * _one_epoch(network, block, schedule).weights}
-
-        # Only the first row of a shard carries the group's weights through the shuffle.
-        shards = split.where(F.col("split") == TRAIN).withColumns(
-            {
-                "shard": F.expr(f"draw DIV {self.rows_per_shard}"),
-                "flat": F.expr(f"IF(draw % {self.rows_per_shard} = 0, flat, {NO_WEIGHTS})"),
-            }
-        )
-        parts = _apply_per_group(shards, [*self.groups, "shard"], "part ARRAY<DOUBLE>", train_shard)
-        averaged = nest_weights(start, lambda at: f"sum(part[{at}])")
-        return parts.groupBy(*self.groups).agg(averaged.alias("weights"))
+    def _stored_batches(self, training: DataFrame) -> DataFrame:
+        """The examples as packed blocks, stored by step, so that a step reads only its own."""
+
+        def pack(shard: pa.Table) -> Iterator[dict]:
+            return ({"numbers": pack_block(block)} for block in _blocks(shard))
+
+        shard = F.expr(f"draw DIV {self.rows_per_shard * self.schedule.steps}")
+        place = [*self.groups, "step", "shard"]
+        packed = _apply_per_group(training.withColumn("shard", shard), place, _PACKED, pack)
+        path = scratch_path(training.sparkSession, "batches")
+        packed.write.partitionBy("step").parquet(path)
+        return training.sparkSession.read.schema(packed.schema).parquet(path)
+
+    def _after_step(self, reached: DataFrame, blocks: DataFrame) -> DataFrame:
+        """Each group's ``flat`` weights after one step. They travel once per block of examples."""
+        start, groups, rate = self.start, list(self.groups), self.schedule.learning_rate
+
+        def differentiate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                weights = batch["flat"].flatten().to_numpy().reshape(len(batch), -1)
+                sums = [
+                    np.append(start.with_weights(own).backpropagate(inputs, labels)[1], len(labels))
+                    for own, (_, inputs, labels) in zip(weights, unpack_blocks(batch, len(INPUTS)))
+                ]
+                yield batch.select(groups).append_column("sums", pa.array(sums))
+
+        totals = ", ".join(f"sum(sums[{at}])" for at in range(len(start.weights) + 1))
+        moved = f"transform(flat, (w, at) -> w - nvl({rate}D * sums[at] / element_at(sums, -1), 0))"
+        schema = f"{blocks.select(*groups).schema.toDDL()}, sums ARRAY<DOUBLE>"
+        path = scratch_path(blocks.sparkSession, "weights")
+        with scratch_scope(blocks.sparkSession):
+            weighted = attach(blocks, reached, groups, extra_row_bytes=start.weights.nbytes)
+            parts = weighted.mapInArrow(differentiate, schema).groupBy(*groups)
+            sums = parts.agg(F.expr(f"array({totals}) AS sums"))
+            both = attach(reached, sums, groups, "left", extra_row_bytes=start.weights.nbytes)
+            return write_table(both.selectExpr(*groups, f"{moved} AS flat"), path)

@@ -1,12 +1,14 @@
 """Adapting a network to each group, with an update after every row.
 
 Within a group this is sequential by definition: each update starts from the one before. The
-parallelism lies across groups. A task streams through its rows in order and advances all its
-groups side by side as one stack of networks, so it holds weights but never a group's rows.
+parallelism lies across groups. They are ranked by size, and neighbours in that rank form a
+*stack*. A task streams through the rows of one stack in order and advances its networks side by
+side, so it holds weights but never a group's rows.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from operator import itemgetter, mul, sub
 
 import numpy as np
 import pyarrow as pa
@@ -14,39 +16,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.models.network import ACTIVATIONS, Network
-from flowcast.models.per_group import NO_WEIGHTS, nest_weights
+from flowcast.models.per_group import nest_weights
 from flowcast.models.shards import as_block
-from flowcast.operators.ordered import OrderedRows, measure_groups
+from flowcast.operators.lookup import attach
+from flowcast.operators.ordered import OrderedRows
 from flowcast.schemas import EXAMPLE_COLUMNS
-from flowcast.sources.workspace import scratch_path, write_table
+from flowcast.sources.workspace import materialize, scratch_path, write_table
 
 # A longer group is worked through in legs, and its weights are stored after each. That bounds
 # the work of a task, and what is lost with an executor.
 ROWS_PER_LEG = 2_000_000
 
 # For a smaller stack than this, NumPy's cost per call exceeds that of plain arithmetic.
-MIN_STACK = 4
+MIN_STACK = 8
+# A stack has this many groups, or fewer where they would exceed the rows of a leg.
+STACK_GROUPS = 64
+
+# Stands in the rows that carry no weights. Spark converts null arrays to Arrow far more slowly.
+_NO_WEIGHTS = "CAST(array() AS ARRAY<DOUBLE>)"
 
 
 def _visit_alone(network: Network, examples: np.ndarray, rate: float) -> list[float]:
-    """The flat weights after one group's examples. This sets the pace of a very long group."""
-    activation = ACTIVATIONS[network.activation]
-    activate, slope = activation.of_number, activation.slope
-    layers = network.to_lists()
-    for *inputs, label in examples.tolist():
-        signals = [[1.0, *inputs]]
-        for neurons in layers:
-            signals.append([1.0, *[activate(math.sumprod(own, signals[-1])) for own in neurons]])
-        blame = [signals[-1][1] - label]
-        for at in reversed(range(len(layers))):
-            deltas = [share * slope(output) for share, output in zip(blame, signals[at + 1][1:])]
-            if at:
-                blame = [math.sumprod(deltas, outgoing) for outgoing in zip(*layers[at])][1:]
-            layers[at] = [
-                [weight - rate * delta * signal for weight, signal in zip(own, signals[at])]
-                for own, delta in zip(layers[at], deltas)
-            ]
-    return [weight for neurons in layers for own in neurons for weight in own]
+    """The flat weights after one group's examples. This sets the pace of a very long group.
+
+    A row's ``signals`` are a one, its inputs and every neuron's output. Where each neuron finds
+    its signals and weights is worked out once, which leaves a few flat list operations per row.
+    """
+    _, activate, slope = ACTIVATIONS[network.activation]
+    firsts = np.cumsum([1, *network.sizes]).tolist()
+    places = network.with_weights(np.arange(len(network.weights))).to_lists()
+    forward, backward = [], []
+    for layer, neuron in network.neurons():
+        own = places[layer][neuron]
+        forward.append((own[0], slice(own[1], own[-1] + 1), slice(*firsts[layer : layer + 2])))
+        if layer + 1 < len(places):
+            later = places[layer + 1]
+            outgoing = slice(later[0][neuron + 1], later[-1][-1] + 1, len(later[0]))
+            receivers = slice(*firsts[layer + 2 : layer + 4])
+            backward.insert(0, (firsts[layer + 1] + neuron, outgoing, receivers))
+    wires = [
+        (firsts[layer + 1] + neuron, input_no and firsts[layer] + input_no - 1)
+        for layer, neuron, input_no in network.weight_places()
+    ]
+    of_neurons, of_inputs = (itemgetter(*ends) for ends in zip(*wires, strict=True))
+
+    weights, steps, dot = network.weights.tolist(), [0.0] * firsts[-1], math.sumprod
+    for signals in np.insert(examples, 0, 1.0, axis=1).tolist():
+        label = signals.pop()
+        for bias, own, inputs in forward:
+            signals.append(activate(weights[bias] + dot(weights[own], signals[inputs])))
+        steps[-1] = rate * (signals[-1] - label) * slope(signals[-1])
+        for at, outgoing, receivers in backward:
+            steps[at] = slope(signals[at]) * dot(weights[outgoing], steps[receivers])
+        weights = list(map(sub, weights, map(mul, of_neurons(steps), of_inputs(signals))))
+    return weights
 
 
 def _visit(
@@ -73,37 +96,42 @@ def _visit(
 
 
 def _run_leg(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[str], start: Network, rate: float
+    rows: DataFrame, stacks: int, order: Sequence[str], start: Network, rate: float
 ) -> DataFrame:
-    """Each group's ``flat`` weights after its rows.
+    """Each ``_group`` with its ``_stack`` and its ``flat`` weights after its rows.
 
     A row that holds ``flat`` weights instead of an example sets where its group starts. Its
     ``order`` columns are null, which puts it first.
     """
-    key_names, columns = list(groups), list(EXAMPLE_COLUMNS)
+    columns = list(EXAMPLE_COLUMNS)
 
     def adapt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places: dict[tuple, int] = {}
-        weights = np.empty((0, len(start.weights)))
+        names = np.full((2, STACK_GROUPS), -1)
+        weights = np.tile(start.weights, (STACK_GROUPS, 1))
         for batch in batches:
-            keys = batch.select(key_names)
-            rows_keys = zip(*keys.to_pydict().values(), strict=True)
-            owners = np.array([places.setdefault(key, len(places)) for key in rows_keys])
-            if len(places) > len(weights):
-                weights = np.vstack([weights, np.tile(start.weights, (len(places), 1))])
-
+            owners = batch["_group"].to_numpy() % STACK_GROUPS
+            names[:, owners] = batch["_group"], batch["_stack"]
             resumes = batch["flat"].value_lengths().to_numpy() > 0
             resumed = batch["flat"].flatten().to_numpy()
             weights[owners[resumes]] = resumed.reshape(-1, len(start.weights))
             examples = as_block(batch.select(columns).columns).T
             _visit(start, weights, owners[~resumes], examples[~resumes], rate)
-        if places:
-            found = pa.record_batch([*map(list, zip(*places, strict=True))], keys.schema)
-            yield found.append_column("flat", pa.array(list(weights[: len(places)])))
+        found = pa.record_batch([*names, list(weights)], ["_group", "_stack", "flat"])
+        yield found.filter(names[0] >= 0)
+
+    dealt = rows.repartitionById(stacks, F.col("_stack").cast("int")).sortWithinPartitions(*order)
+    schema = "_group BIGINT, _stack BIGINT, flat ARRAY<DOUBLE>"
+    return dealt.select("_group", "_stack", "flat", *columns).mapInArrow(adapt, schema)
 
-    schema = f"{rows.select(*groups).schema.toDDL()}, flat ARRAY<DOUBLE>"
-    in_order = rows.repartition(*groups).sortWithinPartitions(*order)
-    return in_order.select(*dict.fromkeys([*groups, *columns]), "flat").mapInArrow(adapt, schema)
+
+def _stacked_groups(examples: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Each group's ``_size``, its rank by that as ``_group``, and its ``_stack``."""
+    sizes = materialize(examples.groupBy(*groups).agg(F.expr("count(*) AS _size")))
+    load = F.expr(f"least(greatest(_size, {ROWS_PER_LEG // STACK_GROUPS}), {ROWS_PER_LEG})")
+    ranked = OrderedRows.of(sizes, [], ["_size", *groups]).number("_group", "_groups")
+    placed = ranked.running_total(load, "_before", "_load").rows()
+    stack = F.expr(f"_before DIV {ROWS_PER_LEG} AS _stack")
+    return materialize(placed.select(*groups, "_size", "_group", stack))
 
 
 def adapt_per_group(
@@ -115,22 +143,24 @@ def adapt_per_group(
     rows_per_leg: int = ROWS_PER_LEG,
 ) -> DataFrame:
     """Each group's nested ``weights`` after one visit to its examples, in order, from ``start``."""
-    spark = examples.sparkSession
-    examples = examples.withColumn("flat", F.expr(NO_WEIGHTS))
-    nested = nest_weights(start, lambda at: f"flat[{at}]").alias("weights")
-    longest = measure_groups(examples, groups).largest
+    spark, stacked = examples.sparkSession, _stacked_groups(examples, groups)
+    figures = "count(*)", "nvl(max(_size), 0)", "nvl(max(_stack), 0) + 1"
+    [(n_groups, longest, stacks)] = stacked.selectExpr(*figures).collect()
+    examples = attach(examples, stacked.drop("_size"), groups, max_rows=n_groups)
+    examples = examples.withColumn("flat", F.expr(_NO_WEIGHTS))
+
     if longest <= rows_per_leg:
-        return _run_leg(examples, groups, order, start, rate).select(*groups, nested)
-
-    folder = scratch_path(spark, "legs")
-    numbered = OrderedRows.of(examples, groups, order).number("_position", "_size").rows()
-    legs = numbered.withColumn("leg", F.expr(f"_position DIV {rows_per_leg}"))
-    legs.write.partitionBy("leg").parquet(f"{folder}/examples")
-
-    reached = None
-    for leg in range(math.ceil(longest / rows_per_leg)):
-        rows = spark.read.schema(examples.schema).parquet(f"{folder}/examples/leg={leg}")
-        if reached is not None:
-            rows = rows.unionByName(reached, allowMissingColumns=True)
-        reached = write_table(_run_leg(rows, groups, order, start, rate), f"{folder}/weights/{leg}")
-    return reached.select(*groups, nested)
+        reached = _run_leg(examples, stacks, order, start, rate)
+    else:
+        folder, reached = scratch_path(spark, "legs"), None
+        numbered = OrderedRows.of(examples, ["_group"], order).number("_position", "_size").rows()
+        legs = numbered.withColumn("leg", F.expr(f"_position DIV {rows_per_leg}"))
+        legs.write.partitionBy("leg").parquet(f"{folder}/examples")
+        for leg in range(math.ceil(longest / rows_per_leg)):
+            rows = spark.read.schema(examples.schema).parquet(f"{folder}/examples/leg={leg}")
+            if reached is not None:
+                rows = rows.unionByName(reached, allowMissingColumns=True)
+            reached = write_table(_run_leg(rows, stacks, order, start, rate), f"{folder}/{leg}")
+
+    nested = nest_weights(start, lambda at: f"flat[{at}]").alias("weights")
+    return attach(reached, stacked, ["_group"], max_rows=n_groups).select(*groups, nested)

@@ -58,10 +58,12 @@ def predict_all(
     return scored.withColumn("model_name", _model_name(networks, F.col("model_name")))
 
 
-def _predict_in_jvm(df: DataFrame, network: Network, inputs: Sequence[str], name: str) -> DataFrame:
+def _predict_in_jvm(
+    df: DataFrame, layers: Sequence, activation: str, inputs: Sequence[str], name: str
+) -> DataFrame:
     given = [column for column in df.columns if column != name]
-    for number, neurons in enumerate(network.to_lists()):
-        outputs = dense_layer(inputs, neurons, network.activation)
+    for number, neurons in enumerate(layers):
+        outputs = dense_layer(inputs, neurons, activation)
         inputs = [f"_output_{number}_{neuron}" for neuron in range(len(neurons))]
         df = df.withColumns(dict(zip(inputs, outputs, strict=True)))
     return df.select(*given, F.col(inputs[0]).alias(name))
@@ -74,19 +76,20 @@ def predict(
     if len(network.layers) > MAX_EXPRESSION_LAYERS or len(network.weights) > MAX_EXPRESSION_WEIGHTS:
         scored = df.withColumn(name, F.get(_predictions([network], inputs), 0))
     else:
-        scored = _predict_in_jvm(df, network, inputs, name)
+        scored = _predict_in_jvm(df, network.to_lists(), network.activation, inputs, name)
     return scored.withColumn(name, F.when(all_finite(inputs), F.col(name)))
 
 
-def own_prediction(shape: Network, weights: str, inputs: Sequence[str] = INPUTS) -> Column:
-    """The prediction of a network like ``shape``, whose flat weights stand in each row."""
-
-    @F.arrow_udf("double")
-    def run_own_network(flat: pa.Array, *columns: pa.Array) -> pa.Array:
-        stack = shape.with_weights(flat.flatten().to_numpy().reshape(-1, len(shape.weights)))
-        return pa.array(stack.predict(as_block(columns).T[:, :, None])[:, 0])
+def predict_with_own_weights(
+    df: DataFrame, shape: Network, weights: str, inputs: Sequence[str] = INPUTS
+) -> DataFrame:
+    """Add the ``prediction`` of a network like ``shape``, whose flat weights stand in each row.
 
-    return run_own_network(weights, *inputs)
+    This stays in the JVM, where the rows of a group share their array instead of copying it.
+    """
+    places = shape.with_weights(np.arange(len(shape.weights))).to_lists()
+    layers = [[[f"`{weights}`[{at}]" for at in neuron] for neuron in layer] for layer in places]
+    return _predict_in_jvm(df, layers, shape.activation, inputs, "prediction")
 
 
 def predict_ahead(

@@ -4,23 +4,58 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.sources.workspace import cached
 
-MIN_SHARD_ROWS = 20_000
+# A shard gets at least enough rows per step to repay its task, and at most so many in all.
+MIN_STEP_ROWS = 10_000
 MAX_SHARD_ROWS = 2_000_000
 
 # With more shards than this, their results are added up on the executors first.
 MAX_COLLECTED_RESULTS = 256
 
-Blocks = Iterable[tuple[np.ndarray, np.ndarray]]
+# A spread this small beside the mean is rounding noise: the column is constant.
+_NOISE = 1e-12
+# The derivatives of so many examples by every weight still fit into a core's cache.
+_BLOCK_ROWS = 2_048
 
-_PACKED = "numbers BINARY"
+
+class Block(NamedTuple):
+    """Some examples of one step, one per column."""
+
+    step: int
+    inputs: np.ndarray
+    labels: np.ndarray
+
+
+class Summary(NamedTuple):
+    """The number of examples, a hash of them in any order, and each column's mean and spread."""
+
+    n_rows: int
+    fingerprint: int
+    means: np.ndarray
+    spreads: np.ndarray
+
+
+def summarise(examples: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> Summary:
+    """All that training must know beforehand, from one pass. A constant column has spread 1."""
+    figures = [F.expr(f"nvl({how}(`{name}`), 0)") for how in ("avg", "std") for name in columns]
+    fingerprint = F.sum(F.xxhash64(*keys, *columns).cast("decimal(28)"))
+    [(n_rows, fingerprint, *found)] = examples.agg(F.count("*"), fingerprint, *figures).collect()
+    means, spreads = np.reshape(found, (2, -1))
+    spreads = np.where(spreads > _NOISE * np.abs(means), spreads, 1.0)
+    return Summary(n_rows, int(fingerprint or 0), means, spreads)
+
+
+def draw_step(keys: Sequence[str], seed: int, steps: int) -> Column:
+    """An example's step. The seed comes last, so that this is unrelated to the lot of a split."""
+    return F.pmod(F.xxhash64(*keys, F.lit(seed)), steps)
 
 
 def as_block(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
@@ -28,51 +63,65 @@ def as_block(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     return np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=float)
 
 
-def _pack(numbers: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"numbers": [numbers.tobytes()]})
+def split_by_step(steps: np.ndarray, examples: np.ndarray) -> Iterator[Block]:
+    """Cut a matrix of inputs and label, whose columns are ordered by step, into blocks."""
+    values, starts = np.unique(steps, return_index=True)
+    for step, batch in zip(values.tolist(), np.hsplit(examples, starts)[1:], strict=True):
+        for part in np.hsplit(batch, range(_BLOCK_ROWS, batch.shape[1], _BLOCK_ROWS)):
+            yield Block(step, part[:-1], part[-1])
+
+
+def pack_block(block: Block) -> bytes:
+    return block.inputs.tobytes() + block.labels.tobytes()
 
 
-def _unpack(batches: Iterable[pa.RecordBatch], dtype: type = np.float64) -> Iterator[np.ndarray]:
-    for batch in batches:
-        for packed in batch.column(0):
-            yield np.frombuffer(packed.as_buffer(), dtype)
+def unpack_blocks(batch: pa.RecordBatch, n_inputs: int) -> Iterator[Block]:
+    """The blocks in rows of a ``step`` and the ``numbers`` that ``pack_block`` gave."""
+    for step, packed in zip(batch["step"].to_pylist(), batch["numbers"], strict=True):
+        examples = np.frombuffer(packed.as_buffer()).reshape(n_inputs + 1, -1)
+        yield Block(step, examples[:-1], examples[-1])
+
+
+def _as_row(numbers: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"numbers": [numbers.tobytes()]})
 
 
 def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    vectors = _unpack(batches)
+    vectors = (np.frombuffer(row.as_buffer()) for batch in batches for row in batch["numbers"])
     first = next(vectors, None)
     if first is not None:
-        yield _pack(sum(vectors, first))
+        yield _as_row(sum(vectors, first))
 
 
 @dataclass(frozen=True)
 class Shards:
-    """Cached blocks of examples, one partition per shard.
+    """Cached blocks of examples, one partition per shard, each in the order of the steps.
 
     A block is one binary value, so that an epoch converts no rows between the JVM and Python.
     """
 
     blocks: DataFrame
-    n_inputs: int
-    n_rows: int
+    summary: Summary
     count: int
-    dtype: type
+    steps: int
 
     @property
-    def rows_each(self) -> int:
-        return math.ceil(self.n_rows / self.count)
+    def n_rows(self) -> int:
+        return self.summary.n_rows
 
-    def total(self, work: Callable[[Blocks], np.ndarray]) -> np.ndarray:
-        """Give each shard's blocks of inputs and labels to ``work``, and add up its results."""
-        width, dtype = self.n_inputs + 1, self.dtype
+    def total(
+        self, work: Callable[[Iterable[Block]], np.ndarray], step: int | None = None
+    ) -> np.ndarray:
+        """Give each shard's blocks, or those of one step, to ``work``, and add up its results."""
+        n_inputs = len(self.summary.means) - 1
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = (numbers.reshape(width, -1) for numbers in _unpack(batches, dtype))
-            yield _pack(work((block[:-1], block[-1]) for block in blocks).astype(np.float64))
+            yield _as_row(work(b for batch in batches for b in unpack_blocks(batch, n_inputs)))
 
-        results = self.blocks.mapInArrow(run, _PACKED)
+        blocks = self.blocks if step is None else self.blocks.where(f"step = {step}")
+        results = blocks.mapInArrow(run, "numbers BINARY")
         if self.count > MAX_COLLECTED_RESULTS:
-            results = results.repartition(MAX_COLLECTED_RESULTS).mapInArrow(_add_up, _PACKED)
+            results = results.repartition(MAX_COLLECTED_RESULTS).mapInArrow(_add_up, results.schema)
         return sum(np.frombuffer(row.numbers) for row in results.collect())
 
 
@@ -81,37 +130,37 @@ def sharded(
     examples: DataFrame,
     columns: Sequence[str],
     keys: Sequence[str],
-    n_rows: int,
     seed: int,
+    steps: int,
     count: int | None = None,
-    standard: tuple[np.ndarray, np.ndarray] | None = None,
+    standardize: bool = False,
 ) -> Iterator[Shards]:
-    """Deal ``n_rows`` examples out to shards in an order that their keys and the seed decide.
+    """Deal the examples out to ``steps`` steps by their keys and the seed, and to shards.
 
     ``columns`` are the inputs and then the label. Unless ``count`` is given, there are enough
-    shards to keep the cluster busy, as far as each gets a sensible number of rows. ``standard``
-    gives means and spreads to standardize the inputs with. Single precision is then enough,
-    which halves the cache and more than halves the arithmetic.
+    shards to keep the cluster busy, as far as each gets a sensible number of rows.
     """
-    dtype = np.float32 if standard else np.float64
+    summary = summarise(examples, columns, keys)
     if count is None:
         cores = examples.sparkSession.sparkContext.defaultParallelism
-        count = max(1, min(cores, n_rows // MIN_SHARD_ROWS), math.ceil(n_rows / MAX_SHARD_ROWS))
+        worthwhile = min(cores, summary.n_rows // (steps * MIN_STEP_ROWS))
+        count = max(1, worthwhile, math.ceil(summary.n_rows / MAX_SHARD_ROWS))
 
     def pack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            block = as_block(batch.columns)
-            if standard:
-                means, spreads = standard
-                block[:-1] = (block[:-1] - means[:, None]) / spreads[:, None]
-            yield _pack(block.astype(dtype))
+            values = as_block(batch.columns[1:])
+            if standardize:
+                values[:-1] = (values[:-1] - summary.means[:-1, None]) / summary.spreads[:-1, None]
+            blocks = split_by_step(batch[0].to_numpy(), values)
+            yield pa.RecordBatch.from_pylist(
+                [{"step": block.step, "numbers": pack_block(block)} for block in blocks]
+            )
 
-    # The seed comes last, so that this order is unrelated to the lots of a split.
     dealt = (
-        examples.select(*columns, F.xxhash64(*keys, F.lit(seed)).alias("_turn"))
-        .repartition(count, "_turn")
-        .sortWithinPartitions("_turn")
-        .drop("_turn")
+        examples.repartition(count, *keys)
+        .select(draw_step(keys, seed, steps).alias("_step"), *dict.fromkeys([*keys, *columns]))
+        .sortWithinPartitions("_step", *keys)
+        .select("_step", *columns)
     )
-    with cached(dealt.mapInArrow(pack_blocks, _PACKED)) as blocks:
-        yield Shards(blocks, len(columns) - 1, n_rows, count, dtype)
+    with cached(dealt.mapInArrow(pack_blocks, "step BIGINT, numbers BINARY")) as blocks:
+        yield Shards(blocks, summary, count, steps)

@@ -1,94 +1,105 @@
-"""What one task does to a network during one epoch over its own shard of the examples."""
+"""How weights move. Every move rests on sums over examples, never on where those examples lie."""
 
-import math
+from collections.abc import Iterable, Sequence
+from itertools import groupby
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 
 from flowcast.models.network import Network
+from flowcast.models.shards import Block, Shards
 
-# A shard is worked through in about this many updates. More data makes each update more exact
-# instead of letting the shards' copies of the network drift further apart.
-UPDATES_PER_EPOCH = 200
 
+class Reading(NamedTuple):
+    """Half the mean squared error, and as far as asked for its gradient and curvature.
 
-class FullBatch:
-    """Gradient descent: one step against the mean gradient."""
-
-    def __init__(self, start: Network, rate: float, shard_rows: int):
-        self._start, self._rate = start, rate
-        self._gradient = np.zeros_like(start.weights)
-        self._seen = 0
-
-    def learn(self, inputs: np.ndarray, labels: np.ndarray) -> float:
-        """Take in a block, and return its loss under the weights at the start of the epoch."""
-        errors, gradient = self._start.backpropagate(inputs, labels)
-        self._gradient += gradient
-        self._seen += len(labels)
-        return float(errors @ errors) / 2
-
-    def change(self) -> np.ndarray:
-        """How far the weights have moved."""
-        return -self._rate * self._gradient / max(self._seen, 1)
-
-
-class MiniBatch:
-    """Stochastic gradient descent without momentum. On a small shard it steps after every row."""
+    The curvature is the Gauss-Newton matrix: the mean product of the output's derivatives.
+    """
 
-    def __init__(self, start: Network, rate: float, shard_rows: int):
-        self._start, self._rate = start, rate
-        self._network = start.with_weights(start.weights.copy())
-        self._batch_rows = max(1, math.ceil(shard_rows / UPDATES_PER_EPOCH))
+    error: float
+    gradient: np.ndarray
+    curvature: np.ndarray
+
+
+def _sums(network: Network, block: Block, derivatives: int) -> np.ndarray:
+    if derivatives == 0:
+        return np.array([network.loss(block.inputs, block.labels)])
+    if derivatives == 1:
+        errors, gradient = network.backpropagate(block.inputs, block.labels)
+        return np.append(errors @ errors / 2, gradient)
+    outputs, slopes = network.sensitivities(block.inputs)
+    errors = outputs - block.labels
+    return np.concatenate([[errors @ errors / 2], slopes @ errors, (slopes @ slopes.T).ravel()])
+
+
+def read_errors(
+    shards: Shards, networks: Sequence[Network], derivatives: int, step: int | None = None
+) -> list[Reading]:
+    """One pass over all examples, or over those of one step, for all the networks."""
+    widths = [len(network.weights) for network in networks]
+    ends = np.cumsum([1, *(sum(width**n for n in range(derivatives + 1)) for width in widths)])
+
+    def add_up(blocks: Iterable[Block]) -> np.ndarray:
+        total = np.zeros(ends[-1])
+        for block in blocks:
+            sums = (_sums(network, block, derivatives) for network in networks)
+            total += np.concatenate([[len(block.labels)], *sums])
+        return total
+
+    total = shards.total(add_up, step)
+    # Weights that have overflowed give NaN, which would compare as neither better nor worse.
+    return [
+        Reading(float(np.fmin(means[0], np.inf)), means[1 : 1 + width], means[1 + width :])
+        for width, means in zip(widths, np.split(total / max(total[0], 1), ends)[1:-1], strict=True)
+    ]
+
+
+def descend_blocks(
+    networks: Sequence[Network], blocks: Iterable[Block], rate: float
+) -> Sequence[Network]:
+    """One epoch of mini-batch descent, given all its blocks in the order of their steps."""
+    for _, batch in groupby(blocks, attrgetter("step")):
+        rows, gradients = 0, [np.zeros_like(network.weights) for network in networks]
+        for block in batch:
+            rows += len(block.labels)
+            for network, gradient in zip(networks, gradients, strict=True):
+                gradient += network.backpropagate(block.inputs, block.labels)[1]
+        networks = [
+            network.moved(-rate * gradient / rows)
+            for network, gradient in zip(networks, gradients, strict=True)
+        ]
+    return networks
+
+
+def descend(shards: Shards, networks: Sequence[Network], rate: float) -> Sequence[Network]:
+    """One epoch of mini-batch descent. A step's gradient is summed over all shards before it.
+
+    That takes a job per step. A single shard has no other to wait for, and takes the same steps
+    in one job.
+    """
 
-    def learn(self, inputs: np.ndarray, labels: np.ndarray) -> float:
-        """Take in a block, and return its loss under the weights at the start of the epoch."""
-        batches = math.ceil(len(labels) / self._batch_rows)
-        for some_inputs, some_labels in zip(
-            np.array_split(inputs, batches, axis=1), np.array_split(labels, batches), strict=True
-        ):
-            _, gradient = self._network.backpropagate(some_inputs, some_labels)
-            self._network.weights[:] -= self._step(gradient / len(some_labels), len(some_labels))
-        return self._start.loss(inputs, labels)
+    def all_steps(blocks: Iterable[Block]) -> np.ndarray:
+        return np.concatenate([moved.weights for moved in descend_blocks(networks, blocks, rate)])
 
-    def change(self) -> np.ndarray:
-        """How far the weights have moved."""
-        return self._network.weights - self._start.weights
+    if shards.count == 1:
+        ends = np.cumsum([len(network.weights) for network in networks])
+        return list(map(Network.with_weights, networks, np.split(shards.total(all_steps), ends)))
 
-    def _step(self, gradient: np.ndarray, rows: int) -> np.ndarray:
-        return self._rate * gradient
+    for step in range(shards.steps):
+        readings = read_errors(shards, networks, 1, step)
+        networks = [n.moved(-rate * r.gradient) for n, r in zip(networks, readings, strict=True)]
+    return networks
 
 
-class Adam(MiniBatch):
-    """Adam (Kingma and Ba, 2015), started afresh in each epoch.
+def damped_step(reading: Reading, damping: float) -> np.ndarray:
+    """The Gauss-Newton step, shortened and turned downhill by the damping."""
+    curvature = reading.curvature.reshape(len(reading.gradient), -1)
+    ridge = damping * (curvature.trace() or 1.0) * np.eye(len(curvature))
+    return -np.linalg.solve(curvature + ridge, reading.gradient)
 
-    The rate is relative to the size of each layer's weights and is shared among the layers, so
-    that one rate suits any activation, depth and scale of label. It rises at first and falls
-    towards the end of the shard, so that the shards have settled when they are averaged.
-    """
 
-    MEAN_DECAY = 0.9
-    SQUARE_DECAY = 0.99
-    EPSILON = 1e-15
-    WARM_UP_STEPS = 10
-    FINAL_PACE = 0.02
-
-    def __init__(self, start: Network, rate: float, shard_rows: int):
-        super().__init__(start, rate, shard_rows)
-        typical = [np.sqrt(np.mean(layer[:, 1:] ** 2, dtype=float)) for layer in start.layers]
-        sizes = [layer.size for layer in start.layers]
-        self._scale = np.repeat(typical, sizes) / math.sqrt(len(sizes))
-        self._mean, self._square = np.zeros_like(self._scale), np.zeros_like(self._scale)
-        self._steps, self._seen, self._shard_rows = 0, 0, max(shard_rows, 1)
-
-    def _step(self, gradient: np.ndarray, rows: int) -> np.ndarray:
-        ahead = max(1 - self._seen / self._shard_rows, self.FINAL_PACE)
-        self._steps += 1
-        self._seen += rows
-        self._mean += (1 - self.MEAN_DECAY) * (gradient - self._mean)
-        self._square += (1 - self.SQUARE_DECAY) * (gradient * gradient - self._square)
-        mean = self._mean / (1 - self.MEAN_DECAY**self._steps)
-        size = np.sqrt(self._square / (1 - self.SQUARE_DECAY**self._steps))
-        pace = min(self._steps / self.WARM_UP_STEPS, 1) * ahead
-        return self._rate * pace * self._scale * mean / (size + self.EPSILON)
-
-
-SOLVERS = {"gd": FullBatch, "sgd": MiniBatch, "adam": Adam}
+def promised_gain(reading: Reading, step: np.ndarray) -> float:
+    """By how much the error would fall if the network were linear in its weights."""
+    curvature = reading.curvature.reshape(len(step), -1)
+    return float(-step @ (reading.gradient + curvature @ step / 2))

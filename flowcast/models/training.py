@@ -1,8 +1,7 @@
-"""The training loop: one Spark job per epoch, shared by all the networks being trained.
+"""The training loop, whose passes over the examples are shared by all networks being trained.
 
-Each shard moves its own copy of the weights, and the moves are averaged by row count (Zinkevich
-and others, 2010). With the solver ``gd`` this is exactly full-batch gradient descent. Examples
-stay on the executors; only weights and sums travel.
+Examples stay on the executors; only weights and sums travel. The weights move only on sums that
+are complete, so the number of shards or cores changes the speed and the rounding, but no more.
 """
 
 from collections.abc import Sequence
@@ -12,113 +11,129 @@ from typing import NamedTuple, Self
 import numpy as np
 
 from flowcast.models.network import Network
-from flowcast.models.shards import Blocks, Shards
-from flowcast.models.solvers import SOLVERS
+from flowcast.models.shards import Shards
+from flowcast.models.solvers import Reading, damped_step, descend, promised_gain, read_errors
 from flowcast.sources.journal import Journal
 
-# Training counts as stalled while the error falls by less than this share.
-MIN_GAIN = 0.02
+# Each solver, and how many derivatives it needs from a pass over all examples.
+SOLVERS = {"sgd": 0, "gd": 1, "lm": 2}
 
+REACHED_TOLERANCE, LEVELLED_OFF, EPOCH_LIMIT = "reached tolerance", "levelled off", "epoch limit"
 EPOCHS_BETWEEN_SAVES = 10
 
+# Damping is relative to the curvature. Below the least, steps along flat directions would magnify
+# rounding from epoch to epoch. Beyond the greatest, a step no longer matters.
+_LEAST_DAMPING, _FIRST_DAMPING, _GREATEST_DAMPING = 1e-6, 1e-2, 1e6
+
 
 @dataclass(frozen=True)
 class Schedule:
     """How weights are updated, and when to stop.
 
+    An epoch of ``gd`` is one step of ``learning_rate`` against the gradient. One of ``sgd`` is
+    ``batches`` such steps, and a seeded hash of its keys gives each example to one of them. An
+    epoch of ``lm`` is one Levenberg-Marquardt step, tried with more damping until the error falls.
+
     Training runs for at least one epoch. It stops once half the mean squared error is at most
-    ``tolerance``, or after ``max_epochs``. With ``patience`` it also stops when it has been
-    stalled for that many epochs, and keeps the best weights instead of the last.
+    ``tolerance``, or after ``max_epochs``. With ``patience`` it also stops when that many epochs
+    together have lowered the error by less than the share ``min_gain``.
     """
 
     solver: str = "sgd"
     learning_rate: float = 0.1
+    batches: int = 128
     tolerance: float = 0.1
     max_epochs: int = 2000
     patience: int = 0
+    min_gain: float = 0.002
 
     def __post_init__(self) -> None:
         if self.solver not in SOLVERS:
             raise ValueError(f"solver must be one of {sorted(SOLVERS)}, not {self.solver!r}")
 
-    def is_finished(self, errors: Sequence[float]) -> bool:
-        """Whether to stop, given the error at the start and after each epoch so far."""
-        epochs = len(errors) - 1
-        if epochs >= self.max_epochs or (epochs > 0 and errors[-1] <= self.tolerance):
-            return True
-        if not 0 < self.patience <= epochs:
-            return False
-        return min(errors[-self.patience :]) >= (1 - MIN_GAIN) * min(errors[: -self.patience])
-
-    def kept_error(self, errors: Sequence[float]) -> float:
-        """The error under the weights that training keeps."""
-        return min(errors) if self.patience else errors[-1]
-
-
-class Epoch(NamedTuple):
-    """The error under the weights that an epoch started from, and the network after it."""
+    @property
+    def steps(self) -> int:
+        """Into how many batches an epoch divides the examples."""
+        return self.batches if self.solver == "sgd" else 1
 
-    error_before: float
-    network: Network
+    def stop_reason(self, errors: Sequence[float]) -> str | None:
+        """Why to stop, if at all, given the error at the start and after each epoch so far."""
+        epochs = len(errors) - 1
+        if epochs > 0 and errors[-1] <= self.tolerance:
+            return REACHED_TOLERANCE
+        has_waited = 0 < self.patience <= epochs
+        if has_waited and errors[-1] >= (1 - self.min_gain) * errors[-1 - self.patience]:
+            return LEVELLED_OFF
+        return EPOCH_LIMIT if epochs >= self.max_epochs else None
 
 
 class Fit(NamedTuple):
     """A network in training, with its error at the start and after each epoch.
 
-    ``pending`` holds the weights of one more epoch, whose error is not yet known. It is None
-    when training is over.
+    ``reading`` belongs to ``network``. ``pending`` holds the next weights, whose error is not yet
+    known, and is None when training is over.
     """
 
     network: Network
     errors: tuple[float, ...] = ()
     pending: Network | None = None
+    reading: Reading | None = None
+    damping: float = _FIRST_DAMPING
 
     @property
     def epochs(self) -> int:
         return max(len(self.errors) - 1, 0)
 
-    def advance(self, epoch: Epoch, schedule: Schedule) -> Self:
-        """Take in an epoch that started from the pending weights."""
-        errors = (*self.errors, epoch.error_before)
-        is_setback = epoch.error_before != schedule.kept_error(errors)
-        return self._replace(
-            network=self.network if is_setback else self.pending,
-            errors=errors,
-            pending=None if schedule.is_finished(errors) else epoch.network,
-        )
+    def accept(self, reading: Reading) -> Self:
+        """End an epoch with the pending weights."""
+        errors = (*self.errors, reading.error)
+        return self._replace(network=self.pending, errors=errors, reading=reading)
+
+    def accept_if_better(self, reading: Reading) -> Self:
+        """Judge a damped step, and damp the next less the more of its promise this one kept."""
+        if not self.errors:
+            return self.accept(reading)
+        if (gain := self.errors[-1] - reading.error) > 0:
+            promise = promised_gain(self.reading, self.pending.weights - self.network.weights)
+            change = max(1 / 5, 1 - (2 * gain / max(promise, gain) - 1) ** 3)
+            return self.accept(reading)._replace(damping=max(self.damping * change, _LEAST_DAMPING))
+        if self.damping < _GREATEST_DAMPING:
+            return self._replace(damping=self.damping * 4)
+        return self._replace(errors=(*self.errors, self.errors[-1]))
 
     def to_record(self) -> dict:
-        pending = self.pending and self.pending.weights.tolist()
-        return {"weights": self.network.weights.tolist(), "errors": self.errors, "pending": pending}
+        return self._asdict() | {
+            "network": self.network.weights.tolist(),
+            "pending": self.pending and self.pending.weights.tolist(),
+            "reading": [self.reading.gradient.tolist(), self.reading.curvature.tolist()],
+        }
 
-    def restored(self, record: dict) -> Self:
+    def restored(self, record: dict) -> "Fit":
         """This fit as it stood when ``to_record`` was called."""
-        pending = record["pending"] and self.network.with_weights(np.array(record["pending"]))
-        network = self.network.with_weights(np.array(record["weights"]))
-        return self._replace(network=network, errors=tuple(record["errors"]), pending=pending)
-
-
-def run_epoch(shards: Shards, networks: Sequence[Network], schedule: Schedule) -> list[Epoch]:
-    """One pass over the examples, which both measures each network and trains it further."""
-    solver, rate, shard_rows = SOLVERS[schedule.solver], schedule.learning_rate, shards.rows_each
-    starts = [network.with_weights(network.weights.astype(shards.dtype)) for network in networks]
-
-    def learn(blocks: Blocks) -> np.ndarray:
-        learners = [solver(start, rate, shard_rows) for start in starts]
-        rows, losses = 0, np.zeros(len(learners))
-        for inputs, labels in blocks:
-            rows += len(labels)
-            losses += [learner.learn(inputs, labels) for learner in learners]
-        return np.concatenate([losses, *(rows * learner.change() for learner in learners)])
-
-    ends = np.cumsum([len(networks), *(len(network.weights) for network in networks)])
-    errors, *changes = np.split(shards.total(learn) / shards.n_rows, ends[:-1])
-    # Weights that have overflowed give NaN, which would compare as neither better nor worse.
-    errors[np.isnan(errors)] = np.inf
-    return [
-        Epoch(float(error), network.with_weights(network.weights + change))
-        for network, error, change in zip(networks, errors, changes, strict=True)
-    ]
+        network, pending = (
+            record[name] and self.network.with_weights(np.array(record[name]))
+            for name in ("network", "pending")
+        )
+        reading = Reading(record["errors"][-1], *map(np.array, record["reading"]))
+        return Fit(network, tuple(record["errors"]), pending, reading, record["damping"])
+
+
+def _next_weights(shards: Shards, fits: Sequence[Fit], schedule: Schedule) -> Sequence[Network]:
+    if schedule.solver == "lm":
+        return [fit.network.moved(damped_step(fit.reading, fit.damping)) for fit in fits]
+    if schedule.solver == "gd":
+        return [fit.network.moved(-schedule.learning_rate * fit.reading.gradient) for fit in fits]
+    return fits and descend(shards, [fit.network for fit in fits], schedule.learning_rate)
+
+
+def run_epoch(shards: Shards, fits: Sequence[Fit], schedule: Schedule) -> list[Fit]:
+    """Measure the pending weights in one pass, and move on those that are not finished."""
+    readings = read_errors(shards, [fit.pending for fit in fits], SOLVERS[schedule.solver])
+    judge = Fit.accept_if_better if schedule.solver == "lm" else Fit.accept
+    fits = list(map(judge, fits, readings))
+    unfinished = {at: fit for at, fit in enumerate(fits) if not schedule.stop_reason(fit.errors)}
+    moved = dict(zip(unfinished, _next_weights(shards, [*unfinished.values()], schedule)))
+    return [fit._replace(pending=moved.get(at)) for at, fit in enumerate(fits)]
 
 
 def train(
@@ -129,12 +144,12 @@ def train(
 ) -> list[Fit]:
     """Train each network until the schedule stops it. Without examples none is changed.
 
-    With ``progress``, weights and errors are saved every few epochs, and a call that finds such
-    a record goes on from there.
+    With ``progress``, weights and errors are saved every few epochs. A call that finds such a
+    record goes on from there, provided that examples, networks and schedule are the same.
     """
     fits = [Fit(network, pending=network if shards.n_rows else None) for network in networks]
     task = {
-        "examples": shards.n_rows,
+        "examples": [shards.n_rows, shards.summary.fingerprint],
         "schedule": asdict(schedule),
         "networks": [[start.name, start.activation, start.to_lists()] for start in networks],
     }
@@ -145,9 +160,9 @@ def train(
         epoch = saved["epoch"] + 1
         fits = [fit.restored(record) for fit, record in zip(fits, saved["fits"], strict=True)]
 
-    while pending := [fit.pending for fit in fits if fit.pending]:
-        results = iter(run_epoch(shards, pending, schedule))
-        fits = [fit.advance(next(results), schedule) if fit.pending else fit for fit in fits]
+    while unfinished := [fit for fit in fits if fit.pending]:
+        advanced = iter(run_epoch(shards, unfinished, schedule))
+        fits = [next(advanced) if fit.pending else fit for fit in fits]
         is_over = not any(fit.pending for fit in fits)
         if progress and (is_over or epoch % EPOCHS_BETWEEN_SAVES == 0):
             records = [fit.to_record() for fit in fits]

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from flowcast.models.estimator import NetworkRegressor
 from flowcast.models.network import Network
 from flowcast.models.shards import Shards, sharded
 from flowcast.models.store import model_weights, save_networks
-from flowcast.models.training import Schedule, run_epoch, train
+from flowcast.models.training import Schedule, train
 from flowcast.operators.split import SEED, TEST, TRAIN, VALIDATION
 from flowcast.plans.features import PAIR_KEYS, VEHICLES, Features, scaled_features
 from flowcast.plans.training import fit_with_holdout, with_forecast, write_errors
@@ -26,7 +27,7 @@ EXAMPLE_KEYS = ("example_id",)
 
 # Settings of ``NetworkRegressor`` that train until the error stops falling. The plain settings
 # stop at a tolerance that even a constant forecast can reach.
-THOROUGH = {"init": "orthogonal", "solver": "adam", "stepSize": 0.05, "tol": 0.0, "patience": 2}
+THOROUGH = {"init": "orthogonal", "solver": "lm", "tol": 0.0, "patience": 5}
 
 DEEP_TANH = {"activation": "tanh", "hidden": [3] * 16}
 FULL_BATCH = Schedule(solver="gd")
@@ -38,10 +39,11 @@ def complete_examples(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def sharded_examples(rows: DataFrame) -> Iterator[Shards]:
+def sharded_examples(
+    rows: DataFrame, schedule: Schedule, keys: Sequence[str] = EXAMPLE_KEYS
+) -> Iterator[Shards]:
     """The complete examples, cached in shards for the length of the block."""
-    examples = complete_examples(rows)
-    with sharded(examples, EXAMPLE_COLUMNS, EXAMPLE_KEYS, examples.count(), SEED) as shards:
+    with sharded(complete_examples(rows), EXAMPLE_COLUMNS, keys, SEED, schedule.steps) as shards:
         yield shards
 
 
@@ -56,9 +58,9 @@ def descend(
     rows: DataFrame, networks: Sequence[Network], model_folder: str, epochs: int = 10
 ) -> DataFrame:
     """Train networks further by full-batch gradient descent, save them and list their weights."""
-    with sharded_examples(rows) as shards:
-        for _ in range(epochs if shards.n_rows and networks else 0):
-            networks = [epoch.network for epoch in run_epoch(shards, networks, FULL_BATCH)]
+    schedule = replace(FULL_BATCH, tolerance=-1.0, max_epochs=epochs)
+    with sharded_examples(rows, schedule) as shards:
+        networks = [fit.network for fit in train(shards, networks, schedule)]
     with publish(rows.sparkSession, model_folder) as run:
         saved = save_networks(rows.sparkSession, networks, f"{run}/networks")
     return model_weights(saved, "model_name")
@@ -69,11 +71,11 @@ def train_until_tolerance(
 ) -> DataFrame:
     """Train networks until the schedule stops them, and return their ``learning_curves``.
 
-    Progress is saved in the model folder, so the same call resumes a run that was stopped. The
-    final ``networks`` are saved with the curves.
+    Progress is saved in the model folder, so the same call resumes a run that was stopped. A call
+    with other examples is refused. The final ``networks`` are saved with the curves.
     """
     spark = rows.sparkSession
-    with sharded_examples(rows) as shards:
+    with sharded_examples(rows, schedule) as shards:
         fits = train(shards, networks, schedule, Journal(spark, f"{model_folder}/_progress"))
     points = [
         (fit.network.name, epoch, error, epoch == fit.epochs)

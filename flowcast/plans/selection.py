@@ -1,6 +1,7 @@
 """Jobs that set models against each other and against a linear baseline."""
 
 from itertools import accumulate
+from typing import Any
 
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame
@@ -45,14 +46,15 @@ def fit_linear_baseline(rows: DataFrame, model_folder: str) -> DataFrame:
     )
 
 
-def compare_models(rows: DataFrame, model_folder: str, epochs: int = 10) -> DataFrame:
+def compare_models(rows: DataFrame, model_folder: str, **params: Any) -> DataFrame:
     """Rank six networks and the linear model by their error on one validation set.
 
-    All networks train in the same passes over the data. The model folder gets the ``networks``,
-    the ``linear`` model, the ``held_out`` keys and the ``ranking``, where ``is_best`` marks one.
+    All networks train in the same passes over the data, each until its error has levelled off.
+    The model folder gets the ``networks``, the ``linear`` model, the ``held_out`` keys and the
+    ``ranking``, where ``is_best`` marks one.
     """
     spark = rows.sparkSession
-    regressor = NetworkRegressor(**THOROUGH, maxIter=epochs)
+    regressor = NetworkRegressor(**(THOROUGH | params))
     grid = (
         ParamGridBuilder()
         .addGrid(regressor.activation, CANDIDATE_ACTIVATIONS)

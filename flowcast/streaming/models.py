@@ -16,8 +16,8 @@ from flowcast.sources.stored_table import StoredTable
 from flowcast.sources.tables import small_table
 from flowcast.streaming.feed_job import FeedJob
 
-# One pass over each micro-batch. With patience, a pass that makes the error worse is discarded.
-ONLINE_SCHEDULE = Schedule(max_epochs=1, patience=1)
+# One pass over each micro-batch.
+ONLINE_SCHEDULE = Schedule(max_epochs=1)
 
 
 class LiveScoring(FeedJob):
@@ -93,19 +93,20 @@ class OnlineTraining(FeedJob):
     def process(self, rows: DataFrame, batch: str) -> None:
         if batch in self.history.batches():
             return
-        with sharded_examples(rows) as shards:
+        with sharded_examples(rows, self._schedule) as shards:
             fits = train(shards, self.networks(), self._schedule)
         steps = [
-            (network.name, network.activation, network.to_lists())
-            + (int(batch), shards.n_rows, errors[0], self._schedule.kept_error(errors))
-            for network, errors, _ in fits
-            if errors
+            (fit.network.name, fit.network.activation, fit.network.to_lists())
+            + (int(batch), shards.n_rows, fit.errors[0], fit.errors[-1])
+            for fit in fits
+            if fit.errors
         ]
         self.history.append(small_table(self.spark, steps, self.history.schema), batch)
 
     def result(self) -> DataFrame:
         """Each network's error on each micro-batch, before and after learning from it.
 
-        The error before is an honest test: the network had not yet seen those examples.
+        The error before is an honest test: the network had not yet seen those examples. The error
+        after is that of the saved weights, also where it has risen.
         """
         return self.history.read().drop("activation", "weights")

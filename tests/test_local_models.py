@@ -123,7 +123,7 @@ def test_an_area_does_not_depend_on_the_others(spark, awkward_dir, tmp_path):
 
 def test_an_area_of_several_shards_descends_like_a_whole_one(spark, awkward_dir, tmp_path):
     tables = inputs.training_period(spark, awkward_dir)
-    descent = Schedule(solver="gd", max_epochs=3)
+    descent = Schedule(batches=3, max_epochs=2)
     whole = local_models.fit_per_area(*tables, f"{tmp_path}/whole", descent)
     sharded = local_models.fit_per_area(*tables, f"{tmp_path}/sharded", descent, rows_per_shard=300)
     assert {row.n_train > 300 for row in whole.collect()} == {True, False}

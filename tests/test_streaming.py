@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from flowcast.models.training import Schedule
 from flowcast.queries import counts_sql, files_sql, inputs, scoring_sql, streams, streams_sql
 from flowcast.schemas import TABLE_SCHEMAS
 from flowcast.sources.tables import load_table, stream_table
@@ -139,12 +140,22 @@ def test_online_training_resumes_where_it_stopped(spark, awkward_dir, tmp_path,
 
 def test_online_training_helps_on_examples_not_yet_seen(spark, small_dir):
     log = streams.stream_online_training(spark, small_dir).toPandas()
-    assert (log.half_mse_after <= log.half_mse_before).all()
     untrained = log[log.model_name == "logistic_2x3"].sort_values("batch_no")
     assert untrained.n.sum() == len(brute_force.feature_rows(small_dir)[1])
     assert untrained.half_mse_before.iloc[-1] < untrained.half_mse_before.iloc[0] / 2
 
 
+def test_online_training_reports_an_error_that_rose(spark, small_dir, tmp_path):
+    networks = inputs.saved_networks(spark, small_dir)[-1:]
+    job = OnlineTraining(spark, str(tmp_path), networks, Schedule(learning_rate=50, max_epochs=1))
+    [logged] = job.drain(stream_table(spark, small_dir, "feature_rows")).collect()
+    [saved], examples = job.networks(), brute_force.feature_rows(small_dir)
+    assert logged.half_mse_after > logged.half_mse_before
+    assert logged.half_mse_after == pytest.approx(
+        brute_force.half_mse(saved.to_lists(), saved.activation, *examples)
+    )
+
+
 def test_a_running_job_takes_up_new_files(spark, awkward_dir, tmp_path):
     rows = run_sql(awkward_dir, "FROM passages")
     (tmp_path / "passages.parquet").mkdir()

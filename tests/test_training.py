@@ -11,7 +11,7 @@ from flowcast.functions.numeric import half_mse
 from flowcast.models import shards, training
 from flowcast.models.estimator import NetworkRegressor
 from flowcast.models.linear import LinearModel
-from flowcast.models.solvers import SOLVERS
+from flowcast.models.solvers import descend
 from flowcast.models.start_weights import uniform_network
 from flowcast.models.store import load_networks
 from flowcast.plans import fitting
@@ -81,16 +81,17 @@ def test_resumed_learning_curves_match_brute_force(spark, small_dir, tmp_path, m
 def test_lost_shards_are_rebuilt_exactly(spark, small_dir, monkeypatch):
     monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 300)
     rows, networks = load_table(spark, small_dir, "feature_rows"), saved_networks(spark, small_dir)
-    with fitting.sharded_examples(rows.repartition(5)) as cached:
-        [before] = training.run_epoch(cached, networks[:1], training.Schedule())
+    schedule, fits = training.Schedule(batches=3), [training.Fit(networks[0], pending=networks[0])]
+    with fitting.sharded_examples(rows.repartition(5), schedule) as cached:
+        [before] = training.run_epoch(cached, fits, schedule)
         for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
             blocks.unpersist(True)
-        [after] = training.run_epoch(cached, networks[:1], training.Schedule())
-    assert after.network.weights.tolist() == before.network.weights.tolist()
+        [after] = training.run_epoch(cached, fits, schedule)
+    assert after.pending.weights.tolist() == before.pending.weights.tolist()
 
 
 def test_executors_need_no_copy_of_the_package(tmp_path):
-    task = cloudpickle.dumps((uniform_network("tanh", (2, 1), 1), training.Schedule(), SOLVERS))
+    task = cloudpickle.dumps((uniform_network("tanh", (2, 1), 1), training.Schedule(), descend))
     load = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'flowcast' not in sys.modules"
     subprocess.run([sys.executable, "-c", load], input=task, cwd=tmp_path, check=True)
 
@@ -100,21 +101,51 @@ def test_progress_of_another_task_is_not_resumed(spark, small_dir, tmp_path):
     brief = training.Schedule(solver="gd", tolerance=0.0, max_epochs=2)
     curves = fitting.train_until_tolerance(rows, networks[:1], str(tmp_path), brief)
     assert_rows(curves.select("epoch", "is_last"), [(0, False), (1, False), (2, True)])
-    with pytest.raises(ValueError, match="belongs to other"):
-        fitting.train_until_tolerance(rows, networks[1:], str(tmp_path), brief)
+    fitting.train_until_tolerance(rows.repartition(3), networks[:1], str(tmp_path), brief)
+    relabelled = rows.withColumn("volume", rows.volume + 0.3)
+    for other in [(rows, networks[1:]), (relabelled, networks[:1])]:
+        with pytest.raises(ValueError, match="belongs to other"):
+            fitting.train_until_tolerance(*other, str(tmp_path), brief)
 
 
-def test_plain_training_on_few_rows_updates_after_every_row(spark):
-    copies = small_table(spark, [(at, 0.5, 0.1) for at in range(9)], "id INT, a DOUBLE, y DOUBLE")
-    model = NetworkRegressor(inputCols=["a"], labelCol="y", keyCols=["id"], maxIter=1).fit(copies)
+def test_plain_training_takes_one_step_per_batch(spark):
+    rows = [(at, at / 20, at % 3 / 10) for at in range(20)]
+    examples = small_table(spark, rows, "id INT, a DOUBLE, y DOUBLE")
+    regressor = NetworkRegressor(inputCols=["a"], labelCol="y", keyCols=["id"], maxIter=1)
+    model = regressor.fit(examples, {regressor.numBatches: 16})
+
     layers = uniform_network("logistic", (1, 3, 3, 1), 42).to_lists()
-    for _ in range(9):
-        layers = brute_force.descend(layers, "logistic", np.array([[0.5]]), np.array([0.1]))
+    drawn = examples.withColumn("step", shards.draw_step(["id"], 42, 16)).toPandas()
+    for _, batch in drawn.groupby("step"):
+        layers = brute_force.descend(layers, "logistic", batch[["a"]].values, batch.y.values)
     assert model.epochs == 1
     expected = list(brute_force.weights_by_place(layers).values())
     assert model.network.weights == pytest.approx(expected)
 
 
+@pytest.mark.parametrize(
+    "params", [{"numBatches": 5, "maxIter": 2}, fitting.THOROUGH], ids=["plain", "thorough"]
+)
+def test_the_number_of_shards_changes_only_rounding(spark, small_dir, params):
+    rows = load_table(spark, small_dir, "feature_rows")
+    one, *others = (NetworkRegressor(numShards=n, **params).fit(rows) for n in (1, 4, 8))
+    for model in others:
+        assert model.epochs == one.epochs
+        assert model.network.weights == pytest.approx(one.network.weights, rel=1e-8, abs=1e-8)
+
+
+def test_further_epochs_gain_next_to_nothing(spark, medium_dir):
+    rows = load_table(spark, medium_dir, "feature_rows")
+    regressor = NetworkRegressor(**fitting.THOROUGH)
+    model = regressor.fit(rows)
+    assert model.getOrDefault(model.stopReason) == training.LEVELLED_OFF
+
+    longer = regressor.fit(rows, {regressor.patience: 0, regressor.maxIter: 2 * model.epochs})
+    errors = longer.getOrDefault(longer.errors)
+    assert errors == sorted(errors, reverse=True)
+    assert errors[-1] > 0.99 * errors[model.epochs]
+
+
 def test_a_network_learns_what_a_line_cannot_and_works_in_a_pipeline(spark, saddle, tmp_path):
     regressor = NetworkRegressor(
         inputCols=["a", "b"], hidden=[8], activation="tanh", numShards=2, **fitting.THOROUGH
