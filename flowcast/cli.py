@@ -24,7 +24,7 @@ from flowcast.queries import (
     weather,
 )
 from flowcast.session import build_session
-from flowcast.sources.outputs import publish_table, resolve
+from flowcast.sources.outputs import publish_table
 
 Job = Callable[..., DataFrame]
 
@@ -64,7 +64,7 @@ def _add_commands(parser: argparse.ArgumentParser, jobs: Iterable[Job]) -> None:
                 command.add_argument(name)
             else:
                 action = "store_true" if parameter.annotation is bool else "store"
-                command.add_argument(f"--{name}", action=action)
+                command.add_argument(f"--{name}", action=action, default=parameter.default)
         command.add_argument("--save", metavar="FOLDER", help="save the whole result as Parquet")
         command.set_defaults(job=job)
 
@@ -89,5 +89,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = job(spark, **arguments, **params)
     if save_to:
         result = publish_table(result, save_to)
-        print(f"Saved to {resolve(spark, save_to)}")
     result.show(truncate=False)

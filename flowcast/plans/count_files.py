@@ -1,8 +1,8 @@
 """The job that turns raw passage files into CSV files of window counts.
 
 Passages are by far the largest input, so they are read and parsed once and never copied. That
-one pass gives a *tally*: a row with its ``volume`` for each series and window, and a row with
-its ``fault`` for each rejected line.
+one pass gives a *tally*: a row with its ``volume`` for each period, series and window, and a
+row with its ``fault`` for each rejected line.
 """
 
 from dataclasses import replace
@@ -10,11 +10,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowcast.functions.clock import window_start
+from flowcast.functions.clock import parse_window_label, window_start
 from flowcast.schemas import WINDOW_KEYS
 from flowcast.sources import readers, writers
 from flowcast.sources.lines import PIECE, in_reading_order, locate, raw_lines
-from flowcast.sources.outputs import publish, resolve
+from flowcast.sources.outputs import publish
 from flowcast.sources.workspace import materialize
 
 
@@ -23,9 +23,10 @@ def _in_windows(lines: DataFrame, layout: readers.Layout) -> DataFrame:
 
 
 def tally_lines(lines: DataFrame) -> DataFrame:
-    """The tally of a table of passage lines."""
+    """The tally of a table of passage lines, which are all of the training period."""
     parsed = _in_windows(lines, readers.PASSAGE_LAYOUT).where(F.col("status") != readers.HEADER)
-    return parsed.groupBy(*WINDOW_KEYS, readers.fault()).agg(F.expr("count(*) AS volume"))
+    tally = parsed.groupBy(*WINDOW_KEYS, readers.fault()).agg(F.expr("count(*) AS volume"))
+    return tally.withColumn("is_test", F.lit(False))
 
 
 def tally_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,23 +35,23 @@ def tally_files(spark: SparkSession, folder: str) -> DataFrame:
     Lines have no numbers yet when they are counted, so a file's first line is counted like any
     other and taken off again once it is known.
     """
-    raw = in_reading_order(raw_lines(spark.read, resolve(spark, folder)))
+    raw = in_reading_order(raw_lines(spark, folder))
     parsed = _in_windows(raw, replace(readers.PASSAGE_LAYOUT, has_header=False))
     kept_apart = F.when(F.col("status") == readers.REJECTED, F.struct("read_no", "line"))
     by_piece = parsed.groupBy(
         *PIECE, "tollgate_id", "direction", "window_start", "status", kept_apart.alias("rejected")
     ).agg(F.expr("min(read_no) AS read_no"), F.expr("count(*) AS n"))
     return (
-        locate(by_piece, F.col("n"))
+        locate(materialize(by_piece), F.col("n"))
         .withColumn("line", F.col("rejected.line"))
-        .groupBy(*WINDOW_KEYS, readers.fault())
+        .groupBy("is_test", *WINDOW_KEYS, readers.fault())
         .agg(F.expr("sum(n) - count_if(line_no = 1) AS volume"))
         .where("volume > 0")
     )
 
 
-def write_counts(tally: DataFrame, folder: str, strict: bool = False) -> DataFrame:
-    """Write a tally's ``counts`` and ``rejected`` lines under a folder; return the former.
+def write_counts(tally: DataFrame, folder: str, strict: bool = False) -> None:
+    """Write a tally's ``counts`` and ``rejected`` lines under a folder.
 
     With ``strict``, a rejected line is an error before anything is written.
     """
@@ -60,13 +61,19 @@ def write_counts(tally: DataFrame, folder: str, strict: bool = False) -> DataFra
         readers.fail_on_rejected(rejected)
     rejected.write.parquet(f"{folder}/rejected")
     writers.write_volumes(stored.where("fault IS NULL"), f"{folder}/counts")
-    return writers.read_written_volumes(tally.sparkSession, f"{folder}/counts")
+
+
+def read_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts that ``write_counts`` wrote under a folder, with ``is_test`` and their times."""
+    written = writers.read_written_volumes(spark, f"{folder}/counts")
+    return written.withColumn("window_start", parse_window_label("time_window"))
 
 
 def count_passage_lines(lines: DataFrame, output_folder: str, strict: bool = False) -> DataFrame:
     """``count_passage_files`` for a table of lines."""
     with publish(lines.sparkSession, output_folder) as run:
-        return write_counts(tally_lines(lines), run, strict)
+        write_counts(tally_lines(lines), run, strict)
+    return read_counts(lines.sparkSession, output_folder).drop("is_test", "window_start")
 
 
 def count_passage_files(
@@ -74,8 +81,9 @@ def count_passage_files(
 ) -> DataFrame:
     """Count raw passages per gate, direction and 20-minute window into CSV files.
 
-    The output holds ``counts``, with a folder per area, and the ``rejected`` lines. A rerun
-    replaces it.
+    The output holds ``counts``, with a folder per period and area, and the ``rejected`` lines. A
+    rerun replaces it.
     """
     with publish(spark, output_folder) as run:
-        return write_counts(tally_files(spark, passage_folder), run, strict)
+        write_counts(tally_files(spark, passage_folder), run, strict)
+    return read_counts(spark, output_folder).drop("is_test", "window_start")

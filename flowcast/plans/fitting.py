@@ -21,7 +21,7 @@ from flowcast.schemas import EXAMPLE_COLUMNS, LABEL
 from flowcast.sources.journal import Journal
 from flowcast.sources.outputs import publish
 from flowcast.sources.tables import small_table
-from flowcast.sources.workspace import write_table
+from flowcast.sources.workspace import materialize, read_like, write_table
 
 EXAMPLE_KEYS = ("example_id",)
 
@@ -51,7 +51,8 @@ def fit_network(rows: DataFrame, model_folder: str, **params: Any) -> DataFrame:
     """Fit a network to all examples until it stops improving, save it and list its weights."""
     model = NetworkRegressor(**{**THOROUGH, **params}).fit(rows)
     with publish(rows.sparkSession, model_folder) as run:
-        return model_weights(save_networks(rows.sparkSession, [model.network], f"{run}/networks"))
+        saved = save_networks(rows.sparkSession, [model.network], f"{run}/networks")
+    return model_weights(read_like(saved, f"{model_folder}/networks"))
 
 
 def descend(
@@ -63,7 +64,7 @@ def descend(
         networks = [fit.network for fit in train(shards, networks, schedule)]
     with publish(rows.sparkSession, model_folder) as run:
         saved = save_networks(rows.sparkSession, networks, f"{run}/networks")
-    return model_weights(saved, "model_name")
+    return model_weights(read_like(saved, f"{model_folder}/networks"), "model_name")
 
 
 def train_until_tolerance(
@@ -85,7 +86,8 @@ def train_until_tolerance(
     schema = "model_name STRING, epoch INT, half_mse DOUBLE, is_last BOOLEAN"
     with publish(spark, model_folder) as run:
         save_networks(spark, [fit.network for fit in fits], f"{run}/networks")
-        return write_table(small_table(spark, points, schema), f"{run}/learning_curves")
+        curves = write_table(small_table(spark, points, schema), f"{run}/learning_curves")
+    return read_like(curves, f"{model_folder}/learning_curves")
 
 
 def fit_deep_tanh(training: Features, later: DataFrame, model_folder: str) -> DataFrame:
@@ -97,13 +99,14 @@ def fit_deep_tanh(training: Features, later: DataFrame, model_folder: str) -> Da
     spark = later.sparkSession
     test_rows = scaled_features(later, training.bounds).rows
     with publish(spark, model_folder) as run:
-        split, model = fit_with_holdout(training.rows, PAIR_KEYS, run, **THOROUGH, **DEEP_TANH)
+        rows = materialize(training.rows)
+        split, model = fit_with_holdout(rows, PAIR_KEYS, run, **THOROUGH, **DEEP_TANH)
         training.bounds.save(spark, f"{run}/bounds")
         examples = split.unionByName(test_rows.withColumn("split", F.lit(TEST)))
         scored = with_forecast(examples, model, training.bounds)
         kept = scored.select(*PAIR_KEYS, "split", LABEL, "prediction", VEHICLES, "forecast")
         forecasts = write_table(kept, f"{run}/forecasts")
         write_errors(forecasts, [TRAIN, VALIDATION, TEST], model.epochs, run)
-    return forecasts.selectExpr(
+    return read_like(forecasts, f"{model_folder}/forecasts").selectExpr(
         f"split = '{TEST}' AS is_test", *PAIR_KEYS, "split", f"{VEHICLES} AS volume", "forecast"
     )

@@ -18,6 +18,7 @@ from flowcast.operators.lookup import attach
 from flowcast.operators.ranking import discrete_quantile
 from flowcast.operators.repair import clean_weather
 from flowcast.operators.scaling import Bounds
+from flowcast.operators.split import TEST, TRAIN
 from flowcast.plans.features import PAIR_KEYS, VEHICLES, Features, build_features
 from flowcast.plans.preparation import Delivery
 from flowcast.schemas import LABEL, MEASURES, SERIES, WINDOW_KEYS, WINDOW_MINUTES, WINDOWS_PER_HOUR
@@ -56,13 +57,22 @@ def score_test_set(
 
 
 def score_test_files(
-    spark: SparkSession, count_folder: str, weather_folder: str, model_folder: str
+    spark: SparkSession,
+    count_folder: str,
+    weather_folder: str,
+    model_folder: str,
+    period: str = TEST,
 ) -> DataFrame:
-    """Score raw count and weather files with the networks and bounds saved in a model folder."""
+    """Score raw count and weather files with the networks and bounds saved in a model folder.
+
+    The period ``test`` is the files under ``is_test=true``, and ``train`` is all others.
+    """
+    if period not in (TRAIN, TEST):
+        raise ValueError(f"period must be {TRAIN!r} or {TEST!r}, not {period!r}")
     bounds = Bounds.load(spark, f"{model_folder}/bounds")
     networks = load_networks(spark, f"{model_folder}/networks")
     lines = read_lines(spark, count_folder), read_lines(spark, weather_folder)
-    return score_test_set(*Delivery.from_lines(*lines), bounds, networks)
+    return score_test_set(*Delivery.from_lines(*lines).period(period == TEST), bounds, networks)
 
 
 def score_examples(examples: DataFrame, networks: Sequence[Network]) -> DataFrame:

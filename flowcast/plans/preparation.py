@@ -18,7 +18,7 @@ from flowcast.session import side_by_side
 from flowcast.sources import readers, writers
 from flowcast.sources.lines import read_lines
 from flowcast.sources.outputs import publish
-from flowcast.sources.workspace import materialize, write_table
+from flowcast.sources.workspace import materialize, read_like, write_table
 
 
 class Delivery(NamedTuple):
@@ -63,7 +63,8 @@ def write_weather_profile(weather: DataFrame, folder: str) -> DataFrame:
 def profile_weather_lines(lines: DataFrame, output_folder: str) -> DataFrame:
     """``profile_weather_files`` for a table of lines."""
     with publish(lines.sparkSession, output_folder) as run:
-        return write_weather_profile(observations(lines), run)
+        profile = write_weather_profile(observations(lines), run)
+    return read_like(profile, f"{output_folder}/box_stats")
 
 
 def profile_weather_files(
@@ -92,9 +93,10 @@ def build_matrices(
         return stored
 
     with publish(spark, output_folder) as run:
-        train, test = side_by_side(
+        rows, _ = side_by_side(
             spark, lambda: write_period(run, TRAIN), lambda: write_period(run, TEST)
         )
+    train, test = (read_like(rows, f"{output_folder}/{period}_rows") for period in (TRAIN, TEST))
     return train.unionByName(test)
 
 
@@ -123,9 +125,18 @@ def export_joined_table(
     output_folder: str,
     file_format: str = "text",
     view: str = "counts_with_weather",
+    table: str | None = None,
 ) -> DataFrame:
-    """Save the counts joined with repaired weather, and offer them to SQL as a view."""
-    with publish(counts.sparkSession, output_folder) as run:
-        stored = writers.write_rows(joined_table(counts, weather), run, file_format)
+    """Save the counts joined with repaired weather, and offer them to SQL.
+
+    The ``view`` serves this session. With ``table``, the catalog gets a lasting name for them too.
+    """
+    spark, joined = counts.sparkSession, joined_table(counts, weather)
+    schema = joined.schema.toNullable()
+    with publish(spark, output_folder) as run:
+        writers.write_rows(joined, run, file_format)
+    if table:
+        writers.register_table(spark, table, output_folder, file_format, schema)
+    stored = writers.read_rows(spark, output_folder, file_format, schema)
     stored.createOrReplaceTempView(view)
     return stored

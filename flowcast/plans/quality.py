@@ -17,8 +17,8 @@ from flowcast.plans.features import weather_pairs
 from flowcast.schemas import SERIES, WINDOW_MINUTES
 from flowcast.sources import filesystem, readers
 from flowcast.sources.lines import read_lines
-from flowcast.sources.outputs import publish, resolve
-from flowcast.sources.workspace import materialize, write_table
+from flowcast.sources.outputs import publish
+from flowcast.sources.workspace import materialize, read_like
 
 LAYOUTS = {
     "passage_lines": readers.PASSAGE_LAYOUT,
@@ -62,12 +62,13 @@ def audit_lines(deliveries: Mapping[str, DataFrame], output_folder: str) -> Data
     )
     with publish(lines.sparkSession, output_folder) as run:
         readers.faults(tally, "source", "area_id").write.parquet(f"{run}/quarantine")
-        return write_table(report, f"{run}/report")
+        report.write.parquet(f"{run}/report")
+    return read_like(report, f"{output_folder}/report")
 
 
 def audit_files(spark: SparkSession, delivery_folder: str, output_folder: str) -> DataFrame:
     """Audit the raw files in the folders passages, counts, weather and matrix of a delivery."""
-    present = filesystem.list_names(spark, resolve(spark, delivery_folder))
+    present = filesystem.list_names(spark, delivery_folder)
     deliveries = {
         source: read_lines(spark, f"{delivery_folder}/{name}")
         for name, source in DELIVERY_FOLDERS.items()

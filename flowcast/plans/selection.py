@@ -19,7 +19,7 @@ from flowcast.plans.training import hold_out
 from flowcast.schemas import EXAMPLE_COLUMNS, INPUTS, LABEL, LAGS, MEASURES
 from flowcast.sources.outputs import publish
 from flowcast.sources.tables import small_table
-from flowcast.sources.workspace import materialize, write_table
+from flowcast.sources.workspace import materialize, read_like, write_table
 
 LINEAR = "linear"
 CANDIDATE_ACTIVATIONS = ["logistic", "tanh"]
@@ -75,7 +75,7 @@ def compare_models(rows: DataFrame, model_folder: str, **params: Any) -> DataFra
         names = [LINEAR, *(network.name for network in networks)]
         errors = errors_by_side(group_by_each(scored, "model_name", names), LABEL, "prediction")
         ranking = write_table(_ranked(errors), f"{run}/ranking")
-    return ranking.drop("is_best")
+    return read_like(ranking, f"{model_folder}/ranking").drop("is_best")
 
 
 def _ranked(errors: DataFrame) -> DataFrame:

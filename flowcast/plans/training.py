@@ -14,7 +14,6 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowcast.functions.clock import parse_window_label
 from flowcast.models.estimator import NetworkModel, NetworkRegressor
 from flowcast.models.store import save_networks
 from flowcast.operators.errors import error_figures, group_by_each
@@ -28,12 +27,15 @@ from flowcast.plans.features import (
     scaled_features,
     unscaled_examples,
 )
-from flowcast.schemas import EXAMPLE_COLUMNS, LABEL, SERIES
+from flowcast.schemas import LABEL, WINDOW_KEYS
 from flowcast.session import side_by_side
 from flowcast.sources import readers, writers
 from flowcast.sources.lines import read_lines
 from flowcast.sources.outputs import publish
-from flowcast.sources.workspace import materialize, write_table
+from flowcast.sources.workspace import cached, materialize, read_like, write_table
+
+# Counts made from passages have one row per window, and so no load number.
+PASSAGE_EXAMPLE_KEYS = (*WINDOW_KEYS, "obs_id")
 
 
 class Holdout(NamedTuple):
@@ -53,8 +55,11 @@ def hold_out(examples: DataFrame, keys: Sequence[str], folder: str) -> DataFrame
 def fit_with_holdout(
     examples: DataFrame, keys: Sequence[str], folder: str, **params: Any
 ) -> Holdout:
-    """Fit a ``NetworkRegressor`` on the training side, and save the network and the split."""
-    split = hold_out(materialize(examples), keys, folder)
+    """Fit a ``NetworkRegressor`` on the training side, and save the network and the split.
+
+    The examples are read several times, so store or cache them first if they are costly.
+    """
+    split = hold_out(examples, keys, folder)
     model = NetworkRegressor(keyCols=keys, **params).fit(split.where(F.col("split") == TRAIN))
     save_networks(examples.sparkSession, [model.network], f"{folder}/networks")
     return Holdout(split, model)
@@ -75,14 +80,15 @@ def write_errors(scored: DataFrame, splits: Sequence[str], epochs: int, folder:
 
 
 def _validate(examples: DataFrame, keys: Sequence[str], folder: str, **params: Any) -> DataFrame:
-    split, model = fit_with_holdout(examples, keys, folder, **params)
+    split, model = fit_with_holdout(materialize(examples), keys, folder, **params)
     return write_errors(model.transform(split), [TRAIN, VALIDATION], model.epochs, folder)
 
 
 def train_on_matrix_lines(lines: DataFrame, model_folder: str, **params: Any) -> DataFrame:
     """``train_and_validate`` for a table of lines."""
     with publish(lines.sparkSession, model_folder) as run:
-        return _validate(readers.examples_from_lines(lines), ["line_id"], run, **params)
+        errors = _validate(readers.examples_from_lines(lines), ["line_id"], run, **params)
+    return read_like(errors, f"{model_folder}/errors")
 
 
 def train_and_validate(
@@ -92,16 +98,12 @@ def train_and_validate(
     return train_on_matrix_lines(read_lines(spark, matrix_folder), model_folder, **params)
 
 
-def _fit_on_written_matrix(
-    training: preparation.Delivery, run: str, **params: Any
-) -> tuple[Holdout, Bounds]:
-    spark = training.counts.sparkSession
+def _write_training_matrix(training: preparation.Delivery, run: str) -> Bounds:
     examples, bounds = build_features(*training, scope="global")
-    bounds.save(spark, f"{run}/bounds")
+    bounds.save(examples.sparkSession, f"{run}/bounds")
     # Lines are split by their place in the matrix, so that must not be left to chance.
-    writers.write_features(materialize(examples).orderBy(*PAIR_KEYS), f"{run}/{TRAIN}")
-    matrix = readers.read_features(spark, f"{run}/{TRAIN}")
-    return fit_with_holdout(matrix, ["line_id"], run, **params), bounds
+    writers.write_features(examples.orderBy(*PAIR_KEYS), f"{run}/{TRAIN}")
+    return bounds
 
 
 def train_and_test_on_lines(
@@ -111,22 +113,26 @@ def train_and_test_on_lines(
     spark = volume_lines.sparkSession
     with publish(spark, output_folder) as run:
         delivery = preparation.Delivery.from_lines(volume_lines, weather_lines)
-        ((split, model), bounds), later, _ = side_by_side(
+        bounds, later, _ = side_by_side(
             spark,
-            lambda: _fit_on_written_matrix(delivery.period(is_test=False), run, **params),
+            lambda: _write_training_matrix(delivery.period(is_test=False), run),
             lambda: unscaled_examples(*delivery.period(is_test=True), scope="global"),
             lambda: preparation.write_weather_profile(delivery.weather, run),
         )
-        test_rows = materialize(scaled_features(later, bounds).rows)
-        writers.write_features(test_rows, f"{run}/{TEST}")
-
-        # Counts are whole numbers, so a matrix label gives its count back exactly.
-        vehicles = F.rint(bounds[LABEL].unscale(LABEL)).alias(VEHICLES)
-        examples = split.select(*EXAMPLE_COLUMNS, vehicles, "split").unionByName(
-            test_rows.select(*EXAMPLE_COLUMNS, VEHICLES, F.lit(TEST).alias("split"))
+        matrix, _ = side_by_side(
+            spark,
+            lambda: writers.read_written_features(spark, f"{run}/{TRAIN}", numbered=True),
+            lambda: writers.write_features(scaled_features(later, bounds).rows, f"{run}/{TEST}"),
         )
-        scored = with_forecast(examples, model, bounds)
-        return write_errors(scored, [TRAIN, VALIDATION, TEST], model.epochs, run)
+        test_rows = writers.read_written_features(spark, f"{run}/{TEST}")
+        with cached(matrix):
+            split, model = fit_with_holdout(matrix, ["line_id"], run, **params)
+            examples = split.drop("line_id").unionByName(test_rows.withColumn("split", F.lit(TEST)))
+            # Counts are whole numbers, so a matrix label gives its count back exactly.
+            examples = examples.withColumn(VEHICLES, F.rint(bounds[LABEL].unscale(LABEL)))
+            scored = with_forecast(examples, model, bounds)
+            errors = write_errors(scored, [TRAIN, VALIDATION, TEST], model.epochs, run)
+    return read_like(errors, f"{output_folder}/errors")
 
 
 def train_and_test_from_files(
@@ -154,12 +160,13 @@ def train_on_tally(
     """``passages_to_model`` for a tally of ``count_files`` and a table of weather lines."""
     spark = tally.sparkSession
     with publish(spark, output_folder) as run:
-        written = count_files.write_counts(tally, run)
-        counts = written.withColumn("window_start", parse_window_label("time_window"))
+        count_files.write_counts(tally, run)
+        counts = count_files.read_counts(spark, run).where("NOT is_test")
         weather = preparation.observations(weather_lines.where("NOT is_test"))
         examples, bounds = build_features(counts, weather)
         bounds.save(spark, f"{run}/bounds")
-        return _validate(examples, [*SERIES, "window_start", "obs_id"], run, **params)
+        errors = _validate(examples, PASSAGE_EXAMPLE_KEYS, run, **params)
+    return read_like(errors, f"{output_folder}/errors")
 
 
 def passages_to_model(

@@ -1,6 +1,6 @@
 """Small file operations on whatever storage Spark is configured for."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from uuid import uuid4
@@ -19,9 +19,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """A path from the root of its file system, without scheme or host."""
     storage, location = _locate(spark, path)
-    return storage.exists(location) and storage.getFileStatus(location).isDirectory()
+    return storage.makeQualified(location).toUri().getPath()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -32,6 +33,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in storage.listStatus(location))
 
 
+def move(spark: SparkSession, names: Iterable[str], source: str, target: str) -> None:
+    """Move named files or folders into another folder. A name that is taken there is an error."""
+    storage, origin = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    for name in names:
+        storage.mkdirs(destination)
+        moved = destination.suffix(f"/{name}")
+        if storage.exists(moved) or not storage.rename(origin.suffix(f"/{name}"), moved):
+            raise FileExistsError(f"{source}/{name} cannot be moved to {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     storage, location = _locate(spark, path)
     stream = storage.open(location)
@@ -86,7 +98,7 @@ def draft_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]
     storage, location = _locate(spark, folder)
     try:
         yield folder
-    except Exception:
+    except BaseException:
         storage.delete(location, True)
         raise
 

@@ -1,67 +1,103 @@
 """Delivered files as tables of numbered lines.
 
-Spark reads a large file in pieces, and a task knows only where a line stands in its own piece.
-So what the tasks read is stored once, the sizes of the pieces are summed up in file order, and
-each line adds the sum before its piece. The lines themselves are never sorted.
+Spark reads a large file in pieces, and a task knows only where a line stands in its own piece. So
+a first scan counts the lines of each piece, these counts are summed up in file order, and in the
+second scan each line adds the sum before its piece. Lines are neither sorted nor copied.
+
+Folders named ``area_id=7`` and ``is_test=true`` give the area and the period of the files in them.
+The parts in a folder such as ``file=counts.csv`` are one file, in the order of their names.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from flowcast.functions.text import extract_as
 from flowcast.operators.lookup import attach
 from flowcast.operators.ordered import OrderedRows
+from flowcast.sources import filesystem
 from flowcast.sources.outputs import resolve
+from flowcast.sources.tables import small_table
 from flowcast.sources.workspace import materialize
 
 # The area of files that lie in no ``area_id=`` folder, as when there is only one junction.
 DEFAULT_AREA = 0
 
-PIECE = ("file_name", "piece_start")
+# ``outer_folders`` counts the leading folders of the path, whose names say nothing of the data.
+PIECE = ("path", "piece_start", "outer_folders")
 
-_PATH_BYTES = 160
+_PATH_BYTES = 2 * 160
 
 
-def raw_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Each ``line`` of the files under a folder with its ``PIECE``, as a table or a stream."""
+def _raw_lines(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
+) -> DataFrame:
+    outer = re.sub(r"(/[^/]*=[^/]*)*$", "", filesystem.absolute_path(spark, folder))
     return reader.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file_name",
+        "_metadata.file_path AS path",
         "_metadata.file_block_start AS piece_start",
+        f"{outer.count('/')} AS outer_folders",
         "value AS line",
     )
 
 
+def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``line`` of the files under a folder with its ``PIECE``, the same in every scan.
+
+    Spark cuts files by the settings and the cores that it finds when it plans a scan. So these
+    files are read through a copy of the session in which neither can change.
+    """
+    pinned = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    pinned.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    lines = _raw_lines(spark, pinned.read, resolve(spark, folder))
+    return small_table(spark, [], lines.schema.toDDL()).union(lines)
+
+
+def raw_line_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """``raw_lines`` as a stream of the present and future files."""
+    return _raw_lines(spark, spark.readStream, folder)
+
+
 def in_reading_order(raw: DataFrame) -> DataFrame:
     """Add ``read_no`` to ``raw_lines``. It rises by one from line to line within a piece."""
     return raw.withColumn("read_no", F.monotonically_increasing_id())
 
 
-def locate(rows: DataFrame, lines_per_row: Column) -> DataFrame:
-    """Store rows that have a ``PIECE`` and a ``read_no``, and add where that line stood.
+def _from_folder(key: str, kind: str, default: int | bool) -> Column:
+    """The value of the innermost folder named ``key=value``. One of the wrong kind is an error."""
+    outer = F.format_string("^[^/]*(?://[^/]*)?(?:/[^/]*){%d}", "outer_folders")
+    inner = F.regexp_replace("path", outer, F.lit(""))
+    value = F.try_element_at(F.regexp_extract_all(inner, F.lit(f"/{key}=([^/]*)(?=/)")), F.lit(-1))
+    fault = F.raise_error(F.concat(F.lit(f"A folder gives a malformed {key}: "), "path"))
+    return F.when(value.isNull(), default).otherwise(F.coalesce(value.try_cast(kind), fault))
 
-    ``line_no`` counts from 1 within a file, and ``line_id`` across all files in the order of
-    their paths. ``area_id`` and ``is_test`` come from folders named ``area_id=7`` and
-    ``is_test=true`` anywhere in the path.
 
-    A row may be an aggregate of several lines of a piece, under the ``read_no`` of the first.
-    A job that needs only such aggregates then stores no copy of its input.
+def locate(rows: DataFrame, lines_per_row: Column) -> DataFrame:
+    """To rows that have a ``PIECE`` and a ``read_no``, add where that line stood.
+
+    That is its ``file_name``, ``area_id`` and ``is_test``, its ``line_no`` from 1 within the file,
+    and its ``line_id`` across all files in the order of their paths. A row may be an aggregate of
+    several lines of a piece, under the ``read_no`` of the first. The rows are read twice.
     """
-    stored = materialize(rows)
-    sizes = stored.groupBy(*PIECE).agg(
+    sizes = rows.groupBy(*PIECE).agg(
         F.min("read_no").alias("first_read_no"), F.sum(lines_per_row).alias("lines")
     )
-    pieces = OrderedRows.of(sizes, [], PIECE).running_total(F.col("lines"), "before", "total")
-    area = extract_as("file_name", r".*/area_id=(-?\d+)/", "bigint")
-    places = pieces.rows().select(
+    origin = {
+        "file_name": F.regexp_replace("path", r"(/file=[^/]*)/[^/]*$", "$1"),
+        "area_id": _from_folder("area_id", "bigint", DEFAULT_AREA),
+        "is_test": _from_folder("is_test", "boolean", False),
+    }
+    pieces = OrderedRows.of(materialize(sizes.withColumns(origin)), [], PIECE)
+    places = pieces.running_total(F.col("lines"), "before", "total").rows()
+    places = places.select(
         *PIECE,
+        *origin,
         F.expr("before - first_read_no + 1 AS _shift"),
         F.min("before").over(Window.partitionBy("file_name")).alias("_before_file"),
-        F.coalesce(area, F.lit(DEFAULT_AREA)).alias("area_id"),
-        F.col("file_name").contains("/is_test=true/").alias("is_test"),
     )
     return (
-        attach(stored, places, PIECE, max_rows=pieces.sizes.total, extra_row_bytes=_PATH_BYTES)
+        attach(rows, places, PIECE, max_rows=pieces.sizes.total, extra_row_bytes=_PATH_BYTES)
         .withColumn("line_id", F.expr("read_no + _shift"))
         .withColumn("line_no", F.expr("line_id - _before_file"))
         .drop("_shift", "_before_file")
@@ -76,4 +112,4 @@ def number_lines(raw: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file under a folder, untouched and numbered."""
-    return number_lines(raw_lines(spark.read, resolve(spark, folder)))
+    return number_lines(raw_lines(spark, folder))

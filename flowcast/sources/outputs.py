@@ -1,8 +1,10 @@
-"""Output folders whose contents a rerun replaces all at once.
+"""Output folders whose contents a rerun replaces.
 
-Each run writes into a folder of its own, and one journal record then makes that folder the
-output. Readers see the earlier output until the new one is complete, and never a mixture.
-Nothing that an earlier run or anybody else wrote is deleted.
+The current output lies directly in its folder, for any tool to read. A run writes under ``_runs``,
+which readers skip. When it is complete, a journal record says so; then the earlier output moves
+under ``_runs`` and the new one takes its place. So a run that stops changes nothing, and if it
+stops during those renames, the next one completes them. Nothing that an earlier run wrote is
+deleted, and files that no run published are left alone.
 """
 
 import posixpath
@@ -13,55 +15,70 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowcast.sources import filesystem
 from flowcast.sources.journal import Journal
-from flowcast.sources.workspace import scratch_scope, write_table
+from flowcast.sources.workspace import read_like, scratch_scope
 
-RUN_PREFIX = "run"
+RUNS = "_runs"
 
 
 def _journal(spark: SparkSession, folder: str) -> Journal:
     return Journal(spark, f"{folder}/_published")
 
 
+def _put_in_place(spark: SparkSession, folder: str, record: dict) -> None:
+    """Swap the recorded run for the one before it, as far as that has not yet happened."""
+    run, earlier = (f"{folder}/{RUNS}/{record[key]}" for key in ("run", "earlier_run"))
+    waiting = filesystem.list_names(spark, run)
+    if not waiting:
+        return
+    in_place = set(record["names"]).difference(waiting)
+    outgoing = set(record["earlier_names"]).intersection(filesystem.list_names(spark, folder))
+    filesystem.move(spark, outgoing - in_place, folder, earlier)
+    filesystem.move(spark, waiting, run, folder)
+
+
 @contextmanager
 def publish(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Give a new folder to write into, which replaces the output when the block succeeds.
+    """Give a new folder to write into, whose contents become the output when the block succeeds.
 
-    Intermediate results that the block materializes are removed when it ends.
+    They move then, so read them from the output folder afterwards. Intermediate results that the
+    block materializes are removed when it ends.
     """
     journal = _journal(spark, folder)
-    journal.latest()
-    with filesystem.draft_folder(spark, folder, RUN_PREFIX) as run, scratch_scope(spark):
+    if last := journal.latest():
+        _put_in_place(spark, folder, last)
+    earlier = {"earlier_run": last and last["run"], "earlier_names": last["names"] if last else []}
+    with filesystem.draft_folder(spark, f"{folder}/{RUNS}", "run") as run, scratch_scope(spark):
         yield run
-    journal.append({"run": posixpath.basename(run)})
+        names = filesystem.list_names(spark, run)
+        foreign = set(filesystem.list_names(spark, folder)).difference(earlier["earlier_names"])
+        if in_the_way := sorted(foreign.intersection(names)):
+            raise FileExistsError(f"{folder} holds {in_the_way}, which no earlier run published")
+    record = {"run": posixpath.basename(run), "names": names, **earlier}
+    journal.append(record)
+    _put_in_place(spark, folder, record)
 
 
 def publish_table(df: DataFrame, folder: str, **options: str) -> DataFrame:
     """Make the rows the output of a folder, as Parquet, and return them as stored."""
     with publish(df.sparkSession, folder) as run:
-        return write_table(df, run, **options)
+        df.write.options(**options).parquet(run)
+    return read_like(df, folder)
 
 
 def resolve(spark: SparkSession, path: str) -> str:
-    """Where the current files of a path lie.
+    """Where an entry of an output folder lies: at its path, unless a swap stopped halfway.
 
-    An output folder, or a path inside one, leads into the run that was published last. Any
-    other path stands for itself. All readers of this package resolve their paths.
+    Models and their bounds are loaded this way, so that they always come from the same run.
     """
-    folder, inside = path.rstrip("/"), []
-    while not filesystem.exists(spark, folder):
-        folder, name = posixpath.split(folder)
-        if not (folder and name) or folder.endswith(":"):
-            return path
-        inside.insert(0, name)
-    record = filesystem.is_folder(spark, folder) and _journal(spark, folder).latest()
-    return posixpath.join(folder, record["run"], *inside) if record else path
+    folder, name = posixpath.split(path.rstrip("/"))
+    is_output = folder and not folder.endswith(":") and filesystem.exists(spark, f"{folder}/{RUNS}")
+    record = is_output and _journal(spark, folder).latest()
+    waiting = record and f"{folder}/{RUNS}/{record['run']}/{name}"
+    return waiting if waiting and filesystem.exists(spark, waiting) else path
 
 
 def replaced_runs(spark: SparkSession, folder: str) -> list[str]:
-    """The run folders other than the current one, for a retention policy to act on."""
+    """The folders of replaced and abandoned runs, for a retention policy to act on."""
     current = (_journal(spark, folder).latest() or {}).get("run")
-    return [
-        f"{folder}/{name}"
-        for name in filesystem.list_names(spark, folder)
-        if name.startswith(f"{RUN_PREFIX}-") and name != current
-    ]
+    names = filesystem.list_names(spark, f"{folder}/{RUNS}")
+    return [f"{folder}/{RUNS}/{name}" for name in names if name != current]

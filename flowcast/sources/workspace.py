@@ -55,10 +55,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
+def read_like(df: DataFrame, path: str) -> DataFrame:
+    """The Parquet folder to which these rows were written, without a job to find its schema."""
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, **options: str) -> DataFrame:
     """Write the rows to a new Parquet folder and return them as read from there."""
     df.write.options(**options).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return read_like(df, path)
 
 
 def materialize(df: DataFrame) -> DataFrame:

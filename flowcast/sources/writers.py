@@ -3,16 +3,16 @@
 Each writes a new folder. Inside ``outputs.publish`` it replaces the output of an earlier run.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowcast.functions.clock import format_window_label
 from flowcast.functions.text import to_csv_line
-from flowcast.operators.lookup import attach
 from flowcast.operators.ordered import measure_groups
-from flowcast.schemas import EXAMPLE_COLUMNS
+from flowcast.schemas import EXAMPLE_COLUMNS, doubles
+from flowcast.sources import filesystem
 from flowcast.sources.lines import read_lines
-from flowcast.sources.outputs import resolve
 
 # The header and the types of a count file.
 COUNT_FILE_FIELDS = {
@@ -23,49 +23,48 @@ COUNT_FILE_FIELDS = {
 }
 
 
+def _file_keys(counts: DataFrame) -> list[str]:
+    return [name for name in ("is_test", "area_id") if name in counts.columns]
+
+
 def order_by_window(counts: DataFrame) -> DataFrame:
-    """Arrange counts for writing: each area in window order, a large one over several tasks."""
-    order = ["area_id", "window_start", "tollgate_id", "direction"]
+    """Arrange counts for writing: each area in window order, a large one over several tasks.
+
+    Each area gains a row without a time, which comes first and stands for its header.
+    """
+    files = _file_keys(counts)
+    order = [*files, "window_start", "tollgate_id", "direction"]
     order += [name for name in ["count_id"] if name in counts.columns]
-    if measure_groups(counts, ["area_id"]).skewed:
-        return counts.orderBy(*order)
-    return counts.repartition("area_id").sortWithinPartitions(*order)
+    rows = counts.unionByName(counts.select(*files).distinct(), allowMissingColumns=True)
+    if measure_groups(counts, files).skewed:
+        return rows.orderBy(*order)
+    return rows.repartition(*files).sortWithinPartitions(*order)
 
 
 def write_volumes(counts: DataFrame, folder: str) -> None:
-    """Write the counts that have a time as unquoted CSV, in one ``area_id=`` folder per area.
+    """Write the counts that have a time as unquoted CSV, to ``area_id=<area>/file=counts.csv``.
 
-    An area normally gets one file. Where the areas are too uneven for that, it may get several,
-    which follow each other in the order of their names and each begin with the header.
+    That folder's parts, in the order of their names, are the area's file: only the first has the
+    header. Counts with the column ``is_test`` are kept apart by it in one more level of folders.
     """
     ordered = order_by_window(counts.where("window_start IS NOT NULL"))
     labelled = ordered.withColumn("time_window", format_window_label("window_start"))
-    rows = labelled.select("area_id", *COUNT_FILE_FIELDS)
-    rows.write.partitionBy("area_id").csv(folder, header=True)
+    fields = [f"IF(window_start IS NULL, '{f}', string({f})) AS {f}" for f in COUNT_FILE_FIELDS]
+    rows = labelled.selectExpr(*_file_keys(counts), "'counts.csv' AS file", *fields)
+    rows.write.partitionBy(*_file_keys(counts), "file").csv(folder)
 
 
 def read_written_volumes(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that ``write_volumes`` wrote. Being clean, they need no check line by line."""
-    fields = ", ".join(f"{name} {kind}" for name, kind in COUNT_FILE_FIELDS.items())
-    reader = spark.read.schema(f"{fields}, area_id BIGINT")
-    rows = reader.csv(resolve(spark, folder), header=True, mode="FAILFAST")
-    return rows.select("area_id", *COUNT_FILE_FIELDS)
+    """The rows that ``write_volumes`` wrote with ``is_test``. Being clean, they need no check."""
+    texts = ", ".join(f"{name} STRING" for name in COUNT_FILE_FIELDS)
+    lines = spark.read.schema(f"{texts}, is_test BOOLEAN, area_id BIGINT").csv(folder)
+    fields = [F.col(name).cast(kind) for name, kind in COUNT_FILE_FIELDS.items()]
+    return lines.where("time_window != 'time_window'").select("is_test", "area_id", *fields)
 
 
 def read_written_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The text that ``write_volumes`` wrote, each area's files joined under a single header."""
-    lines = read_lines(spark, folder)
-    area_files = Window.partitionBy("area_id").orderBy("line_id")
-    files = lines.where("line_no = 1").select(
-        "file_name",
-        F.first("line_id").over(area_files).alias("first_line_id"),
-        (F.row_number().over(area_files) - 1).alias("earlier_files"),
-    )
-    return (
-        attach(lines, files, ["file_name"], extra_row_bytes=len(folder) + 128)
-        .where("line_no > 1 OR earlier_files = 0")
-        .selectExpr("area_id", "line_id - first_line_id - earlier_files + 1 AS line_no", "line")
-    )
+    """Every line that ``write_volumes`` wrote, numbered within its area's file."""
+    return read_lines(spark, folder).select("area_id", "line_no", "line")
 
 
 def write_features(examples: DataFrame, folder: str) -> None:
@@ -73,15 +72,41 @@ def write_features(examples: DataFrame, folder: str) -> None:
     examples.selectExpr(*[f"double({name})" for name in EXAMPLE_COLUMNS]).write.csv(folder)
 
 
-def write_rows(df: DataFrame, folder: str, file_format: str) -> DataFrame:
-    """Write flat rows in any of Spark's file formats, and return them as read from there.
+def read_written_features(spark: SparkSession, folder: str, numbered: bool = False) -> DataFrame:
+    """The examples that ``write_features`` wrote, if need be with their place as ``line_id``."""
+    schema = doubles(EXAMPLE_COLUMNS)
+    if not numbered:
+        return spark.read.csv(folder, schema, mode="FAILFAST")
+    example = F.from_csv("line", schema, {"mode": "FAILFAST"})
+    return read_lines(spark, folder).select("line_id", F.inline(F.array(example)))
 
-    The format ``text`` gives one comma-separated line per row.
-    """
-    spark, schema = df.sparkSession, df.schema.toNullable()
+
+def write_rows(df: DataFrame, folder: str, file_format: str) -> None:
+    """Write flat rows in any of Spark's file formats; ``text`` gives comma-separated lines."""
     if file_format == "text":
-        df.select(to_csv_line(df.columns)).write.text(folder)
-        parsed = F.from_csv("value", schema.toDDL())
-        return spark.read.text(folder).select(F.inline(F.array(parsed)))
+        df = df.select(to_csv_line(df.columns))
     df.write.format(file_format).option("header", True).save(folder)
-    return spark.read.format(file_format).option("header", True).schema(schema).load(folder)
+
+
+def _row_source(file_format: str) -> tuple[str, dict[str, str]]:
+    """The source and options with which Spark reads what ``write_rows`` wrote."""
+    return ("csv", {}) if file_format == "text" else (file_format, {"header": "true"})
+
+
+def read_rows(spark: SparkSession, folder: str, file_format: str, schema: StructType) -> DataFrame:
+    source, options = _row_source(file_format)
+    return spark.read.load(folder, source, schema, **options)
+
+
+def register_table(
+    spark: SparkSession, name: str, folder: str, file_format: str, schema: StructType
+) -> None:
+    """Name such a folder in the catalog, for other sessions too. No other table is replaced."""
+    location = filesystem.absolute_path(spark, folder)
+    if not spark.catalog.tableExists(name):
+        source, options = _row_source(file_format)
+        path = folder if ":" in folder else location
+        spark.catalog.createTable(name, path, source, schema, description=location, **options)
+    elif spark.catalog.getTable(name).description != location:
+        raise ValueError(f"The table {name} exists, and is not that of {folder}")
+    spark.catalog.refreshTable(name)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.schemas import SERIES_SCHEMA, TABLE_SCHEMAS
-from flowcast.sources.lines import number_lines, raw_lines
+from flowcast.sources.lines import number_lines, raw_line_stream
 from flowcast.sources.readers import ACCEPTED, PASSAGE_LAYOUT, REJECTED
 from flowcast.sources.stored_table import StoredTable
 from flowcast.sources.workspace import cached
@@ -48,7 +48,7 @@ class PassageFileLoader(PassageLoader):
 
     def feed(self, passage_folder: str) -> DataFrame:
         """The folder as a stream. A file must be complete when it appears there."""
-        return raw_lines(self.spark.readStream, passage_folder)
+        return raw_line_stream(self.spark, passage_folder)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return feed

@@ -2,18 +2,17 @@
 
 import gzip
 from datetime import datetime
-from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from flowcast.plans import preparation, quality
 from flowcast.plans.count_files import count_passage_files
 from flowcast.queries import files_sql
 from flowcast.queries.inputs import training_period
 from flowcast.schemas import EXAMPLE_COLUMNS
-from flowcast.sources import readers
+from flowcast.sources import readers, writers
 from flowcast.sources.lines import read_lines
-from flowcast.sources.outputs import resolve
 from flowcast.sources.tables import load_table
 from tests.support import assert_matches_sql, assert_rows, export_files, rows_of, settings
 
@@ -47,6 +46,25 @@ def test_lines_are_numbered_across_the_pieces_of_a_file(spark, tmp_path):
     assert_rows(found, packed + [(at + 3, -7, True, at, line) for at, line in enumerate(lines, 1)])
 
 
+def test_a_folder_is_parsed_from_its_files_and_only_their_sizes_are_stored(spark, passage_folder):
+    sources = readers.read_passages(spark, passage_folder).inputFiles()
+    stored = [path for path in sources if path.endswith(".parquet")]
+    assert len(stored) == len(sources) - 1
+    assert spark.read.parquet(*stored).select("lines").collect() == [(7,)]
+
+
+def test_only_folders_of_the_delivery_give_area_and_period(spark, tmp_path):
+    delivery = tmp_path / "area_id=9" / "is_test=true" / "my files"
+    for name in ("plain", "area_id=3", "area_id=north"):
+        (delivery / name).mkdir(parents=True)
+        (delivery / name / "a.csv").write_text("line\n")
+    for name, area in [("plain", 0), ("area_id=3", 3)]:
+        lines = read_lines(spark, str(delivery / name))
+        assert_rows(lines.select("area_id", "is_test"), [(area, False)])
+    with pytest.raises(PySparkException, match="malformed area_id"):
+        read_lines(spark, str(delivery))
+
+
 @pytest.mark.parametrize(
     ("table", "from_folder", "from_lines"),
     [
@@ -70,13 +88,13 @@ def test_passages_become_an_ordered_count_file(spark, passage_folder, tmp_path):
     for _ in range(2):
         count_passage_files(spark, passage_folder, f"{tmp_path}/out")
 
-    [written] = Path(resolve(spark, f"{tmp_path}/out/counts/area_id=0")).glob("*.csv")
+    [written] = (tmp_path / "out/counts/is_test=false/area_id=0").rglob("part*.csv")
     assert written.read_text().splitlines() == [
         "tollgate_id,time_window,direction,volume",
         "1,2025-03-30 02:00:00||2025-03-30 02:20:00,0,3",
         ",2025-03-30 23:40:00||2025-03-31 00:00:00,1,1",
     ]
-    rejected = spark.read.parquet(resolve(spark, f"{tmp_path}/out/rejected"))
+    rejected = spark.read.parquet(f"{tmp_path}/out/rejected")
     assert_rows(rejected.select("line_no", "line"), [(5, ""), (7, '"2025-03-30 02:2')])
 
 
@@ -86,7 +104,7 @@ def test_files_in_many_pieces_are_counted_like_their_lines(spark, awkward_dir, t
         counts = count_passage_files(spark, folder, f"{tmp_path}/out")
     assert_matches_sql(counts, awkward_dir, files_sql.COUNT_FILES)
 
-    rejected = spark.read.parquet(resolve(spark, f"{tmp_path}/out/rejected")).drop("file_name")
+    rejected = spark.read.parquet(f"{tmp_path}/out/rejected").drop("file_name")
     not_accepted = f"FROM passage_lines ANTI JOIN ({files_sql.PASSAGES}) USING (line_id)"
     expected = f"SELECT area_id, line_no, line {not_accepted} WHERE line_no > 1"
     assert_matches_sql(rejected, awkward_dir, expected)
@@ -106,12 +124,17 @@ def test_the_first_line_is_skipped_even_if_it_is_no_header(spark, tmp_path):
     assert_rows(passages, [(2, 0, datetime(2025, 3, 2), 2, 1)])
 
 
-def test_a_large_area_gets_several_readable_files(spark, awkward_dir, tmp_path, tiny_blocks):
+def test_a_large_area_is_one_file_in_several_parts(spark, awkward_dir, tmp_path, tiny_blocks):
     counts = load_table(spark, awkward_dir, "volumes")
     counts = counts.where("second(window_start) = 0 AND volume >= 0")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         preparation.export_volumes(counts, str(tmp_path))
-    assert len(list(Path(resolve(spark, f"{tmp_path}/area_id=1")).glob("*.csv"))) > 1
+    parts = sorted((tmp_path / "area_id=1").rglob("part*.csv"))
+    written = "".join(part.read_text() for part in parts).splitlines()
+    assert len(parts) > 1 and written.count(",".join(writers.COUNT_FILE_FIELDS)) == 1
+    returned = writers.read_written_lines(spark, str(tmp_path)).where("area_id = 1")
+    assert_rows(returned, [(1, *line) for line in enumerate(written, 1)])
+
     found = readers.read_volumes(spark, str(tmp_path)).drop("line_id", "is_test")
     assert_rows(found, rows_of(counts.drop("count_id")))
 
@@ -123,6 +146,16 @@ def test_the_joined_table_survives_any_format(spark, awkward_dir, tmp_path, file
     assert_matches_sql(spark.sql("SELECT * FROM joined"), awkward_dir, files_sql.JOINED_TABLE)
 
 
+def test_the_joined_table_is_there_for_other_sessions(spark, awkward_dir, tmp_path):
+    counts, weather = training_period(spark, awkward_dir)
+    for rows in (counts.limit(5), counts):
+        preparation.export_joined_table(rows, weather, f"{tmp_path}/a", "parquet", table="lasting")
+    assert_matches_sql(spark.newSession().table("lasting"), awkward_dir, files_sql.JOINED_TABLE)
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/a"), awkward_dir, files_sql.JOINED_TABLE)
+    with pytest.raises(ValueError, match="exists"):
+        preparation.export_joined_table(counts, weather, f"{tmp_path}/b", table="lasting")
+
+
 def test_matrix_files_hold_exactly_the_returned_examples(spark, small_dir, tmp_path):
     counts = export_files(small_dir, "volume_lines", tmp_path / "counts")
     weather = export_files(small_dir, "weather_lines", tmp_path / "weather")
@@ -141,7 +174,7 @@ def test_weather_files_are_profiled_and_their_repairs_reported(spark, small_dir,
     profile = preparation.profile_weather_files(spark, folder, f"{tmp_path}/out")
     assert_matches_sql(profile, small_dir, files_sql.WEATHER_PROFILE)
 
-    repairs = spark.read.parquet(resolve(spark, f"{tmp_path}/out/repaired_wind"))
+    repairs = spark.read.parquet(f"{tmp_path}/out/repaired_wind")
     missing = f"SELECT area_id, obs_date FROM ({files_sql.WEATHER}) WHERE wind_direction = 999017"
     assert_matches_sql(repairs.select("area_id", "obs_date"), small_dir, missing)
 
@@ -149,7 +182,7 @@ def test_weather_files_are_profiled_and_their_repairs_reported(spark, small_dir,
 def test_the_audit_sets_rejected_lines_aside_unchanged(spark, awkward_dir, tmp_path):
     export_files(awkward_dir, "feature_lines", tmp_path / "in" / "matrix")
     report = quality.audit_files(spark, f"{tmp_path}/in", f"{tmp_path}/out")
-    quarantine = spark.read.parquet(resolve(spark, f"{tmp_path}/out/quarantine"))
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
 
     rejected = f"FROM feature_lines ANTI JOIN ({files_sql.EXAMPLES}) USING (line_id)"
     expected = f"SELECT line_no, line FROM ({rejected})"

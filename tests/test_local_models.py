@@ -10,7 +10,6 @@ from flowcast.plans import local_models
 from flowcast.plans.features import PAIR_ORDER
 from flowcast.queries import features_sql, inputs, training
 from flowcast.schemas import SERIES
-from flowcast.sources.outputs import resolve
 from flowcast.sources.workspace import materialize
 from tests import awkward_tables, brute_force
 from tests.support import assert_rows, rows_of, run_sql, settings
@@ -90,7 +89,7 @@ def test_there_is_nothing_to_tune_without_the_start_network(spark, tmp_path):
 
 def test_saved_area_models_reproduce_their_errors(spark, awkward_dir, tmp_path):
     later = training.score_per_area(spark, awkward_dir, str(tmp_path))
-    models = spark.read.parquet(resolve(spark, str(tmp_path))).collect()
+    models = spark.read.parquet(str(tmp_path)).collect()
     assert sorted(model.area_id for model in models) == [-4, 1, 2]
 
     expected = []

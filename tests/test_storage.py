@@ -3,16 +3,17 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from flowcast.session import side_by_side
-from flowcast.sources import outputs, workspace
+from flowcast.sources import filesystem, outputs, workspace
 from flowcast.sources.journal import Journal
 from flowcast.sources.stored_table import StoredTable
 from flowcast.sources.tables import small_table
-from tests.support import assert_rows, settings
+from tests.support import Stop, assert_rows, settings
 
 SCHEMA = "day INT, gate INT, volume BIGINT"
 
@@ -57,30 +58,68 @@ def test_a_journal_finds_its_last_record_and_refuses_a_stale_writer(spark, tmp_p
         stale.append({"number": -1})
 
 
-def test_a_rerun_replaces_the_output_and_deletes_nothing(spark, tmp_path):
+def publish_tables(spark, folder, **sizes):
+    with outputs.publish(spark, folder) as run:
+        for name, size in sizes.items():
+            spark.range(size).write.parquet(f"{run}/{name}")
+
+
+def test_plain_readers_see_only_the_last_of_two_runs_and_a_killed_one(spark, tmp_path):
     folder = str(tmp_path)
-    (tmp_path / "notes.txt").write_text("kept")
-    first = outputs.publish_table(spark.range(5), folder)
+    outputs.publish_table(spark.range(5), folder)
     outputs.publish_table(spark.range(1), folder)
+    killed = outputs.publish(spark, folder)
+    spark.range(9).write.parquet(killed.__enter__())
 
-    assert_rows(spark.read.parquet(outputs.resolve(spark, folder)), [(0,)])
-    [replaced] = outputs.replaced_runs(spark, folder)
-    assert all(replaced in path for path in first.inputFiles())
-    assert first.count() == 5
-    assert (tmp_path / "notes.txt").read_text() == "kept"
+    assert_rows(spark.read.parquet(folder), [(0,)])
+    assert_rows(spark.read.parquet(folder, recursiveFileLookup=True), [(0,)])
+    kept = [spark.read.parquet(run).count() for run in outputs.replaced_runs(spark, folder)]
+    assert sorted(kept) == [5, 9]
 
 
-def test_a_failed_run_leaves_the_earlier_output_in_force(spark, tmp_path):
+def test_files_that_no_run_published_are_left_alone(spark, tmp_path):
+    (tmp_path / "notes").write_text("kept")
+    publish_tables(spark, str(tmp_path), first=1)
+    publish_tables(spark, str(tmp_path), second=1)
+    with pytest.raises(FileExistsError, match="notes"):
+        publish_tables(spark, str(tmp_path), notes=1)
+    assert sorted(path.name for path in tmp_path.glob("[a-z]*")) == ["notes", "second"]
+    assert (tmp_path / "notes").read_text() == "kept"
+
+
+@pytest.mark.parametrize("stop", [RuntimeError, KeyboardInterrupt])
+def test_a_failed_run_leaves_the_earlier_output_in_force(spark, tmp_path, stop):
     folder = str(tmp_path)
-    with outputs.publish(spark, folder) as run:
-        spark.range(1).write.parquet(f"{run}/table")
-    with pytest.raises(RuntimeError), outputs.publish(spark, folder) as run:
+    publish_tables(spark, folder, table=1)
+    with pytest.raises(stop), outputs.publish(spark, folder) as run:
         spark.range(9).write.parquet(f"{run}/table")
-        raise RuntimeError("stopped")
-    assert_rows(spark.read.parquet(outputs.resolve(spark, f"{folder}/table")), [(0,)])
+        raise stop
+    assert_rows(spark.read.parquet(f"{folder}/table"), [(0,)])
     assert outputs.replaced_runs(spark, folder) == []
 
 
+@pytest.mark.parametrize("renames", range(4))
+def test_a_swap_that_stops_halfway_loses_nothing(spark, tmp_path, monkeypatch, renames):
+    folder, move, left = str(tmp_path), filesystem.move, iter(range(renames))
+
+    def move_until_stopped(spark, names, source, target):
+        for name in names:
+            if next(left, None) is None:
+                raise Stop
+            move(spark, [name], source, target)
+
+    publish_tables(spark, folder, weights=1, bounds=1)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(filesystem, "move", move_until_stopped)
+        publish_tables(spark, folder, weights=2, bounds=2)
+    for name in ("weights", "bounds"):
+        assert pq.read_table(outputs.resolve(spark, f"{folder}/{name}")).num_rows == 2
+
+    publish_tables(spark, folder, weights=3, bounds=3)
+    runs = [*outputs.replaced_runs(spark, folder), folder]
+    assert sorted(pq.read_table(f"{run}/bounds").num_rows for run in runs) == [1, 2, 3]
+
+
 def test_other_paths_stand_for_themselves(spark, tmp_path):
     for path in (str(tmp_path), f"{tmp_path}/not/there", f"file://{tmp_path}/*.csv", "not/there"):
         assert outputs.resolve(spark, path) == path

@@ -18,7 +18,6 @@ from flowcast.plans import fitting
 from flowcast.queries import features_sql
 from flowcast.queries import training as queries
 from flowcast.queries.inputs import saved_networks
-from flowcast.sources.outputs import resolve
 from flowcast.sources.tables import load_table, small_table
 from tests import brute_force
 from tests.support import assert_rows, rows_of, run_sql
@@ -197,7 +196,7 @@ def test_the_deep_network_forecasts_unseen_windows(spark, small_dir, tmp_path):
     assert len(sides["test"]) == run_sql(small_dir, features_sql.TEST_EXAMPLES).num_rows
     assert (forecasts.is_test == (forecasts.split == "test")).all()
 
-    reported = spark.read.parquet(resolve(spark, f"{tmp_path}/errors")).collect()
+    reported = spark.read.parquet(f"{tmp_path}/errors").collect()
     for row in reported:
         side = sides[row.split]
         constant_error = ((side.volume - sides["train"].volume.mean()) ** 2).mean()
@@ -210,7 +209,7 @@ def test_the_deep_network_forecasts_unseen_windows(spark, small_dir, tmp_path):
 
 def test_saved_candidates_and_split_reproduce_the_ranking(spark, small_dir, tmp_path):
     ranking = sorted(queries.compare_models(spark, small_dir, str(tmp_path)).collect())
-    held_out = spark.read.parquet(resolve(spark, f"{tmp_path}/held_out"))
+    held_out = spark.read.parquet(f"{tmp_path}/held_out")
     rows = load_table(spark, small_dir, "feature_rows")
     sides = [
         brute_force.examples_in(rows.join(held_out, "example_id", how)) for how in ("anti", "semi")
@@ -229,7 +228,7 @@ def test_saved_candidates_and_split_reproduce_the_ranking(spark, small_dir, tmp_
         assert [row.train_half_mse, row.validation_half_mse] == pytest.approx(errors[row.candidate])
         assert [row.n_train, row.n_validation] == [len(labels) for _, labels in sides]
         assert row.place == by_error.index(row.candidate) + 1
-    best = spark.read.parquet(resolve(spark, f"{tmp_path}/ranking")).where("is_best")
+    best = spark.read.parquet(f"{tmp_path}/ranking").where("is_best")
     assert [row.candidate for row in best.collect()] == by_error[:1]
     saved_line = LinearModel.load(spark, f"{tmp_path}/linear")
     assert saved_line.intercept == pytest.approx(line(np.zeros((1, 10)))[0])

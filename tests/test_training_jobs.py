@@ -1,6 +1,6 @@
 """The jobs that lead from folders of CSV files to a fitted network."""
 
-from pathlib import Path
+from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +12,7 @@ from flowcast.plans import forecasts, training
 from flowcast.queries import features_sql, files_sql
 from flowcast.queries import training as queries
 from flowcast.sources import readers
-from flowcast.sources.outputs import replaced_runs, resolve
+from flowcast.sources.outputs import replaced_runs
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_rows, export_files, rows_of, run_sql
 
@@ -21,7 +21,7 @@ def assert_reproducible(spark, errors, examples, model_folder):
     """The saved network and split give the reported sizes and errors."""
     [network] = load_networks(spark, f"{model_folder}/networks")
     assert (network.activation, network.sizes) == ("logistic", (10, 3, 3, 1))
-    held_out = spark.read.parquet(resolve(spark, f"{model_folder}/held_out"))
+    held_out = spark.read.parquet(f"{model_folder}/held_out")
     for side, how in [("train", "anti"), ("validation", "semi")]:
         inputs, labels = brute_force.examples_in(examples.join(held_out, held_out.columns, how))
         assert errors[side].n == len(labels)
@@ -55,7 +55,7 @@ def test_a_rerun_after_a_stop_leaves_one_complete_output(spark, awkward_dir, tmp
         queries.train_and_validate(spark, awkward_dir, str(tmp_path))
     errors = queries.train_and_validate(spark, awkward_dir, str(tmp_path))
 
-    saved = sorted(path.name for path in Path(resolve(spark, str(tmp_path))).iterdir())
+    saved = sorted(path.name for path in tmp_path.glob("[a-z]*"))
     assert saved == ["errors", "held_out", "networks"]
     assert replaced_runs(spark, str(tmp_path)) == []
     assert_rows(queries.train_and_validate(spark, awkward_dir), rows_of(errors))
@@ -80,7 +80,7 @@ def test_training_and_testing_from_raw_files(spark, small_dir, tmp_path):
     assert errors["test"].half_mse == pytest.approx(((predictions - labels) ** 2).mean() / 2)
     assert errors["test"].mape == pytest.approx((misses[counts > 0] / counts[counts > 0]).mean())
 
-    profile = spark.read.parquet(resolve(spark, f"{out}/box_stats"))
+    profile = spark.read.parquet(f"{out}/box_stats")
     assert_matches_sql(profile, small_dir, files_sql.WEATHER_PROFILE)
 
 
@@ -100,8 +100,9 @@ def test_a_model_from_passages_scores_its_own_count_files(spark, small_dir, tmp_
     out = f"{tmp_path}/out"
     errors = training.passages_to_model(spark, passages, weather, out).collect()
 
-    folders = f"{out}/counts", f"{weather}/is_test=false"
-    [scored] = forecasts.score_test_files(spark, *folders, out).collect()
+    folders = f"{out}/counts", weather, out
+    assert [row.n for row in forecasts.score_test_files(spark, *folders).collect()] == [0]
+    [scored] = forecasts.score_test_files(spark, *folders, period="train").collect()
     assert scored.n == sum(row.n for row in errors)
     assert scored.half_mse == pytest.approx(sum(row.n * row.half_mse for row in errors) / scored.n)
 
@@ -112,10 +113,39 @@ def test_the_command_line_runs_jobs_and_queries(spark, small_dir, tmp_path, caps
     assert "|time_window" in capsys.readouterr().out
 
     main(["query", "read_passage_files", small_dir, "--save", f"{tmp_path}/typed"])
-    saved = spark.read.parquet(resolve(spark, f"{tmp_path}/typed"))
+    saved = spark.read.parquet(f"{tmp_path}/typed")
     assert_matches_sql(saved, small_dir, files_sql.PASSAGES)
 
 
+def test_the_four_commands_carry_a_test_period_through(spark, small_dir, tmp_path):
+    is_late = "regexp_matches(line, '2025-03-3')"
+    for table, kind in [("passage_lines", "passages"), ("weather_lines", "weather")]:
+        sql = f"SELECT {is_late}, area_id, line FROM {table} WHERE line_no > 1 ORDER BY line_id"
+        files = defaultdict(lambda: ["header"])
+        for is_test, area, line in zip(*run_sql(small_dir, sql).to_pydict().values(), strict=True):
+            files[f"{kind}/is_test={str(is_test).lower()}/area_id={area}"].append(line)
+        for folder, lines in files.items():
+            (tmp_path / folder).mkdir(parents=True)
+            (tmp_path / folder / "a.csv").write_bytes("\n".join(lines).encode())
+
+    for job, *folders in [
+        ("count_passage_files", "passages", "counted"),
+        ("build_feature_files", "counted/counts", "weather", "matrix"),
+        ("train_and_validate", "matrix/train", "model"),
+        ("score_feature_files", "matrix/test", "model"),
+    ]:
+        main(["job", job, *(f"{tmp_path}/{name}" for name in folders), f"--save={tmp_path}/last"])
+
+    test_rows = pq.read_table(tmp_path / "matrix/test_rows")
+    assert pq.read_table(tmp_path / "last")["n"].to_pylist() == [test_rows.num_rows] != [0]
+    assert {time.day for time in test_rows["window_start"].to_pylist()} == {30, 31}
+    counted = readers.read_volumes(spark, f"{tmp_path}/counted/counts").groupBy("is_test")
+    expected = f"""
+        SELECT {is_late}, count(*) FROM ({files_sql.PASSAGES}) JOIN passage_lines USING (line_id)
+        GROUP BY ALL"""
+    assert_rows(counted.sum("volume"), rows_of(run_sql(small_dir, expected)))
+
+
 def test_the_command_line_passes_settings_to_the_network(spark, small_dir, tmp_path):
     matrix = export_files(small_dir, "feature_lines", tmp_path / "matrix")
     settings = '{"hidden": [5], "activation": "tanh", "maxIter": 1}'
