@@ -8,7 +8,6 @@ from hypothesis import strategies as st
 
 from flowcast.llm import queries
 from flowcast.llm.packing import BytePairTokenizer, as_matrix, best_fit, pack_documents
-from flowcast.sources.outputs import resolve
 from tests.llm.support import prose, records, table, with_clashes
 from tests.support import assert_rows, rows_of
 
@@ -45,7 +44,7 @@ def test_every_piece_goes_to_the_fullest_sequence_with_room(sizes):
 
 def test_written_files_hold_every_token_and_little_padding(spark, small_dir, tokenizer, tmp_path):
     queries.packed_sequences(spark, small_dir, str(tmp_path))
-    sequences = pq.read_table(resolve(spark, str(tmp_path)))
+    sequences = pq.read_table(str(tmp_path))
     encode, end_id = tokenizer.encoding().encode_ordinary, tokenizer.end_id
     docs = records(queries.load(spark, small_dir, "documents"))
     expected = [(doc["doc_id"], [*encode(doc["text"]), end_id]) for doc in docs]
