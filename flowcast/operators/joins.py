@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from flowcast.functions.clock import add_minutes
 from flowcast.functions.numeric import all_present
 from flowcast.operators.counting import aggregate_by_window
+from flowcast.operators.lookup import attach
 from flowcast.operators.ordered import OrderedRows
 from flowcast.operators.repair import OBSERVATION_ORDER
 from flowcast.schemas import MEASURES, WEATHER_BAND_HOURS
@@ -87,15 +88,17 @@ def weather_as_of(times: DataFrame, observations: DataFrame) -> DataFrame:
     """For each distinct ``area_id`` and ``window_start``, the measures last observed by then.
 
     Times are sorted in among the area's observations and take the one before them, so no time
-    is compared with every observation. Of the days before the earliest time, only each area's
-    last observation is sorted. Times before an area's first observation get no row.
+    is compared with every observation. Only the days from an area's earliest time to its latest
+    are sorted, and the last observation before. Times before an area's first get no row.
     """
     asked = times.select("area_id", "window_start").withColumns(
         {"obs_date": F.to_date("window_start"), "obs_hour": F.hour("window_start")}
     )
-    [(first_day,)] = asked.agg(F.min("obs_date")).collect()
-    is_old = F.col("obs_date") < F.lit(first_day)
-    known = last_observations(observations.where(is_old)).unionByName(observations.where(~is_old))
+    days = [F.min("obs_date").alias("_first_day"), F.max("obs_date").alias("_last_day")]
+    nearby = attach(observations, asked.groupBy("area_id").agg(*days), ["area_id"])
+    known = last_observations(nearby.where("obs_date < _first_day")).unionByName(
+        nearby.where("obs_date BETWEEN _first_day AND _last_day").select(observations.columns)
+    )
     packed = known.select("area_id", *OBSERVATION_ORDER, F.struct(*MEASURES).alias("_measures"))
     together = materialize(asked.distinct().unionByName(packed, allowMissingColumns=True))
 

@@ -13,6 +13,13 @@ from flowcast.sources.journal import Journal
 from flowcast.sources.tables import small_table
 from flowcast.sources.workspace import cached
 
+# A delivery has a name. A stream's micro-batch has a number, greater than those before it.
+Batch = str | int
+Combine = Callable[[DataFrame], DataFrame]
+
+# So many micro-batches of a part are gathered into one folder, so many of those again, and so on.
+GATHERED_AT_ONCE = 16
+
 _PART = "part"
 _WHOLE = "all"
 _WRITE_PREFIX = "write"
@@ -21,66 +28,100 @@ _WRITE_PREFIX = "write"
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
+def summed_by(*keys: str) -> Combine:
+    """Combine rows by adding up all their other columns."""
+    return lambda rows: rows.groupBy(*keys).agg(
+        *(F.sum(name).alias(name) for name in rows.columns if name not in keys)
+    )
+
+
+def latest_by(*keys: str) -> Combine:
+    """Combine rows by keeping the one with the greatest ``version``."""
+    return lambda rows: rows.groupBy(*keys).agg(
+        *(F.max_by(name, "version").alias(name) for name in rows.columns if name not in keys)
+    )
+
+
 class StoredTable:
     """Parquet folders, and a journal that lists the current ones and the batches in them.
 
     ``part_by`` is an SQL expression, usually a date, that divides the rows into parts. Without
     it the table is one part. A change writes new folders for the parts that it touches and then
-    one journal record, so it happens whole or not at all. A change whose batch the journal
-    already names is skipped, which makes it safe to repeat after a stop. A table has one writer
-    at a time.
+    one journal record, so it happens whole or not at all. A change whose batch the table already
+    has is skipped, which makes it safe to repeat after a stop. A table has one writer at a time.
+
+    With ``combine``, appended rows are changes, which are combined when the table is read. A
+    micro-batch then writes only what it brings. The journal names only the last micro-batch, and
+    the folders of earlier ones are gathered, so a part's folders grow with their logarithm.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, part_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        part_by: str | None = None,
+        combine: Combine = lambda rows: rows,
+    ):
         self.schema = schema
         self._spark = spark
         self._folder = folder
         self._part_by = part_by
+        self._combine = combine
         self._journal = Journal(spark, f"{folder}/_journal")
 
     def batches(self) -> set[str]:
-        """The names of the batches that the table has taken."""
+        """The names of the deliveries that the table has taken."""
         return set(self._state()["writes"])
 
-    def parts(self, written_by: str | None = None) -> list[str]:
-        """The names of all parts, or of those that a batch wrote to."""
+    def has(self, batch: Batch) -> bool:
         state = self._state()
-        write = state["writes"].get(written_by)
-        return sorted(
-            part for part, writes in state["parts"].items() if not written_by or write in writes
-        )
+        return batch <= state["last"][0] if isinstance(batch, int) else batch in state["writes"]
 
-    def read(self, parts: Collection[str] | None = None, without: str | None = None) -> DataFrame:
-        """The rows of all parts or of the named ones, if need be without an appended batch."""
-        state = self._state()
+    def parts(self, written_by: Batch | None = None) -> list[str]:
+        """The names of all parts, or of those that a batch wrote to."""
+        parts = self._state()["parts"]
+        write = None if written_by is None else self._write_of(written_by)
+        return sorted(part for part, writes in parts.items() if not write or write in writes)
+
+    def changes(
+        self, parts: Collection[str] | None = None, without: Batch | None = None
+    ) -> DataFrame:
+        """The rows of all parts or of the named ones as written, if need be without one batch."""
+        stored = self._state()["parts"]
+        skipped = None if without is None else self._write_of(without)
         return self._read_folders(
             (write, part)
-            for part in (state["parts"] if parts is None else parts)
-            for write in state["parts"].get(part, ())
-            if write != state["writes"].get(without)
+            for part in (stored if parts is None else parts)
+            for write in stored.get(part, ())
+            if write != skipped
         )
 
-    def read_batch(self, batch: str) -> DataFrame:
-        """The rows that a batch appended."""
-        write = self._state()["writes"][batch]
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The current rows of all parts or of the named ones."""
+        rows = self.changes(parts)
+        is_combined = all(len(writes) == 1 for writes in self._state()["parts"].values())
+        return rows if is_combined else self._combine(rows).select(rows.columns)
+
+    def read_batch(self, batch: Batch) -> DataFrame:
+        """The rows that a delivery, or the last micro-batch, appended."""
+        write = self._write_of(batch)
         return self._read_folders((write, part) for part in self.parts(written_by=batch))
 
-    def append(self, rows: DataFrame, *batches: str) -> None:
+    def append(self, rows: DataFrame, *batches: Batch) -> None:
         """Add rows."""
         self._commit(rows, batches, keep_stored=True)
 
-    def replace(self, rows: DataFrame, *batches: str) -> None:
+    def replace(self, rows: DataFrame, *batches: Batch) -> None:
         """Make the rows the whole contents of the parts that they belong to."""
         self._commit(rows, batches, keep_stored=False)
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], *batches: str
-    ) -> None:
-        """Update and insert: ``combine`` reduces stored and new rows to one row per key.
+    def merge(self, rows: DataFrame, combine: Combine, *batches: Batch) -> None:
+        """Update and insert, rewriting the parts touched: ``combine`` leaves one row per key.
 
         Rows with the same key must belong to the same part.
         """
-        if self.batches().issuperset(batches):
+        if all(map(self.has, batches)):
             return
         if not (self._part_by and self.parts()):
             self.replace(combine(rows.unionByName(self.read())), *batches)
@@ -98,19 +139,27 @@ class StoredTable:
             self._path(write, part)
             for write in filesystem.list_names(self._spark, self._folder)
             if write.startswith(f"{_WRITE_PREFIX}-")
-            for part in self._parts_in(f"{self._folder}/{write}")
+            for part in self._parts_in(write)
             if write not in current.get(part, ())
         ]
 
     def _state(self) -> dict:
-        """Which write each batch made, and which writes make up each part."""
-        return self._journal.latest() or {"writes": {}, "parts": {}}
+        """The write of each delivery and of the last micro-batch, and the writes of each part.
+
+        A part names with each of its writes the number of batches that this holds.
+        """
+        return self._journal.latest() or {"writes": {}, "last": [-1, None], "parts": {}}
+
+    def _write_of(self, batch: Batch) -> str:
+        state = self._state()
+        number, write = state["last"]
+        return write if batch == number else state["writes"][batch]
 
     def _path(self, write: str, part: str) -> str:
         return f"{self._folder}/{write}/{_PART}={part}"
 
-    def _parts_in(self, folder: str) -> list[str]:
-        names = filesystem.list_names(self._spark, folder)
+    def _parts_in(self, write: str) -> list[str]:
+        names = filesystem.list_names(self._spark, f"{self._folder}/{write}")
         return [name.removeprefix(f"{_PART}=") for name in names if name.startswith(f"{_PART}=")]
 
     def _read_folders(self, folders: Iterable[tuple[str, str]]) -> DataFrame:
@@ -119,27 +168,52 @@ class StoredTable:
             return small_table(self._spark, [], self.schema)
         return self._spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        typed = rows.to(StructType.fromDDL(self.schema))
-        if not self._part_by:
-            typed.write.parquet(f"{folder}/{_PART}={_WHOLE}")
-            return
-        # Rebalancing gathers a small part into one file and spreads a large one over many tasks.
-        placed = typed.withColumn(_PART, F.expr(self._part_by)).hint("rebalance", _PART)
-        placed.write.partitionBy(_PART).parquet(folder)
-
-    def _commit(self, rows: DataFrame, batches: tuple[str, ...], keep_stored: bool) -> None:
-        state = self._state()
-        known = set(batches).intersection(state["writes"])
-        if known == set(batches):
+    def _write(self, rows: DataFrame) -> str:
+        """Combine rows, write them to a new folder and return its name."""
+        typed = self._combine(rows).to(StructType.fromDDL(self.schema))
+        with filesystem.draft_folder(self._spark, self._folder, _WRITE_PREFIX) as folder:
+            if self._part_by:
+                # Rebalancing gathers a small part into one file, and spreads a large one.
+                placed = typed.withColumn(_PART, F.expr(self._part_by)).hint("rebalance", _PART)
+                placed.write.partitionBy(_PART).parquet(folder)
+            else:
+                typed.write.parquet(f"{folder}/{_PART}={_WHOLE}")
+        return posixpath.basename(folder)
+
+    def _gather(self, parts: dict[str, dict[str, int]]) -> None:
+        """Where a part has enough writes of equally many batches, put one write in their place."""
+        size = 1
+        while any(size <= max(writes.values()) for writes in parts.values()):
+            due = [
+                (write, part)
+                for part, writes in parts.items()
+                if [*writes.values()].count(size) >= GATHERED_AT_ONCE
+                for write in writes
+                if writes[write] == size
+            ]
+            gathered = due and self._write(self._read_folders(due))
+            for write, part in due:
+                del parts[part][write]
+                parts[part][gathered] = size * GATHERED_AT_ONCE
+            size *= GATHERED_AT_ONCE
+
+    def _commit(self, rows: DataFrame, batches: tuple[Batch, ...], keep_stored: bool) -> None:
+        known = list(filter(self.has, batches))
+        if len(known) == len(batches):
             return
         if known:
-            raise ValueError(f"{self._folder} already holds {sorted(known)} of these batches")
+            raise ValueError(f"{self._folder} already holds {known} of these batches")
 
-        with filesystem.draft_folder(self._spark, self._folder, _WRITE_PREFIX) as folder:
-            self._write(rows, folder)
-        write, parts = posixpath.basename(folder), dict(state["parts"])
-        for part in self._parts_in(folder):
-            parts[part] = [*parts.get(part, []), write] if keep_stored else [write]
-        writes = {**state["writes"], **dict.fromkeys(batches, write)}
-        self._journal.append({"writes": writes, "parts": parts})
+        state = self._state()
+        parts = {part: dict(writes) for part, writes in state["parts"].items()}
+        is_micro_batch = isinstance(batches[0], int)
+        if is_micro_batch:
+            self._gather(parts)
+        write = self._write(rows)
+        for part in self._parts_in(write):
+            parts[part] = {**parts.get(part, {}), write: 1} if keep_stored else {write: 1}
+        if is_micro_batch:
+            taken = {"last": [max(batches), write]}
+        else:
+            taken = {"writes": {**state["writes"], **dict.fromkeys(batches, write)}}
+        self._journal.append({**state, **taken, "parts": parts})

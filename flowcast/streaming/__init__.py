@@ -2,5 +2,5 @@
 
 Gates deliver backlogs days late, and no row may be lost for that. Without a watermark, Spark's
 state store could never let a window go. These jobs therefore keep their state in stored tables,
-divided by date where they grow with time, and a micro-batch works only on the parts it touches.
+divided by date where they grow with time, and a micro-batch writes only the rows it changes.
 """

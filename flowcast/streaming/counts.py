@@ -1,10 +1,8 @@
 """Running counts of a live feed of passages.
 
-Each micro-batch is counted on its own, and its counts are added to the stored ones.
+Each micro-batch is counted on its own, and its counts are appended. Reading adds them up.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,16 +19,13 @@ from flowcast.schemas import (
     WINDOW_MINUTES,
     WINDOW_SCHEMA,
 )
-from flowcast.sources.stored_table import StoredTable
+from flowcast.sources.stored_table import StoredTable, summed_by
 from flowcast.streaming.feed_job import FeedJob
 
 # A window's count is published this long after the window has ended.
 PUBLISHING_DELAY_MINUTES = 20
 
-
-def _add_counts(table: StoredTable, counts: DataFrame, keys: Sequence[str], batch: str) -> None:
-    sums = [F.sum(name).alias(name) for name in counts.columns if name not in keys]
-    table.merge(counts, lambda rows: rows.groupBy(*keys).agg(*sums), batch)
+_BY_WINDOW = summed_by(*WINDOW_KEYS)
 
 
 class WindowCounts(FeedJob):
@@ -39,13 +34,13 @@ class WindowCounts(FeedJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"{WINDOW_SCHEMA}, volume BIGINT"
-        self.counts = StoredTable(spark, f"{folder}/counts", schema, WINDOW_DATE)
+        self.counts = StoredTable(spark, f"{folder}/counts", schema, WINDOW_DATE, _BY_WINDOW)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return feed.select(*SERIES, "pass_time").where("pass_time IS NOT NULL")
 
-    def process(self, rows: DataFrame, batch: str) -> None:
-        _add_counts(self.counts, count_by_window(rows).drop("window_end"), WINDOW_KEYS, batch)
+    def process(self, rows: DataFrame, batch: int) -> None:
+        self.counts.append(count_by_window(rows).drop("window_end"), batch)
 
     def result(self) -> DataFrame:
         end = window_end("window_start").alias("window_end")
@@ -58,7 +53,7 @@ class LatePassages(FeedJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"{WINDOW_SCHEMA}, n_on_time BIGINT, n_late BIGINT"
-        self.counts = StoredTable(spark, f"{folder}/counts", schema, WINDOW_DATE)
+        self.counts = StoredTable(spark, f"{folder}/counts", schema, WINDOW_DATE, _BY_WINDOW)
         self.late = StoredTable(spark, f"{folder}/late_passages", TABLE_SCHEMAS["passages"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -67,14 +62,13 @@ class LatePassages(FeedJob):
         timed = feed.where("pass_time IS NOT NULL")
         return timed.withColumn("is_late", F.col("received_at") >= deadline)
 
-    def process(self, rows: DataFrame, batch: str) -> None:
+    def process(self, rows: DataFrame, batch: int) -> None:
         self.late.append(rows.where("is_late"), batch)
         sides = [
             F.expr("count_if(NOT is_late) AS n_on_time"),
             F.expr("count_if(is_late) AS n_late"),
         ]
-        counts = aggregate_by_window(rows, "pass_time", SERIES, sides)
-        _add_counts(self.counts, counts, WINDOW_KEYS, batch)
+        self.counts.append(aggregate_by_window(rows, "pass_time", SERIES, sides), batch)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -91,13 +85,14 @@ class RollingHour(FeedJob):
             "area_id BIGINT, tollgate_id INT, span_start TIMESTAMP_NTZ, "
             "volume BIGINT, n_entries BIGINT, n_exits BIGINT"
         )
-        self.loads = StoredTable(spark, f"{folder}/loads", schema, "date(span_start)")
+        by_span = summed_by(*self.GATE, "span_start")
+        self.loads = StoredTable(spark, f"{folder}/loads", schema, "date(span_start)", by_span)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         known = feed.where(all_present(["pass_time", "tollgate_id"]))
         return known.select(*self.GATE, "direction", "pass_time")
 
-    def process(self, rows: DataFrame, batch: str) -> None:
+    def process(self, rows: DataFrame, batch: int) -> None:
         figures = [
             F.expr("count(*) AS volume"),
             F.expr(f"count_if(direction = {ENTRY}) AS n_entries"),
@@ -107,7 +102,7 @@ class RollingHour(FeedJob):
         windows = aggregate_by_window(rows, "pass_time", self.GATE, figures)
         span = F.window("window_start", "60 minutes", f"{WINDOW_MINUTES} minutes")
         spans = windows.withColumn("span_start", span["start"]).drop("window_start")
-        _add_counts(self.loads, spans, [*self.GATE, "span_start"], batch)
+        self.loads.append(spans, batch)
 
     def result(self) -> DataFrame:
         return self.loads.read()

@@ -30,7 +30,7 @@ class FeedJob(ABC):
         """The row-by-row steps. They are part of the stream, so they reach the source's scan."""
 
     @abstractmethod
-    def process(self, rows: DataFrame, batch: str) -> None:
+    def process(self, rows: DataFrame, batch: int) -> None:
         """Take in one micro-batch of prepared rows. Taking it in again must change nothing."""
 
     @abstractmethod
@@ -46,7 +46,7 @@ class FeedJob(ABC):
 
         def on_batch(rows: DataFrame, number: int) -> None:
             with scratch_scope(self.spark):
-                self.process(rows, str(number))
+                self.process(rows, number)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(feed).writeStream.foreachBatch(on_batch).trigger(**trigger)

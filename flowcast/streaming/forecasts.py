@@ -15,14 +15,14 @@ from flowcast.operators.repair import clean_weather
 from flowcast.operators.scaling import Bounds
 from flowcast.plans.forecasts import forecast_from_ends, series_ends
 from flowcast.schemas import SERIES, WINDOW_KEYS, WINDOW_SCHEMA
-from flowcast.sources.stored_table import StoredTable
+from flowcast.sources.stored_table import StoredTable, latest_by
 from flowcast.sources.workspace import materialize
 from flowcast.streaming.feed_job import FeedJob
 
 
 def _latest_per_slot(counts: DataFrame) -> DataFrame:
     """The summed count of the latest window in each series and slot."""
-    # A series has at most two of these rows per slot and day: the stored one and the new one.
+    # A series has a few of these rows per slot and day at most: one for each stored folder.
     slotted = counts.withColumn("slot", minute_of_day("window_start"))
     latest = F.max("window_start").over(Window.partitionBy(*SERIES, "slot"))
     kept = slotted.withColumn("latest", latest).where("window_start = latest")
@@ -34,6 +34,7 @@ class NextWindowForecast(FeedJob):
 
     The state is the latest count in each of a series' 72 slots, so it does not grow with time.
     A late passage adds to such a count, and thereby corrects the forecast, or no longer matters.
+    Only the series that a micro-batch brings passages for are forecast again.
     """
 
     def __init__(
@@ -47,22 +48,25 @@ class NextWindowForecast(FeedJob):
         super().__init__(spark, folder)
         self._observations = materialize(complete_observations(clean_weather(weather)))
         self._bounds, self._networks = bounds, networks
-        self._slots = StoredTable(spark, f"{folder}/slots", f"{WINDOW_SCHEMA}, volume BIGINT")
-        schema = f"model_name STRING, {WINDOW_SCHEMA}, forecast DOUBLE"
-        self.forecasts = StoredTable(spark, f"{folder}/forecasts", schema)
+        slots = f"{WINDOW_SCHEMA}, volume BIGINT"
+        self._slots = StoredTable(spark, f"{folder}/slots", slots, combine=_latest_per_slot)
+        schema = f"model_name STRING, {WINDOW_SCHEMA}, forecast DOUBLE, version BIGINT"
+        current = latest_by("model_name", *SERIES)
+        self.forecasts = StoredTable(spark, f"{folder}/forecasts", schema, combine=current)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         columns = [*SERIES, "pass_time"]
         return feed.select(*columns).where(all_present(columns))
 
-    def process(self, rows: DataFrame, batch: str) -> None:
-        self._slots.merge(count_by_window(rows).drop("window_end"), _latest_per_slot, batch)
+    def process(self, rows: DataFrame, batch: int) -> None:
+        self._slots.append(count_by_window(rows).drop("window_end"), batch)
 
-        ends = series_ends(self._slots.read())
+        touched = self._slots.read_batch(batch).select(*SERIES).distinct()
+        ends = series_ends(_latest_per_slot(attach(self._slots.changes(), touched, SERIES, "semi")))
         ends = materialize(ends.withColumn("window_start", window_end("last_start")))
-        weather = weather_as_of(ends, self._observations)
-        ready = attach(ends, weather, ["area_id", "window_start"])
-        self.forecasts.replace(forecast_from_ends(ready, self._bounds, self._networks, 1), batch)
+        ready = attach(ends, weather_as_of(ends, self._observations), ["area_id", "window_start"])
+        forecasts = forecast_from_ends(ready, self._bounds, self._networks, 1)
+        self.forecasts.append(forecasts.withColumn("version", F.lit(batch)), batch)
 
     def result(self) -> DataFrame:
-        return self.forecasts.read()
+        return self.forecasts.read().drop("version")

@@ -27,7 +27,7 @@ class PassageLoader(FeedJob):
         parsed = PASSAGE_LAYOUT.parse(feed)
         return parsed.withColumn("line", F.when(F.col("status") == REJECTED, F.col("line")))
 
-    def process(self, rows: DataFrame, batch: str) -> None:
+    def process(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
             self.passages.append(rows.where(F.col("status") == ACCEPTED), batch)
             self.quarantine.append(rows.where(F.col("status") == REJECTED), batch)
@@ -53,6 +53,6 @@ class PassageFileLoader(PassageLoader):
     def prepare(self, feed: DataFrame) -> DataFrame:
         return feed
 
-    def process(self, rows: DataFrame, batch: str) -> None:
-        line_id = F.col("line_id") + int(batch) * LINE_IDS_PER_BATCH
+    def process(self, rows: DataFrame, batch: int) -> None:
+        line_id = F.col("line_id") + batch * LINE_IDS_PER_BATCH
         super().process(super().prepare(number_lines(rows).withColumn("line_id", line_id)), batch)

@@ -1,15 +1,19 @@
 """Lag features that correct themselves when a late count arrives."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowcast.functions.numeric import all_present
 from flowcast.operators.lags import PREVIOUS_WINDOW, SAME_SLOT, SLOT, last_per_slot, with_lags
+from flowcast.operators.lookup import attach
 from flowcast.operators.ordered import Lag
 from flowcast.schemas import SERIES, WINDOW_KEYS, WINDOW_SCHEMA
-from flowcast.sources.stored_table import StoredTable
+from flowcast.sources.stored_table import StoredTable, latest_by
+from flowcast.sources.workspace import materialize
 from flowcast.streaming.feed_job import FeedJob
 
 _COUNT_SCHEMA = f"count_id BIGINT, {WINDOW_SCHEMA}, volume BIGINT"
+_LAG_SCHEMA = "volume_prev_window BIGINT, volume_prev_slot BIGINT, prev_slot_start TIMESTAMP_NTZ"
 _DAY_NUMBER = "unix_date(date(window_start))"
 _SAME_SLOT_TIME = Lag("window_start", "prev_slot_start", within=SLOT)
 
@@ -17,37 +21,49 @@ _SAME_SLOT_TIME = Lag("window_start", "prev_slot_start", within=SLOT)
 class LagFeatures(FeedJob):
     """Both lags of every count, as if all counts had arrived in the order of their windows.
 
-    A micro-batch can change the lags from its earliest day on, so those days are worked out
-    again. Of the days before, only the last count in each series and slot matters. That count is
-    either named by a later stored row or is the last of its slot altogether, which a small
-    second table keeps. So the earlier days are never read, however long a gap is.
+    A micro-batch can change the lags of its own series, each from the earliest day that it brings
+    for that series. Those days are worked out again, and only new and changed rows are written.
+    Of the days before, only the last count in each slot matters. That count is either named by a
+    later stored row or is the last of its slot altogether, which a small second table keeps. So
+    the earlier days are never read, however long a gap is.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        lags = "volume_prev_window BIGINT, volume_prev_slot BIGINT, prev_slot_start TIMESTAMP_NTZ"
-        self.lags = StoredTable(spark, f"{folder}/lags", f"{_COUNT_SCHEMA}, {lags}", _DAY_NUMBER)
-        self._slot_ends = StoredTable(spark, f"{folder}/slot_ends", _COUNT_SCHEMA)
+        schema = f"{_COUNT_SCHEMA}, {_LAG_SCHEMA}, version BIGINT"
+        self._current = latest_by("count_id")
+        self.lags = StoredTable(spark, f"{folder}/lags", schema, _DAY_NUMBER, self._current)
+        self._ends = StoredTable(spark, f"{folder}/slot_ends", _COUNT_SCHEMA, combine=last_per_slot)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return feed.where(all_present(WINDOW_KEYS)).select("count_id", *WINDOW_KEYS, "volume")
 
-    def process(self, rows: DataFrame, batch: str) -> None:
-        [(first_day,)] = rows.selectExpr(f"min({_DAY_NUMBER})").collect()
-        if first_day is None:
+    def process(self, rows: DataFrame, batch: int) -> None:
+        series = materialize(rows.groupBy(*SERIES).agg(F.expr(f"min({_DAY_NUMBER}) AS since")))
+        [(n_series, first_day)] = series.selectExpr("count(*)", "min(since)").collect()
+        if not n_series:
             return
-        recent = self.lags.read([day for day in self.lags.parts() if int(day) >= first_day])
+
+        def touched(stored: DataFrame) -> DataFrame:
+            return attach(stored, series, SERIES, max_rows=n_series)
+
+        is_recent = F.expr(f"{_DAY_NUMBER} >= since")
+        days = self.lags.changes([day for day in self.lags.parts() if int(day) >= first_day])
+        recent = self._current(touched(days).where(is_recent)).drop("since", "version")
         named = recent.selectExpr(
             *SERIES, "prev_slot_start AS window_start", "volume_prev_slot AS volume"
         )
-        earlier = self._slot_ends.read().unionByName(named, allowMissingColumns=True)
+        ends = last_per_slot(touched(self._ends.changes()))
+        earlier = touched(ends.unionByName(named, allowMissingColumns=True)).where(~is_recent)
         counts = rows.unionByName(recent.select(rows.columns)).unionByName(
-            earlier.where(f"{_DAY_NUMBER} < {first_day}")
+            earlier.drop("since", "count_id"), allowMissingColumns=True
         )
-        lagged = with_lags(counts, [PREVIOUS_WINDOW, SAME_SLOT, _SAME_SLOT_TIME])
+
+        lagged = with_lags(materialize(counts), [PREVIOUS_WINDOW, SAME_SLOT, _SAME_SLOT_TIME])
+        changed = lagged.where("count_id IS NOT NULL").select(recent.columns).subtract(recent)
         # The lags rest on the slot ends from before this batch, so they are committed first.
-        self.lags.replace(lagged.where(f"{_DAY_NUMBER} >= {first_day}"), batch)
-        self._slot_ends.merge(rows, last_per_slot, batch)
+        self.lags.append(changed.withColumn("version", F.lit(batch)), batch)
+        self._ends.append(rows, batch)
 
     def result(self) -> DataFrame:
-        return self.lags.read().drop("prev_slot_start")
+        return self.lags.read().drop("prev_slot_start", "version")

@@ -12,7 +12,7 @@ from flowcast.models.store import NETWORKS_SCHEMA, usable_networks
 from flowcast.models.training import Schedule, train
 from flowcast.plans.fitting import complete_examples, sharded_examples
 from flowcast.schemas import LABEL
-from flowcast.sources.stored_table import StoredTable
+from flowcast.sources.stored_table import StoredTable, summed_by
 from flowcast.sources.tables import small_table
 from flowcast.streaming.feed_job import FeedJob
 
@@ -38,7 +38,7 @@ class LiveScoring(FeedJob):
         scored = predict_all(feed, self._networks)
         return scored.select("model_name", "example_id", "prediction", finite(LABEL).alias("label"))
 
-    def process(self, rows: DataFrame, batch: str) -> None:
+    def process(self, rows: DataFrame, batch: int) -> None:
         self.predictions.append(rows, batch)
 
         relative = relative_error("label", "prediction")
@@ -53,8 +53,7 @@ class LiveScoring(FeedJob):
                 F.sum(relative).alias("sum_relative"),
             )
         )
-        sums = [F.sum(name).alias(name) for name in totals.columns[1:]]
-        self._totals.merge(totals, lambda both: both.groupBy("model_name").agg(*sums), batch)
+        self._totals.merge(totals, summed_by("model_name"), batch)
 
     def result(self) -> DataFrame:
         return self._totals.read().selectExpr(
@@ -80,24 +79,25 @@ class OnlineTraining(FeedJob):
         self._start, self._schedule = networks, schedule
         figures = "batch_no INT, n BIGINT, half_mse_before DOUBLE, half_mse_after DOUBLE"
         schema = f"{NETWORKS_SCHEMA}, {figures}"
-        self.history = StoredTable(spark, f"{folder}/history", schema, "batch_no")
+        self.history = StoredTable(spark, f"{folder}/history", schema)
 
     def networks(self) -> Sequence[Network]:
         """The networks as they were saved last."""
-        saved = self.history.parts()
-        return usable_networks(self.history.read([max(saved, key=int)])) if saved else self._start
+        saved = self.history.read()
+        [(last,)] = saved.agg(F.max("batch_no")).collect()
+        return self._start if last is None else usable_networks(saved.where(f"batch_no = {last}"))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return complete_examples(feed)
 
-    def process(self, rows: DataFrame, batch: str) -> None:
-        if batch in self.history.batches():
+    def process(self, rows: DataFrame, batch: int) -> None:
+        if self.history.has(batch):
             return
         with sharded_examples(rows, self._schedule) as shards:
             fits = train(shards, self.networks(), self._schedule)
         steps = [
             (fit.network.name, fit.network.activation, fit.network.to_lists())
-            + (int(batch), shards.n_rows, fit.errors[0], fit.errors[-1])
+            + (batch, shards.n_rows, fit.errors[0], fit.errors[-1])
             for fit in fits
             if fit.errors
         ]

@@ -15,6 +15,7 @@ from flowcast.schemas import (
     doubles,
 )
 from flowcast.sources.stored_table import StoredTable
+from flowcast.sources.workspace import cached
 from flowcast.streaming.feed_job import FeedJob
 
 PAIR_SCHEMA = f"count_id BIGINT, obs_id BIGINT, {WINDOW_SCHEMA}, volume BIGINT, {doubles(MEASURES)}"
@@ -41,12 +42,12 @@ class WeatherJoin(FeedJob):
     def prepare(self, feed: DataFrame) -> DataFrame:
         return feed.where(all_present(["window_start"]) | all_present(["obs_date", "obs_hour"]))
 
-    def process(self, rows: DataFrame, batch: str) -> None:
+    def process(self, rows: DataFrame, batch: int) -> None:
         self._counts.append(rows.where("window_start IS NOT NULL"), batch)
         self._weather.append(rows.where("window_start IS NULL"), batch)
 
         weather_so_far = self._weather.read(self._counts.parts(written_by=batch))
-        earlier_counts = self._counts.read(self._weather.parts(written_by=batch), without=batch)
+        earlier_counts = self._counts.changes(self._weather.parts(written_by=batch), without=batch)
         pairs = join_weather(self._counts.read_batch(batch), weather_so_far).unionByName(
             join_weather(earlier_counts, self._weather.read_batch(batch))
         )
@@ -59,32 +60,37 @@ class WeatherJoin(FeedJob):
 class WindRepair(FeedJob):
     """Repairs missing wind directions from an area's neighbouring readings in order of delivery.
 
-    The feed must come in the order of ``obs_id``. Between micro-batches only the part ``open``
+    The feed must come in the order of ``obs_id``. Between micro-batches only the table ``open``
     is read again: each area's last valid reading, and the rows that wait for the next one.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         directions = doubles(("wind_direction", "valid_before", "valid_after"))
-        schema = f"obs_id BIGINT, area_id BIGINT, {directions}, settled_in STRING"
-        self.readings = StoredTable(spark, f"{folder}/readings", schema, "nvl(settled_in, 'open')")
+        schema = f"obs_id BIGINT, area_id BIGINT, {directions}"
+        self.settled = StoredTable(spark, f"{folder}/settled", schema)
+        self.open = StoredTable(spark, f"{folder}/open", schema)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         directions = feed.select("obs_id", "area_id", "wind_direction")
         return directions.where(all_finite(["wind_direction"]))
 
-    def process(self, rows: DataFrame, batch: str) -> None:
-        known = rows.unionByName(self.readings.read(["open"]).select(rows.columns))
+    def process(self, rows: DataFrame, batch: int) -> None:
+        known = rows.unionByName(self.open.read().select(rows.columns))
         placed = with_valid_neighbours(
             known, "wind_direction", ["area_id"], ["obs_id"], NO_WIND_READING
         )
         is_settled = F.col("valid_after").isNotNull()
         kept = placed.where((F.col("wind_direction") == NO_WIND_READING) | ~is_settled)
-        self.readings.replace(kept.withColumn("settled_in", F.when(is_settled, batch)), batch)
+        with cached(kept):
+            # The repairs rest on the open rows from before this batch, so they are committed first.
+            self.settled.append(kept.where(is_settled), batch)
+            self.open.replace(kept.where(~is_settled), batch)
 
     def result(self) -> DataFrame:
         """Every repaired observation. One that still waits has only its earlier neighbour."""
-        missing = self.readings.read().where(F.col("wind_direction") == NO_WIND_READING)
+        readings = self.settled.read().unionByName(self.open.read())
+        missing = readings.where(F.col("wind_direction") == NO_WIND_READING)
         return missing.select(
             "obs_id",
             "area_id",

@@ -105,7 +105,7 @@ def stop_before_each_commit(monkeypatch):
     append, stopped = Journal.append, []
 
     def append_at_second_try(journal, record):
-        change = (journal._folder, tuple(record["writes"]))
+        change = (journal._folder, tuple(record["writes"]), record["last"][0])
         if change not in stopped:
             stopped.append(change)
             raise Stop(f"stopped before {change}")

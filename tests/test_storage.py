@@ -163,3 +163,14 @@ def test_a_failed_change_leaves_no_trace(spark, tmp_path):
     assert (table.batches(), table.replaced_folders()) == (set(), [])
     table.append(rows, "a")
     assert table.read().count() == 4
+
+
+def test_the_journal_stays_small_over_many_micro_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("flowcast.sources.stored_table.GATHERED_AT_ONCE", 3)
+    table = StoredTable(spark, str(tmp_path), SCHEMA, "day", add_up)
+    for number in [*range(20), 7]:
+        table.append(small_table(spark, [(1, 1, 5)], SCHEMA), number)
+
+    assert_rows(table.read(), [(1, 1, 100)])
+    record = Journal(spark, f"{tmp_path}/_journal").latest()
+    assert not record["writes"] and sorted(record["parts"]["1"].values()) == [1, 1, 9, 9]

@@ -6,6 +6,7 @@ from functools import partial
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from flowcast.models.training import Schedule
 from flowcast.queries import counts_sql, files_sql, inputs, scoring_sql, streams, streams_sql
@@ -56,6 +57,7 @@ def drain(spark, tmp_path, monkeypatch):
             job.drain(stream)
             return job
 
+        monkeypatch.setattr("flowcast.sources.stored_table.GATHERED_AT_ONCE", 2)
         stops = stop_before_each_commit(monkeypatch)
         finished = retry_after_stops(attempt)
         assert len(stops) >= 2
@@ -101,7 +103,32 @@ def test_late_counts_correct_the_lags(awkward_dir, feed, drain):
     every_fifth_late = "window_start + to_hours(if(count_id % 5 = 0, 30, 0))"
     job = drain(LagFeatures, feed("volumes", every_fifth_late, 5))
     assert_matches_sql(job.result(), awkward_dir, streams_sql.CURRENT_LAGS)
-    assert len(job.lags.parts(written_by="4")) < len(job.lags.parts())
+    assert len(job.lags.parts(written_by=4)) < len(job.lags.parts())
+
+
+@pytest.mark.parametrize(
+    ("job_class", "table", "time", "most"),
+    [
+        (WindowCounts, "passages", "pass_time", 1),
+        (LatePassages, "passages", "pass_time", 2),
+        (RollingHour, "passages", "pass_time", 3),
+        (NextWindowForecast, "passages", "pass_time", 5),
+        (LagFeatures, "volumes", "window_start", 4),
+    ],
+)
+def test_one_late_row_writes_only_a_few(spark, small_dir, tmp_path, job_class, table, time, most):
+    static = []
+    if job_class is NextWindowForecast:
+        static = [load_table(spark, small_dir, "weather"), inputs.training_bounds(spark, small_dir)]
+        static.append(inputs.saved_networks(spark, small_dir))
+    job, rows = job_class(spark, str(tmp_path), *static), load_table(spark, small_dir, table)
+    job.process(job.prepare(rows), 0)
+    before = set(tmp_path.rglob("*.parquet"))
+
+    earliest = rows.dropna(subset=[time, "tollgate_id", "direction"]).orderBy(time).limit(1)
+    job.process(job.prepare(earliest.withColumn("count_id", F.lit(10**12))), 1)
+    written = [pq.read_metadata(path) for path in set(tmp_path.rglob("*.parquet")) - before]
+    assert 1 <= sum(file.num_rows for file in written) <= most
 
 
 def test_every_prediction_is_stored_once(spark, awkward_dir, feed, drain):
@@ -191,6 +218,6 @@ def test_raw_files_are_loaded_as_they_appear(spark, awkward_dir, tmp_path, monke
 
 def test_tables_without_their_checkpoint_are_refused(spark, awkward_dir, tmp_path):
     job = WindowCounts(spark, str(tmp_path))
-    job.process(load_table(spark, awkward_dir, "passages"), "0")
+    job.process(load_table(spark, awkward_dir, "passages"), 0)
     with pytest.raises(FileExistsError, match="no stream checkpoint"):
         job.drain(stream_table(spark, awkward_dir, "passages"))
