@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from flowcast.plans.count_files import count_passage_files
 from flowcast.plans.forecasts import score_feature_files, score_test_files
+from flowcast.plans.passage_forecasts import passages_to_test_forecasts
 from flowcast.plans.preparation import build_feature_files, profile_weather_files
 from flowcast.plans.quality import audit_files
 from flowcast.plans.training import passages_to_model, train_and_test_from_files, train_and_validate
@@ -37,6 +38,7 @@ FILE_JOBS = (
     score_feature_files,
     train_and_test_from_files,
     passages_to_model,
+    passages_to_test_forecasts,
     score_test_files,
 )
 QUERY_MODULES = (files, counts, weather, features, scoring, training, incremental, streams)

@@ -1,9 +1,10 @@
-"""A look inside networks: what each neuron gives, and where each weight would have to move.
+"""A look inside networks: what neurons give, where weights would move, and what inputs do.
 
-Each task reduces its rows to one figure per neuron or weight, and Spark merges these.
+Each task reduces its rows to one figure per neuron, weight or level, and Spark merges these.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -100,3 +101,38 @@ def error_gradient(
     merged = parts.groupBy("at").agg(F.expr("sum(total) / sum(n) AS gradient"))
     schema = "model_name STRING, layer INT, neuron INT, input_no INT, weight DOUBLE"
     return _labelled(merged, weights, schema).withColumn("gradient", F.zeroifnull("gradient"))
+
+
+def response_curves(
+    df: DataFrame,
+    networks: Sequence[Network],
+    varied: Sequence[str],
+    levels: int = 11,
+    inputs: Sequence[str] = INPUTS,
+) -> DataFrame:
+    """Each network's mean prediction while one input is set, in every row, to levels from 0 to 1.
+
+    The other inputs stay as they are. ``level_no`` counts the equally spaced levels from 0.
+    """
+    points = list(product(networks, varied, range(levels)))
+
+    def respond(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, total = 0, np.zeros(len(points))
+        for batch in batches:
+            given = as_block(batch.columns)
+            for at, (network, name, level) in enumerate(points):
+                block = given.copy()
+                block[inputs.index(name)] = level / (levels - 1)
+                total[at] += network.outputs(block)[-1].sum()
+            n += batch.num_rows
+        if n:
+            yield _figures(n, total=total)
+
+    # A row is predicted hundreds of times, which repays spreading the rows over more tasks.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.select(*inputs).where(all_finite(inputs)).repartition(tasks)
+    parts = rows.mapInArrow(respond, "at BIGINT, n BIGINT, total DOUBLE").groupBy("at")
+    merged = parts.agg(F.expr("sum(n) AS n"), F.expr("sum(total) / sum(n) AS mean_prediction"))
+    labels = [(network.name, name, level) for network, name, level in points]
+    schema = "model_name STRING, input_name STRING, level_no INT"
+    return _labelled(merged, labels, schema).fillna({"n": 0})

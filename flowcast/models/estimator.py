@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters, shared
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from flowcast.functions.numeric import all_finite
 from flowcast.models.network import Network
@@ -18,6 +18,7 @@ from flowcast.models.start_weights import for_raw_inputs, orthogonal_network, un
 from flowcast.models.training import Fit, Schedule, train
 from flowcast.operators.split import SEED
 from flowcast.schemas import INPUTS, LABEL
+from flowcast.sources.tables import small_table
 
 
 def _param(name: str, doc: str, converter) -> Param:
@@ -53,6 +54,14 @@ class NetworkModel(Model, _NetworkParams):
     def epochs(self) -> int:
         return Fit(self.network, self.getOrDefault(self.errors)).epochs
 
+    def learning_curve(self, spark: SparkSession) -> DataFrame:
+        """The training error from epoch 0 on, and beside the last the reason for stopping."""
+        rows = [
+            (epoch, error, self.getOrDefault(self.stopReason) if epoch == self.epochs else None)
+            for epoch, error in enumerate(self.getOrDefault(self.errors))
+        ]
+        return small_table(spark, rows, "epoch INT, half_mse DOUBLE, stop_reason STRING")
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return predict(dataset, self.network, self.getInputCols(), self.getPredictionCol())
 

@@ -62,3 +62,8 @@ def for_raw_inputs(network: Network, means: np.ndarray, spreads: np.ndarray) ->
     first[:, 1:] /= spreads
     first[:, 0] -= first[:, 1:] @ means
     return folded
+
+
+def for_standard_inputs(network: Network, means: np.ndarray, spreads: np.ndarray) -> Network:
+    """Undo ``for_raw_inputs``: the same function, of standardized inputs."""
+    return for_raw_inputs(network, -means / spreads, 1 / spreads)

@@ -43,9 +43,16 @@ def dense_rank(df: DataFrame, column: str, name: str) -> DataFrame:
 
 
 def interpolated_quantiles(
-    df: DataFrame, column: str, keys: Sequence[str], shares: Mapping[str, float]
+    df: DataFrame,
+    column: str,
+    keys: Sequence[str],
+    shares: Mapping[str, float],
+    size: str | None = None,
 ) -> DataFrame:
-    """Per group, the named exact quantiles, interpolated at position ``share * (n - 1)``."""
+    """Per group, the named exact quantiles, interpolated at position ``share * (n - 1)``.
+
+    ``size`` names a further column for n.
+    """
 
     def value_at(position: Column) -> Column:
         return F.max(F.when(F.col("_below") <= position, F.col(column).cast("double")))
@@ -56,7 +63,8 @@ def interpolated_quantiles(
         return lower + (upper - lower) * F.max(position % 1)
 
     groups = _distribution(df, column, keys).rows().groupBy(*keys)
-    return groups.agg(*[quantile(share).alias(name) for name, share in shares.items()])
+    sizes = [F.max("_size").alias(size)] if size else []
+    return groups.agg(*sizes, *[quantile(share).alias(name) for name, share in shares.items()])
 
 
 def discrete_quantile(

@@ -15,7 +15,7 @@ from flowcast.operators.errors import error_figures, group_by_each
 from flowcast.operators.joins import complete_observations, last_observations
 from flowcast.operators.lags import last_per_slot, with_lags
 from flowcast.operators.lookup import attach
-from flowcast.operators.ranking import discrete_quantile
+from flowcast.operators.ranking import discrete_quantile, interpolated_quantiles
 from flowcast.operators.repair import clean_weather
 from flowcast.operators.scaling import Bounds
 from flowcast.operators.split import TEST, TRAIN
@@ -27,6 +27,11 @@ from flowcast.sources.readers import read_features
 
 RUSH_SHARE = Fraction(9, 10)
 STEPS_AHEAD = 2 * WINDOWS_PER_HOUR
+INTERVAL_SHARES = {"lower_bound": 0.05, "upper_bound": 0.95}
+
+# A count this close to the end of an interval lies on it.
+_ON_THE_BOUND = 1e-6
+_NAME_BYTES = 32
 
 _WINDOW_KEYS = ("model_name", *PAIR_KEYS, *SERIES, "window_start")
 
@@ -99,6 +104,22 @@ def errors_by_series_hour(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def with_intervals(forecasts: DataFrame, past: DataFrame) -> DataFrame:
+    """Give forecasts a likely range, from the errors of ``past`` ones for that series and hour.
+
+    Both tables come from ``forecast_vehicle_counts``. The range leaves out a twentieth of the
+    ``n_residuals`` on either side, and ``covered`` tells whether the count fell into it. Without
+    past forecasts there is no range.
+    """
+    keys, hour = ["model_name", *SERIES, "hour"], F.hour("window_start").alias("hour")
+    residuals = past.select("*", hour, F.expr("volume - forecast AS residual"))
+    spreads = interpolated_quantiles(residuals, "residual", keys, INTERVAL_SHARES, "n_residuals")
+    ranged = attach(forecasts.select("*", hour), spreads, keys, "left", extra_row_bytes=_NAME_BYTES)
+    ranged = ranged.withColumns({end: F.col("forecast") + F.col(end) for end in INTERVAL_SHARES})
+    covered = f"volume BETWEEN lower_bound - {_ON_THE_BOUND} AND upper_bound + {_ON_THE_BOUND}"
+    return ranged.drop("hour").fillna({"n_residuals": 0}).withColumn("covered", F.expr(covered))
+
+
 def rush_alerts(
     forecasts: DataFrame, history: DataFrame, share: Fraction = RUSH_SHARE
 ) -> DataFrame:

@@ -11,11 +11,13 @@ from flowcast.models.estimator import NetworkRegressor
 from flowcast.models.linear import LinearModel
 from flowcast.models.scoring import predict_all
 from flowcast.models.store import save_networks
-from flowcast.operators.errors import errors_by_side, group_by_each
+from flowcast.operators.errors import error_figures, errors_by_side, group_by_each
 from flowcast.operators.moments import moments, moments_by
-from flowcast.operators.split import TRAIN
+from flowcast.operators.scaling import Bounds
+from flowcast.operators.split import TEST, TRAIN
+from flowcast.plans.features import PAIR_KEYS, VEHICLES, Features, scaled_features
 from flowcast.plans.fitting import EXAMPLE_KEYS, THOROUGH, complete_examples
-from flowcast.plans.training import hold_out
+from flowcast.plans.training import fit_with_holdout, hold_out
 from flowcast.schemas import EXAMPLE_COLUMNS, INPUTS, LABEL, LAGS, MEASURES
 from flowcast.sources.outputs import publish
 from flowcast.sources.tables import small_table
@@ -25,6 +27,10 @@ LINEAR = "linear"
 CANDIDATE_ACTIVATIONS = ["logistic", "tanh"]
 CANDIDATE_LAYERS = [[3] * 2, [8] * 2, [3] * 16]
 
+# The network that is set against regression. It waits long, so as to get past plateaus.
+CHALLENGER = THOROUGH | {"activation": "tanh", "hidden": [3] * 4, "patience": 10}
+METHODS = ("network", LINEAR, "naive")
+
 INPUT_SETS = {
     "all": INPUTS,
     "no_weather": ("tollgate_id", *LAGS),
@@ -89,6 +95,49 @@ def _ranked(errors: DataFrame) -> DataFrame:
     )
 
 
+def _errors_by_method(forecasts: DataFrame, bounds: Bounds) -> DataFrame:
+    """Per split and method, ``half_mse`` in scaled units and ``mape`` in vehicles."""
+    columns = [F.col(f"{method}_forecast").alias(method) for method in METHODS]
+    each = forecasts.unpivot(["split", "volume"], columns, "method", "forecast")
+    scale = bounds[LABEL].scale
+    scaled = each.withColumns({"label": scale("volume"), "prediction": scale("forecast")})
+    figures = error_figures("label", "prediction", unscaled=("volume", "forecast"))
+    return scaled.groupBy("split", "method").agg(*figures)
+
+
+def network_vs_regression(
+    training: Features, later: DataFrame, model_folder: str, **params: Any
+) -> DataFrame:
+    """Forecast every window by a converged tanh network, by regression and by the window before.
+
+    ``later`` holds the unscaled examples of the test period. The model folder gets the
+    ``networks``, the ``linear`` model, the ``bounds``, the ``held_out`` keys, the ``forecasts``,
+    their ``errors`` per split and method, and the ``learning_curve`` with why it ended. Without
+    training examples there are no forecasts.
+    """
+    spark, bounds = later.sparkSession, training.bounds
+    with publish(spark, model_folder) as run:
+        rows = materialize(training.rows)
+        split, model = fit_with_holdout(rows, PAIR_KEYS, run, **(CHALLENGER | params))
+        trained_on = split.where(F.col("split") == TRAIN)
+        linear = LinearModel.fit(moments(trained_on, EXAMPLE_COLUMNS), INPUTS, LABEL)
+        linear.save(spark, f"{run}/{LINEAR}")
+        bounds.save(spark, f"{run}/bounds")
+        model.learning_curve(spark).write.parquet(f"{run}/learning_curve")
+
+        test_rows = scaled_features(later, bounds).rows.withColumn("split", F.lit(TEST))
+        examples = split.unionByName(test_rows).where(F.lit(model.epochs > 0))
+        guesses = dict(zip(METHODS, ["prediction", linear.prediction(), LAGS[0]], strict=True))
+        forecasts = model.transform(examples).select(
+            (F.col("split") == TEST).alias("is_test"),
+            *[*PAIR_KEYS, "split", F.col(VEHICLES).alias("volume")],
+            *(bounds[LABEL].unscale(guesses[name]).alias(f"{name}_forecast") for name in METHODS),
+        )
+        forecasts = write_table(forecasts, f"{run}/forecasts")
+        _errors_by_method(forecasts, bounds).write.parquet(f"{run}/errors")
+    return read_like(forecasts, f"{model_folder}/forecasts")
+
+
 def weather_ablation(rows: DataFrame) -> DataFrame:
     """How much the weather and the lags add: the linear model's error with and without them."""
     found = moments(rows, EXAMPLE_COLUMNS)

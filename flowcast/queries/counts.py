@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowcast.models.autocorrelation import autocorrelation
 from flowcast.operators import counting, lags
 from flowcast.operators.ranking import dense_rank
 from flowcast.plans import quality, traffic
@@ -78,3 +79,8 @@ def lag_same_slot_global(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, how often gaps and repeats make a lag point at the wrong window."""
     return quality.stale_lag_report(_counts(spark, data_dir))
+
+
+def volume_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' correlation with its own counts from 20 minutes to one week earlier."""
+    return autocorrelation(load_table(spark, data_dir, "volumes"))

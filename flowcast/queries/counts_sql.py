@@ -98,3 +98,22 @@ SELECT {SERIES}, count(*) AS n, count(*) FILTER (step = 0) AS n_repeated,
        floor(max(step) / 60)::BIGINT AS longest_step_minutes
 FROM steps GROUP BY ALL
 """
+
+AUTOCORRELATION = f"""
+WITH kept AS MATERIALIZED (
+    FROM volumes WHERE {COMPLETE_COUNT}
+    QUALIFY count_id = max(count_id) OVER (PARTITION BY {SERIES}, window_start)
+),
+pairs AS (
+    SELECT {SERIES}, lag_windows::INT AS lag_windows, volume AS earlier, later
+    FROM kept JOIN (
+        SELECT {SERIES}, lag_windows, volume AS later,
+               window_start - to_minutes(20 * lag_windows) AS window_start
+        FROM kept, range(1, 505) lags(lag_windows)
+    ) USING ({SERIES}, window_start)
+)
+SELECT {SERIES}, lag_windows, count(*) AS n,
+       CASE WHEN min(earlier) < max(earlier) AND min(later) < max(later)
+            THEN if(abs(corr(earlier, later)) <= 1e-9, 0, corr(earlier, later)) END AS correlation
+FROM pairs GROUP BY ALL
+"""

@@ -43,3 +43,11 @@ def later_features(spark: SparkSession, data_dir: str) -> features.Features:
         spark, lambda: later_examples(spark, data_dir), lambda: training_bounds(spark, data_dir)
     )
     return features.scaled_features(examples, bounds)
+
+
+def both_periods(spark: SparkSession, data_dir: str) -> tuple[features.Features, DataFrame]:
+    """The ``training_features`` and the ``later_examples``."""
+    training, later = side_by_side(
+        spark, lambda: training_features(spark, data_dir), lambda: later_examples(spark, data_dir)
+    )
+    return training, later

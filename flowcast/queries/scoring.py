@@ -6,9 +6,10 @@ from flowcast.models import diagnostics
 from flowcast.models.scoring import predict_all
 from flowcast.operators.errors import error_figures
 from flowcast.plans import forecasts
+from flowcast.plans.features import scaled_features
 from flowcast.plans.fitting import complete_examples
 from flowcast.queries import inputs, output_or_scratch
-from flowcast.schemas import LABEL
+from flowcast.schemas import LABEL, LAGS, MEASURES
 from flowcast.sources.outputs import publish_table
 from flowcast.sources.readers import examples_from_lines
 from flowcast.sources.tables import load_table, load_tables
@@ -32,6 +33,13 @@ def neuron_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.neuron_activity(rows, inputs.saved_networks(spark, data_dir))
 
 
+def input_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each saved network's mean prediction moves as one measure or lag runs from 0 to 1."""
+    rows = load_table(spark, data_dir, "feature_rows")
+    networks = inputs.saved_networks(spark, data_dir)
+    return diagnostics.response_curves(rows, networks, [*MEASURES, *LAGS])
+
+
 def mlp_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gradient of the error over all examples, for every weight of every saved network."""
     rows = load_table(spark, data_dir, "feature_rows")
@@ -70,6 +78,16 @@ def forecast_errors_by_series_hour(spark: SparkSession, data_dir: str) -> DataFr
     return forecasts.errors_by_series_hour(_test_forecasts(spark, data_dir))
 
 
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test forecast with the range in which the training period's errors would put it."""
+    training, later = inputs.both_periods(spark, data_dir)
+    networks = inputs.saved_networks(spark, data_dir)
+    return forecasts.with_intervals(
+        forecasts.forecast_vehicle_counts(scaled_features(later, training.bounds), networks),
+        forecasts.forecast_vehicle_counts(training, networks),
+    )
+
+
 def forecast_rush_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test windows in which heavy traffic was forecast or observed."""
     history = load_table(spark, data_dir, "volumes")

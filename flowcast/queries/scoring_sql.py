@@ -76,12 +76,29 @@ SELECT model_name, count(label) AS n, count(*) FILTER (label = 0) AS n_zero,
 FROM {USABLE_NETWORKS} LEFT JOIN scored USING (model_name) GROUP BY ALL
 """
 
-_SCORED_TEST_PERIOD = f"""
+_AT_LEVEL = ", ".join(f"if(input_name = '{x}', level_no / 10, {x})" for x in schemas.INPUTS)
+
+RESPONSE_CURVES = f"""
+SELECT model_name, input_name, level_no::INT AS level_no, count(example_id) AS n,
+       avg(if(example_id IS NULL, NULL, {predict(_AT_LEVEL)})) AS mean_prediction
+FROM {USABLE_NETWORKS}
+CROSS JOIN unnest({list(schemas.INPUTS[1:])}) names(input_name)
+CROSS JOIN range(11) levels(level_no)
+LEFT JOIN (FROM feature_rows WHERE {FINITE_INPUTS}) ON true
+GROUP BY ALL
+"""
+
+
+def _scored(scaled_pairs: str) -> str:
+    return f"""
 SELECT *, {FORECAST} AS forecast
 FROM (SELECT model_name, examples.*, {predict()} AS prediction
-      FROM {USABLE_NETWORKS}, ({features_sql.lagged(features_sql.SCALED_TEST_PAIRS)}) examples)
+      FROM {USABLE_NETWORKS}, ({features_sql.lagged(scaled_pairs)}) examples)
 """
 
+
+_SCORED_TEST_PERIOD = _scored(features_sql.SCALED_TEST_PAIRS)
+
 TEST_ERRORS = f"""
 SELECT model_name, count(prediction) AS n, count(*) FILTER (vehicles = 0) AS n_zero,
        {half_mse("volume", "prediction")} AS half_mse, {mape("vehicles", "forecast")} AS mape
@@ -99,6 +116,19 @@ SELECT model_name, {SERIES}, hour(window_start)::INT AS hour_of_day, count(*) AS
 FROM ({VEHICLE_FORECASTS}) GROUP BY ALL
 """
 
+FORECAST_INTERVALS = f"""
+WITH spreads AS (
+    SELECT model_name, {SERIES}, hour(window_start) AS hour, count(*) AS n,
+           quantile_cont(vehicles - forecast, [0.05, 0.95]) AS ends
+    FROM ({_scored(features_sql.SCALED_TRAINING_PAIRS)}) GROUP BY ALL
+)
+SELECT model_name, {PAIR_KEYS}, volume, forecast, coalesce(n, 0) AS n_residuals,
+       forecast + ends[1] AS lower_bound, forecast + ends[2] AS upper_bound,
+       volume BETWEEN lower_bound - 1e-6 AND upper_bound + 1e-6 AS covered
+FROM (SELECT *, hour(window_start) AS hour FROM ({VEHICLE_FORECASTS}))
+LEFT JOIN spreads USING (model_name, {SERIES}, hour)
+"""
+
 RUSH_ALERTS = f"""
 WITH high_counts AS (
     FROM volumes WHERE volume IS NOT NULL

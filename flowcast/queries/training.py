@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 from flowcast.models.network import Network
 from flowcast.models.store import usable_networks
-from flowcast.plans import fitting, local_models, selection, training
+from flowcast.plans import fitting, local_models, retraining, selection, training
 from flowcast.plans.count_files import tally_lines
 from flowcast.plans.features import build_features
+from flowcast.plans.passage_forecasts import forecast_from_tally
 from flowcast.queries import inputs, output_or_scratch
-from flowcast.session import side_by_side
 from flowcast.sources.tables import load_table, load_tables, small_table
 from flowcast.sources.workspace import materialize
 
 # The saved network that each series' own network starts from.
 TUNING_START = "tanh_2x3"
 
+FIRST_TEST_DATE = "2025-03-30"
+
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "feature_rows")
@@ -51,6 +53,18 @@ def passages_to_model(spark: SparkSession, data_dir: str, output: str | None = N
     return training.train_on_tally(tally_lines(passages), weather, output_or_scratch(spark, output))
 
 
+def passages_to_test_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    first_test_date: str = FIRST_TEST_DATE,
+) -> DataFrame:
+    """Forecasts of all windows of the raw passages, by a network fitted before the test date."""
+    passages, weather = load_tables(spark, data_dir, "passage_lines", "weather_lines")
+    folder = output_or_scratch(spark, output)
+    return forecast_from_tally(tally_lines(passages), weather, folder, first_test_date)
+
+
 def fit_mlp(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The weights of the 10-3-3-1 logistic network, fitted until it stops improving."""
     return fitting.fit_network(_examples(spark, data_dir), output_or_scratch(spark, output))
@@ -72,12 +86,22 @@ def train_until_tolerance(
 
 def fit_deep_tanh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Forecasts in vehicles from a newly fitted network of 16 hidden tanh layers."""
-    features, later = side_by_side(
-        spark,
-        lambda: inputs.training_features(spark, data_dir),
-        lambda: inputs.later_examples(spark, data_dir),
-    )
-    return fitting.fit_deep_tanh(features, later, output_or_scratch(spark, output))
+    folder = output_or_scratch(spark, output)
+    return fitting.fit_deep_tanh(*inputs.both_periods(spark, data_dir), folder)
+
+
+def network_vs_regression(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Every window's forecast by a converged network, by regression and by the window before."""
+    folder = output_or_scratch(spark, output)
+    return selection.network_vs_regression(*inputs.both_periods(spark, data_dir), folder)
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Whether each saved network, retrained with the test period, does better on the latest day."""
+    networks, folder = inputs.saved_networks(spark, data_dir), output_or_scratch(spark, output)
+    return retraining.retrain_and_promote(*inputs.both_periods(spark, data_dir), networks, folder)
 
 
 def fit_per_area(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

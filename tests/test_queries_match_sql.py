@@ -46,6 +46,7 @@ EXPECTED = {
     counts.lag_same_slot: counts_sql.SAME_SLOT,
     counts.lag_same_slot_global: counts_sql.SAME_SLOT_GLOBAL,
     counts.stale_lag_report: counts_sql.STALE_LAGS,
+    counts.volume_autocorrelation: counts_sql.AUTOCORRELATION,
     weather.weather_box_stats: weather_sql.AREA_BOX_STATS,
     weather.weather_outliers: weather_sql.AREA_OUTLIERS,
     weather.weather_date_rank: weather_sql.DATE_RANKS,
@@ -63,11 +64,13 @@ EXPECTED = {
     features.feature_correlations: features_sql.CORRELATIONS,
     scoring.predict_mlp: scoring_sql.PREDICTIONS,
     scoring.neuron_activity: scoring_sql.NEURON_ACTIVITY,
+    scoring.input_response_curves: scoring_sql.RESPONSE_CURVES,
     scoring.model_errors: scoring_sql.ERRORS_BY_GATE,
     scoring.score_feature_files: scoring_sql.MATRIX_ERRORS,
     scoring.score_test_set: scoring_sql.TEST_ERRORS,
     scoring.forecast_vehicle_counts: scoring_sql.VEHICLE_FORECASTS,
     scoring.forecast_errors_by_series_hour: scoring_sql.ERRORS_BY_SERIES_HOUR,
+    scoring.forecast_intervals: scoring_sql.FORECAST_INTERVALS,
     scoring.forecast_rush_alerts: scoring_sql.RUSH_ALERTS,
     scoring.forecast_next_hours: scoring_sql.NEXT_HOURS,
     scoring.forecast_errors_by_step: scoring_sql.ERRORS_BY_STEP,

@@ -241,6 +241,9 @@ def test_saved_candidates_and_split_reproduce_the_ranking(spark, small_dir, tmp_
         (queries.train_until_tolerance, 0),
         (queries.fit_deep_tanh, 0),
         (queries.compare_models, 7),
+        (queries.network_vs_regression, 0),
+        (queries.retrain_and_promote, 4),
+        (queries.passages_to_test_forecasts, 0),
         (queries.fit_per_area, 0),
         (queries.tune_per_series, 0),
         (queries.fit_linear_baseline, 0),
