@@ -79,20 +79,17 @@ def _cut_into_blocks(
     stride = min(SAMPLES_PER_BLOCK, block_rows)
     exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-    sample = (
-        df.select(*names)
-        .sample(stride / block_rows, seed=0)
-        .withColumns({"_group": group, "_json": F.to_json(sort_key, exact_times)})
-        .toArrow()
-        .sort_by([(name, "ascending") for name in names], null_placement="at_start")
-    )
-    cuts = sample["_json"].to_pylist()[stride::stride]
-    cut_groups = set(sample["_group"].to_pylist()[stride::stride])
+    sample = df.select(*names).sample(stride / block_rows, seed=0)
+    in_order = F.sort_array(F.collect_list(F.struct(sort_key.alias("key"), group.alias("group"))))
+    chosen = F.filter(in_order, lambda _, place: (place > 0) & (place % stride == 0))
+    found = sample.agg(chosen.alias("cuts"))
+    [(cuts, groups)] = found.select(F.to_json("cuts.key", exact_times), "cuts.group").collect()
+    cut_groups = set(groups)
 
     cut_type = ArrayType(df.select(*names).schema)
     df = df.withColumns(
         {
-            "_cuts": F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type, exact_times),
+            "_cuts": F.from_json(F.lit(cuts), cut_type, exact_times),
             "_key": sort_key,
             "_past": F.lit(0),
             _IS_CUT: group.isin(cut_groups),
@@ -100,11 +97,11 @@ def _cut_into_blocks(
     )
     # A row's block is the number of cuts up to its key. Each step of this binary search is a
     # projection of its own, which Spark compiles, unlike a loop inside one expression.
-    for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+    for step in (1 << bit for bit in reversed(range(len(groups).bit_length()))):
         is_past = f"{_IS_CUT} AND get(_cuts, _past + {step - 1}) <= _key"
         df = df.withColumn("_past", F.expr(f"_past + IF({is_past}, {step}, 0)"))
     df = df.withColumn(_BLOCK, F.when(F.col(_IS_CUT), F.col("_past")).otherwise(group))
-    return df.drop("_cuts", "_key", "_past"), len(cuts) + len(cut_groups)
+    return df.drop("_cuts", "_key", "_past"), len(groups) + len(cut_groups)
 
 
 @dataclass(frozen=True)

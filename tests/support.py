@@ -8,7 +8,6 @@ import duckdb
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from flowcast.schemas import TABLE_SCHEMAS
 from flowcast.sources.journal import Journal
 
 
@@ -30,8 +29,8 @@ def settings(spark, changes):
 def run_sql(data_dir, sql):
     """The Arrow result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return database.sql(sql).to_arrow_table()
 
 
