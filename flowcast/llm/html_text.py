@@ -7,7 +7,7 @@ keeps its white space.
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import chain, count, repeat
 from typing import NamedTuple
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, Element, build_tree
-from flowcast.llm.words import text_chunks
+from flowcast.llm.tables import map_rows
 
 # Padding stops growing at these sizes, so that no page can blow up. Text is never cut.
 MAX_INDENT, MAX_COLUMN_WIDTH, MAX_TABLE_WIDTH, MAX_SPAN = 40, 80, 400, 64
@@ -210,17 +210,18 @@ def render_page(page: str) -> str:
 def extract_text(pages: DataFrame) -> DataFrame:
     """Replace the column ``html`` by ``text``, all that the page shows, without a shuffle.
 
-    Scripts, styles, templates, comments and whatever ``hidden`` or an inline style hides are left
-    out. Style sheets are not applied. Broken markup is mended, and neither the length nor the
-    depth of a page is limited. Null and empty pages give an empty text. Every row gives one row,
-    repeated or not, and keeps its other columns, nulls included; a column ``text`` is replaced.
-    An empty table gives an empty one.
+    Scripts, styles, templates, comments and whatever ``hidden`` or a style hides are left out. Of
+    the page's own style sheets, the rules for a single tag, class or id apply. Broken markup is
+    mended, and neither the length nor the depth of a page is limited.
+
+    Null and empty pages give an empty text. Every row gives one row, repeated or not, and keeps
+    its other columns, nulls included; a column ``text`` is replaced. An empty table gives an empty
+    one.
     """
 
-    def render(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, _CHUNK_BYTES):
-            texts = pa.array([render_page(page or "") for page in chunk["text"].to_pylist()])
-            yield chunk.drop_columns("text").append_column("text", texts)
+    def render(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        texts = [render_page(page or "") for page in chunk["text"].to_pylist()]
+        return chunk.drop_columns("text").append_column("text", pa.array(texts))
 
     markup = pages.drop("text").withColumn("text", F.make_valid_utf8("html")).drop("html")
-    return markup.mapInArrow(render, markup.schema)
+    return map_rows(markup, "text", render, _CHUNK_BYTES)

@@ -3,7 +3,7 @@
 import html
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 # Groups of element names from the HTML standard.
@@ -40,6 +40,10 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
+_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
+_STYLES = ("display", "text-align", "visibility", "white-space")
+
+Style = dict[str, str]
 
 
 @dataclass
@@ -48,20 +52,41 @@ class Element:
 
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
-    style: dict[str, str] = field(default_factory=dict)
+    style: Style = field(default_factory=dict)
     is_laid_out: bool = True
     is_visible: bool = True
     children: list["Element | str"] = field(default_factory=list)
 
 
-def _element(tag: str, markup: str, parent: Element) -> Element:
-    """An element with the visibility that its tag, attributes, inline style and parent give it."""
-    if not markup and tag != "dialog":
+def _declarations(text: str) -> Style:
+    """Of a list of style declarations, those that bear on the text."""
+    parts = (declaration.partition(":") for declaration in text.split(";"))
+    style = {name.strip(): value.partition("!")[0].strip() for name, _, value in parts}
+    return {name: style[name] for name in _STYLES if name in style}
+
+
+def _sheet_rules(sheet: str) -> Iterator[tuple[str, Style]]:
+    """The selectors and styles of a sheet, without those inside a condition such as ``@media``."""
+    depth, selectors = 0, ""
+    for text, brace in re.findall(r"([^{}]*+)([{}]?)", _CSS_COMMENT.sub("", sheet.lower())):
+        if brace == "{" and depth == 0:
+            selectors = text.rpartition(";")[2]
+        elif brace == "}" and depth == 1 and (style := _declarations(text)):
+            yield from ((selector.strip(), style) for selector in selectors.split(","))
+        depth = max(depth + (1 if brace == "{" else -1), 0)
+
+
+def _element(tag: str, markup: str, parent: Element, sheet: dict[str, Style]) -> Element:
+    """An element with the visibility that its tag, attributes, styles and parent give it."""
+    if not markup and tag != "dialog" and tag not in sheet:
         return Element(tag, {}, {}, parent.is_laid_out and tag not in _UNSEEN, parent.is_visible)
     found = reversed(_ATTRIBUTE.findall(markup.lower()))
     attributes = {name: double or single or bare for name, double, single, bare in found}
-    rules = (rule.partition(":") for rule in attributes.get("style", "").split(";") if rule)
-    style = {name.strip(): value.partition("!")[0].strip() for name, _, value in rules}
+    classes = (f".{name}" for name in attributes.get("class", "").split())
+    style = {}
+    for selector in (tag, *classes, f"#{attributes.get('id')}"):
+        style |= sheet.get(selector, {})
+    style |= _declarations(attributes.get("style", ""))
     is_removed = (
         tag in _UNSEEN
         or "hidden" in attributes
@@ -80,6 +105,7 @@ class _TreeBuilder:
         self.open = [Element("body")]
         self.depths: dict[str, list[int]] = defaultdict(list)
         self.block_depths = [0]
+        self.sheet: dict[str, Style] = defaultdict(dict)
 
     def innermost(self, tags: Iterable[str]) -> int:
         """The depth of the innermost open element with one of these tags, or 0."""
@@ -112,7 +138,7 @@ class _TreeBuilder:
             if tag in HEADINGS and self.open[-1].tag in HEADINGS:
                 self.close_from(len(self.open) - 1)
 
-        element = _element(tag, markup, self.open[-1])
+        element = _element(tag, markup, self.open[-1], self.sheet)
         if element.is_laid_out:
             self.open[-1].children.append(element)
         closes_itself = markup.endswith("/") and (tag == "svg" or self.innermost(("svg", "math")))
@@ -139,8 +165,16 @@ class _TreeBuilder:
         elif (depth := self.innermost((tag,))) > self.block_depths[-1]:
             self.close_from(depth)
 
+    def add_sheet(self, sheet: str) -> None:
+        media = self.open[-1].attributes.get("media", "all")
+        if media in ("all", "screen") and not self.depths["template"]:
+            for selector, style in _sheet_rules(sheet):
+                self.sheet[selector] |= style
+
     def text(self, text: str) -> None:
-        if text and self.open[-1].is_visible:
+        if self.open[-1].tag == "style":
+            self.add_sheet(text)
+        elif text and self.open[-1].is_visible:
             self.open[-1].children.append(text)
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowcast.llm.tables import keyed_texts
+from flowcast.llm.tables import keyed_texts, map_rows
 from flowcast.llm.words import Words, hash_windows, hash_words, split_words, text_chunks
 
 _CHUNK_BYTES = 2 << 20
@@ -201,8 +201,7 @@ def keep_accepted(docs: DataFrame, model: QualityModel, threshold: float) -> Dat
     """The rows, with all their columns, that ``score_documents`` gives ``threshold`` or more."""
     scorer = model.scorer()
 
-    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, _CHUNK_BYTES):
-            yield chunk.filter(scorer(chunk["text"]) >= threshold)
+    def keep(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        return chunk.filter(scorer(chunk["text"]) >= threshold)
 
-    return docs.mapInArrow(keep, docs.schema)
+    return map_rows(docs, "text", keep, _CHUNK_BYTES)

@@ -1,13 +1,15 @@
 """What the operators share: naming a document, and joining tables whose size has been measured."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from flowcast.llm.words import text_chunks
 from flowcast.operators.lookup import MAX_BROADCAST_SETTING
-from flowcast.sources.workspace import materialize
+from flowcast.sources.workspace import scratch_path, write_table
 
 # An id may be null or repeated, so a document is named by its id together with its text's hash.
 DOCUMENT_KEY = ["doc_id", "text_hash"]
@@ -31,6 +33,22 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*document_key(), F.struct("*").alias("document"))
 
 
+def map_rows(
+    df: DataFrame, column: str, work: Callable[[pa.RecordBatch], pa.RecordBatch], chunk_bytes: int
+) -> DataFrame:
+    """Let ``work`` filter or change chunks of rows, in which ``column`` is named ``text``.
+
+    The other columns travel under their positions, so that their names cannot matter.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(work, text_chunks(batches, chunk_bytes))
+
+    names = ["text" if name.lower() == column else f"_{at}" for at, name in enumerate(df.columns)]
+    renamed = df.toDF(*names)
+    return renamed.mapInArrow(run, renamed.schema).toDF(*df.columns)
+
+
 class Stored(NamedTuple):
     """Rows in the shared folder, their number and about what they take as a hash table."""
 
@@ -52,14 +70,15 @@ class Stored(NamedTuple):
         return other.join(rows, same_key, how).drop(*renamed.values())
 
 
-def store(df: DataFrame, extra_bytes: Column | None = None) -> Stored:
+def store(df: DataFrame, extra_bytes: Column | None = None, path: str | None = None) -> Stored:
     """Write the rows to the shared folder, and measure them on the way.
 
     ``extra_bytes`` is what the strings and arrays of a row take, for tables that are joined.
     """
     measured = Observation()
     extra = F.sum(F.lit(0) if extra_bytes is None else extra_bytes)
-    rows = materialize(df.observe(measured, F.count("*").alias("size"), extra.alias("extra")))
+    observed = df.observe(measured, F.count("*").alias("size"), extra.alias("extra"))
+    rows = write_table(observed, path or scratch_path(df.sparkSession, "stage"))
     size, extra = measured.get["size"], measured.get["extra"] or 0
     return Stored(rows, size, size * (_ROW_OVERHEAD_BYTES + 8 * len(df.columns)) + extra)
 

@@ -19,7 +19,8 @@ def table(spark, rows, schema="doc_id BIGINT, text STRING", partitions=3):
 
 def with_clashes(df, *names):
     """Add columns that are named like an operator's results or like its own helpers."""
-    return df.withColumns({name: F.lit("extra") for name in ["text_hash", "document", *names]})
+    names = ["text_hash", "document", "text.length", *names]
+    return df.withColumns({name: F.lit("extra") for name in names})
 
 
 def records(df):

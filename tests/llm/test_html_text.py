@@ -46,6 +46,9 @@ HIDDEN = [
     "<p style=visibility:hidden>no<b style='visibility: visible'>yes</b>no",
     "<svg><title/><desc>no</desc><text>yes</text></svg><noscript><p>no</noscript>",
     "<table><tr hidden><td>no<tr><td hidden>no<td>yes</table>",
+    "<style>@import x; .ad, #top, i {display: none} /* p {display: none} */ #own {display: block}"
+    "@media print {p {display: none}}</style><style media=print>p {display: none}</style>"
+    "<p id=own class=ad>y<b class='big ad'>no</b>e<b id=top>no</b>s<i>no</i>",
 ]
 
 
@@ -92,3 +95,4 @@ def test_odd_rows(spark):
     expected = [(1, ""), (None, ""), (2, "a"), (2, "a"), (3, ("b " * 500_000).strip())]
     assert_rows(extract_text(pages), expected)
     assert_rows(extract_text(pages.limit(0)), [])
+    assert extract_text(pages.withColumnRenamed("page_id", "a.b")).columns == ["a.b", "text"]
