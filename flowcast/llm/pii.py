@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.llm.arrays import bind, find_all, running, with_cutter
-from flowcast.llm.tables import DOCUMENT_KEY, Stored, keyed_texts, store
+from flowcast.llm.tables import DOCUMENT_KEY, keyed_texts, store
+from flowcast.sources.workspace import scratch_path, scratch_scope
 
 TERM_KIND = "term"
 REMOVED = "[REDACTED]"
@@ -159,19 +160,18 @@ def _risky_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataF
     return risky.select("entity", "term", F.coalesce(~is_safe, F.lit(True)).alias("is_removed"))
 
 
-def _replacements(texts: DataFrame, policy: Policy) -> Stored:
+def _replacements(texts: DataFrame, policy: Policy) -> DataFrame:
     """For the documents that need any, a map from their risky terms to what replaces them."""
     mentions = _mentions(texts, policy.context)
     risky = store(_risky_terms(texts, mentions, policy), F.octet_length("term"))
     replacement = F.when(F.col("is_removed"), REMOVED).otherwise(policy.generalise(F.col("term")))
-    maps = (
+    return (
         risky.join_to(mentions, ["entity", "term"])
         .groupBy(*DOCUMENT_KEY, "term")
         .agg(F.max("is_removed").alias("is_removed"))
         .groupBy(*DOCUMENT_KEY)
         .agg(F.map_from_entries(F.collect_list(F.struct("term", replacement))).alias("risky"))
     )
-    return store(maps, 4 * F.octet_length(F.to_json("risky")))
 
 
 def _term_spans(text: Column, risky: Column) -> Column:
@@ -222,6 +222,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     text = F.col("text")
     texts = keyed_texts(docs).withColumn("text", F.make_valid_utf8(F.coalesce(text, F.lit(""))))
     spans = F.concat(protected_spans(text), _term_spans(text, F.col("risky")))
-    found = _replacements(texts, policy).join_to(texts, DOCUMENT_KEY, "left")
-    found = found.withColumn("spans", spans)
+    path = scratch_path(docs.sparkSession, "replacements")
+    with scratch_scope(docs.sparkSession):
+        maps = store(_replacements(texts, policy), 4 * F.octet_length(F.to_json("risky")), path)
+    found = maps.join_to(texts, DOCUMENT_KEY, "left").withColumn("spans", spans)
     return found.select("doc_id", "spans", _rewritten(text, F.col("spans")).alias("text"))
