@@ -101,7 +101,7 @@ def _spherical_kmeans(directions: np.ndarray, count: int) -> np.ndarray:
 
 def _probes_needed(centroids: np.ndarray, held_out: _Vectors, k: int, recall: float) -> int:
     """How many of their nearest lists hold this share of some queries' true neighbours."""
-    if len(held_out.ids) <= k + 1:
+    if len(held_out.ids) <= k + 1 or recall >= 1:
         return len(centroids)
     nearness = held_out.directions @ centroids.T
     scores = held_out.directions[:_TRIAL_QUERIES] @ held_out.values.T
@@ -185,9 +185,9 @@ class _CellScan:
             for side in (queries, rows)
         )
         # The share of a squared distance that lies in the first columns has a beta distribution.
-        mean = np.append(cuts, dimensions) / dimensions
+        mean = cuts / dimensions
         deviation = np.sqrt(2 * mean * (1 - mean) / (dimensions + 2))
-        self.plausible_shares = np.minimum(mean + settings.confidence * deviation, 1)
+        self.plausible_shares = np.append(np.minimum(mean + settings.confidence * deviation, 1), 1)
         self.scores = np.full((len(queries.ids), k), -np.inf)
         self.found = np.full((len(queries.ids), k), -1)
 
@@ -234,6 +234,14 @@ class _CellScan:
         return pa.table(columns, ["query_id", "vec_id", "score"])
 
 
+def _can_rank(rows: _Vectors, k: int) -> np.ndarray:
+    """Which rows can be among anybody's best. Of equal vectors, only ``k + 1`` least ids can."""
+    spelled = rows.values.view(f"V{rows.values.itemsize * rows.values.shape[1]}").ravel()
+    vector = np.unique(spelled, return_inverse=True)[1]
+    pairs, pair = np.unique(np.column_stack([vector, rows.ids]), axis=0, return_inverse=True)
+    return pair - np.searchsorted(pairs[:, 0], vector) <= k
+
+
 def _scan_cells(
     routed: DataFrame, index: DataFrame, lists: _Lists, k: int, settings: SearchSettings
 ) -> DataFrame:
@@ -244,9 +252,10 @@ def _scan_cells(
         cell = _CellScan(lists.read(queries), lists.read(rows), lists, k, settings)
         bits = np.frombuffer(b"".join(queries["probed"].to_pylist()), np.uint8)
         probed = np.unpackbits(bits.reshape(-1, math.ceil(len(lists.centroids) / 8)), axis=1)
-        homes = rows["list"].to_numpy()
+        homes, can_rank = rows["list"].to_numpy(), _can_rank(cell.rows, k)
         for number in np.unique(homes):
-            cell.scan_list(np.flatnonzero(probed[:, number]), np.flatnonzero(homes == number))
+            members = np.flatnonzero((homes == number) & can_rank)
+            cell.scan_list(np.flatnonzero(probed[:, number]), members)
         return cell.result()
 
     visits = routed.select("vec_id", "embedding", "probed", F.explode("cells").alias("cell"))
@@ -296,3 +305,17 @@ def nearest_neighbours(
     rank = F.row_number().over(nearest_first).alias("rank")
     found = _scan_cells(routed, index, lists, k, settings)
     return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+
+
+def measure_recall(
+    found: DataFrame, vectors: DataFrame, queries: DataFrame, k: int
+) -> float | None:
+    """The share of these queries' true neighbours that a search has ``found``, if they have any.
+
+    The true ones come from probing every list and abandoning nothing on mere probability. That
+    reads all vectors for each query, so give only a sample of a large query set.
+    """
+    exhaustive = SearchSettings(target_recall=1.0, confidence=math.inf)
+    hits = found.select("query_id", "vec_id", F.lit(1).alias("hit")).distinct().hint("merge")
+    true = nearest_neighbours(vectors, queries, k, exhaustive)
+    return true.join(hits, ["query_id", "vec_id"], "left").selectExpr("avg(nvl(hit, 0))").first()[0]

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from flowcast.llm import neighbours, queries
-from flowcast.llm.neighbours import SearchSettings, nearest_neighbours
+from flowcast.llm.neighbours import SearchSettings, measure_recall, nearest_neighbours
 from tests.llm.support import records, table, with_clashes
 from tests.support import assert_rows
 
@@ -56,6 +56,16 @@ def test_recall_of_the_query(spark, medium_dir):
     assert recall_of(queries.nearest_vectors(spark, medium_dir), vectors, 20) >= 0.9
 
 
+def test_measured_recall_equals_that_against_brute_force(spark):
+    vectors = made_up_vectors("unequal norms")
+    rows = table(spark, enumerate(vectors.tolist()), SCHEMA)
+    asked = rows.where("vec_id % 20 = 0")
+    hasty = nearest_neighbours(rows, asked, 10, SearchSettings(target_recall=0.5, confidence=1.0))
+    expected = recall_of(hasty, vectors, 10)
+    assert expected < 0.9
+    assert measure_recall(hasty, rows, asked, 10) == pytest.approx(expected)
+
+
 def test_most_candidates_are_abandoned_before_the_last_block():
     values = made_up_vectors("clustered").astype(float)
     rows = neighbours._Vectors(np.arange(len(values)), values, np.linalg.norm(values, axis=1))
