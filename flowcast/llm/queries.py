@@ -38,8 +38,10 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
 
 
-def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
-    return fit_classifier(docs, load(docs.sparkSession, data_dir, "labels").where(~is_held_out()))
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The classifier that the folder's labelled documents give, without the held-out ones."""
+    labels = load(spark, data_dir, "labels").where(~is_held_out())
+    return fit_classifier(load(spark, data_dir, "documents"), labels)
 
 
 def standard_mix(docs: DataFrame) -> Mix:
@@ -118,7 +120,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, by a classifier that has not seen the held-out labels."""
     docs = load(spark, data_dir, "documents")
-    return score_documents(docs, quality_model(docs, data_dir)).select(
+    return score_documents(docs, quality_model(spark, data_dir)).select(
         "doc_id",
         is_held_out().alias("held_out"),
         "score",

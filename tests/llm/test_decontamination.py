@@ -1,6 +1,5 @@
 import random
 
-import duckdb
 import numpy as np
 import pytest
 from hypothesis import given
@@ -10,7 +9,7 @@ from flowcast.llm import queries, queries_sql
 from flowcast.llm.decontamination import ContaminationRule, find_contamination, remove_contaminated
 from flowcast.llm.suffix_array import BREAK, sort_suffixes
 from tests.llm.support import by_id, prose, table, with_clashes
-from tests.support import assert_rows, rows_of
+from tests.support import assert_matches_sql, assert_rows
 
 ITEMS = "item_id BIGINT, text STRING"
 
@@ -55,12 +54,9 @@ def test_matches_equal_brute_force_in_any_shards_and_parts(spark, sizes):
 
 
 def test_query_matches_sql(spark, small_dir):
-    with duckdb.connect() as database:
-        for name in ("documents", "benchmark"):
-            database.execute(f"CREATE VIEW {name} AS FROM '{small_dir}/{name}.parquet'")
-        expected = database.sql(queries_sql.CONTAMINATION).to_arrow_table()
-    assert any(expected["contaminated"].to_pylist())
-    assert_rows(queries.contamination(spark, small_dir), rows_of(expected))
+    found = queries.contamination(spark, small_dir).toArrow()
+    assert any(found["contaminated"].to_pylist())
+    assert_matches_sql(found, small_dir, queries_sql.CONTAMINATION)
 
 
 def test_odd_rows_and_the_edge_of_the_rule(spark):

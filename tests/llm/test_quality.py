@@ -1,3 +1,4 @@
+import zlib
 from dataclasses import replace
 
 import numpy as np
@@ -42,9 +43,11 @@ def test_query_is_accurate_on_held_out_labels(spark, medium_dir):
 def test_held_out_labels_are_not_learned(spark, examples, tmp_path, monkeypatch):
     docs, labels = examples
     labels.write.parquet(str(tmp_path / "labels.parquet"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
     monkeypatch.setattr(quality, "train", lambda texts, *_: set(texts.to_pylist()))
-    learned = queries.quality_model(docs, str(tmp_path))
-    assert learned == {row["text"] for row in records(docs.where(~queries.is_held_out()))}
+    learned = queries.quality_model(spark, str(tmp_path))
+    named = records(docs.where("doc_id IS NOT NULL"))
+    assert learned == {row["text"] for row in named if zlib.crc32(b"%d" % row["doc_id"]) % 5}
 
 
 def test_scores_equal_the_softmax_of_the_averaged_vectors(model):
