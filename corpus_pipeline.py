@@ -17,7 +17,7 @@ from flowcast.sources.workspace import scratch_path, scratch_scope, write_table
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on the folder's labels rejects."""
-    return keep_accepted(docs, queries.quality_model(docs, sf_dir), queries.QUALITY_THRESHOLD)
+    return keep_accepted(docs, queries.quality_model(spark, sf_dir), queries.QUALITY_THRESHOLD)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
