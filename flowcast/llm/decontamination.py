@@ -8,7 +8,7 @@ Words are runs of ASCII letters, digits and characters beyond ASCII, with A to Z
 *window* is ``window`` consecutive words of an item, or a whole item that is shorter.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.llm.suffix_array import BREAK, search_suffixes, sort_suffixes
-from flowcast.llm.tables import DOCUMENT_KEY, keyed_rows, keyed_texts, store
-from flowcast.llm.words import Words, bounds_of, ranges, split_words, text_chunks
+from flowcast.llm.tables import DOCUMENT_KEY, Batches, keyed_rows, keyed_texts, map_texts, store
+from flowcast.llm.words import Words, bounds_of, ranges, split_words
 from flowcast.operators.ordered import OrderedRows
 
 SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -109,8 +109,8 @@ def _scan(texts: DataFrame, part: pa.Table, rule: ContaminationRule) -> DataFram
     vocabulary = item_words.values.unique()
     items = _Numbered.of(item_words, vocabulary)
 
-    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, rule.shard_bytes):
+    def scan(chunks: Batches) -> Batches:
+        for chunk in chunks:
             shard = _Numbered.of(_words(chunk["text"]), vocabulary)
             lengths, (starts, ends, item) = _search(shard, items, rule.window)
             firsts, size = shard.bounds[:-1], len(lengths)
@@ -130,7 +130,7 @@ def _scan(texts: DataFrame, part: pa.Table, rule: ContaminationRule) -> DataFram
             }
             yield pa.record_batch({name: chunk[name] for name in DOCUMENT_KEY} | found)
 
-    return texts.mapInArrow(scan, _FOUND_SCHEMA)
+    return map_texts(texts, scan, _FOUND_SCHEMA, rule.shard_bytes)
 
 
 def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:

@@ -224,4 +224,4 @@ def extract_text(pages: DataFrame) -> DataFrame:
         return chunk.drop_columns("text").append_column("text", pa.array(texts))
 
     markup = pages.drop("text").withColumn("text", F.make_valid_utf8("html")).drop("html")
-    return map_rows(markup, "text", render, _CHUNK_BYTES)
+    return map_rows(markup, render, _CHUNK_BYTES)

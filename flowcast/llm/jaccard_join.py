@@ -17,7 +17,7 @@ time in the square of their number, but that is spread evenly over the tasks.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate, pairwise
@@ -29,15 +29,16 @@ from pyspark.sql import functions as F
 
 from flowcast.llm.components import connected_components
 from flowcast.llm.shingles import Shingles
-from flowcast.llm.tables import DOCUMENT_KEY, keyed_rows, keyed_texts, shuffle_partitions, store
-from flowcast.llm.words import (
-    bounds_of,
-    hash_windows,
-    ranges,
-    sorted_distinct,
-    stretches,
-    text_chunks,
+from flowcast.llm.tables import (
+    DOCUMENT_KEY,
+    Batches,
+    keyed_rows,
+    keyed_texts,
+    map_texts,
+    shuffle_partitions,
+    store,
 )
+from flowcast.llm.words import bounds_of, hash_windows, ranges, sorted_distinct, stretches
 from flowcast.sources.workspace import scratch_path, scratch_scope, write_table
 
 _CHUNK_BYTES = 1 << 20
@@ -153,7 +154,7 @@ def _map_tiles(
 ) -> DataFrame:
     """Shuffle the rows by ``tile``, and hand many small tiles to ``work`` together."""
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         unfinished = []
         for batch in filter(len, batches):
             batch = pa.concat_batches([*unfinished, batch])
@@ -174,8 +175,8 @@ def _tile_of(own: Column, other: Column, *within: str) -> list[Column]:
 
 
 def _sketches(texts: DataFrame, settings: JoinSettings) -> DataFrame:
-    def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, _CHUNK_BYTES):
+    def sketch(chunks: Batches) -> Batches:
+        for chunk in chunks:
             shingles = Shingles.of(chunk["text"], settings.shingle_words)
             fingerprints, signatures = shingles.sketch(settings.hashes, settings.seed)
             found = {
@@ -186,7 +187,7 @@ def _sketches(texts: DataFrame, settings: JoinSettings) -> DataFrame:
             yield pa.record_batch({name: chunk[name] for name in DOCUMENT_KEY} | found)
 
     schema = "doc_id BIGINT, text_hash BIGINT, content BINARY, n_shingles BIGINT, signature BINARY"
-    return texts.mapInArrow(sketch, schema)
+    return map_texts(texts, sketch, schema, _CHUNK_BYTES)
 
 
 def _nodes(sketches: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import base64
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -20,8 +20,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowcast.llm.tables import DOCUMENT_KEY, keyed_texts, store
-from flowcast.llm.words import bounds_of, ranges, text_chunks
+from flowcast.llm.tables import DOCUMENT_KEY, Batches, keyed_texts, map_texts, store
+from flowcast.llm.words import bounds_of, ranges
 from flowcast.sources.outputs import publish_table
 
 # How byte-level BPE vocabularies split a text before they merge.
@@ -34,7 +34,7 @@ SEQUENCE_SCHEMA = (
 
 # The encoder gets bounded stretches. They end where the pattern splits anyway, if it does.
 _STRETCH = re.compile(r".{1,65536}(?:\Z|(?<=\S)(?=[ \n]))|.{1,65536}", re.DOTALL)
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 1 << 20
 # A row whose copies exceed this share of a shard is spread over several.
 _HEAVY_SHARE = 1 / 8
 
@@ -117,14 +117,14 @@ def _pieces(texts: DataFrame, tokenizer: BytePairTokenizer, length: int) -> Data
     id_type = stored_type(end_id)
     ending, piece_bytes = np.array([end_id], id_type).tobytes(), length * id_type.itemsize
 
-    def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokenize(chunks: Batches) -> Batches:
         encode, seen = tokenizer.encoding().encode_to_numpy, Counter()
 
         def encoded(text: str | None) -> bytes:
             parts = [encode(stretch).astype(id_type) for stretch in _STRETCH.findall(text or "")]
             return b"".join([*parts, ending])
 
-        for chunk in text_chunks(batches, _CHUNK_BYTES):
+        for chunk in chunks:
             rows, found = [], defaultdict(list)
             for number, row in enumerate(chunk.to_pylist()):
                 ids, salt = encoded(row["text"]), 0
@@ -141,7 +141,7 @@ def _pieces(texts: DataFrame, tokenizer: BytePairTokenizer, length: int) -> Data
 
     schema = "doc_id BIGINT, text_hash BIGINT, salt BIGINT, piece BIGINT, ids BINARY"
     texts = texts.withColumn("first_salt", F.xxhash64(F.spark_partition_id()))
-    return texts.mapInArrow(tokenize, schema)
+    return map_texts(texts, tokenize, schema, _CHUNK_BYTES)
 
 
 def _pack_shard(pieces: pa.Table, length: int, end_id: int) -> pa.Table:

@@ -7,7 +7,7 @@ words and pairs, and a softmax layer turns that into the probability of the labe
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowcast.llm.tables import keyed_texts, map_rows
-from flowcast.llm.words import Words, hash_windows, hash_words, split_words, text_chunks
+from flowcast.llm.tables import Batches, keyed_texts, map_rows, map_texts
+from flowcast.llm.words import Words, hash_windows, hash_words, split_words
 
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 1 << 19
 # All pairs of one word said twice share a row, and so do the pairs that open a text.
 _REPEAT_ROW, _OPENING_ROW = 0, 1
 
@@ -190,11 +190,12 @@ def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
     """
     scorer = model.scorer()
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, _CHUNK_BYTES):
+    def score(chunks: Batches) -> Batches:
+        for chunk in chunks:
             yield pa.record_batch([chunk["doc_id"], scorer(chunk["text"])], ["doc_id", "score"])
 
-    return keyed_texts(docs).drop("text_hash").mapInArrow(score, "doc_id BIGINT, score DOUBLE")
+    texts = keyed_texts(docs).drop("text_hash")
+    return map_texts(texts, score, "doc_id BIGINT, score DOUBLE", _CHUNK_BYTES)
 
 
 def keep_accepted(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
@@ -204,4 +205,4 @@ def keep_accepted(docs: DataFrame, model: QualityModel, threshold: float) -> Dat
     def keep(chunk: pa.RecordBatch) -> pa.RecordBatch:
         return chunk.filter(scorer(chunk["text"]) >= threshold)
 
-    return map_rows(docs, "text", keep, _CHUNK_BYTES)
+    return map_rows(docs, keep, _CHUNK_BYTES)

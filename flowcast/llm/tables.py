@@ -1,11 +1,13 @@
 """What the operators share: naming a document, and joining tables whose size has been measured."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowcast.llm.words import text_chunks
 from flowcast.operators.lookup import MAX_BROADCAST_SETTING
@@ -17,6 +19,10 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # What a row takes in a broadcast hash table besides its values.
 _ROW_OVERHEAD_BYTES = 64
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 << 20
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def document_key() -> list[Column]:
@@ -33,20 +39,29 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*document_key(), F.struct("*").alias("document"))
 
 
-def map_rows(
-    df: DataFrame, column: str, work: Callable[[pa.RecordBatch], pa.RecordBatch], chunk_bytes: int
+def map_texts(
+    df: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str, chunk_bytes: int
 ) -> DataFrame:
-    """Let ``work`` filter or change chunks of rows, in which ``column`` is named ``text``.
+    """Like ``mapInArrow``, but in chunks of about ``chunk_bytes`` of the column ``text``.
 
-    The other columns travel under their positions, so that their names cannot matter.
+    Spark's own batches may hold 64 MB of long texts, several times over between its buffers and
+    Python's. Unless the session has chosen a size for them, it is given a smaller one.
     """
+    conf = df.sparkSession.conf
+    conf.set(_BATCH_BYTES_SETTING, conf.get(_BATCH_BYTES_SETTING, str(_BATCH_BYTES)))
+    return df.mapInArrow(lambda batches: work(text_chunks(batches, chunk_bytes)), schema)
+
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(work, text_chunks(batches, chunk_bytes))
+def map_rows(
+    df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], chunk_bytes: int
+) -> DataFrame:
+    """Let ``work`` filter or change chunks of whole rows by their ``text``.
 
-    names = ["text" if name.lower() == column else f"_{at}" for at, name in enumerate(df.columns)]
+    The other columns travel under their positions, so that their names cannot matter.
+    """
+    names = ["text" if name.lower() == "text" else f"_{at}" for at, name in enumerate(df.columns)]
     renamed = df.toDF(*names)
-    return renamed.mapInArrow(run, renamed.schema).toDF(*df.columns)
+    return map_texts(renamed, partial(map, work), renamed.schema, chunk_bytes).toDF(*df.columns)
 
 
 class Stored(NamedTuple):

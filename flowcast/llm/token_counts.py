@@ -5,7 +5,6 @@ here, so a node of the trie keeps the number of pieces that its failure link pop
 """
 
 from collections import deque
-from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 from typing import NamedTuple
@@ -16,8 +15,8 @@ import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from flowcast.llm.tables import keyed_texts
-from flowcast.llm.words import split_words, text_chunks
+from flowcast.llm.tables import Batches, keyed_texts, map_texts
+from flowcast.llm.words import split_words
 
 # A word is one punctuation mark or ASCII symbol, or a run of other characters but white space.
 WORD = r"[^\s\p{P}!-/:-@\[-`{-~]+|\S"
@@ -114,7 +113,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     again. Other columns are ignored, and an empty table gives an empty one.
     """
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(chunks: Batches) -> Batches:
         automaton, find_words = LongestMatchAutomaton(vocabulary), regex.compile(WORD).findall
 
         @lru_cache(_REMEMBERED_WORDS)
@@ -122,7 +121,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             counts = [automaton.count(word) for word in find_words(run.decode(errors="replace"))]
             return len(counts), sum(pieces or 1 for pieces in counts), counts.count(None)
 
-        for chunk in text_chunks(batches, _CHUNK_BYTES):
+        for chunk in chunks:
             runs = split_words(chunk["text"])
             distinct, places = runs.distinct()
             table = np.array([figures(run) for run in distinct], np.int64).reshape(-1, 3)
@@ -131,4 +130,4 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     names = ["doc_id", "n_words", "n_tokens", "n_unknown"]
     schema = ", ".join(f"{name} BIGINT" for name in names)
-    return keyed_texts(docs).drop("text_hash").mapInArrow(count, schema)
+    return map_texts(keyed_texts(docs).drop("text_hash"), count, schema, _CHUNK_BYTES)

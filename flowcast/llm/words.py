@@ -12,6 +12,9 @@ import xxhash
 WHITE_SPACE = b" \t\n\v\f\r"
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# What a row counts besides its text, so that a chunk of empty texts is bounded too.
+_ROW_BYTES = 32
+
 
 class Words(NamedTuple):
     """The words of several texts in a row. Text ``i`` has ``values[bounds[i]:bounds[i + 1]]``."""
@@ -38,13 +41,16 @@ def stretches(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(first, end) for first, end in pairwise([*begins.tolist(), len(sizes)]))
 
 
-def text_chunks(
-    batches: Iterable[pa.RecordBatch], max_bytes: int, column: str = "text"
-) -> Iterator[pa.RecordBatch]:
-    """The batches' rows in chunks of about ``max_bytes`` of text. No text is cut."""
-    for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        yield from (batch[rows] for rows in stretches(sizes, max_bytes))
+def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The batches' rows in chunks of about ``max_bytes`` of ``text``. No text is cut."""
+    unfinished = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*unfinished, batch])
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _ROW_BYTES
+        *full, last = (batch[rows] for rows in stretches(sizes, max_bytes))
+        yield from full
+        unfinished = [last]
+    yield from unfinished
 
 
 def bounds_of(counts: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flowcast.llm.arrays import find_all, running, with_cutter
 from flowcast.llm.tables import store
-from flowcast.llm.words import split_words, stretches
+from flowcast.llm.words import split_words, stretches, text_chunks
 from tests.llm.support import records, table
 from tests.support import plan_of
 
@@ -29,6 +29,14 @@ def test_stretches_hold_every_item_and_exceed_the_limit_by_one_at_most(sizes):
     assert all(sum(part[:-1]) < 10 for part in parts)
 
 
+@given(st.lists(st.lists(st.none() | st.text("a", max_size=99))))
+def test_chunks_hold_every_text_whole_and_in_order(lists):
+    batches = [pa.record_batch({"text": pa.array(texts, pa.string())}) for texts in lists]
+    chunks = [chunk["text"].to_pylist() for chunk in text_chunks(batches, 100)]
+    assert sum(chunks, []) == sum(lists, [])
+    assert all(1 <= len(chunk) <= 4 for chunk in chunks)
+
+
 def test_running_values_are_stitched_across_blocks(spark):
     lists = [[n * 7 % 11 + n // 300 for n in range(size)] for size in (0, 1, 255, 256, 257, 1000)]
     numbers = table(spark, [(values,) for values in lists], "n ARRAY<INT>")
