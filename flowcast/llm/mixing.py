@@ -50,12 +50,16 @@ class Mix(NamedTuple):
         Only the document at which a source reaches its target is ever taken in part. Rows with
         the same id, text and source stand for each other.
         """
-        key = F.struct(*DOCUMENT_KEY, "source").alias("key")
-        passes = self.pieces.groupBy("row_id", "epoch", "size", key)
-        taken = passes.agg(F.sum("n_words").alias("words")).where("2 * words >= size")
+        key, key_bytes = [*DOCUMENT_KEY, "source"], F.octet_length("source")
         rows = keyed_rows(docs).withColumn("source", F.col("document.source").cast("string"))
-        rows = rows.select(key, "document").dropDuplicates(["key"])
-        return rows.join(taken.hint("merge"), "key").select("document.*")
+        repeated = store(self.documents.groupBy(key).count().where("count > 1"), key_bytes)
+        if repeated.size:
+            once = repeated.join_to(rows, key, "semi").dropDuplicates(key)
+            rows = repeated.join_to(rows, key, "anti").unionByName(once)
+
+        passes = self.pieces.groupBy("row_id", "epoch", "size", *key)
+        taken = passes.agg(F.sum("n_words").alias("words")).where("2 * words >= size")
+        return store(taken.select(key), key_bytes).join_to(rows, key).select("document.*")
 
 
 def golden_stride(slots: int) -> int:
