@@ -43,7 +43,7 @@ class ContaminationRule:
 
     window: int = 13
     one_in: int = 20
-    shard_bytes: int = 6 << 20
+    shard_bytes: int = 2 << 20
     part_bytes: int = 16 << 20
 
 

@@ -158,8 +158,9 @@ def _pack_shard(pieces: pa.Table, length: int, end_id: int) -> pa.Table:
     is_token = np.arange(length) < filled[:, None]
     input_ids = np.full(is_token.shape, end_id, id_type)
     input_ids[is_token] = np.frombuffer(b"".join(pieces["ids"].to_pylist()), id_type)
-    position_ids = np.zeros(is_token.shape, stored_type(length - 1))
-    position_ids[is_token] = ranges(np.zeros_like(sizes), sizes)
+    counting = np.arange(length, dtype=stored_type(length - 1))
+    position_ids = np.zeros(is_token.shape, counting.dtype)
+    position_ids[is_token] = np.concatenate([counting[:size] for size in sizes])
 
     edges = np.diff(segments) + 1
     cumulative = starts[ranges(segments[:-1], edges)] - np.repeat(starts[segments[:-1]], edges)
