@@ -154,7 +154,9 @@ def _blocks(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
         .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", *DOCUMENT_KEY))
         .select("row_id", *DOCUMENT_KEY, "source", "source_id", "size", "words", "epoch", "draw")
     )
-    ordered = OrderedRows.of(passes, ["source_id"], ["epoch", "draw", "row_id"])
+    # The ordering reads these rows four times. Fused with the loop over the epochs, its code also
+    # takes the JIT compiler some 300 MB outside the heap.
+    ordered = OrderedRows.of(store(passes).rows, ["source_id"], ["epoch", "draw", "row_id"])
     covered = f"sequence(start div {block_words}, (end - 1) div {block_words})"
     return (
         ordered.running_total(F.col("size"), "start", "available")
