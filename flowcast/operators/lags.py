@@ -24,7 +24,10 @@ SAME_SLOT = Lag("volume", "volume_prev_slot", within=SLOT)
 
 
 def in_time_order(
-    counts: DataFrame, order: Sequence[str] = COUNT_ORDER, scope: Scope = "series"
+    counts: DataFrame,
+    order: Sequence[str] = COUNT_ORDER,
+    scope: Scope = "series",
+    is_costly: bool = False,
 ) -> OrderedRows:
     """The counts that have a time, ready to be lagged, with their ``SLOT`` as a column.
 
@@ -35,8 +38,8 @@ def in_time_order(
         raise ValueError(f"scope must be 'series' or 'global', not {scope!r}")
     timed = counts.where("window_start IS NOT NULL").withColumn(SLOT, minute_of_day("window_start"))
     if scope == "series":
-        return OrderedRows.of(timed, SERIES, order)
-    return OrderedRows.of(timed, [], [*SERIES, *order])
+        return OrderedRows.of(timed, SERIES, order, is_costly)
+    return OrderedRows.of(timed, [], [*SERIES, *order], is_costly)
 
 
 def with_lags(

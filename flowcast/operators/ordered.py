@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from flowcast.operators.lookup import attach
+from flowcast.sources.workspace import materialize
 
 MIN_BLOCK_SETTING = "spark.flowcast.minBlockRows"
 MIN_BLOCK_ROWS = 5_000
@@ -121,15 +122,18 @@ class OrderedRows:
     _is_dealt: bool = False
 
     @classmethod
-    def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+    def of(
+        cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], is_costly: bool = False
+    ) -> Self:
         """Measure the groups and cut the large ones. Without keys the table is one group.
 
-        ``order`` must tell the rows of a group apart. ``df`` is read more than once, so
-        materialize it first if it is costly to compute.
+        ``order`` must tell the rows of a group apart. The keys of ``df`` are read twice, and its
+        rows several times if groups must be cut. In that case they are stored if ``is_costly``.
         """
         sizes = measure_groups(df, keys)
         blocks = 0
         if sizes.skewed:
+            df = materialize(df) if is_costly else df
             df, blocks = _cut_into_blocks(df, keys, order, sizes.block_rows)
         return cls(df, tuple(keys), tuple(order), sizes, blocks)
 

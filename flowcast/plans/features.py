@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from flowcast.functions.clock import format_window_label
 from flowcast.functions.numeric import all_present
 from flowcast.operators.joins import hourly_volumes, join_weather
-from flowcast.operators.lags import PREVIOUS_WINDOW, SAME_SLOT, Scope, in_time_order, with_lags
+from flowcast.operators.lags import PREVIOUS_WINDOW, SAME_SLOT, Scope, in_time_order
 from flowcast.operators.repair import clean_weather
-from flowcast.operators.scaling import Bounds, minmax_bounds, range_aggregate
+from flowcast.operators.scaling import Bounds, range_aggregate
 from flowcast.schemas import INPUTS, LABEL, LAGS, MEASURES, MINUTES_PER_DAY, SCALED_COLUMNS, SERIES
 from flowcast.session import side_by_side
 from flowcast.sources.workspace import materialize
@@ -77,16 +77,18 @@ def drop_incomplete(rows: DataFrame) -> DataFrame:
 
 
 def lag_pairs(pairs: DataFrame, scope: Scope = "series") -> DataFrame:
-    """Add both lags to materialized pairs and keep the complete rows.
+    """Add both lags to pairs and keep the complete rows.
 
     Within a series, a pair with a missing measure still lends its volume to later rows. In the
     global order, such pairs leave after the first lag and do not serve the second.
     """
     if scope == "series":
-        return drop_incomplete(with_lags(pairs, order=PAIR_ORDER))
+        ordered = in_time_order(pairs, PAIR_ORDER, is_costly=True)
+        lagged = ordered.lag(PREVIOUS_WINDOW, SAME_SLOT, max_subgroups=MINUTES_PER_DAY)
+        return drop_incomplete(lagged.rows())
     known = [name for name in FEATURE_COLUMNS if name != SAME_SLOT.name]
     return drop_incomplete(
-        in_time_order(pairs, PAIR_ORDER, scope)
+        in_time_order(materialize(pairs), PAIR_ORDER, scope)
         .lag(PREVIOUS_WINDOW)
         .where(all_present(known))
         .lag(SAME_SLOT, max_subgroups=MINUTES_PER_DAY)
@@ -96,7 +98,7 @@ def lag_pairs(pairs: DataFrame, scope: Scope = "series") -> DataFrame:
 
 def unscaled_examples(counts: DataFrame, weather: DataFrame, scope: Scope = "series") -> DataFrame:
     """Repair, join and lag: all that can be done before the bounds are known."""
-    return lag_pairs(materialize(weather_pairs(counts, weather)), scope)
+    return lag_pairs(weather_pairs(counts, weather), scope)
 
 
 def scale_examples(examples: DataFrame, scale: Callable[[str, str], Column]) -> DataFrame:
@@ -122,13 +124,14 @@ def build_features(
     """Repair, join, lag and scale.
 
     Without ``bounds`` they are fitted on this data. A later period must be given the bounds of
-    the training period, or its inputs would mean something else to the model.
+    the training period, or its inputs would mean something else to the model. The pairs are
+    stored only if a series is too long for one task. The counts are read three times, so
+    materialize them first if they are costly.
     """
-    pairs = materialize(weather_pairs(counts, weather))
     examples, fitted = side_by_side(
-        pairs.sparkSession,
-        lambda: lag_pairs(pairs, scope),
-        lambda: bounds or minmax_bounds(pairs, SCALED_COLUMNS),
+        counts.sparkSession,
+        lambda: unscaled_examples(counts, weather, scope),
+        lambda: bounds or pair_bounds(counts, weather),
     )
     return scaled_features(examples, fitted)
 

@@ -52,13 +52,18 @@ def forecast_vehicle_counts(features: Features, networks: Sequence[Network]) ->
     return _scored(features, networks).select(*_WINDOW_KEYS, observed, "forecast")
 
 
+def score_features(features: Features, networks: Sequence[Network]) -> DataFrame:
+    """Each network's errors on some examples: ``half_mse`` scaled, ``mape`` in vehicles."""
+    scored = _scored(features, networks)
+    models = group_by_each(scored, "model_name", [network.name for network in networks])
+    return models.agg(*error_figures(LABEL, "prediction", unscaled=(VEHICLES, "forecast")))
+
+
 def score_test_set(
     counts: DataFrame, weather: DataFrame, bounds: Bounds, networks: Sequence[Network]
 ) -> DataFrame:
-    """Each network's errors on a later period: ``half_mse`` scaled, ``mape`` in vehicles."""
-    scored = _scored(build_features(counts, weather, bounds), networks)
-    models = group_by_each(scored, "model_name", [network.name for network in networks])
-    return models.agg(*error_figures(LABEL, "prediction", unscaled=(VEHICLES, "forecast")))
+    """``score_features`` for the counts and weather of a later period."""
+    return score_features(build_features(counts, weather, bounds), networks)
 
 
 def score_test_files(

@@ -22,8 +22,8 @@ def minmax_bounds(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and the seven measures of every training pair, scaled to the range 0 to 1."""
-    pairs = materialize(features.weather_pairs(*inputs.training_period(spark, data_dir)))
-    scaled = scaling.minmax_scale(pairs, scaling.minmax_bounds(pairs, SCALED_COLUMNS))
+    pairs = features.weather_pairs(*inputs.training_period(spark, data_dir))
+    scaled = scaling.minmax_scale(pairs, inputs.training_bounds(spark, data_dir))
     return scaled.select(*PAIR_KEYS, *SCALED_COLUMNS)
 
 
@@ -40,7 +40,7 @@ def build_test_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def passages_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Examples made straight from single passages and the weather."""
     passages, weather = load_tables(spark, data_dir, "passages", "weather")
-    examples = features.build_features(count_by_window(passages), weather).rows
+    examples = features.build_features(materialize(count_by_window(passages)), weather).rows
     return examples.select(*FEATURE_COLUMNS).drop("count_id")
 
 

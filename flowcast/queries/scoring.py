@@ -61,9 +61,8 @@ def score_feature_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_test_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved network's errors on the test period."""
-    counts, weather = inputs.later_period(spark, data_dir)
-    bounds = inputs.training_bounds(spark, data_dir)
-    return forecasts.score_test_set(counts, weather, bounds, inputs.saved_networks(spark, data_dir))
+    features = inputs.later_features(spark, data_dir)
+    return forecasts.score_features(features, inputs.saved_networks(spark, data_dir))
 
 
 def forecast_vehicle_counts(
