@@ -30,8 +30,8 @@ def usable_networks(saved: DataFrame, n_inputs: int = len(INPUTS)) -> list[Netwo
     rows = saved.select("model_name", "activation", "weights").take(limit + 1)
     if len(rows) > limit:
         raise ValueError(
-            f"To apply more than {limit} networks to every row, raise {MAX_NETWORKS_SETTING}, or "
-            "give each its own rows with per_group.predict_by_group"
+            f"More than {limit} networks cannot be applied to every row; raise "
+            f"{MAX_NETWORKS_SETTING}, or give each its own rows with per_group.predict_by_group"
         )
     networks = []
     for name, activation, layers in sorted(rows, key=lambda row: row.model_name):

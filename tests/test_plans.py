@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from flowcast.operators.joins import join_weather
 from flowcast.operators.lookup import attach
 from flowcast.operators.repair import clean_weather
+from flowcast.plans.features import weather_pairs
 from flowcast.queries import counts, features, files, scoring, weather
 from flowcast.queries.inputs import training_period
 from flowcast.sources.workspace import materialize
@@ -29,7 +30,8 @@ def test_the_band_join_is_an_equi_join_that_broadcasts_neither_side(spark, small
 
 def test_both_lags_share_one_shuffle_and_stay_in_the_jvm(spark, small_dir):
     plan = plan_of(features.build_features(spark, small_dir))
-    assert shuffles(plan) == 1
+    before_lags = plan_of(weather_pairs(*training_period(spark, small_dir)))
+    assert shuffles(plan) == shuffles(before_lags) + 1
     assert "Python" not in plan and "SinglePartition" not in plan
 
 
