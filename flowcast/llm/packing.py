@@ -20,7 +20,14 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowcast.llm.tables import DOCUMENT_KEY, Batches, keyed_texts, map_texts, store
+from flowcast.llm.tables import (
+    DOCUMENT_KEY,
+    Batches,
+    keyed_texts,
+    map_texts,
+    shuffle_partitions,
+    store,
+)
 from flowcast.llm.words import bounds_of, ranges
 from flowcast.sources.outputs import publish_table
 
@@ -28,7 +35,7 @@ from flowcast.sources.outputs import publish_table
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 SEQUENCE_SCHEMA = (
-    "shard BIGINT, sequence INT, n_tokens INT, input_ids BINARY, position_ids BINARY, "
+    "shard INT, sequence INT, n_tokens INT, input_ids BINARY, position_ids BINARY, "
     "cu_seqlens ARRAY<INT>, doc_ids ARRAY<BIGINT>, text_hashes ARRAY<BIGINT>, pieces ARRAY<BIGINT>"
 )
 
@@ -209,8 +216,11 @@ def pack_documents(
         return _pack_shard(pieces, length, end_id)
 
     pieces = _pieces(heavy.join_to(texts, DOCUMENT_KEY, "left"), tokenizer, length)
-    pieces = pieces.withColumn("shard", F.pmod(F.xxhash64(*DOCUMENT_KEY, "salt", "piece"), shards))
-    return pieces.groupBy("shard").applyInArrow(pack, SEQUENCE_SCHEMA)
+    shard = F.pmod(F.xxhash64(*DOCUMENT_KEY, "salt", "piece"), shards).cast("int")
+    # Shards go to the tasks in turn, as hashing would bunch them.
+    dealt = pieces.withColumn("shard", shard)
+    dealt = dealt.repartitionById(min(shards, shuffle_partitions(docs)), "shard")
+    return dealt.groupBy("shard").applyInArrow(pack, SEQUENCE_SCHEMA)
 
 
 def write_packed(sequences: DataFrame, folder: str) -> DataFrame:

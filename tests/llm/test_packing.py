@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from flowcast.llm import queries
 from flowcast.llm.packing import BytePairTokenizer, as_matrix, best_fit, pack_documents
 from tests.llm.support import prose, records, table, with_clashes
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +67,8 @@ def test_partitions_do_not_change_the_result(spark, tokenizer):
     rows = [(n // 2, prose(n // 2, n // 2 % 40)) for n in range(200)]
     layouts = table(spark, rows, partitions=1), table(spark, rows[::-1], partitions=4)
     one, other = (pack_documents(docs, tokenizer, 32, shard_bytes=4_000) for docs in layouts)
+    after_tokenizing, _ = plan_of(one).split("MapInArrow")
+    assert after_tokenizing.count("Exchange") == 1
     assert rows_of(one) == rows_of(other)
 
 
