@@ -38,7 +38,8 @@ class ContaminationRule:
     """A document is contaminated if windows cover one in ``one_in`` of its words, or more.
 
     ``shard_bytes`` of documents share a suffix array, and ``part_bytes`` of the benchmark are
-    searched in one pass over the corpus. Neither changes the result.
+    searched in one pass over the corpus. A shard is never smaller than the part, so that searching
+    it costs no more than sorting it. Neither size changes the result.
     """
 
     window: int = 13
@@ -130,7 +131,7 @@ def _scan(texts: DataFrame, part: pa.Table, rule: ContaminationRule) -> DataFram
             }
             yield pa.record_batch({name: chunk[name] for name in DOCUMENT_KEY} | found)
 
-    return map_texts(texts, scan, _FOUND_SCHEMA, rule.shard_bytes)
+    return map_texts(texts, scan, _FOUND_SCHEMA, max(rule.shard_bytes, part.nbytes))
 
 
 def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:

@@ -40,9 +40,10 @@ class SearchSettings:
     """How the index is fitted and scanned.
 
     The lists and the number of probes are fitted on at most ``sample_rows`` vectors, chosen by a
-    hash of their ids. The probes are as many as reach ``target_recall`` on the sample's held-out
-    half. A candidate is abandoned when its partial distance lies ``confidence`` standard
-    deviations too high. ``cell_rows`` and ``block_queries`` bound what one task holds.
+    hash. There are as many lists as the square root of the rows, but at most one for 32 sampled
+    vectors. The probes are as many as reach ``target_recall`` on the sample's held-out half. A
+    candidate is abandoned when its partial distance lies ``confidence`` standard deviations too
+    high. ``cell_rows`` and ``block_queries`` bound what one task holds.
     """
 
     sample_rows: int = 32_768
