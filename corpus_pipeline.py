@@ -5,13 +5,16 @@ columns that they were given. The operators' docstrings say what becomes of null
 repeated rows; an empty table passes through every stage as an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowcast.llm import queries
 from flowcast.llm.decontamination import remove_contaminated
 from flowcast.llm.jaccard_join import remove_near_duplicates
-from flowcast.llm.packing import BytePairTokenizer, pack_documents
+from flowcast.llm.packing import BytePairTokenizer, pack_documents, write_packed
 from flowcast.llm.quality import keep_accepted
+from flowcast.session import build_session
 from flowcast.sources.workspace import scratch_path, scratch_scope, write_table
 
 
@@ -58,3 +61,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope(spark):
             docs = write_table(stage(spark, docs, sf_dir), path)
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="the folder for the packed sequences")
+    arguments = parser.parse_args(argv)
+    write_packed(run(build_session(), arguments.data), arguments.output)
+
+
+if __name__ == "__main__":
+    main()
