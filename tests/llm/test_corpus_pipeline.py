@@ -45,7 +45,8 @@ def test_every_stage_takes_effect(spark, data_dir):
     assert set(kept["source_mixing"]) <= set(kept["decontamination"])
     assert set(kept["source_mixing"].values()) == {1, 2}
 
-    sequences = corpus_pipeline.run(spark, f"{data_dir}/full")
+    corpus_pipeline.main([f"{data_dir}/full", f"{data_dir}/packed"])
+    sequences = spark.read.parquet(f"{data_dir}/packed")
     segments = sequences.selectExpr("inline(arrays_zip(doc_ids, pieces))").where("pieces = 0")
     assert Counter(row["doc_ids"] for row in records(segments)) == kept["source_mixing"]
 
