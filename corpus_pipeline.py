@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before it kept. All but the last return rows with the
-columns that they were given. The operators' docstrings say what becomes of null, empty, long and
-repeated rows; an empty table passes through every stage as an empty one.
+columns that they were given, whatever their names. Every stage works on whole texts, however long,
+and turns an empty table into an empty one. A null id is an id like any other.
 """
 
 import argparse
@@ -19,27 +19,46 @@ from flowcast.sources.workspace import scratch_path, scratch_scope, write_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the folder's labels rejects."""
+    """Drop the documents that a classifier trained on the folder's labels rejects.
+
+    Null and empty texts share the score of the classifier's bias. Repeated rows share their fate,
+    and a score right at the threshold is accepted.
+    """
     return keep_accepted(docs, queries.quality_model(spark, sf_dir), queries.QUALITY_THRESHOLD)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact or near copies."""
+    """Keep the document with the least id of each group of exact or near copies.
+
+    Null and empty texts form one group, and of repeated rows one stays. A null id comes last, and
+    between equal ids the hash of the text decides.
+    """
     return remove_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more repeats the folder's benchmark."""
+    """Drop the documents of which a twentieth or more repeats the folder's benchmark.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     return remove_contaminated(docs, queries.load(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents until every source is near its target."""
+    """Leave out or repeat whole documents until every source is near its target.
+
+    Texts without a word are left out, and a null source is a source of its own. Repeated rows are
+    drawn one by one. The draw is a seeded hash, so reruns agree.
+    """
     return queries.standard_mix(docs).whole_documents(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, and pack the ids into sequences of one length."""
+    """Tokenize every row, and pack the ids into sequences of one length.
+
+    A null or empty text gives only the end id, and a repeated row is packed each time. Pieces of
+    equal length are taken in the order of their ids.
+    """
     tokenizer = BytePairTokenizer.read(queries.tokenizer_file(queries.BYTE_PAIR_FILE))
     return pack_documents(docs, tokenizer)
 
