@@ -12,31 +12,35 @@ Copies are merged into one *node* first. Pairs exist only inside tasks, in *tile
 2. Verification gets a node's text once for each such block, however many bands led there. It
    reports the number of the node's links, and one edge that keeps its component together.
 
-So any number of exact copies costs as much as one. Counting the links among near copies takes
-time in the square of their number, but that is spread evenly over the tasks.
+So any number of exact copies costs as much as one. Where near copies overfill a bucket, those that
+are provably all linked form a *clique*, whose links are counted without its pairs (``cliques``).
+Only the pairs with a text outside it remain, and they are spread evenly over the tasks.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import accumulate, pairwise
+from functools import cached_property, partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowcast.llm.cliques import clique_links, with_cliques
 from flowcast.llm.components import connected_components
 from flowcast.llm.shingles import Shingles
-from flowcast.llm.tables import (
-    DOCUMENT_KEY,
-    Batches,
-    keyed_rows,
-    keyed_texts,
-    map_texts,
-    shuffle_partitions,
-    store,
+from flowcast.llm.tables import DOCUMENT_KEY, Batches, keyed_rows, keyed_texts, map_texts, store
+from flowcast.llm.tiles import (
+    LEFT,
+    WITHIN,
+    in_blocks,
+    map_each_tile,
+    map_tiles,
+    tile_of,
+    tile_starts,
+    with_texts,
 )
 from flowcast.llm.words import bounds_of, hash_windows, ranges, sorted_distinct, stretches
 from flowcast.sources.workspace import scratch_path, scratch_scope, write_table
@@ -44,8 +48,6 @@ from flowcast.sources.workspace import scratch_path, scratch_scope, write_table
 _CHUNK_BYTES = 1 << 20
 _PAIRS_AT_ONCE = 1 << 18
 _KEY_BYTES = 32
-# A tile pairs its rows of side 0 with each other, and those of side 1 with those of side 2.
-_WITHIN, _LEFT, _RIGHT = 0, 1, 2
 
 
 @dataclass(frozen=True)
@@ -116,9 +118,9 @@ class _Tiles:
     def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The row numbers of the tiles' pairs, a bounded number at a time."""
         rows, side = np.arange(len(self.rows)), self["side"]
-        run = 3 * np.searchsorted(_tile_starts(self.rows), rows, "right") + side
-        first = np.where(side == _WITHIN, rows + 1, np.searchsorted(run, run, "right"))
-        counts = np.searchsorted(run, run + (side == _LEFT), "right") - first
+        run = 3 * np.searchsorted(tile_starts(self.rows), rows, "right") + side
+        first = np.where(side == WITHIN, rows + 1, np.searchsorted(run, run, "right"))
+        counts = np.searchsorted(run, run + (side == LEFT), "right") - first
         for some in stretches(counts, _PAIRS_AT_ONCE):
             yield np.repeat(rows[some], counts[some]), ranges(first[some], counts[some])
 
@@ -144,36 +146,6 @@ class _Tiles:
         return left, right
 
 
-def _tile_starts(rows: pa.RecordBatch) -> np.ndarray:
-    tile = rows["tile"].flatten().to_numpy().reshape(len(rows), -1)
-    return np.flatnonzero(np.append(True, (tile[1:] != tile[:-1]).any(axis=1)))
-
-
-def _map_tiles(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
-) -> DataFrame:
-    """Shuffle the rows by ``tile``, and hand many small tiles to ``work`` together."""
-
-    def run(batches: Batches) -> Batches:
-        unfinished = []
-        for batch in filter(len, batches):
-            batch = pa.concat_batches([*unfinished, batch])
-            if last := _tile_starts(batch)[-1]:
-                yield work(batch[:last])
-            unfinished = [batch[last:]]
-        yield from map(work, unfinished)
-
-    # A tile's work is not in proportion to its bytes, so the partitions must not be merged.
-    dealt = rows.repartition(shuffle_partitions(rows), "tile").sortWithinPartitions("tile", "side")
-    return dealt.mapInArrow(run, schema)
-
-
-def _tile_of(own: Column, other: Column, *within: str) -> list[Column]:
-    side = F.when(own == other, _WITHIN).when(own < other, _LEFT).otherwise(_RIGHT)
-    tile = F.array(*within, F.least(own, other), F.greatest(own, other))
-    return [tile.alias("tile"), side.alias("side")]
-
-
 def _sketches(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     def sketch(chunks: Batches) -> Batches:
         for chunk in chunks:
@@ -198,31 +170,64 @@ def _nodes(sketches: DataFrame) -> DataFrame:
     return texts.withColumn("node", F.monotonically_increasing_id())
 
 
-def _placed(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The nodes that share a bucket with another, with those ``buckets`` and their ``block``.
+def _candidates(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The nodes that share a bucket with another, with those ``buckets``.
 
-    The block is a share of the node's fullest bucket, which near copies mostly have in common.
+    ``load`` is the share of a block that a node fills, and ``draw`` its lot between 0 and 1.
     """
     size = 2 * settings.band_width
     keys = [
         F.xxhash64(F.lit(band), F.substring("signature", 1 + band * size, size))
         for band in range(settings.bands)
     ]
-    entries = nodes.select("*", F.posexplode(F.array(keys)).alias("band", "bucket"))
-    shares = F.col("n_shingles") / settings.block_shingles, F.lit(1 / settings.block_texts)
-    blocks = F.ceil(F.sum(F.greatest(*shares))).alias("blocks")
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), blocks)
+    entries = nodes.select("node", F.posexplode(F.array(keys)).alias("band", "bucket"))
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"))
     shared = store(buckets.where("size > 1")).join_to(entries, ["bucket"])
-    gathered = F.collect_list(F.struct("size", "band", "bucket", "blocks")).alias("buckets")
+    gathered = F.collect_list(F.struct("size", "band", "bucket")).alias("buckets")
+    shares = F.col("n_shingles") / settings.block_shingles, F.lit(1 / settings.block_texts)
     return (
         nodes.join(shared.groupBy("node").agg(gathered).hint("merge"), "node")
         .withColumn("draw", F.pmod(F.xxhash64("content"), 1 << 32) / (1 << 32))
-        .withColumn("home", F.array_max("buckets"))
-        .withColumn("block", F.xxhash64("home.bucket", F.expr("floor(draw * home.blocks)")))
-        .select("node", "head", "copies", "signature", "buckets", "draw", "block")
+        .withColumn("load", F.greatest(*shares))
+        .select("node", "head", "copies", "signature", "buckets", "draw", "load")
     )
 
 
+def _placed(texts: DataFrame, candidates: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Add each node's ``clique``, if it has one, and its ``block``.
+
+    The block is a share of the clique, or else of the node's fullest bucket, which near copies
+    mostly have in common.
+    """
+    nodes = with_cliques(
+        candidates, texts, settings.shingle_words, settings.threshold, settings.slice_texts
+    )
+    home = F.expr("nvl(clique, array_max(buckets).bucket)")
+    return in_blocks(nodes.withColumn("home", home), "home").drop("home", "load")
+
+
+def _sliced(placed: DataFrame, slice_texts: int) -> DataFrame:
+    """Each node once for every slice that it must meet in each of its buckets.
+
+    The largest clique in an overfull bucket gets the last slices, which do not meet each other.
+    """
+    entries = placed.select("node", "clique", "signature", "draw", "block", F.inline("buckets"))
+    in_cliques = entries.where(F.isnotnull("clique") & (F.col("size") > slice_texts))
+    largest = in_cliques.groupBy("bucket", "clique").count().groupBy("bucket").agg(
+        F.max_by("clique", "count").alias("largest"), F.max("count").alias("settled")
+    )
+    entries = store(largest).join_to(entries, ["bucket"], "left").fillna({"settled": 0})
+    loose = F.ceil((F.col("size") - F.col("settled")) / slice_texts)
+    settled = F.ceil(F.col("settled") / slice_texts)
+    draw, is_settled = F.col("draw"), F.col("clique") == F.col("largest")
+    own = F.when(is_settled, loose + F.floor(draw * settled)).otherwise(F.floor(draw * loose))
+    met = F.when(is_settled, loose).otherwise(loose + settled)
+    visits = entries.where(met > 0).withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+    clique = F.expr("nvl(clique, -1 - node) AS clique")
+    tile = tile_of(own, F.col("other"), "bucket")
+    return visits.select(*tile, "band", "node", clique, "signature", "block")
+
+
 def _screen(placed: DataFrame, settings: JoinSettings) -> DataFrame:
     """Each node with the blocks of its ``partners``, the candidates that pruning leaves it."""
 
@@ -231,6 +236,8 @@ def _screen(placed: DataFrame, settings: JoinSettings) -> DataFrame:
         blocks, block_of = np.unique(tiles["block"], return_inverse=True)
         wanted = []
         for left, right in tiles.pairs():
+            is_open = tiles["clique"][left] != tiles["clique"][right]
+            left, right = left[is_open], right[is_open]
             is_ours = tiles.first_shared_band(left, right) == tiles["band"][left]
             left, right = tiles.prune(left[is_ours], right[is_ours])
             for row, partner in ((left, right), (right, left)):
@@ -240,14 +247,8 @@ def _screen(placed: DataFrame, settings: JoinSettings) -> DataFrame:
         partners = pa.ListArray.from_arrays(bounds_of(counts), blocks[partner])
         return pa.record_batch({"node": tiles["node"][row], "partners": partners})
 
-    members = (
-        placed.select("node", "signature", "draw", "block", F.inline("buckets"))
-        .withColumn("slices", F.ceil(F.col("size") / settings.slice_texts))
-        .withColumn("other", F.expr("explode(sequence(0, slices - 1))"))
-    )
-    tile = _tile_of(F.expr("floor(draw * slices)"), F.col("other"), "bucket")
-    members = members.select(*tile, "band", "node", "signature", "block")
-    found = _map_tiles(members, screen, "node BIGINT, partners ARRAY<BIGINT>")
+    members = _sliced(placed, settings.slice_texts)
+    found = map_tiles(members, screen, "node BIGINT, partners ARRAY<BIGINT>")
     partners = F.array_distinct(F.flatten(F.collect_set("partners")))
     return found.groupBy("node").agg(partners.alias("partners"))
 
@@ -271,16 +272,11 @@ def _links_in_tile(rows: pa.RecordBatch, settings: JoinSettings) -> pa.RecordBat
 
 
 def _verify(texts: DataFrame, screened: DataFrame, settings: JoinSettings) -> DataFrame:
-    def verify(rows: pa.RecordBatch) -> pa.RecordBatch:
-        tiles = (rows[start:end] for start, end in pairwise([*_tile_starts(rows), len(rows)]))
-        return pa.concat_batches([_links_in_tile(tile, settings) for tile in tiles])
-
-    heads = store(screened.select("node", "head.doc_id", "head.text_hash"))
-    needed = heads.join_to(texts, DOCUMENT_KEY).select("node", "text").dropDuplicates(["node"])
-    members = screened.join(needed.hint("merge"), "node").withColumn("other", F.explode("partners"))
-    tile = _tile_of(F.col("block"), F.col("other"))
+    members = with_texts(screened, texts).withColumn("other", F.explode("partners"))
+    tile = tile_of(F.col("block"), F.col("other"))
     members = members.select(*tile, "node", "copies", "signature", "text")
-    return _map_tiles(members, verify, "node BIGINT, anchor BIGINT, links BIGINT")
+    verify = partial(_links_in_tile, settings=settings)
+    return map_each_tile(members, verify, "node BIGINT, anchor BIGINT, links BIGINT")
 
 
 def _classes(sketches: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -317,9 +313,10 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     with scratch_scope(spark):
         sketches = store(_sketches(texts, settings)).rows
         nodes = store(_nodes(sketches)).rows
-        placed = store(_placed(nodes, settings)).rows
+        placed = _placed(texts, store(_candidates(nodes, settings)).rows, settings)
         screened = placed.drop("buckets").join(_screen(placed, settings).hint("merge"), "node")
-        links = store(_verify(texts, store(screened).rows, settings)).rows
+        verified = _verify(texts, store(screened).rows, settings)
+        links = store(verified.unionByName(clique_links(placed))).rows
         return write_table(_classes(sketches, nodes, links), path)
 
 

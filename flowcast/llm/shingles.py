@@ -57,18 +57,34 @@ class Shingles(NamedTuple):
         least = [np.minimum.reduceat(values * odd, firsts) >> 1 for odd in multipliers | 1]
         return list(map(xxhash.xxh3_128_digest, texts)), np.stack(least, 1).astype(np.uint16)
 
-    def jaccard(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The exact similarity of pairs of these texts.
-
-        Each text becomes a bit set over the shingles that occur in more than one, so that a pair
-        of near copies costs a few machine words.
-        """
+    def _sets(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each text with the number of each distinct shingle in it. No hash is relied on."""
         spelled = sliding_window_view(self.words, self.width)[self.starts]
         kind = pa.binary(spelled.itemsize * self.width)
         shingles = pa.Array.from_buffers(kind, len(spelled), [None, pa.py_buffer(spelled)])
         owners = np.repeat(np.arange(len(self.counts)), self.counts)
         cells = sorted_distinct(owners << 32 | shingles.dictionary_encode().indices.to_numpy())
-        owners, numbers = np.divmod(cells, 1 << 32)
+        return np.divmod(cells, 1 << 32)
+
+    def least_similarity(self, voters: int) -> np.ndarray:
+        """A bound for each text, such that any two are as similar as the lesser of their bounds.
+
+        The centre is the set of shingles that most of the first ``voters`` texts have. Two texts
+        that hold a and b of its c shingles share a + b - c at least. So bounds from separate calls
+        go together if the voters are the same.
+        """
+        owners, numbers = self._sets()
+        in_centre = 2 * np.bincount(numbers, owners < voters) > voters
+        shared = 2 * np.bincount(owners, in_centre[numbers]) - in_centre.sum()
+        return shared / (2 * np.bincount(owners) - shared)
+
+    def jaccard(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The exact similarity of pairs of two different ones of these texts.
+
+        Each text becomes a bit set over the shingles that occur in more than one, so that a pair
+        of near copies costs a few machine words.
+        """
+        owners, numbers = self._sets()
         sizes = np.bincount(owners)
 
         is_shared = np.bincount(numbers) > 1

@@ -1,8 +1,10 @@
 import random
 
+import hypothesis
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import strategies as st
 
 from flowcast.llm import jaccard_join, queries
 from flowcast.llm.components import connected_components
@@ -55,6 +57,40 @@ def test_links_equal_brute_force_when_groups_span_many_tiles(spark, no_broadcast
     assert_rows(classes_of(table(spark, rows), slice_texts=16, block_texts=8), brute_force(rows))
 
 
+def test_links_equal_brute_force_around_cliques_that_overlap(spark):
+    words = prose(8, 230).split()
+    first, second = " ".join(words[:200]), " ".join(words[18:218])
+    texts = [edited(text, n) for text in (first, second) for n in range(90)]
+    texts += [edited(edited(first, n), n + 1001) for n in range(60)] + texts[:20]
+    rows = list(enumerate(texts))
+    assert_rows(classes_of(table(spark, rows), slice_texts=16, block_texts=8), brute_force(rows))
+
+
+def test_the_pairs_of_a_clique_are_never_verified(spark, monkeypatch):
+    verify, visits = jaccard_join._verify, []
+
+    def counting(texts, screened, settings):
+        visits.append(screened.selectExpr("sum(size(partners))").first()[0])
+        return verify(texts, screened, settings)
+
+    monkeypatch.setattr(jaccard_join, "_verify", counting)
+    common = prose(9, 150)
+    rows = [(n, f"{common} page {n}") for n in range(3_000)]
+    rows.append((3_000, " ".join(common.split()[22:])))
+    found = classes_of(table(spark, rows), slice_texts=64, block_texts=32)
+    assert_rows(found, [(n, 0, 3_000) for n in range(3_001)])
+    assert visits[0] < 2 * len(rows)
+
+
+@hypothesis.settings(deadline=None, max_examples=500)
+@hypothesis.given(st.lists(st.text("abcdefgh", max_size=12), min_size=1), st.integers(1, 5))
+def test_no_pair_is_less_similar_than_its_bounds_say(texts, voters):
+    shingles = Shingles.of(pa.array(map(" ".join, texts)), 1)
+    bounds = shingles.least_similarity(min(voters, len(texts)))
+    left, right = np.triu_indices(len(texts), 1)
+    assert (shingles.jaccard(left, right) >= np.minimum(bounds[left], bounds[right])).all()
+
+
 def test_query_equals_brute_force(spark, small_dir):
     docs = records(queries.load(spark, small_dir, "documents"))
     expected = brute_force([(doc["doc_id"], doc["text"]) for doc in docs])
