@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.sources.workspace import materialize
@@ -12,6 +12,46 @@ MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 # What a row takes in a broadcast hash table besides its values.
 _ROW_OVERHEAD_BYTES = 64
+# Keys are counted in this many cells, so that finding the hot ones shuffles next to nothing.
+_KEY_CELLS = 1 << 16
+_SALT = "_salt"
+
+
+def join_null_safe(rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on equal keys, where null equals null, and keep only the key columns of ``rows``."""
+    renamed = {key: f"_figures_{key}" for key in keys}
+    same_key = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())
+    joined = rows.join(figures.withColumnsRenamed(renamed), F.expr(same_key), how)
+    return joined.drop(*renamed.values())
+
+
+def _tasks_of_hot_cells(rows: DataFrame, cell: Column) -> dict[int, int]:
+    """The cells that hold two tasks' share of the rows or more, and how many shares each holds."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = dict(rows.groupBy(cell).count().collect())
+    total = sum(sizes.values())
+    shares = {number: size * tasks // total for number, size in sizes.items()}
+    return {number: count for number, count in shares.items() if count > 1}
+
+
+def join_salted(rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A shuffled ``join_null_safe`` that spreads each hot key over as many tasks as it can fill.
+
+    ``how`` is inner, left, semi or anti. The keys of ``rows`` are read once more to find the hot
+    ones, whose figures are repeated for each salt. A row's salt comes from its input partition,
+    so equal rows are spread too, and a task that is run again deals its rows as before.
+    """
+    typed_alike = [F.col(key.name).try_cast(key.dataType) for key in rows.select(*keys).schema]
+    cell = F.pmod(F.xxhash64(*typed_alike), _KEY_CELLS).cast("int")
+    hot = _tasks_of_hot_cells(rows, cell)
+    if not hot:
+        return join_null_safe(rows, figures.hint("merge"), keys, how)
+
+    by_cell = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    salts = F.coalesce(F.try_element_at(by_cell, cell), F.lit(1))
+    dealt = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+    repeated = figures.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_null_safe(dealt, repeated.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
 def attach(
@@ -26,8 +66,7 @@ def attach(
 
     The figures are broadcast only if they are known to be small: by ``max_rows``, where the
     caller can prove such a bound, or else by storing and counting them. Otherwise both sides are
-    shuffled, and adaptive execution splits the partition of a hot key. It could not do that if
-    the figures came straight from an aggregation on the same keys.
+    shuffled, and hot keys are salted.
 
     ``extra_row_bytes`` accounts for strings and nested values in a row of figures.
     """
@@ -37,8 +76,6 @@ def attach(
         figures = materialize(figures)
         max_rows = figures.count()
 
-    renamed = {key: f"_figures_{key}" for key in keys}
-    figures = figures.withColumnsRenamed(renamed)
-    figures = F.broadcast(figures) if max_rows <= fitting else figures.hint("merge")
-    same_key = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())
-    return rows.join(figures, F.expr(same_key), how).drop(*renamed.values())
+    if max_rows <= fitting:
+        return join_null_safe(rows, F.broadcast(figures), keys, how)
+    return join_salted(rows, figures, keys, how)

@@ -4,13 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowcast.operators.joins import join_weather
-from flowcast.operators.lookup import attach
+from flowcast.operators.lookup import attach, join_null_safe, join_salted
 from flowcast.operators.repair import clean_weather
 from flowcast.plans.features import weather_pairs
 from flowcast.queries import counts, features, files, scoring, weather
 from flowcast.queries.inputs import training_period
 from flowcast.sources.workspace import materialize
-from tests.support import plan_of, settings
+from tests.support import assert_rows, plan_of, settings
 
 
 def shuffles(plan):
@@ -61,7 +61,7 @@ def test_a_filter_does_not_make_lines_be_split_again(spark, small_dir):
     assert plan_of(typed.where("hour(window_start) = 7 AND volume > 0")).count("split(") == 1
 
 
-@pytest.mark.parametrize("join", ["band", "lookup"])
+@pytest.mark.parametrize("join", ["band", "unsalted lookup"])
 def test_spark_splits_a_join_key_that_holds_most_rows(spark, small_dir, no_broadcast, join):
     volumes, observations = training_period(spark, small_dir)
     [(first,)] = volumes.where("window_start IS NOT NULL").agg(F.min("count_id")).collect()
@@ -70,7 +70,8 @@ def test_spark_splits_a_join_key_that_holds_most_rows(spark, small_dir, no_broad
     if join == "band":
         joined = join_weather(hot, clean_weather(observations))
     else:
-        joined = attach(hot, hot.groupBy("count_id").count(), ["count_id"])
+        figures = materialize(hot.groupBy("count_id").count()).hint("merge")
+        joined = join_null_safe(hot, figures, ["count_id"], "inner")
 
     # The same thresholds as on a cluster, scaled down to this table.
     thresholds = {
@@ -80,3 +81,24 @@ def test_spark_splits_a_join_key_that_holds_most_rows(spark, small_dir, no_broad
     with settings(spark, thresholds):
         joined.toArrow()
     assert "SortMergeJoin(skew=true)" in plan_of(joined)
+
+
+def test_a_hot_lookup_key_is_spread_without_adaptive_execution(spark, no_broadcast):
+    rows = spark.range(64_000, numPartitions=32).selectExpr("if(id % 3 = 0, NULL, id) AS area_id")
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "48"}
+    with settings(spark, fixed):
+        joined = attach(rows, rows.groupBy("area_id").count(), ["area_id"])
+        loads = [load for _, load in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 64_000
+    assert max(loads) < 64_000 / 8
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_salting_changes_no_row(spark, how):
+    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN 8 ELSE nullif(id % 11, 0) END AS area_id"
+    rows = spark.range(300, numPartitions=5).selectExpr("id", key)
+    figures = spark.sql("FROM VALUES (7, 'a'), (7, 'b'), (NULL, 'c'), (2, 'd') t(area_id, name)")
+    expected = join_null_safe(rows, figures, ["area_id"], how).collect()
+    salted = join_salted(rows, figures, ["area_id"], how)
+    assert "_salt" in plan_of(salted)
+    assert_rows(salted, expected)
