@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowcast.llm.words import text_chunks
-from flowcast.operators.lookup import MAX_BROADCAST_SETTING
+from flowcast.operators.lookup import MAX_BROADCAST_SETTING, join_null_safe, join_salted
 from flowcast.sources.workspace import scratch_path, write_table
 
 # An id may be null or repeated, so a document is named by its id together with its text's hash.
@@ -75,14 +75,15 @@ class Stored(NamedTuple):
         """Join these rows onto others. Null keys match each other.
 
         The rows are broadcast if they were measured to be small. Otherwise both sides are
-        shuffled, and adaptive execution can split the partition of a hot key.
+        shuffled, and hot keys are salted. The keys of documents are not searched for hot ones,
+        which would hash every text again; adaptive execution splits a row that is often repeated.
         """
         conf = other.sparkSession.conf
-        fits = self.memory <= int(conf.get(MAX_BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
-        renamed = {key: f"_stored_{key}" for key in keys}
-        rows = self.rows.withColumnsRenamed(renamed).hint("broadcast" if fits else "merge")
-        same_key = [F.col(key).eqNullSafe(F.col(name)) for key, name in renamed.items()]
-        return other.join(rows, same_key, how).drop(*renamed.values())
+        if self.memory <= int(conf.get(MAX_BROADCAST_SETTING, str(MAX_BROADCAST_BYTES))):
+            return join_null_safe(other, F.broadcast(self.rows), keys, how)
+        if set(DOCUMENT_KEY) <= set(keys):
+            return join_null_safe(other, self.rows.hint("merge"), keys, how)
+        return join_salted(other, self.rows, keys, how)
 
 
 def store(df: DataFrame, extra_bytes: Column | None = None, path: str | None = None) -> Stored:
