@@ -6,6 +6,7 @@ keeps its white space.
 """
 
 import re
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain, count, repeat
@@ -72,6 +73,14 @@ def _number(element: Element, attribute: str, default: int) -> int:
     return int(digits[1]) if digits else default
 
 
+def _width(line: str) -> int:
+    """The columns that a line takes: two for a wide character, and none for an added mark."""
+    if line.isascii():
+        return len(line)
+    spacing = (letter for letter in line if unicodedata.category(letter) not in ("Mn", "Me", "Cf"))
+    return sum(1 + (unicodedata.east_asian_width(letter) in ("W", "F")) for letter in spacing)
+
+
 def _placed(rows: list[list[_Cell]]) -> list[list[tuple[int, _Cell]]]:
     """Each cell with its first column, to the right of the cells that reach down from above."""
     taken_until: dict[int, int] = defaultdict(int)
@@ -93,7 +102,7 @@ def _table_lines(rows: list[list[_Cell]]) -> Iterator[str]:
     edges = [0]
     for first, cell in sorted(chain(*placed), key=lambda entry: entry[0] + entry[1].columns):
         edges += [edges[-1]] * (first + cell.columns + 1 - len(edges))
-        width = min(max(map(len, cell.lines), default=-_COLUMN_GAP), MAX_COLUMN_WIDTH)
+        width = min(max(map(_width, cell.lines), default=-_COLUMN_GAP), MAX_COLUMN_WIDTH)
         edges[-1] = min(max(edges[-1], edges[first] + width + _COLUMN_GAP), MAX_TABLE_WIDTH)
 
     for row in placed:
@@ -101,11 +110,12 @@ def _table_lines(rows: list[list[_Cell]]) -> Iterator[str]:
         for first, cell in row:
             room = edges[first + cell.columns] - edges[first] - _COLUMN_GAP
             for number, line in enumerate(cell.lines):
-                spare = max(room - len(line), 0)
+                width = _width(line)
+                spare = max(room - width, 0)
                 start = edges[first] + {"right": spare, "center": spare // 2}.get(cell.align, 0)
                 padding = max(start - lengths[number], _COLUMN_GAP if lengths[number] else 0)
                 parts[number].append(" " * padding + line)
-                lengths[number] += padding + len(line)
+                lengths[number] += padding + width
         yield from map("".join, parts.values())
 
 

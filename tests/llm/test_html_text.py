@@ -33,6 +33,9 @@ LAYOUTS = {
     "<table>stray<tr><td><table><td>a<td>b</table><td>c<tr><td><td>d</table>": (
         "stray\na  b  c\n      d"
     ),
+    "<table><tr><td>東京<td>1<tr><td>Ko&#x308;ln<td>2<tr><td>Paris<td>3</table>": (
+        "東京   1\nKo\N{COMBINING DIAERESIS}ln   2\nParis  3"
+    ),
     "<td>no</td><td>table</td>": "no table",
     "<div style='display: inline'>a</div>b<span style=display:block>c</span>": "ab\nc",
     '1 < 2 &amp;&#x41;&copy; <a title="a>b" href=/x/>link</a>': "1 < 2 &A© link",
