@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from flowcast.llm.shingles import Shingles
 from flowcast.llm.tables import shuffle_partitions, store
-from flowcast.llm.tiles import LEFT, RIGHT, in_blocks, map_each_tile, with_texts
+from flowcast.llm.tiles import LEFT, RIGHT, in_blocks, map_each_tile
 
 _VOTERS = 9
 
@@ -52,7 +52,10 @@ def _beside_voters(members: DataFrame) -> DataFrame:
 def with_cliques(
     nodes: DataFrame, texts: DataFrame, shingle_words: int, threshold: float, bucket_texts: int
 ) -> DataFrame:
-    """Add each node's ``clique``, or null. Buckets of over ``bucket_texts`` nodes are searched."""
+    """Add each node's ``clique``, or null. Buckets of over ``bucket_texts`` nodes are searched.
+
+    ``texts`` has the ``text`` of each ``node`` in those.
+    """
 
     def near_centre(tile: pa.RecordBatch) -> pa.RecordBatch:
         is_voter = tile["side"].to_numpy() == LEFT
@@ -65,7 +68,7 @@ def with_cliques(
     if not crowded.count():
         return nodes.withColumn("clique", F.lit(None).cast("long"))
     crowds = store(_crowds(crowded, bucket_texts)).rows
-    members = store(with_texts(in_blocks(crowds, "crowd"), texts)).rows
+    members = store(in_blocks(crowds, "crowd").join(texts.hint("merge"), "node")).rows
     found = map_each_tile(_beside_voters(members), near_centre, "node BIGINT, clique BIGINT")
     return store(found).join_to(nodes, ["node"], "left")
 

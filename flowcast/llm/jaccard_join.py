@@ -12,9 +12,10 @@ Copies are merged into one *node* first. Pairs exist only inside tasks, in *tile
 2. Verification gets a node's text once for each such block, however many bands led there. It
    reports the number of the node's links, and one edge that keeps its component together.
 
-So any number of exact copies costs as much as one. Where near copies overfill a bucket, those that
-are provably all linked form a *clique*, whose links are counted without its pairs (``cliques``).
-Only the pairs with a text outside it remain, and they are spread evenly over the tasks.
+So any number of exact copies costs as much as one. Texts that overfill a bucket only because they
+share a passage leave it (``boilerplate``). Where near copies overfill it, those that are provably
+all linked form a *clique*, whose links are counted without its pairs (``cliques``). Only the pairs
+with a text outside it remain, and they are spread evenly over the tasks.
 """
 
 import math
@@ -28,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowcast.llm.boilerplate import NO_BAND, thin_buckets
 from flowcast.llm.cliques import clique_links, with_cliques
 from flowcast.llm.components import connected_components
 from flowcast.llm.shingles import Shingles
@@ -38,9 +40,10 @@ from flowcast.llm.tiles import (
     in_blocks,
     map_each_tile,
     map_tiles,
+    texts_of,
     tile_of,
     tile_starts,
-    with_texts,
+    with_buckets,
 )
 from flowcast.llm.words import bounds_of, hash_windows, ranges, sorted_distinct, stretches
 from flowcast.sources.workspace import scratch_path, scratch_scope, write_table
@@ -183,10 +186,9 @@ def _candidates(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
     entries = nodes.select("node", F.posexplode(F.array(keys)).alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"))
     shared = store(buckets.where("size > 1")).join_to(entries, ["bucket"])
-    gathered = F.collect_list(F.struct("size", "band", "bucket")).alias("buckets")
     shares = F.col("n_shingles") / settings.block_shingles, F.lit(1 / settings.block_texts)
     return (
-        nodes.join(shared.groupBy("node").agg(gathered).hint("merge"), "node")
+        with_buckets(nodes, shared)
         .withColumn("draw", F.pmod(F.xxhash64("content"), 1 << 32) / (1 << 32))
         .withColumn("load", F.greatest(*shares))
         .select("node", "head", "copies", "signature", "buckets", "draw", "load")
@@ -194,14 +196,19 @@ def _candidates(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _placed(texts: DataFrame, candidates: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Add each node's ``clique``, if it has one, and its ``block``.
+    """Thin the overfull buckets, and add each node's ``clique``, if it has one, and its ``block``.
 
     The block is a share of the clique, or else of the node's fullest bucket, which near copies
     mostly have in common.
     """
-    nodes = with_cliques(
-        candidates, texts, settings.shingle_words, settings.threshold, settings.slice_texts
-    )
+    nodes = candidates.withColumn("clique", F.lit(None).cast("long"))
+    is_crowded = F.array_max("buckets.size") > settings.slice_texts
+    crowded = candidates.where(is_crowded)
+    if crowded.count():
+        texts = store(texts_of(crowded, texts)).rows
+        rule = settings.shingle_words, settings.threshold, settings.slice_texts
+        thinned = store(thin_buckets(crowded, texts, *rule)).rows
+        nodes = nodes.where(~is_crowded).unionByName(with_cliques(thinned, texts, *rule))
     home = F.expr("nvl(clique, array_max(buckets).bucket)")
     return in_blocks(nodes.withColumn("home", home), "home").drop("home", "load")
 
@@ -238,7 +245,8 @@ def _screen(placed: DataFrame, settings: JoinSettings) -> DataFrame:
         for left, right in tiles.pairs():
             is_open = tiles["clique"][left] != tiles["clique"][right]
             left, right = left[is_open], right[is_open]
-            is_ours = tiles.first_shared_band(left, right) == tiles["band"][left]
+            band = tiles["band"][left]
+            is_ours = (band == NO_BAND) | (band == tiles.first_shared_band(left, right))
             left, right = tiles.prune(left[is_ours], right[is_ours])
             for row, partner in ((left, right), (right, left)):
                 wanted.append(sorted_distinct(row * len(blocks) + block_of[partner]))
@@ -272,7 +280,8 @@ def _links_in_tile(rows: pa.RecordBatch, settings: JoinSettings) -> pa.RecordBat
 
 
 def _verify(texts: DataFrame, screened: DataFrame, settings: JoinSettings) -> DataFrame:
-    members = with_texts(screened, texts).withColumn("other", F.explode("partners"))
+    members = screened.join(texts_of(screened, texts).hint("merge"), "node")
+    members = members.withColumn("other", F.explode("partners"))
     tile = tile_of(F.col("block"), F.col("other"))
     members = members.select(*tile, "node", "copies", "signature", "text")
     verify = partial(_links_in_tile, settings=settings)

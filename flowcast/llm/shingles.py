@@ -62,9 +62,18 @@ class Shingles(NamedTuple):
         spelled = sliding_window_view(self.words, self.width)[self.starts]
         kind = pa.binary(spelled.itemsize * self.width)
         shingles = pa.Array.from_buffers(kind, len(spelled), [None, pa.py_buffer(spelled)])
+        return self._once_per_text(shingles.dictionary_encode().indices.to_numpy())
+
+    def _once_per_text(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         owners = np.repeat(np.arange(len(self.counts)), self.counts)
-        cells = sorted_distinct(owners << 32 | shingles.dictionary_encode().indices.to_numpy())
-        return np.divmod(cells, 1 << 32)
+        return np.divmod(sorted_distinct(owners << 32 | numbers), 1 << 32)
+
+    def hashed_sets(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each text with a hash of each distinct shingle in it, which is the same in every task."""
+        hashes = hash_windows(hash_words(self.vocabulary)[self.words], self.width)[self.starts]
+        encoded = pa.array(hashes.view(np.int64)).dictionary_encode()
+        owners, numbers = self._once_per_text(encoded.indices.to_numpy())
+        return owners, encoded.dictionary.to_numpy()[numbers]
 
     def least_similarity(self, voters: int) -> np.ndarray:
         """A bound for each text, such that any two are as similar as the lesser of their bounds.

@@ -16,11 +16,16 @@ WITHIN, LEFT, RIGHT = 0, 1, 2
 Work = Callable[[pa.RecordBatch], pa.RecordBatch]
 
 
-def with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Give each ``node`` the text of the document ``head``. No other text is shuffled."""
+def texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``text`` of the document ``head``. No other text is shuffled."""
     heads = store(nodes.select("node", "head.doc_id", "head.text_hash"))
-    needed = heads.join_to(texts, DOCUMENT_KEY).select("node", "text").dropDuplicates(["node"])
-    return nodes.join(needed.hint("merge"), "node")
+    return heads.join_to(texts, DOCUMENT_KEY).select("node", "text").dropDuplicates(["node"])
+
+
+def with_buckets(nodes: DataFrame, entries: DataFrame) -> DataFrame:
+    """The nodes that have entries, with the ``size``, ``band`` and ``bucket`` of each."""
+    gathered = F.collect_list(F.struct("size", "band", "bucket")).alias("buckets")
+    return nodes.join(entries.groupBy("node").agg(gathered).hint("merge"), "node")
 
 
 def in_blocks(nodes: DataFrame, group: str) -> DataFrame:

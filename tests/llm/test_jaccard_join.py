@@ -5,8 +5,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from flowcast.llm import jaccard_join, queries
+from flowcast.llm.boilerplate import NO_BAND
 from flowcast.llm.components import connected_components
 from flowcast.llm.jaccard_join import JoinSettings, remove_near_duplicates, similarity_classes
 from flowcast.llm.shingles import Shingles
@@ -82,6 +84,35 @@ def test_the_pairs_of_a_clique_are_never_verified(spark, monkeypatch):
     assert visits[0] < 2 * len(rows)
 
 
+def test_links_equal_brute_force_whatever_share_of_a_text_is_boilerplate(spark):
+    footer = prose(10, 104)
+    own = [prose(n, 2 * n).split() for n in range(5, 35)]
+    # The shortened copies reach from well above the threshold to just below it.
+    cuts = [(words, (100 + len(words)) // 5 + more) for words in own for more in (-9, 0, 1)]
+    texts = [" ".join([*words, footer]) for words in own + [words[cut:] for words, cut in cuts]]
+    rows = list(enumerate(texts))
+    assert_rows(classes_of(table(spark, rows), slice_texts=8, block_texts=8), brute_force(rows))
+
+
+def test_texts_that_share_only_boilerplate_are_never_paired(spark, monkeypatch):
+    sliced, figures = jaccard_join._sliced, []
+
+    def measuring(placed, slice_texts):
+        rare = F.filter("buckets", lambda bucket: bucket["band"] == NO_BAND)
+        is_moved = F.size(rare) > 0
+        figures.extend(placed.agg(F.max(F.array_max("buckets.size")), F.count_if(is_moved)).first())
+        # Without their bands, only rare shingles can bring the moved texts together.
+        buckets = F.when(is_moved, rare).otherwise(F.col("buckets"))
+        return sliced(placed.withColumn("buckets", buckets), slice_texts)
+
+    monkeypatch.setattr(jaccard_join, "_sliced", measuring)
+    rows = [(n, f"{prose(n // 2, 60)} {prose(-1, 140)} page {n}") for n in range(4, 3_000)]
+    found = classes_of(table(spark, rows), slice_texts=32)
+    assert_rows(found, [(n, n // 2 * 2, 1) for n, _ in rows])
+    fullest, moved = figures
+    assert fullest <= 32 and moved > 0.98 * len(rows)
+
+
 @hypothesis.settings(deadline=None, max_examples=500)
 @hypothesis.given(st.lists(st.text("abcdefgh", max_size=12), min_size=1), st.integers(1, 5))
 def test_no_pair_is_less_similar_than_its_bounds_say(texts, voters):
