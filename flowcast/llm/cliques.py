@@ -1,10 +1,13 @@
 """Proving that very many near copies are all linked, without looking at their pairs.
 
-The texts of overfull buckets are grouped into *crowds*. A few texts of a crowd vote on its
+The texts of overfull buckets are grouped into *crowds*. The most typical few of a crowd vote on its
 *centre*, the shingles that most of them have, and every text is compared with that once. Two texts
 that each hold nearly all of the centre and little else must overlap, so those that are near enough
 form a *clique*, in which every pair reaches the threshold.
 
+The looser copies that are linked to a voter in the clique are its *fringe*. They are in its class
+whatever other links they have, so their pairs matter only where links are counted.
+
 The proof is exact for any centre. A poor crowd or vote only leaves more texts to be paired.
 """
 
@@ -25,18 +28,19 @@ def _crowds(crowded: DataFrame, bucket_texts: int) -> DataFrame:
 
     A bucket is led by its most typical node, the one whose buckets are fullest together.
     """
-    typical = F.expr("aggregate(buckets.size, 0L, (total, size) -> total + size) AS typical")
-    entries = crowded.select("node", typical, F.inline("buckets"))
-    entries = entries.where(F.col("size") > bucket_texts)
+    overfull = F.filter("buckets", lambda bucket: bucket["size"] > bucket_texts)
+    typical = F.expr("aggregate(buckets.size, 0L, (total, size) -> total + size)")
+    crowded = crowded.withColumn("buckets", overfull).withColumn("typical", typical)
+    entries = crowded.select("node", "typical", F.inline("buckets"))
     leaders = entries.groupBy("bucket").agg(F.expr("max_by(node, (typical, node)) AS leader"))
     led = store(leaders).join_to(entries, ["bucket"])
     chosen = led.groupBy("node").agg(F.mode("leader", deterministic=True).alias("crowd"))
-    return crowded.select("node", "head", "draw", "load").join(chosen.hint("merge"), "node")
+    return crowded.select("node", "typical", "draw", "load").join(chosen.hint("merge"), "node")
 
 
 def _beside_voters(members: DataFrame) -> DataFrame:
     """A tile for each block of a crowd, with the crowd's voters on its left."""
-    place = F.row_number().over(Window.partitionBy("crowd").orderBy("draw", "node"))
+    place = F.row_number().over(Window.partitionBy("crowd").orderBy(F.desc("typical"), "draw"))
     chosen = store(members.select("node", place.alias("place")).where(F.col("place") <= _VOTERS))
     voters = chosen.join_to(members, ["node"], "semi").select("crowd", "node", "text")
     blocks = members.select("crowd", "block").distinct()
@@ -50,17 +54,26 @@ def _beside_voters(members: DataFrame) -> DataFrame:
 
 
 def with_cliques(
-    nodes: DataFrame, texts: DataFrame, shingle_words: int, threshold: float, bucket_texts: int
+    nodes: DataFrame,
+    texts: DataFrame,
+    shingle_words: int,
+    threshold: float,
+    bucket_texts: int,
+    with_fringe: bool = False,
 ) -> DataFrame:
     """Add each node's ``clique``, or null. Buckets of over ``bucket_texts`` nodes are searched.
 
-    ``texts`` has the ``text`` of each ``node`` in those.
+    ``texts`` has the ``text`` of each ``node`` in those. ``with_fringe`` takes the fringe in too.
     """
 
     def near_centre(tile: pa.RecordBatch) -> pa.RecordBatch:
         is_voter = tile["side"].to_numpy() == LEFT
         shingles = Shingles.of(tile["text"], shingle_words)
         is_near = shingles.least_similarity(np.count_nonzero(is_voter)) >= threshold
+        if with_fringe:
+            hubs, loose = np.flatnonzero(is_near & is_voter), np.flatnonzero(~is_near)
+            hubs, loose = np.tile(hubs, len(loose)), np.repeat(loose, len(hubs))
+            is_near[loose[shingles.jaccard(hubs, loose) >= threshold]] = True
         found = pa.record_batch({"node": tile["node"], "clique": tile["crowd"]})
         return found.filter(is_near & ~is_voter)
 

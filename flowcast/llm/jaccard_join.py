@@ -195,7 +195,9 @@ def _candidates(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
     )
 
 
-def _placed(texts: DataFrame, candidates: DataFrame, settings: JoinSettings) -> DataFrame:
+def _placed(
+    texts: DataFrame, candidates: DataFrame, settings: JoinSettings, counts_links: bool
+) -> DataFrame:
     """Thin the overfull buckets, and add each node's ``clique``, if it has one, and its ``block``.
 
     The block is a share of the clique, or else of the node's fullest bucket, which near copies
@@ -208,7 +210,8 @@ def _placed(texts: DataFrame, candidates: DataFrame, settings: JoinSettings) ->
         texts = store(texts_of(crowded, texts)).rows
         rule = settings.shingle_words, settings.threshold, settings.slice_texts
         thinned = store(thin_buckets(crowded, texts, *rule)).rows
-        nodes = nodes.where(~is_crowded).unionByName(with_cliques(thinned, texts, *rule))
+        grouped = with_cliques(thinned, texts, *rule, with_fringe=not counts_links)
+        nodes = nodes.where(~is_crowded).unionByName(grouped)
     home = F.expr("nvl(clique, array_max(buckets).bucket)")
     return in_blocks(nodes.withColumn("home", home), "home").drop("home", "load")
 
@@ -305,6 +308,21 @@ def _classes(sketches: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFra
     )
 
 
+def _self_join(docs: DataFrame, settings: JoinSettings, counts_links: bool) -> DataFrame:
+    """Unless it ``counts_links``, the result's ``n_links`` only tells whether there are any."""
+    spark = docs.sparkSession
+    texts = keyed_texts(docs).withColumn("text", F.make_valid_utf8("text"))
+    path = scratch_path(spark, "classes")
+    with scratch_scope(spark):
+        sketches = store(_sketches(texts, settings)).rows
+        nodes = store(_nodes(sketches)).rows
+        placed = _placed(texts, store(_candidates(nodes, settings)).rows, settings, counts_links)
+        screened = placed.drop("buckets").join(_screen(placed, settings).hint("merge"), "node")
+        verified = _verify(texts, store(screened).rows, settings)
+        links = store(verified.unionByName(clique_links(placed))).rows
+        return write_table(_classes(sketches, nodes, links), path)
+
+
 def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Join the documents with themselves, and return a row for each.
 
@@ -316,22 +334,15 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     are copies too. A null id heads a class only if that has no other, and between different texts
     with one id the hash decides. Other columns are ignored, and an empty table gives an empty one.
     """
-    spark = docs.sparkSession
-    texts = keyed_texts(docs).withColumn("text", F.make_valid_utf8("text"))
-    path = scratch_path(spark, "classes")
-    with scratch_scope(spark):
-        sketches = store(_sketches(texts, settings)).rows
-        nodes = store(_nodes(sketches)).rows
-        placed = _placed(texts, store(_candidates(nodes, settings)).rows, settings)
-        screened = placed.drop("buckets").join(_screen(placed, settings).hint("merge"), "node")
-        verified = _verify(texts, store(screened).rows, settings)
-        links = store(verified.unionByName(clique_links(placed))).rows
-        return write_table(_classes(sketches, nodes, links), path)
+    return _self_join(docs, settings, counts_links=True)
 
 
 def remove_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """The head of each of the ``similarity_classes``, once and with all its columns."""
-    classes = similarity_classes(docs, settings).where("n_links > 0")
+    """The head of each of the ``similarity_classes``, once and with all its columns.
+
+    No links are counted, so near copies that are known to share a class are not paired.
+    """
+    classes = _self_join(docs, settings, counts_links=False).where("n_links > 0")
     repeats = classes.groupBy(*DOCUMENT_KEY, "is_head").agg(F.count("*").alias("repeats"))
     surplus = store(repeats.where("NOT is_head OR repeats > 1"))
     rows = keyed_rows(docs)

@@ -84,6 +84,25 @@ def test_the_pairs_of_a_clique_are_never_verified(spark, monkeypatch):
     assert visits[0] < 2 * len(rows)
 
 
+def test_removal_equals_brute_force_without_pairing_the_fringe(spark, monkeypatch):
+    clique_links, settled = jaccard_join.clique_links, []
+
+    def counting(placed):
+        settled.append(placed.where("clique IS NOT NULL").count())
+        return clique_links(placed)
+
+    monkeypatch.setattr(jaccard_join, "clique_links", counting)
+    original = prose(11, 200)
+    # Three edits keep a text linked to the one that it comes from, and six mostly do not.
+    fringe = [edited(original, n) for n in range(3, 800, 4)]
+    beyond = [edited(text, 1003 + 4 * n) for n, text in enumerate(fringe[:40])]
+    rows = list(enumerate([*beyond, *fringe[20:], original]))
+    kept = remove_near_duplicates(table(spark, rows), JoinSettings(slice_texts=32, block_texts=16))
+    heads = {(head,) for _, head, _ in brute_force(rows)}
+    assert_rows(kept.select("doc_id"), heads)
+    assert len(heads) > 10 and settled[0] > 180
+
+
 def test_links_equal_brute_force_whatever_share_of_a_text_is_boilerplate(spark):
     footer = prose(10, 104)
     own = [prose(n, 2 * n).split() for n in range(5, 35)]
