@@ -50,12 +50,13 @@ def _rare_buckets(shingles: DataFrame, bucket_texts: int) -> DataFrame:
     return named.groupBy("node", "length", "size", "bucket").count()
 
 
-def _rarest(rare: DataFrame, overfull: DataFrame, threshold: float) -> DataFrame:
+def _rarest(rare: DataFrame, crowded: DataFrame, threshold: float, bucket_texts: int) -> DataFrame:
     """Each node's rarest buckets, and whether it ``leaves`` the overfull ones for them.
 
     It does if no partner can lack them all, and if it meets fewer texts that way.
     """
-    crowding = overfull.groupBy("node").agg(F.sum("size").alias("crowding"))
+    add_overfull = f"(total, size) -> total + if(size > {bucket_texts}, size, 0)"
+    crowding = crowded.selectExpr("node", f"aggregate(buckets.size, 0L, {add_overfull}) crowding")
     own, count = Window.partitionBy("node"), F.sum("count")
     spare = F.ceil((1 - threshold) * F.col("length"))
     return (
@@ -64,7 +65,7 @@ def _rarest(rare: DataFrame, overfull: DataFrame, threshold: float) -> DataFrame
         .withColumn("suffice", count.over(own) > spare)
         .where(F.col("rarer") <= spare)
         .withColumn("met", F.sum("size").over(own))
-        .selectExpr("node", "bucket", "suffice AND met < crowding AS leaves")
+        .selectExpr("node", "bucket", "rarer", "suffice AND met < crowding AS leaves")
     )
 
 
@@ -75,11 +76,11 @@ def thin_buckets(
 
     ``texts`` has the ``text`` of each such ``node``. One that is left with no candidate goes.
     """
-    entries = crowded.select("node", F.inline("buckets"))
-    is_overfull = F.col("size") > bucket_texts
-    overfull = entries.where(is_overfull)
     rare = _rare_buckets(_shingles(texts, shingle_words), bucket_texts)
-    rarest = store(_rarest(rare, overfull, threshold)).rows
+    rarest = store(_rarest(rare, crowded, threshold, bucket_texts)).rows
+    leaving = store(rarest.where("leaves AND rarer = 0").select("node"))
+    if not leaving.size:
+        return crowded
 
     together = Window.partitionBy("bucket")
     opened = (
@@ -88,8 +89,9 @@ def thin_buckets(
         .where("is_needed AND size > 1")
         .select("node", "size", F.lit(NO_BAND).alias("band"), "bucket")
     )
-    leaving = store(rarest.where("leaves").select("node").distinct())
-    staying = leaving.join_to(overfull.drop("size"), ["node"], "anti")
+    entries = crowded.select("node", F.inline("buckets"))
+    is_overfull = F.col("size") > bucket_texts
+    staying = leaving.join_to(entries.where(is_overfull).drop("size"), ["node"], "anti")
     sizes = store(staying.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
     kept = entries.where(~is_overfull).unionByName(sizes.join_to(staying, ["bucket"]))
-    return with_buckets(crowded.drop("buckets"), kept.unionByName(opened))
+    return store(with_buckets(crowded.drop("buckets"), kept.unionByName(opened))).rows

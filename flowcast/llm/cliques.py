@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from flowcast.llm.shingles import Shingles
 from flowcast.llm.tables import shuffle_partitions, store
-from flowcast.llm.tiles import LEFT, RIGHT, in_blocks, map_each_tile
+from flowcast.llm.tiles import LEFT, RIGHT, in_blocks, map_each_tile, texts_of
 
 _VOTERS = 9
 
@@ -35,7 +35,8 @@ def _crowds(crowded: DataFrame, bucket_texts: int) -> DataFrame:
     leaders = entries.groupBy("bucket").agg(F.expr("max_by(node, (typical, node)) AS leader"))
     led = store(leaders).join_to(entries, ["bucket"])
     chosen = led.groupBy("node").agg(F.mode("leader", deterministic=True).alias("crowd"))
-    return crowded.select("node", "typical", "draw", "load").join(chosen.hint("merge"), "node")
+    members = crowded.select("node", "head", "typical", "draw", "load")
+    return members.join(chosen.hint("merge"), "node")
 
 
 def _beside_voters(members: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def with_cliques(
 ) -> DataFrame:
     """Add each node's ``clique``, or null. Buckets of over ``bucket_texts`` nodes are searched.
 
-    ``texts`` has the ``text`` of each ``node`` in those. ``with_fringe`` takes the fringe in too.
+    ``with_fringe`` counts the fringe as part of the clique, for callers that count no links.
     """
 
     def near_centre(tile: pa.RecordBatch) -> pa.RecordBatch:
@@ -81,7 +82,8 @@ def with_cliques(
     if not crowded.count():
         return nodes.withColumn("clique", F.lit(None).cast("long"))
     crowds = store(_crowds(crowded, bucket_texts)).rows
-    members = store(in_blocks(crowds, "crowd").join(texts.hint("merge"), "node")).rows
+    texts = texts_of(crowds, texts).hint("merge")
+    members = store(in_blocks(crowds, "crowd").join(texts, "node")).rows
     found = map_each_tile(_beside_voters(members), near_centre, "node BIGINT, clique BIGINT")
     return store(found).join_to(nodes, ["node"], "left")
 

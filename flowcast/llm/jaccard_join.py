@@ -13,9 +13,9 @@ Copies are merged into one *node* first. Pairs exist only inside tasks, in *tile
    reports the number of the node's links, and one edge that keeps its component together.
 
 So any number of exact copies costs as much as one. Texts that overfill a bucket only because they
-share a passage leave it (``boilerplate``). Where near copies overfill it, those that are provably
-all linked form a *clique*, whose links are counted without its pairs (``cliques``). Only the pairs
-with a text outside it remain, and they are spread evenly over the tasks.
+share a passage can be taken out (``boilerplate``). Where near copies overfill it, those that are
+provably all linked form a *clique*, whose links are counted without its pairs (``cliques``). Only
+the pairs with a text outside it remain, and they are spread evenly over the tasks.
 """
 
 import math
@@ -60,6 +60,8 @@ class JoinSettings:
     The bands miss a pair right at the threshold with a probability below ``band_tolerance``, and
     pruning looks at ``step`` more values each time. A slice has about ``slice_texts`` texts, and a
     block about ``block_shingles`` shingles or ``block_texts`` texts; these change no result.
+    Nor does ``thins_buckets``, which takes a few more shuffles to keep texts from being paired for
+    their boilerplate. It pays where one passage is most of many thousands of texts.
     """
 
     shingle_words: int = 5
@@ -72,6 +74,7 @@ class JoinSettings:
     block_texts: int = 512
     block_shingles: int = 1 << 18
     seed: int = 0
+    thins_buckets: bool = False
 
     @cached_property
     def band_width(self) -> int:
@@ -198,20 +201,18 @@ def _candidates(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
 def _placed(
     texts: DataFrame, candidates: DataFrame, settings: JoinSettings, counts_links: bool
 ) -> DataFrame:
-    """Thin the overfull buckets, and add each node's ``clique``, if it has one, and its ``block``.
+    """Thin the buckets if asked, and add each node's ``clique``, if any, and its ``block``.
 
     The block is a share of the clique, or else of the node's fullest bucket, which near copies
     mostly have in common.
     """
-    nodes = candidates.withColumn("clique", F.lit(None).cast("long"))
+    rule = settings.shingle_words, settings.threshold, settings.slice_texts
     is_crowded = F.array_max("buckets.size") > settings.slice_texts
     crowded = candidates.where(is_crowded)
-    if crowded.count():
-        texts = store(texts_of(crowded, texts)).rows
-        rule = settings.shingle_words, settings.threshold, settings.slice_texts
-        thinned = store(thin_buckets(crowded, texts, *rule)).rows
-        grouped = with_cliques(thinned, texts, *rule, with_fringe=not counts_links)
-        nodes = nodes.where(~is_crowded).unionByName(grouped)
+    if settings.thins_buckets and crowded.count():
+        thinned = thin_buckets(crowded, store(texts_of(crowded, texts)).rows, *rule)
+        candidates = candidates.where(~is_crowded).unionByName(thinned)
+    nodes = with_cliques(candidates, texts, *rule, with_fringe=not counts_links)
     home = F.expr("nvl(clique, array_max(buckets).bucket)")
     return in_blocks(nodes.withColumn("home", home), "home").drop("home", "load")
 

@@ -110,7 +110,8 @@ def test_links_equal_brute_force_whatever_share_of_a_text_is_boilerplate(spark):
     cuts = [(words, (100 + len(words)) // 5 + more) for words in own for more in (-9, 0, 1)]
     texts = [" ".join([*words, footer]) for words in own + [words[cut:] for words, cut in cuts]]
     rows = list(enumerate(texts))
-    assert_rows(classes_of(table(spark, rows), slice_texts=8, block_texts=8), brute_force(rows))
+    found = classes_of(table(spark, rows), slice_texts=8, block_texts=8, thins_buckets=True)
+    assert_rows(found, brute_force(rows))
 
 
 def test_texts_that_share_only_boilerplate_are_never_paired(spark, monkeypatch):
@@ -126,7 +127,7 @@ def test_texts_that_share_only_boilerplate_are_never_paired(spark, monkeypatch):
 
     monkeypatch.setattr(jaccard_join, "_sliced", measuring)
     rows = [(n, f"{prose(n // 2, 60)} {prose(-1, 140)} page {n}") for n in range(4, 3_000)]
-    found = classes_of(table(spark, rows), slice_texts=32)
+    found = classes_of(table(spark, rows), slice_texts=32, thins_buckets=True)
     assert_rows(found, [(n, n // 2 * 2, 1) for n, _ in rows])
     fullest, moved = figures
     assert fullest <= 32 and moved > 0.98 * len(rows)
