@@ -24,6 +24,8 @@ MAX_COLLECTED_RESULTS = 256
 _NOISE = 1e-12
 # The derivatives of so many examples by every weight still fit into a core's cache.
 _BLOCK_ROWS = 2_048
+_CODEC = "zstd"
+_BLOCK_SCHEMA = "step BIGINT, size BIGINT, numbers BINARY"
 
 
 class Block(NamedTuple):
@@ -75,11 +77,28 @@ def pack_block(block: Block) -> bytes:
     return block.inputs.tobytes() + block.labels.tobytes()
 
 
+def _unpack_block(step: int, packed: pa.Buffer, n_inputs: int) -> Block:
+    examples = np.frombuffer(packed).reshape(n_inputs + 1, -1)
+    return Block(step, examples[:-1], examples[-1])
+
+
 def unpack_blocks(batch: pa.RecordBatch, n_inputs: int) -> Iterator[Block]:
     """The blocks in rows of a ``step`` and the ``numbers`` that ``pack_block`` gave."""
     for step, packed in zip(batch["step"].to_pylist(), batch["numbers"], strict=True):
-        examples = np.frombuffer(packed.as_buffer()).reshape(n_inputs + 1, -1)
-        yield Block(step, examples[:-1], examples[-1])
+        yield _unpack_block(step, packed.as_buffer(), n_inputs)
+
+
+def _compressed(block: Block) -> dict:
+    packed = pack_block(block)
+    numbers = pa.compress(packed, _CODEC, asbytes=True)
+    return {"step": block.step, "size": len(packed), "numbers": numbers}
+
+
+def _decompressed(batches: Iterable[pa.RecordBatch], n_inputs: int) -> Iterator[Block]:
+    for batch in batches:
+        for step, size, numbers in zip(*batch.columns, strict=True):
+            packed = pa.decompress(numbers.as_buffer(), size.as_py(), _CODEC)
+            yield _unpack_block(step.as_py(), packed, n_inputs)
 
 
 def _as_row(numbers: np.ndarray) -> pa.RecordBatch:
@@ -98,6 +117,7 @@ class Shards:
     """Cached blocks of examples, one partition per shard, each in the order of the steps.
 
     A block is one binary value, so that an epoch converts no rows between the JVM and Python.
+    It is compressed without loss, so that several times as many examples stay in memory.
     """
 
     blocks: DataFrame
@@ -116,7 +136,7 @@ class Shards:
         n_inputs = len(self.summary.means) - 1
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _as_row(work(b for batch in batches for b in unpack_blocks(batch, n_inputs)))
+            yield _as_row(work(_decompressed(batches, n_inputs)))
 
         blocks = self.blocks if step is None else self.blocks.where(f"step = {step}")
         results = blocks.mapInArrow(run, "numbers BINARY")
@@ -125,6 +145,17 @@ class Shards:
         return sum(np.frombuffer(row.numbers) for row in results.collect())
 
 
+def shard_count(n_rows: int, steps: int, cores: int) -> int:
+    """Enough shards to keep the cores busy, as far as each gets a sensible number of rows.
+
+    More shards than cores come in whole waves: one shard left over would double a pass's time.
+    """
+    needed = math.ceil(n_rows / MAX_SHARD_ROWS)
+    if needed > cores:
+        return math.ceil(needed / cores) * cores
+    return max(1, needed, min(cores, n_rows // (steps * MIN_STEP_ROWS)))
+
+
 @contextmanager
 def sharded(
     examples: DataFrame,
@@ -134,17 +165,20 @@ def sharded(
     steps: int,
     count: int | None = None,
     standardize: bool = False,
+    opening_steps: int = 1,
 ) -> Iterator[Shards]:
     """Deal the examples out to ``steps`` steps by their keys and the seed, and to shards.
 
-    ``columns`` are the inputs and then the label. Unless ``count`` is given, there are enough
-    shards to keep the cluster busy, as far as each gets a sensible number of rows.
+    ``columns`` are the inputs and then the label. Unless ``count`` is given, it is the
+    ``shard_count``. ``opening_steps`` asks for more steps for the sake of the first epoch alone,
+    and is granted if each of them gets ``MIN_STEP_ROWS``.
     """
     summary = summarise(examples, columns, keys)
     if count is None:
         cores = examples.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, summary.n_rows // (steps * MIN_STEP_ROWS))
-        count = max(1, worthwhile, math.ceil(summary.n_rows / MAX_SHARD_ROWS))
+        count = shard_count(summary.n_rows, steps, cores)
+    if summary.n_rows >= opening_steps * MIN_STEP_ROWS:
+        steps = max(steps, opening_steps)
 
     def pack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,9 +186,7 @@ def sharded(
             if standardize:
                 values[:-1] = (values[:-1] - summary.means[:-1, None]) / summary.spreads[:-1, None]
             blocks = split_by_step(batch[0].to_numpy(), values)
-            yield pa.RecordBatch.from_pylist(
-                [{"step": block.step, "numbers": pack_block(block)} for block in blocks]
-            )
+            yield pa.RecordBatch.from_pylist(list(map(_compressed, blocks)))
 
     dealt = (
         examples.repartition(count, *keys)
@@ -162,5 +194,5 @@ def sharded(
         .sortWithinPartitions("_step", *keys)
         .select("_step", *columns)
     )
-    with cached(dealt.mapInArrow(pack_blocks, "step BIGINT, numbers BINARY")) as blocks:
+    with cached(dealt.mapInArrow(pack_blocks, _BLOCK_SCHEMA)) as blocks:
         yield Shards(blocks, summary, count, steps)

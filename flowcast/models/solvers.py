@@ -34,17 +34,27 @@ def _sums(network: Network, block: Block, derivatives: int) -> np.ndarray:
 
 
 def read_errors(
-    shards: Shards, networks: Sequence[Network], derivatives: int, step: int | None = None
+    shards: Shards,
+    networks: Sequence[Network],
+    derivatives: int | Sequence[int],
+    step: int | None = None,
 ) -> list[Reading]:
-    """One pass over all examples, or over those of one step, for all the networks."""
+    """One pass over all examples, or over those of one step, for all the networks.
+
+    ``derivatives`` is 0, 1 or 2, either for all networks or for each.
+    """
     widths = [len(network.weights) for network in networks]
-    ends = np.cumsum([1, *(sum(width**n for n in range(derivatives + 1)) for width in widths)])
+    orders = np.broadcast_to(derivatives, len(networks)).tolist()
+    lengths = [sum(width**n for n in range(order + 1)) for width, order in zip(widths, orders)]
+    ends = np.cumsum([1, *lengths])
 
     def add_up(blocks: Iterable[Block]) -> np.ndarray:
         total = np.zeros(ends[-1])
+        parts = np.split(total, ends)[1:-1]
         for block in blocks:
-            sums = (_sums(network, block, derivatives) for network in networks)
-            total += np.concatenate([[len(block.labels)], *sums])
+            total[0] += len(block.labels)
+            for network, order, part in zip(networks, orders, parts, strict=True):
+                part += _sums(network, block, order)
         return total
 
     total = shards.total(add_up, step)

@@ -6,6 +6,7 @@ are complete, so the number of shards or cores changes the speed and the roundin
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import chain
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -25,6 +26,10 @@ EPOCHS_BETWEEN_SAVES = 10
 # rounding from epoch to epoch. Beyond the greatest, a step no longer matters.
 _LEAST_DAMPING, _FIRST_DAMPING, _GREATEST_DAMPING = 1e-6, 1e-2, 1e6
 
+# The batches of ``lm``'s first epoch on a large table, and the changes of damping tried on each.
+OPENING_STEPS = 64
+_DAMPING_TRIALS = (1 / 4, 1, 4)
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -33,6 +38,7 @@ class Schedule:
     An epoch of ``gd`` is one step of ``learning_rate`` against the gradient. One of ``sgd`` is
     ``batches`` such steps, and a seeded hash of its keys gives each example to one of them. An
     epoch of ``lm`` is one Levenberg-Marquardt step, tried with more damping until the error falls.
+    On a large table its first epoch is ``OPENING_STEPS`` such steps, one for each batch.
 
     Training runs for at least one epoch. It stops once half the mean squared error is at most
     ``tolerance``, or after ``max_epochs``. With ``patience`` it also stops when that many epochs
@@ -56,6 +62,11 @@ class Schedule:
         """Into how many batches an epoch divides the examples."""
         return self.batches if self.solver == "sgd" else 1
 
+    @property
+    def opening_steps(self) -> int:
+        """Into how many batches the first epoch divides a large table."""
+        return OPENING_STEPS if self.solver == "lm" else self.steps
+
     def stop_reason(self, errors: Sequence[float]) -> str | None:
         """Why to stop, if at all, given the error at the start and after each epoch so far."""
         epochs = len(errors) - 1
@@ -126,14 +137,78 @@ def _next_weights(shards: Shards, fits: Sequence[Fit], schedule: Schedule) -> Se
     return fits and descend(shards, [fit.network for fit in fits], schedule.learning_rate)
 
 
+def _is_large_lm(shards: Shards, schedule: Schedule) -> bool:
+    """Only a large table is dealt out to several steps for ``lm``."""
+    return schedule.solver == "lm" and shards.steps > 1
+
+
+def _with_curvature(shards: Shards, fits: dict[int, Fit]) -> dict[int, Fit]:
+    """Those of the fits whose reading holds only the error, with both derivatives added."""
+    bare = {at: fit for at, fit in fits.items() if not fit.reading.curvature.size}
+    readings = read_errors(shards, [fit.network for fit in bare.values()], 2) if bare else []
+    return {at: bare[at]._replace(reading=full) for at, full in zip(bare, readings, strict=True)}
+
+
+def _step_on_batch(shards: Shards, fits: Sequence[Fit], step: int) -> list[Fit]:
+    """Move each network by the one of a few damped steps that lowers the batch's error most."""
+
+    def trials(fit: Fit, reading: Reading) -> list[Fit]:
+        dampings = {max(fit.damping * change, _LEAST_DAMPING) for change in _DAMPING_TRIALS}
+        return [
+            Fit(fit.network.moved(damped_step(reading, damping)), damping=damping)
+            for damping in sorted(dampings)
+        ]
+
+    readings = read_errors(shards, [fit.network for fit in fits], 2, step)
+    choices = list(map(trials, fits, readings))
+    outcomes = iter(read_errors(shards, [trial.network for trial in chain(*choices)], 0, step))
+    moved = []
+    for fit, reading, own in zip(fits, readings, choices, strict=True):
+        errors = [reading.error, *(next(outcomes).error for _ in own)]
+        unmoved = fit._replace(damping=min(own[-1].damping * 4, _GREATEST_DAMPING))
+        moved.append([unmoved, *own][np.argmin(errors)])
+    return moved
+
+
+def run_opening_epoch(shards: Shards, networks: Sequence[Network], schedule: Schedule) -> list[Fit]:
+    """Take one damped step for each batch, so that few steps over all examples remain to be taken.
+
+    Every example is in one batch. A network whose error over all examples has not fallen by the
+    end starts again from its given weights.
+    """
+    fits = [Fit(network) for network in networks]
+    for step in range(shards.steps):
+        fits = _step_on_batch(shards, fits, step)
+
+    def judged(start: Network, fit: Fit, before: Reading, after: Reading) -> Fit:
+        if after.error >= before.error:
+            return Fit(start, pending=start)
+        damping = min(fit.damping, _FIRST_DAMPING)
+        fit = Fit(start, (before.error,), fit.network, damping=damping).accept(after)
+        is_over = schedule.stop_reason(fit.errors)
+        return fit._replace(pending=None if is_over else _next_weights(shards, [fit], schedule)[0])
+
+    n = len(networks)
+    readings = read_errors(shards, [*networks, *(fit.network for fit in fits)], [0] * n + [2] * n)
+    return list(map(judged, networks, fits, readings[:n], readings[n:]))
+
+
 def run_epoch(shards: Shards, fits: Sequence[Fit], schedule: Schedule) -> list[Fit]:
-    """Measure the pending weights in one pass, and move on those that are not finished."""
-    readings = read_errors(shards, [fit.pending for fit in fits], SOLVERS[schedule.solver])
+    """Measure the pending weights in one pass, and move on those that are not finished.
+
+    The curvature is most of a pass's cost. So on a large table it gets a pass of its own, which
+    rejected steps and finished networks are spared.
+    """
+    is_large = _is_large_lm(shards, schedule)
+    derivatives = 0 if is_large else SOLVERS[schedule.solver]
+    readings = read_errors(shards, [fit.pending for fit in fits], derivatives)
     judge = Fit.accept_if_better if schedule.solver == "lm" else Fit.accept
     fits = list(map(judge, fits, readings))
     unfinished = {at: fit for at, fit in enumerate(fits) if not schedule.stop_reason(fit.errors)}
+    if is_large:
+        unfinished |= _with_curvature(shards, unfinished)
     moved = dict(zip(unfinished, _next_weights(shards, [*unfinished.values()], schedule)))
-    return [fit._replace(pending=moved.get(at)) for at, fit in enumerate(fits)]
+    return [unfinished.get(at, fit)._replace(pending=moved.get(at)) for at, fit in enumerate(fits)]
 
 
 def train(
@@ -159,6 +234,8 @@ def train(
             raise ValueError("The saved progress belongs to other examples, networks or settings")
         epoch = saved["epoch"] + 1
         fits = [fit.restored(record) for fit, record in zip(fits, saved["fits"], strict=True)]
+    elif networks and _is_large_lm(shards, schedule):
+        fits = run_opening_epoch(shards, networks, schedule)
 
     while unfinished := [fit for fit in fits if fit.pending]:
         advanced = iter(run_epoch(shards, unfinished, schedule))

@@ -30,8 +30,8 @@ def _train_further(
     examples: DataFrame, networks: Sequence[Network], schedule: Schedule
 ) -> tuple[int, list[Fit]]:
     """The number of examples, and the fits. A network that gains nothing keeps its very weights."""
-    dealt = sharded(examples, EXAMPLE_COLUMNS, PAIR_KEYS, SEED, schedule.steps, standardize=True)
-    with dealt as shards:
+    layout = {"standardize": True, "opening_steps": schedule.opening_steps}
+    with sharded(examples, EXAMPLE_COLUMNS, PAIR_KEYS, SEED, schedule.steps, **layout) as shards:
         standard = shards.summary.means[:-1], shards.summary.spreads[:-1]
         fits = train(shards, [for_standard_inputs(old, *standard) for old in networks], schedule)
 
