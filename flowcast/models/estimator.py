@@ -185,5 +185,6 @@ class NetworkRegressor(
 
     def _sharded(self, examples: DataFrame, standardize: bool) -> AbstractContextManager[Shards]:
         keys, count = self.getOrDefault(self.keyCols), self.getOrDefault(self.numShards) or None
-        seed, steps = self.getSeed(), self._schedule().steps
-        return sharded(examples, self._columns(), keys, seed, steps, count, standardize)
+        seed, schedule = self.getSeed(), self._schedule()
+        steps, opening = schedule.steps, schedule.opening_steps
+        return sharded(examples, self._columns(), keys, seed, steps, count, standardize, opening)

@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 
 from flowcast.models import shards, training
+from flowcast.models.estimator import NetworkRegressor
 from flowcast.models.start_weights import uniform_network
 from flowcast.operators.scaling import Bounds, Range
-from flowcast.plans import retraining
+from flowcast.plans import fitting, retraining
 from flowcast.plans.features import scaled_features
 from flowcast.schemas import EXAMPLE_COLUMNS, SCALED_COLUMNS
 from flowcast.sources.tables import small_table
@@ -81,3 +82,12 @@ def test_an_opening_epoch_that_does_harm_is_undone(examples, rows_read):
     assert schedule.stop_reason(best.errors) == training.LEVELLED_OFF
     assert list(best.errors) == sorted(best.errors, reverse=True)
     assert again.pending is best.network and not again.errors
+
+
+def test_the_deep_network_opens_alike_on_any_number_of_shards(examples, rows_read):
+    params = fitting.THOROUGH | fitting.DEEP_TANH | {"maxIter": 2}
+    one, four = (NetworkRegressor(numShards=n, **params).fit(examples) for n in (1, 4))
+    assert_all_were_read(rows_read, 5_000)
+    assert four.network.weights == pytest.approx(one.network.weights, rel=1e-8, abs=1e-8)
+    start, opened, last = one.getOrDefault(one.errors)
+    assert last < opened < start / 2
