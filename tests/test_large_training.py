@@ -9,7 +9,7 @@ from flowcast.models import shards, training
 from flowcast.models.estimator import NetworkRegressor
 from flowcast.models.start_weights import uniform_network
 from flowcast.operators.scaling import Bounds, Range
-from flowcast.plans import fitting, retraining
+from flowcast.plans import fitting, retraining, selection
 from flowcast.plans.features import scaled_features
 from flowcast.schemas import EXAMPLE_COLUMNS, SCALED_COLUMNS
 from flowcast.sources.tables import small_table
@@ -91,3 +91,14 @@ def test_the_deep_network_opens_alike_on_any_number_of_shards(examples, rows_rea
     assert four.network.weights == pytest.approx(one.network.weights, rel=1e-8, abs=1e-8)
     start, opened, last = one.getOrDefault(one.errors)
     assert last < opened < start / 2
+
+
+def test_the_challenger_levels_off_on_all_examples(spark, periods, rows_read, tmp_path):
+    assert selection.network_vs_regression(*periods, str(tmp_path)).count() == 5_000
+    assert_all_were_read(rows_read, 3_200)
+    errors = spark.read.parquet(f"{tmp_path}/errors").where("split = 'train'")
+    errors = dict(errors.select("method", "half_mse").collect())
+    last = max(spark.read.parquet(f"{tmp_path}/learning_curve").collect())
+    assert last.stop_reason == training.LEVELLED_OFF
+    assert last.half_mse == pytest.approx(errors["network"])
+    assert errors["network"] < 0.99 * errors["linear"]
