@@ -102,3 +102,10 @@ def test_the_challenger_levels_off_on_all_examples(spark, periods, rows_read, tm
     assert last.stop_reason == training.LEVELLED_OFF
     assert last.half_mse == pytest.approx(errors["network"])
     assert errors["network"] < 0.99 * errors["linear"]
+
+
+def test_all_candidates_share_the_opening_epoch(examples, rows_read, tmp_path):
+    ranking = selection.compare_models(examples, str(tmp_path), maxIter=10).collect()
+    assert_all_were_read(rows_read, 4_000)
+    assert [row.n_train for row in ranking] == [4_000] * 7
+    assert max(ranking, key=lambda row: row.train_half_mse).candidate == selection.LINEAR
