@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowcast.operators.tasks import tasks_for, usual_tasks
 from flowcast.sources.workspace import materialize
 
 MAX_BROADCAST_SETTING = "spark.flowcast.maxBroadcastBytes"
@@ -25,10 +26,40 @@ def join_null_safe(rows: DataFrame, figures: DataFrame, keys: Sequence[str], how
     return joined.drop(*renamed.values())
 
 
-def _tasks_of_hot_cells(rows: DataFrame, cell: Column) -> dict[int, int]:
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys as ``rows`` types them, so that it is the same on both sides."""
+    typed_alike = [F.col(key.name).try_cast(key.dataType) for key in rows.select(*keys).schema]
+    return F.xxhash64(*typed_alike)
+
+
+def _join_in_tasks(
+    rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str, tasks: int
+) -> DataFrame:
+    """A shuffled ``join_null_safe`` in this many tasks."""
+    if tasks <= usual_tasks(rows.sparkSession):
+        return join_null_safe(rows, figures.hint("merge"), keys, how)
+
+    # Spark would move a semi or anti join ahead of the shuffle, so these join the distinct keys.
+    only_filters = how.endswith(("semi", "anti"))
+    left, right = (
+        side.withColumn("_hash", _key_hash(rows, keys)).repartition(tasks, "_hash")
+        for side in (rows, figures.select(*keys) if only_filters else figures)
+    )
+    renamed = {key: f"_figures_{key}" for key in [*keys, "_hash"]}
+    right = (right.distinct() if only_filters else right).withColumnsRenamed(renamed).hint("merge")
+
+    # Linked by AND instead of ``least``, the keys would make Spark shuffle both sides again.
+    same_keys = ", ".join(f"`{key}` <=> `{renamed[key]}`" for key in keys)
+    matches = F.expr(f"_hash = _figures__hash AND least(true, {same_keys})")
+    if how.endswith("anti"):
+        joined = left.join(right, matches, "left").where("_figures__hash IS NULL")
+    else:
+        joined = left.join(right, matches, "inner" if only_filters else how)
+    return joined.drop("_hash", *renamed.values())
+
+
+def _tasks_of_hot_cells(sizes: dict[int, int], tasks: int) -> dict[int, int]:
     """The cells that hold two tasks' share of the rows or more, and how many shares each holds."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = dict(rows.groupBy(cell).count().collect())
     total = sum(sizes.values())
     shares = {number: size * tasks // total for number, size in sizes.items()}
     return {number: count for number, count in shares.items() if count > 1}
@@ -41,17 +72,18 @@ def join_salted(rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: s
     ones, whose figures are repeated for each salt. A row's salt comes from its input partition,
     so equal rows are spread too, and a task that is run again deals its rows as before.
     """
-    typed_alike = [F.col(key.name).try_cast(key.dataType) for key in rows.select(*keys).schema]
-    cell = F.pmod(F.xxhash64(*typed_alike), _KEY_CELLS).cast("int")
-    hot = _tasks_of_hot_cells(rows, cell)
+    cell = F.pmod(_key_hash(rows, keys), _KEY_CELLS).cast("int")
+    sizes = dict(rows.groupBy(cell).count().collect())
+    tasks = tasks_for(rows.sparkSession, sum(sizes.values()))
+    hot = _tasks_of_hot_cells(sizes, tasks)
     if not hot:
-        return join_null_safe(rows, figures.hint("merge"), keys, how)
+        return _join_in_tasks(rows, figures, keys, how, tasks)
 
     by_cell = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     salts = F.coalesce(F.try_element_at(by_cell, cell), F.lit(1))
     dealt = rows.withColumn(_SALT, F.spark_partition_id() % salts)
     repeated = figures.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_null_safe(dealt, repeated.hint("merge"), [*keys, _SALT], how).drop(_SALT)
+    return _join_in_tasks(dealt, repeated, [*keys, _SALT], how, tasks).drop(_SALT)
 
 
 def attach(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from flowcast.operators.lookup import attach
+from flowcast.operators.tasks import spread, tasks_for
 from flowcast.sources.workspace import materialize
 
 MIN_BLOCK_SETTING = "spark.flowcast.minBlockRows"
@@ -60,7 +61,7 @@ def measure_groups(df: DataFrame, keys: Sequence[str]) -> GroupSizes:
     conf = df.sparkSession.conf
     sizes = df.groupBy(*keys).agg(F.expr("count(*) AS _size"))
     [(total, largest)] = sizes.selectExpr("nvl(sum(_size), 0)", "nvl(max(_size), 0)").collect()
-    tasks = int(conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks_for(df.sparkSession, total)
     blocks = min(BLOCKS_PER_TASK * tasks, MAX_BLOCKS)
     least = int(conf.get(MIN_BLOCK_SETTING, str(MIN_BLOCK_ROWS)))
     return GroupSizes(total, largest, max(least, -(-total // blocks)), tasks)
@@ -241,4 +242,6 @@ class OrderedRows:
         if self.blocks and not self._is_dealt:
             tasks = min(self.sizes.tasks, self.sizes.total // self.sizes.block_rows)
             df = df.repartitionById(tasks, _BLOCK)
+        elif not self._is_dealt:
+            df = spread(df, self.keys, self.sizes.total)
         return replace(self, _df=df.withColumns(dict(columns)).drop("_passed"), _is_dealt=True)

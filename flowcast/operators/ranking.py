@@ -1,4 +1,4 @@
-"""Ranks and exact quantiles, worked out on the distinct values rather than on the rows."""
+"""Ranks and exact quantiles, worked out on the distinct values wherever these repeat."""
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
@@ -23,6 +23,13 @@ def _distribution(df: DataFrame, column: str, keys: Sequence[str]) -> OrderedRow
     return _distinct_values(df, column, keys).running_total(F.col("_ties"), "_below", "_size")
 
 
+def _sorted_values(df: DataFrame, column: str, keys: Sequence[str]) -> OrderedRows:
+    """Like ``_distribution``, but equal values keep a row each."""
+    values = df.where(F.col(column).isNotNull()).select(*keys, column)
+    told_apart = materialize(values.withColumn("_row", F.monotonically_increasing_id()))
+    return OrderedRows.of(told_apart, keys, [column, "_row"]).number("_below", "_size")
+
+
 def average_rank(df: DataFrame, column: str, name: str, keys: Sequence[str] = ()) -> DataFrame:
     """Add each value's rank in its group, from 1. Ties share their mean rank; null has none."""
     if keys and not measure_groups(df, keys).skewed:
@@ -48,10 +55,12 @@ def interpolated_quantiles(
     keys: Sequence[str],
     shares: Mapping[str, float],
     size: str | None = None,
+    mostly_distinct: bool = False,
 ) -> DataFrame:
     """Per group, the named exact quantiles, interpolated at position ``share * (n - 1)``.
 
-    ``size`` names a further column for n.
+    ``size`` names a further column for n. ``mostly_distinct`` changes no result: it sorts the
+    values without first counting the equal ones, which would hold nearly all of them in memory.
     """
 
     def value_at(position: Column) -> Column:
@@ -62,7 +71,8 @@ def interpolated_quantiles(
         lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
         return lower + (upper - lower) * F.max(position % 1)
 
-    groups = _distribution(df, column, keys).rows().groupBy(*keys)
+    in_order = _sorted_values if mostly_distinct else _distribution
+    groups = in_order(df, column, keys).rows().groupBy(*keys)
     sizes = [F.max("_size").alias(size)] if size else []
     return groups.agg(*sizes, *[quantile(share).alias(name) for name, share in shares.items()])
 

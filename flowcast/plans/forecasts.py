@@ -118,7 +118,9 @@ def with_intervals(forecasts: DataFrame, past: DataFrame) -> DataFrame:
     """
     keys, hour = ["model_name", *SERIES, "hour"], F.hour("window_start").alias("hour")
     residuals = past.select("*", hour, F.expr("volume - forecast AS residual"))
-    spreads = interpolated_quantiles(residuals, "residual", keys, INTERVAL_SHARES, "n_residuals")
+    spreads = interpolated_quantiles(
+        residuals, "residual", keys, INTERVAL_SHARES, "n_residuals", mostly_distinct=True
+    )
     ranged = attach(forecasts.select("*", hour), spreads, keys, "left", extra_row_bytes=_NAME_BYTES)
     ranged = ranged.withColumns({end: F.col("forecast") + F.col(end) for end in INTERVAL_SHARES})
     covered = f"volume BETWEEN lower_bound - {_ON_THE_BOUND} AND upper_bound + {_ON_THE_BOUND}"
