@@ -2,12 +2,14 @@
 
 import posixpath
 from collections.abc import Callable, Collection, Iterable
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flowcast.operators.tasks import spread
 from flowcast.sources import filesystem
 from flowcast.sources.journal import Journal
 from flowcast.sources.tables import small_table
@@ -28,18 +30,25 @@ _WRITE_PREFIX = "write"
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
+class _ByKeys(NamedTuple):
+    """Combines the rows that agree in their keys, by aggregating each other column."""
+
+    keys: tuple[str, ...]
+    aggregate: Callable[[str], Column]
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        others = [name for name in rows.columns if name not in self.keys]
+        return rows.groupBy(*self.keys).agg(*(self.aggregate(name).alias(name) for name in others))
+
+
 def summed_by(*keys: str) -> Combine:
     """Combine rows by adding up all their other columns."""
-    return lambda rows: rows.groupBy(*keys).agg(
-        *(F.sum(name).alias(name) for name in rows.columns if name not in keys)
-    )
+    return _ByKeys(keys, F.sum)
 
 
 def latest_by(*keys: str) -> Combine:
     """Combine rows by keeping the one with the greatest ``version``."""
-    return lambda rows: rows.groupBy(*keys).agg(
-        *(F.max_by(name, "version").alias(name) for name in rows.columns if name not in keys)
-    )
+    return _ByKeys(keys, lambda name: F.max_by(name, "version"))
 
 
 class StoredTable:
@@ -100,8 +109,12 @@ class StoredTable:
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows of all parts or of the named ones."""
         rows = self.changes(parts)
-        is_combined = all(len(writes) == 1 for writes in self._state()["parts"].values())
-        return rows if is_combined else self._combine(rows).select(rows.columns)
+        if all(len(writes) == 1 for writes in self._state()["parts"].values()):
+            return rows
+        if isinstance(self._combine, _ByKeys):
+            # A write holds each key once, so combining a task's own files would keep every row.
+            rows = spread(rows, self._combine.keys, rows.count())
+        return self._combine(rows).select(rows.columns)
 
     def read_batch(self, batch: Batch) -> DataFrame:
         """The rows that a delivery, or the last micro-batch, appended."""

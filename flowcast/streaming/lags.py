@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowcast.functions.clock import minute_of_day
 from flowcast.functions.numeric import all_present
 from flowcast.operators.lags import PREVIOUS_WINDOW, SAME_SLOT, SLOT, last_per_slot, with_lags
 from flowcast.operators.lookup import attach
 from flowcast.operators.ordered import Lag
+from flowcast.operators.tasks import spread
 from flowcast.schemas import SERIES, WINDOW_KEYS, WINDOW_SCHEMA
 from flowcast.sources.stored_table import StoredTable, latest_by
 from flowcast.sources.workspace import materialize
@@ -18,6 +20,14 @@ _DAY_NUMBER = "unix_date(date(window_start))"
 _SAME_SLOT_TIME = Lag("window_start", "prev_slot_start", within=SLOT)
 
 
+def _new_or_changed(rows: DataFrame, stored: DataFrame, n_rows: int) -> DataFrame:
+    """Of at most ``n_rows`` rows, those that are not stored as they stand."""
+    whole = F.struct(*stored.columns)
+    before = spread(stored, ["count_id"], n_rows).select("count_id", whole.alias("_before"))
+    beside = spread(rows, ["count_id"], n_rows).join(before, "count_id", "left")
+    return beside.where(~whole.eqNullSafe(F.col("_before"))).drop("_before")
+
+
 class LagFeatures(FeedJob):
     """Both lags of every count, as if all counts had arrived in the order of their windows.
 
@@ -39,17 +49,21 @@ class LagFeatures(FeedJob):
         return feed.where(all_present(WINDOW_KEYS)).select("count_id", *WINDOW_KEYS, "volume")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        series = materialize(rows.groupBy(*SERIES).agg(F.expr(f"min({_DAY_NUMBER}) AS since")))
-        [(n_series, first_day)] = series.selectExpr("count(*)", "min(since)").collect()
+        figures = F.expr(f"min({_DAY_NUMBER}) AS since"), F.expr("count(*) AS n")
+        series = materialize(rows.groupBy(*SERIES).agg(*figures))
+        totals = series.selectExpr("count(*)", "min(since)", "sum(n)")
+        [(n_series, first_day, n_new)] = totals.collect()
         if not n_series:
             return
 
         def touched(stored: DataFrame) -> DataFrame:
-            return attach(stored, series, SERIES, max_rows=n_series)
+            return attach(stored, series.drop("n"), SERIES, max_rows=n_series)
 
         is_recent = F.expr(f"{_DAY_NUMBER} >= since")
         days = self.lags.changes([day for day in self.lags.parts() if int(day) >= first_day])
-        recent = self._current(touched(days).where(is_recent)).drop("since", "version")
+        versions = touched(days).where(is_recent)
+        n_rows = n_new + versions.count()
+        recent = self._current(spread(versions, ["count_id"], n_rows)).drop("since", "version")
         named = recent.selectExpr(
             *SERIES, "prev_slot_start AS window_start", "volume_prev_slot AS volume"
         )
@@ -60,10 +74,12 @@ class LagFeatures(FeedJob):
         )
 
         lagged = with_lags(materialize(counts), [PREVIOUS_WINDOW, SAME_SLOT, _SAME_SLOT_TIME])
-        changed = lagged.where("count_id IS NOT NULL").select(recent.columns).subtract(recent)
+        current = lagged.where("count_id IS NOT NULL").select(recent.columns)
+        changed = _new_or_changed(current, recent, n_rows)
         # The lags rest on the slot ends from before this batch, so they are committed first.
         self.lags.append(changed.withColumn("version", F.lit(batch)), batch)
-        self._ends.append(rows, batch)
+        slotted = rows.withColumn(SLOT, minute_of_day("window_start"))
+        self._ends.append(spread(slotted, [*SERIES, SLOT], n_new), batch)
 
     def result(self) -> DataFrame:
         return self.lags.read().drop("prev_slot_start", "version")

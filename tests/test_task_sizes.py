@@ -8,6 +8,7 @@ from flowcast.operators.lookup import join_null_safe, join_salted
 from flowcast.operators.ordered import OrderedRows
 from flowcast.operators.ranking import interpolated_quantiles
 from flowcast.operators.tasks import MAX_TASK_SETTING
+from flowcast.streaming.lags import LagFeatures
 from tests.support import assert_rows, plan_of, settings
 
 
@@ -52,3 +53,29 @@ def test_quantiles_of_sorted_values_are_exact_with_ties_in_a_cut_group(spark, ti
     ]
     found = interpolated_quantiles(rows, "value", ["area_id"], shares, "n", mostly_distinct=True)
     assert_rows(found, expected)
+
+
+def test_a_large_delivery_of_late_counts_is_spread_over_tasks(spark, tmp_path, monkeypatch):
+    counts = spark.range(4_000).selectExpr(
+        "id AS count_id",
+        "id DIV 4 AS area_id",
+        "1 AS tollgate_id",
+        "0 AS direction",
+        "make_timestamp_ntz(2025, 1, 1 + int(id % 4), 8, 0, 0) AS window_start",
+        "id AS volume",
+    )
+    job, written = LagFeatures(spark, str(tmp_path)), []
+    append = job.lags.append
+
+    def measured(rows, batch):
+        assert largest_task(rows) < 150
+        written.append(rows.count())
+        append(rows, batch)
+
+    monkeypatch.setattr(job.lags, "append", measured)
+    for batch in (0, 1):
+        job.process(job.prepare(counts.where(f"count_id % 2 = {batch}")), batch)
+    assert written == [2_000, 3_000]
+    assert largest_task(job.result()) < 150
+    lags = job.result().select("count_id", "volume_prev_window", "volume_prev_slot")
+    assert_rows(lags, [(at, *[at - 1 if at % 4 else None] * 2) for at in range(4_000)])
