@@ -141,7 +141,7 @@ class Network:
         """One network's output for each example, and its derivatives, one row per weight."""
         slope = ACTIVATIONS[self.activation].slope
         signals = [inputs, *self.outputs(inputs)]
-        derivatives = np.empty((len(self.weights), inputs.shape[1]))
+        derivatives = np.empty((len(self.weights), inputs.shape[1]), signals[-1].dtype)
         effect, end = 1.0, len(self.weights)
         for at, layer in reversed(list(enumerate(self.layers))):
             own = derivatives[end - layer.size : end].reshape(*layer.shape, -1)

@@ -24,6 +24,8 @@ MAX_COLLECTED_RESULTS = 256
 _NOISE = 1e-12
 # The derivatives of so many examples by every weight still fit into a core's cache.
 _BLOCK_ROWS = 2_048
+# Examples drawn into lots of this size on average hardly ever overflow a block.
+_LOT_ROWS = 1_900
 _CODEC = "zstd"
 _BLOCK_SCHEMA = "step BIGINT, size BIGINT, numbers BINARY"
 
@@ -73,6 +75,23 @@ def split_by_step(steps: np.ndarray, examples: np.ndarray) -> Iterator[Block]:
             yield Block(step, part[:-1], part[-1])
 
 
+def _blocks_by_lot(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    """Cut rows, ordered by a lot in their first column, alike wherever their batches end.
+
+    A block has the number of its lot as its ``step``.
+    """
+    last = None
+    for batch in filter(len, batches):
+        lots, examples = batch[0].to_numpy(), as_block(batch.columns[1:])
+        if last:
+            lots = np.append(np.full(len(last.labels), last.step), lots)
+            examples = np.hstack([np.vstack([last.inputs, last.labels]), examples])
+        *whole, last = split_by_step(lots, examples)
+        yield from whole
+    if last:
+        yield last
+
+
 def pack_block(block: Block) -> bytes:
     return block.inputs.tobytes() + block.labels.tobytes()
 
@@ -170,29 +189,32 @@ def sharded(
     """Deal the examples out to ``steps`` steps by their keys and the seed, and to shards.
 
     ``columns`` are the inputs and then the label. Unless ``count`` is given, it is the
-    ``shard_count``. ``opening_steps`` asks for more steps for the sake of the first epoch alone,
-    and is granted if each of them gets ``MIN_STEP_ROWS``.
+    ``shard_count``. ``opening_steps`` asks for more steps for the sake of epochs in batches,
+    and is granted if each of them gets ``MIN_STEP_ROWS``. The keys then also decide which examples
+    share a block, so that a block's sums are rounded alike on any number of shards.
     """
     summary = summarise(examples, columns, keys)
     if count is None:
         cores = examples.sparkSession.sparkContext.defaultParallelism
         count = shard_count(summary.n_rows, steps, cores)
-    if summary.n_rows >= opening_steps * MIN_STEP_ROWS:
-        steps = max(steps, opening_steps)
+    in_batches = opening_steps > steps and summary.n_rows >= opening_steps * MIN_STEP_ROWS
+    steps = opening_steps if in_batches else steps
+    lots_per_step = math.ceil(summary.n_rows / (steps * _LOT_ROWS)) if in_batches else 1
+
+    def pack(block: Block) -> dict:
+        lot, inputs, labels = block
+        if standardize:
+            inputs = (inputs - summary.means[:-1, None]) / summary.spreads[:-1, None]
+        return _compressed(Block(lot // lots_per_step, inputs, labels))
 
     def pack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = as_block(batch.columns[1:])
-            if standardize:
-                values[:-1] = (values[:-1] - summary.means[:-1, None]) / summary.spreads[:-1, None]
-            blocks = split_by_step(batch[0].to_numpy(), values)
-            yield pa.RecordBatch.from_pylist(list(map(_compressed, blocks)))
-
-    dealt = (
-        examples.repartition(count, *keys)
-        .select(draw_step(keys, seed, steps).alias("_step"), *dict.fromkeys([*keys, *columns]))
-        .sortWithinPartitions("_step", *keys)
-        .select("_step", *columns)
-    )
+        for block in _blocks_by_lot(batches):
+            yield pa.RecordBatch.from_pylist([pack(block)])
+
+    drawn = draw_step(keys, seed, steps * lots_per_step)
+    lot = (drawn % steps * lots_per_step + F.floor(drawn / steps)).cast("int")
+    lots = examples.select(lot.alias("_lot"), *dict.fromkeys([*keys, *columns]))
+    lots = lots.repartitionById(count, "_lot") if in_batches else lots.repartition(count, *keys)
+    dealt = lots.sortWithinPartitions("_lot", *keys).select("_lot", *columns)
     with cached(dealt.mapInArrow(pack_blocks, _BLOCK_SCHEMA)) as blocks:
         yield Shards(blocks, summary, count, steps)

@@ -22,39 +22,46 @@ class Reading(NamedTuple):
     curvature: np.ndarray
 
 
-def _sums(network: Network, block: Block, derivatives: int) -> np.ndarray:
+def _sums(network: Network, inputs: np.ndarray, labels: np.ndarray, derivatives: int) -> list:
     if derivatives == 0:
-        return np.array([network.loss(block.inputs, block.labels)])
+        return [network.loss(inputs, labels)]
     if derivatives == 1:
-        errors, gradient = network.backpropagate(block.inputs, block.labels)
-        return np.append(errors @ errors / 2, gradient)
-    outputs, slopes = network.sensitivities(block.inputs)
-    errors = outputs - block.labels
-    return np.concatenate([[errors @ errors / 2], slopes @ errors, (slopes @ slopes.T).ravel()])
+        errors, gradient = network.backpropagate(inputs, labels)
+        return [errors @ errors / 2, gradient]
+    outputs, slopes = network.sensitivities(inputs)
+    errors = outputs - labels
+    return [errors @ errors / 2, slopes @ errors.astype(slopes.dtype), (slopes @ slopes.T).ravel()]
 
 
 def read_errors(
     shards: Shards,
     networks: Sequence[Network],
-    derivatives: int | Sequence[int],
+    derivatives: int,
     step: int | None = None,
+    precision: type = np.float64,
 ) -> list[Reading]:
     """One pass over all examples, or over those of one step, for all the networks.
 
-    ``derivatives`` is 0, 1 or 2, either for all networks or for each.
+    ``derivatives`` is 0, 1 or 2. The networks are applied to a block in ``precision``. Labels,
+    residuals and the totals over blocks are always doubles.
     """
+    networks = [network.with_weights(network.weights.astype(precision)) for network in networks]
     widths = [len(network.weights) for network in networks]
-    orders = np.broadcast_to(derivatives, len(networks)).tolist()
-    lengths = [sum(width**n for n in range(order + 1)) for width, order in zip(widths, orders)]
+    lengths = [sum(width**n for n in range(derivatives + 1)) for width in widths]
     ends = np.cumsum([1, *lengths])
 
     def add_up(blocks: Iterable[Block]) -> np.ndarray:
         total = np.zeros(ends[-1])
-        parts = np.split(total, ends)[1:-1]
-        for block in blocks:
-            total[0] += len(block.labels)
-            for network, order, part in zip(networks, orders, parts, strict=True):
-                part += _sums(network, block, order)
+        parts = [
+            np.split(own, [1, 1 + width])[: derivatives + 1]
+            for own, width in zip(np.split(total, ends)[1:-1], widths, strict=True)
+        ]
+        for _, inputs, labels in blocks:
+            total[0] += len(labels)
+            inputs = inputs.astype(precision, copy=False)
+            for network, own in zip(networks, parts, strict=True):
+                for part, sums in zip(own, _sums(network, inputs, labels, derivatives)):
+                    part += sums
         return total
 
     total = shards.total(add_up, step)

@@ -6,7 +6,7 @@ are complete, so the number of shards or cores changes the speed and the roundin
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from itertools import chain
+from itertools import chain, pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -29,6 +29,12 @@ _LEAST_DAMPING, _FIRST_DAMPING, _GREATEST_DAMPING = 1e-6, 1e-2, 1e6
 # The batches of ``lm``'s first epoch on a large table, and the changes of damping tried on each.
 OPENING_STEPS = 64
 _DAMPING_TRIALS = (1 / 4, 1, 4)
+# After an epoch that gains this share of the error, many more steps are to be expected.
+_STEEP_GAIN = 0.01
+
+# The precision in which steps are worked out on a large table. Its rounding is well below the least
+# damping. The errors that judge an epoch and end training are always measured in doubles.
+_STEERING = np.float32
 
 
 @dataclass(frozen=True)
@@ -38,7 +44,8 @@ class Schedule:
     An epoch of ``gd`` is one step of ``learning_rate`` against the gradient. One of ``sgd`` is
     ``batches`` such steps, and a seeded hash of its keys gives each example to one of them. An
     epoch of ``lm`` is one Levenberg-Marquardt step, tried with more damping until the error falls.
-    On a large table its first epoch is ``OPENING_STEPS`` such steps, one for each batch.
+    On a large table its first epoch is ``OPENING_STEPS`` such steps, one for each batch, and so are
+    later ones while the error ``is_falling``.
 
     Training runs for at least one epoch. It stops once half the mean squared error is at most
     ``tolerance``, or after ``max_epochs``. With ``patience`` it also stops when that many epochs
@@ -67,6 +74,17 @@ class Schedule:
         """Into how many batches the first epoch divides a large table."""
         return OPENING_STEPS if self.solver == "lm" else self.steps
 
+    def is_falling(self, errors: Sequence[float]) -> bool:
+        """Whether the last epoch gained much, or ``patience`` in a row too much to level off."""
+
+        def each_gained(epochs: int, share: float) -> bool:
+            return 0 < epochs < len(errors) and all(
+                after < (1 - share / epochs) * before
+                for before, after in pairwise(errors[-1 - epochs :])
+            )
+
+        return each_gained(1, _STEEP_GAIN) or each_gained(self.patience, self.min_gain)
+
     def stop_reason(self, errors: Sequence[float]) -> str | None:
         """Why to stop, if at all, given the error at the start and after each epoch so far."""
         epochs = len(errors) - 1
@@ -82,7 +100,8 @@ class Fit(NamedTuple):
     """A network in training, with its error at the start and after each epoch.
 
     ``reading`` belongs to ``network``. ``pending`` holds the next weights, whose error is not yet
-    known, and is None when training is over.
+    known, and is None when training is over. ``batches_help`` is set by an opening epoch that
+    lowers the error, and holds until a later epoch in batches does not.
     """
 
     network: Network
@@ -90,6 +109,7 @@ class Fit(NamedTuple):
     pending: Network | None = None
     reading: Reading | None = None
     damping: float = _FIRST_DAMPING
+    batches_help: bool = False
 
     @property
     def epochs(self) -> int:
@@ -101,10 +121,16 @@ class Fit(NamedTuple):
         return self._replace(network=self.pending, errors=errors, reading=reading)
 
     def accept_if_better(self, reading: Reading) -> Self:
-        """Judge a damped step, and damp the next less the more of its promise this one kept."""
+        """Judge a damped step, and damp the next less the more of its promise this one kept.
+
+        An epoch in batches starts without a curvature, and has chosen its damping itself.
+        """
         if not self.errors:
             return self.accept(reading)
-        if (gain := self.errors[-1] - reading.error) > 0:
+        gain = self.errors[-1] - reading.error
+        if not self.reading.curvature.size:
+            return self.accept(reading) if gain > 0 else self._replace(batches_help=False)
+        if gain > 0:
             promise = promised_gain(self.reading, self.pending.weights - self.network.weights)
             change = max(1 / 5, 1 - (2 * gain / max(promise, gain) - 1) ** 3)
             return self.accept(reading)._replace(damping=max(self.damping * change, _LEAST_DAMPING))
@@ -126,7 +152,8 @@ class Fit(NamedTuple):
             for name in ("network", "pending")
         )
         reading = Reading(record["errors"][-1], *map(np.array, record["reading"]))
-        return Fit(network, tuple(record["errors"]), pending, reading, record["damping"])
+        errors, batches_help = tuple(record["errors"]), record.get("batches_help", False)
+        return Fit(network, errors, pending, reading, record["damping"], batches_help)
 
 
 def _next_weights(shards: Shards, fits: Sequence[Fit], schedule: Schedule) -> Sequence[Network]:
@@ -145,7 +172,8 @@ def _is_large_lm(shards: Shards, schedule: Schedule) -> bool:
 def _with_curvature(shards: Shards, fits: dict[int, Fit]) -> dict[int, Fit]:
     """Those of the fits whose reading holds only the error, with both derivatives added."""
     bare = {at: fit for at, fit in fits.items() if not fit.reading.curvature.size}
-    readings = read_errors(shards, [fit.network for fit in bare.values()], 2) if bare else []
+    networks = [fit.network for fit in bare.values()]
+    readings = read_errors(shards, networks, 2, precision=_STEERING) if bare else []
     return {at: bare[at]._replace(reading=full) for at, full in zip(bare, readings, strict=True)}
 
 
@@ -159,9 +187,10 @@ def _step_on_batch(shards: Shards, fits: Sequence[Fit], step: int) -> list[Fit]:
             for damping in sorted(dampings)
         ]
 
-    readings = read_errors(shards, [fit.network for fit in fits], 2, step)
+    readings = read_errors(shards, [fit.network for fit in fits], 2, step, _STEERING)
     choices = list(map(trials, fits, readings))
-    outcomes = iter(read_errors(shards, [trial.network for trial in chain(*choices)], 0, step))
+    tried = [trial.network for trial in chain(*choices)]
+    outcomes = iter(read_errors(shards, tried, 0, step, _STEERING))
     moved = []
     for fit, reading, own in zip(fits, readings, choices, strict=True):
         errors = [reading.error, *(next(outcomes).error for _ in own)]
@@ -170,27 +199,53 @@ def _step_on_batch(shards: Shards, fits: Sequence[Fit], step: int) -> list[Fit]:
     return moved
 
 
+def _through_batches(shards: Shards, fits: dict[int, Fit]) -> dict[int, Fit]:
+    """The fits with the weights pending that one damped step for each batch leads to."""
+    moved = list(fits.values())
+    for step in range(shards.steps if fits else 0):
+        moved = _step_on_batch(shards, moved, step)
+    return {
+        at: fits[at]._replace(pending=end.network, damping=min(end.damping, _FIRST_DAMPING))
+        for at, end in zip(fits, moved, strict=True)
+    }
+
+
+def _with_pending(shards: Shards, fits: Sequence[Fit], schedule: Schedule) -> list[Fit]:
+    """The fits with their next weights, or with none where training is over.
+
+    An epoch in batches costs about as much as one step over all examples. A network on a long
+    slope needs dozens of steps, so on a large table it takes them in batches.
+    """
+    unfinished = {at: fit for at, fit in enumerate(fits) if not schedule.stop_reason(fit.errors)}
+    falling = {
+        at: fit
+        for at, fit in unfinished.items()
+        if fit.batches_help and schedule.is_falling(fit.errors)
+    }
+    others = {at: fit for at, fit in unfinished.items() if at not in falling}
+    if _is_large_lm(shards, schedule):
+        others |= _with_curvature(shards, others)
+    moved = _through_batches(shards, falling)
+    for at, pending in zip(others, _next_weights(shards, [*others.values()], schedule)):
+        moved[at] = others[at]._replace(pending=pending)
+    return [moved.get(at, fit._replace(pending=None)) for at, fit in enumerate(fits)]
+
+
 def run_opening_epoch(shards: Shards, networks: Sequence[Network], schedule: Schedule) -> list[Fit]:
     """Take one damped step for each batch, so that few steps over all examples remain to be taken.
 
     Every example is in one batch. A network whose error over all examples has not fallen by the
     end starts again from its given weights.
     """
-    fits = [Fit(network) for network in networks]
-    for step in range(shards.steps):
-        fits = _step_on_batch(shards, fits, step)
-
-    def judged(start: Network, fit: Fit, before: Reading, after: Reading) -> Fit:
-        if after.error >= before.error:
-            return Fit(start, pending=start)
-        damping = min(fit.damping, _FIRST_DAMPING)
-        fit = Fit(start, (before.error,), fit.network, damping=damping).accept(after)
-        is_over = schedule.stop_reason(fit.errors)
-        return fit._replace(pending=None if is_over else _next_weights(shards, [fit], schedule)[0])
-
-    n = len(networks)
-    readings = read_errors(shards, [*networks, *(fit.network for fit in fits)], [0] * n + [2] * n)
-    return list(map(judged, networks, fits, readings[:n], readings[n:]))
+    fits, n = _through_batches(shards, dict(enumerate(map(Fit, networks)))), len(networks)
+    readings = read_errors(shards, [*networks, *(fit.pending for fit in fits.values())], 0)
+    opened = {
+        at: fits[at]._replace(errors=(before.error,), batches_help=True).accept(after)
+        for at, before, after in zip(fits, readings[:n], readings[n:], strict=True)
+        if after.error < before.error
+    }
+    opened = dict(zip(opened, _with_pending(shards, [*opened.values()], schedule), strict=True))
+    return [opened.get(at, Fit(start, pending=start)) for at, start in enumerate(networks)]
 
 
 def run_epoch(shards: Shards, fits: Sequence[Fit], schedule: Schedule) -> list[Fit]:
@@ -199,16 +254,10 @@ def run_epoch(shards: Shards, fits: Sequence[Fit], schedule: Schedule) -> list[F
     The curvature is most of a pass's cost. So on a large table it gets a pass of its own, which
     rejected steps and finished networks are spared.
     """
-    is_large = _is_large_lm(shards, schedule)
-    derivatives = 0 if is_large else SOLVERS[schedule.solver]
+    derivatives = 0 if _is_large_lm(shards, schedule) else SOLVERS[schedule.solver]
     readings = read_errors(shards, [fit.pending for fit in fits], derivatives)
     judge = Fit.accept_if_better if schedule.solver == "lm" else Fit.accept
-    fits = list(map(judge, fits, readings))
-    unfinished = {at: fit for at, fit in enumerate(fits) if not schedule.stop_reason(fit.errors)}
-    if is_large:
-        unfinished |= _with_curvature(shards, unfinished)
-    moved = dict(zip(unfinished, _next_weights(shards, [*unfinished.values()], schedule)))
-    return [unfinished.get(at, fit)._replace(pending=moved.get(at)) for at, fit in enumerate(fits)]
+    return _with_pending(shards, list(map(judge, fits, readings)), schedule)
 
 
 def train(

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
-from flowcast.models import shards, training
+from flowcast.models import shards, solvers, training
 from flowcast.models.estimator import NetworkRegressor
 from flowcast.models.start_weights import uniform_network
 from flowcast.operators.scaling import Bounds, Range
@@ -14,6 +14,7 @@ from flowcast.plans.features import scaled_features
 from flowcast.schemas import EXAMPLE_COLUMNS, SCALED_COLUMNS
 from flowcast.sources.tables import small_table
 from flowcast.sources.workspace import materialize
+from tests.support import settings
 
 STEPS = 8
 
@@ -109,3 +110,42 @@ def test_all_candidates_share_the_opening_epoch(examples, rows_read, tmp_path):
     assert_all_were_read(rows_read, 4_000)
     assert [row.n_train for row in ranking] == [4_000] * 7
     assert max(ranking, key=lambda row: row.train_half_mse).candidate == selection.LINEAR
+
+
+def in_batches(examples, count):
+    return shards.sharded(examples, EXAMPLE_COLUMNS, ["example_id"], 1, 1, count, True, STEPS)
+
+
+def test_a_steep_or_steady_gain_counts_as_falling():
+    is_falling = training.Schedule(solver="lm", patience=2).is_falling
+    assert is_falling([1.0, 0.9]) and is_falling([1.0, 0.998, 0.996])
+    assert not any(map(is_falling, [[1.0], [1.0, 0.998], [1.0, 0.9, 0.8999]]))
+
+
+def test_a_network_on_a_long_slope_goes_on_in_batches(examples, rows_read, monkeypatch):
+    curvatures = []
+
+    def noted(dealt, networks, derivatives, step=None, *others, **named):
+        curvatures.extend([step] * (derivatives == 2))
+        return solvers.read_errors(dealt, networks, derivatives, step, *others, **named)
+
+    monkeypatch.setattr(training, "read_errors", noted)
+    smooth = examples.withColumn("volume", 0.2 + 0.5 * examples.volume_prev_slot**3)
+    model = NetworkRegressor(maxIter=2, **fitting.THOROUGH, **fitting.DEEP_TANH).fit(smooth)
+    assert_all_were_read(rows_read, 5_000)
+    assert curvatures == [*range(STEPS)] * 2
+    [(error,)] = model.transform(smooth).selectExpr("avg(pow(volume - prediction, 2))").collect()
+    start, opened, last = model.getOrDefault(model.errors)
+    assert start > opened > last == pytest.approx(error / 2, rel=1e-10, abs=0)
+
+
+def test_single_precision_is_close_and_rounds_alike_on_any_shards(spark, examples, rows_read):
+    networks = [uniform_network("tanh", (10, 3, 1), 1)]
+    with in_batches(examples, 1) as dealt:
+        [exact] = solvers.read_errors(dealt, networks, 2)
+        [one] = solvers.read_errors(dealt, networks, 2, precision=np.float32)
+    short_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "170"}
+    with settings(spark, short_batches), in_batches(examples, 3) as dealt:
+        [three] = solvers.read_errors(dealt, networks, 2, precision=np.float32)
+    assert np.hstack(one) == pytest.approx(np.hstack(exact), abs=1e-6)
+    assert np.hstack(three) == pytest.approx(np.hstack(one), abs=1e-14)
