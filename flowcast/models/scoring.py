@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from flowcast.functions.neural import dense_layer
 from flowcast.functions.numeric import all_finite
 from flowcast.models.network import Network
-from flowcast.models.shards import as_block
+from flowcast.models.shards import as_block, as_vector, vectors_as_block
 from flowcast.schemas import INPUTS
 
 MAX_EXPRESSION_LAYERS = 4
@@ -39,14 +39,14 @@ def _predictions(networks: Sequence[Network], inputs: Sequence[str]) -> Column:
     """An array with the prediction of each network."""
 
     @F.arrow_udf("array<double>")
-    def run_networks(*columns: pa.Array) -> pa.Array:
-        block = as_block(columns)
+    def run_networks(vectors: pa.Array) -> pa.Array:
+        block = vectors_as_block(vectors, len(inputs))
         results = np.empty((len(networks), block.shape[1]))
         for result, network in zip(results, networks, strict=True):
             result[:] = network.predict(block)
         return _as_lists(results)
 
-    return run_networks(*inputs)
+    return run_networks(as_vector(inputs))
 
 
 def predict_all(

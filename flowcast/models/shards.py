@@ -67,6 +67,16 @@ def as_block(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     return np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=float)
 
 
+def as_vector(columns: Sequence[str]) -> Column:
+    """The columns as one array. Spark's cost of handing a row to Python grows with its columns."""
+    return F.array(*(F.col(name).cast("double") for name in columns))
+
+
+def vectors_as_block(vectors: pa.Array, length: int) -> np.ndarray:
+    """What ``as_vector`` gave, as a matrix with one example per column and NaN for null."""
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, length).T.copy()
+
+
 def split_by_step(steps: np.ndarray, examples: np.ndarray) -> Iterator[Block]:
     """Cut a matrix of inputs and label, whose columns are ordered by step, into blocks."""
     values, starts = np.unique(steps, return_index=True)
@@ -75,14 +85,14 @@ def split_by_step(steps: np.ndarray, examples: np.ndarray) -> Iterator[Block]:
             yield Block(step, part[:-1], part[-1])
 
 
-def _blocks_by_lot(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
-    """Cut rows, ordered by a lot in their first column, alike wherever their batches end.
+def _blocks_by_lot(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[Block]:
+    """Cut rows of a lot and a vector, ordered by lot, alike wherever their batches end.
 
     A block has the number of its lot as its ``step``.
     """
     last = None
     for batch in filter(len, batches):
-        lots, examples = batch[0].to_numpy(), as_block(batch.columns[1:])
+        lots, examples = batch[0].to_numpy(), vectors_as_block(batch[1], length)
         if last:
             lots = np.append(np.full(len(last.labels), last.step), lots)
             examples = np.hstack([np.vstack([last.inputs, last.labels]), examples])
@@ -208,13 +218,15 @@ def sharded(
         return _compressed(Block(lot // lots_per_step, inputs, labels))
 
     def pack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks_by_lot(batches):
+        for block in _blocks_by_lot(batches, len(columns)):
             yield pa.RecordBatch.from_pylist([pack(block)])
 
     drawn = draw_step(keys, seed, steps * lots_per_step)
     lot = (drawn % steps * lots_per_step + F.floor(drawn / steps)).cast("int")
     lots = examples.select(lot.alias("_lot"), *dict.fromkeys([*keys, *columns]))
     lots = lots.repartitionById(count, "_lot") if in_batches else lots.repartition(count, *keys)
-    dealt = lots.sortWithinPartitions("_lot", *keys).select("_lot", *columns)
+    # Spark sorts fastest where the first key decides, as it then need not look at the rows.
+    place = F.col("_lot").cast("bigint") * 2**32 + F.hash(*keys) if in_batches else "_lot"
+    dealt = lots.sortWithinPartitions(place, *keys).select("_lot", as_vector(columns).alias("row"))
     with cached(dealt.mapInArrow(pack_blocks, _BLOCK_SCHEMA)) as blocks:
         yield Shards(blocks, summary, count, steps)

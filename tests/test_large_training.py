@@ -7,6 +7,7 @@ import pytest
 
 from flowcast.models import shards, solvers, training
 from flowcast.models.estimator import NetworkRegressor
+from flowcast.models.scoring import predict
 from flowcast.models.start_weights import uniform_network
 from flowcast.operators.scaling import Bounds, Range
 from flowcast.plans import fitting, retraining, selection
@@ -149,3 +150,27 @@ def test_single_precision_is_close_and_rounds_alike_on_any_shards(spark, example
         [three] = solvers.read_errors(dealt, networks, 2, precision=np.float32)
     assert np.hstack(one) == pytest.approx(np.hstack(exact), abs=1e-6)
     assert np.hstack(three) == pytest.approx(np.hstack(one), abs=1e-14)
+
+
+def test_inputs_reach_python_as_one_array_with_the_same_predictions(spark, capsys):
+    network = uniform_network("tanh", (2, *selection.CHALLENGER["hidden"], 1), 1)
+    rows = small_table(spark, [(1, 0.25), (2, None), (None, 0.5), (-3, 0.75)], "a INT, b DOUBLE")
+    scored = predict(rows, network, ["a", "b"])
+    first, last = network.predict(np.array([[1, -3], [0.25, 0.75]]))
+    assert [row.prediction for row in scored.collect()] == [first, None, None, last]
+    scored.explain()
+    assert "run_networks(array(" in capsys.readouterr().out
+
+
+def test_examples_keep_their_step_in_many_lots_and_with_odd_keys(examples, rows_read, monkeypatch):
+    monkeypatch.setattr(shards, "_LOT_ROWS", 100)
+    key = "IF(example_id < 2500, NULL, example_id DIV 2) AS example_id"
+    odd = examples.selectExpr(key, *EXAMPLE_COLUMNS)
+    steps = odd.groupBy(shards.draw_step(["example_id"], 1, STEPS))
+
+    def labels_by_step(blocks):
+        return sum(np.bincount([own.step], [own.labels.sum()], STEPS) for own in blocks)
+
+    with in_batches(odd, 3) as dealt:
+        found = dict(enumerate(dealt.total(labels_by_step)))
+    assert found == pytest.approx(dict(steps.sum("volume").collect()), rel=1e-12)
